@@ -1,0 +1,183 @@
+"""The command line, for a direct launch or one by a scheduler. Cluster settings belong to `spark-submit`."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import pkgutil
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from recordflow import storage
+from recordflow.errors import SpecError
+from recordflow.jobs.configured import run_flows
+from recordflow.jobs.new_files import route_new_files
+from recordflow.plans import person
+from recordflow.plans.dataflow import Dataflow
+from recordflow.plans.endpoints import Endpoints
+from recordflow.plans.spec import Flow, ValidateFields, flow_specs, parse_flow
+from recordflow.plans.vocabulary import BUILT_IN
+from recordflow.session import job_session
+from recordflow.sinks.files import FileSet
+from recordflow.sinks.topics import KafkaBroker
+from recordflow.streaming.routing import watch_flow
+
+REFUSED = 3
+"""The exit status if a flow was refused. A failed write ends the process with its exception."""
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("recordflow").setLevel(logging.INFO)
+    return args.command(job_session(SparkSession.builder.getOrCreate()), args)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run every flow once over all its input."""
+    outcomes = run_flows(
+        spark,
+        _specs(spark, args),
+        _endpoints(args),
+        default_schema=_default_schema(args),
+        vocabulary=args.vocabulary,
+        run_id=args.run_id,
+        workers=args.workers,
+    )
+    for flow_no, outcome in enumerate(outcomes, 1):
+        if outcome.refusal:
+            _report(flow=flow_no, refused=outcome.refusal)
+        for delivery in outcome.deliveries:
+            _report(flow=flow_no, **delivery._asdict())
+    return REFUSED if any(outcome.refusal for outcome in outcomes) else 0
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check every flow against its input, and write nothing."""
+
+    def check(flow: Flow) -> None:
+        frames = Dataflow(spark, flow, _endpoints(args), vocabulary=args.vocabulary).frames
+        branches = [name for step in flow.steps if isinstance(step, ValidateFields) for name in step.outputs]
+        for branch in branches if args.preview else ():
+            print(branch)
+            frames[branch].show(args.preview, truncate=False)
+
+    return _for_each_flow(spark, args, check)
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Route the files that earlier watches have not taken, once or continuously."""
+    queries = []
+
+    def watch(flow: Flow) -> None:
+        queries.extend(watch_flow(spark, flow, _endpoints(args), vocabulary=args.vocabulary, every=args.every))
+
+    status = _for_each_flow(spark, args, watch)
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+    return status
+
+
+def _new_files(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Route the person uploads that no earlier run took, noting each record's file."""
+    _report(run_no=route_new_files(spark, _endpoints(args)))
+    return 0
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run one of the ready-made queries over a folder of person tables."""
+    result = args.query(spark, args.data)
+    if args.output:
+        _report(records=FileSet(args.output).write(result), location=args.output)
+    else:
+        result.show(truncate=False)
+    return 0
+
+
+def _for_each_flow(spark: SparkSession, args: argparse.Namespace, act: Callable[[Flow], None]) -> int:
+    status = 0
+    for flow_no, spec in enumerate(_specs(spark, args), 1):
+        try:
+            flow = parse_flow(spec, _default_schema(args))
+            act(flow)
+            _report(flow=flow_no, accepted=flow.name)
+        except SpecError as error:
+            _report(flow=flow_no, refused=str(error))
+            status = REFUSED
+    return status
+
+
+def _specs(spark: SparkSession, args: argparse.Namespace) -> list:
+    return flow_specs(storage.read_text(spark, args.metadata) if args.metadata else person.METADATA)
+
+
+def _default_schema(args: argparse.Namespace) -> StructType | None:
+    return StructType.fromDDL(args.schema) if args.schema else None
+
+
+def _endpoints(args: argparse.Namespace) -> Endpoints:
+    broker = KafkaBroker(args.broker, dict(args.broker_option)) if args.broker else None
+    return Endpoints(args.base, broker, args.input_base)
+
+
+def _report(**facts) -> None:
+    print(json.dumps(facts), flush=True)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _importer(package: str = "") -> Callable[[str], object]:
+    def load(name: str) -> object:
+        try:
+            return pkgutil.resolve_name(package + name)
+        except (ImportError, AttributeError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return load
+
+
+def _parser() -> argparse.ArgumentParser:
+    endpoints = argparse.ArgumentParser(add_help=False)
+    endpoints.add_argument("--base", required=True, help="location that all paths are appended to")
+    endpoints.add_argument("--input-base", help="base of the source paths, if it differs")
+    endpoints.add_argument("--broker", help="Kafka bootstrap servers; without them, topics are folders")
+    endpoints.add_argument("--broker-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+
+    flows = argparse.ArgumentParser(add_help=False, parents=[endpoints])
+    flows.add_argument("--metadata", help="JSON file of dataflows; by default the person flow")
+    flows.add_argument("--schema", help="columns of the sources that declare none; by default they are inferred")
+    flows.add_argument(
+        "--vocabulary", type=_importer(), default=BUILT_IN, metavar="MODULE:NAME", help="your own rules and functions"
+    )
+
+    parser = argparse.ArgumentParser(prog="recordflow", description="Validate records and route them.")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(command=action)
+        return added
+
+    run = command("run", _run, flows)
+    run.add_argument("--run-id", help="launch again with the same id to finish a failed run")
+    run.add_argument("--workers", type=int, default=1, help="independent flows to run at a time")
+    command("check", _check, flows).add_argument(
+        "--preview", type=int, nargs="?", const=20, default=0, metavar="ROWS", help="show records of each branch"
+    )
+    command("watch", _watch, flows).add_argument("--every", help="keep running, e.g. '30 seconds'")
+    command("new-files", _new_files, endpoints)
+    query = command("query", _query)
+    query.add_argument("query", type=_importer("recordflow.queries."), help="e.g. discards.summarize_rejects")
+    query.add_argument("--data", required=True, help="folder of the Parquet tables")
+    query.add_argument("--output", help="new Parquet folder for the result; by default its first rows are shown")
+    return parser

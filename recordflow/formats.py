@@ -92,6 +92,7 @@ _CSV = CsvFormat(
     {
         **_TEXT_OPTIONS,
         "header": "true",
+        "quoteAll": "true",
         "escape": '"',
         "nullValue": r"\N",
         "ignoreLeadingWhiteSpace": "false",

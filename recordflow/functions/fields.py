@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+_NAME = r"`((?:[^`]|``)*)`|([^.`]+)"
+_PATH = re.compile(rf"(?:{_NAME})(?:\.(?:{_NAME}))*")
 
 
 class Field(NamedTuple):
@@ -28,10 +32,17 @@ def find_member(struct: DataType, name: str) -> StructField | None:
 
 
 def find_field(schema: StructType, path: str) -> Field | None:
-    """The column or nested member that a path such as `contact.address.city` names, if there is one."""
+    """The column or nested member that a path such as `contact.address.city` names, if there is one.
+
+    As in Spark, a name may be in backticks, and may select a map's value or a member of all list elements.
+    """
+    if path in schema.names:
+        return Field(F.col(quoted(path)), schema[path].dataType)
+    if not _PATH.fullmatch(path):
+        return None
     names, data_type = [], schema
-    for name in [path] if path in schema.names else path.split("."):
-        member = find_member(data_type, name)
+    for escaped, plain in re.findall(_NAME, path):
+        member = _step_into(data_type, plain or escaped.replace("``", "`"))
         if member is None:
             return None
         names.append(member.name)
@@ -39,6 +50,15 @@ def find_field(schema: StructType, path: str) -> Field | None:
     return Field(F.col(quoted(*names)), data_type)
 
 
+def _step_into(data_type: DataType, name: str) -> StructField | None:
+    if isinstance(data_type, MapType) and isinstance(data_type.keyType, StringType):
+        return StructField(name, data_type.valueType)
+    if isinstance(data_type, ArrayType):
+        member = find_member(data_type.elementType, name)
+        return member and StructField(member.name, ArrayType(member.dataType))
+    return find_member(data_type, name)
+
+
 def text_columns(schema: StructType) -> list[str]:
     """The names of the top-level string columns."""
     return [column.name for column in schema if isinstance(column.dataType, StringType)]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -12,13 +11,13 @@ from pyspark.sql.types import StructType
 
 from recordflow.errors import SpecError
 from recordflow.frames import small_frame
-from recordflow.plans.dataflow import folder_key
 from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.runner import Delivery, run_flow
 from recordflow.plans.spec import FileSink, Flow, parse_flow
 from recordflow.plans.vocabulary import BUILT_IN, Vocabulary
 from recordflow.session import side_by_side
 from recordflow.sources.tables import metadata_rows
+from recordflow.storage import folder_key, pattern_key
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +62,7 @@ def run_flows(
             return _refused(place, error)
 
     at_once = workers > 1 and _independent(list(flows.values()), endpoints)
-    outcomes.update(zip(flows, side_by_side(run, list(flows), workers) if at_once else map(run, flows)))
+    outcomes.update(zip(flows, side_by_side(spark, run, list(flows), workers) if at_once else map(run, flows)))
     return [outcomes[place] for place in range(len(specs))]
 
 
@@ -98,8 +97,7 @@ def _independent(flows: Sequence[Flow], endpoints: Endpoints) -> bool:
     uses = []
     for owner, flow in enumerate(flows):
         for source in flow.sources:
-            above_wildcards = re.sub(r"[^/]*[\\*?\[{].*", "", endpoints.input_pattern(source.path))
-            uses.append((folder_key(above_wildcards), owner, False))
+            uses.append((pattern_key(endpoints.input_pattern(source.path)), owner, False))
         for sink in flow.sinks:
             if isinstance(sink, FileSink):
                 uses += [(folder_key(endpoints.location(path)), owner, True) for path in sink.destinations]

@@ -15,13 +15,12 @@ from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.runner import Run, run_flow
 from recordflow.session import side_by_side
 from recordflow.sinks.files import FileSet
-from recordflow.sources.json_lines import infer_schema, read_lines, read_records
+from recordflow.sources.files import ALL_DEPTHS
+from recordflow.sources.json_lines import infer_schema, read_records
 from recordflow.storage import join_path, literal_pattern
 
 DISCARDS_BY_SOURCE = "/data/output/discards/by-source/"
 
-_ALL_FILES = {"recursiveFileLookup": "true"}
-
 
 def route_drop_folder(spark: SparkSession, endpoints: Endpoints) -> Run:
     """Route everything in the drop folder: the topic gains the valid records, the discards are replaced."""
@@ -39,13 +38,13 @@ def route_each_source(spark: SparkSession, endpoints: Endpoints) -> DataFrame:
     """Route every folder as a source of its own, and account for its records, messages and discards."""
 
     def route(folder: str) -> tuple[str, int, int]:
-        records = read_records(spark, _folder_pattern(endpoints, folder), person.SCHEMA, _ALL_FILES)
+        records = read_records(spark, _folder_pattern(endpoints, folder), person.SCHEMA, ALL_DEPTHS)
         with cached(records):
             published, _discarded = _route_source(records.withColumn("folder", F.lit(folder)), folder, endpoints).deliveries
             return folder, records.count(), published.records
 
-    totals = side_by_side(route, person.drop_folder(endpoints).folders(spark))
-    every_source = FileSet(endpoints.location(DISCARDS_BY_SOURCE), find_format("JSON").with_options(_ALL_FILES))
+    totals = side_by_side(spark, route, person.drop_folder(endpoints).folders(spark))
+    every_source = FileSet(endpoints.location(DISCARDS_BY_SOURCE), find_format("JSON").with_options(ALL_DEPTHS))
     stored = every_source.read(spark, "folder string, age bigint, office string")
     discards = stored.groupBy("folder").agg(F.count("*").alias("discards"), *person.fault_counts())
     read = small_frame(spark, totals, "folder string, records bigint, messages bigint")
@@ -60,16 +59,16 @@ def route_with_inferred_schemas(spark: SparkSession, endpoints: Endpoints) -> Da
 
     def route(folder: str) -> list[tuple[str, str, int, int]]:
         pattern = _folder_pattern(endpoints, folder)
-        found = infer_schema(read_lines(spark, pattern, _ALL_FILES))
+        found = infer_schema(spark, pattern, ALL_DEPTHS)
         # A folder in which no line has an age must be discarded, not refused for an unknown field.
         schema = StructType([*found, *(field for field in person.SCHEMA if field.name not in found.names)])
-        with cached(read_records(spark, pattern, schema, _ALL_FILES)) as records:
+        with cached(read_records(spark, pattern, schema, ALL_DEPTHS)) as records:
             discards = _route_source(records, folder, endpoints).stored(person.KO_SINK).drop(ERRORS)
             in_valid, in_discards = _filled(person.branches(records).valid), _filled(discards)
         counts = [(folder, member, in_valid.get(member, 0), in_discards.get(member, 0)) for member in found.names]
         return [count for count in counts if any(count[2:])]
 
-    per_folder = side_by_side(route, person.drop_folder(endpoints).folders(spark))
+    per_folder = side_by_side(spark, route, person.drop_folder(endpoints).folders(spark))
     rows = [row for folder_rows in per_folder for row in folder_rows]
     return small_frame(spark, rows, "folder string, member string, valid_values bigint, discard_values bigint")
 

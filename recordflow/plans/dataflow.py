@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recordflow import storage
 from recordflow.errors import SpecError
 from recordflow.formats import find_format
-from recordflow.frames import labelled, no_records
+from recordflow.frames import labelled
 from recordflow.functions.fields import find_member, quoted
 from recordflow.operators.add_fields import add_fields
 from recordflow.operators.messages import to_messages
@@ -22,6 +21,7 @@ from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.spec import JSON_LINES, AddFields, FileSink, Flow, Sink, Source, Step, TopicSink
 from recordflow.plans.vocabulary import BUILT_IN, Vocabulary
 from recordflow.sinks.files import OVERWRITE, FileSet, find_save_mode
+from recordflow.sources.files import read_files
 from recordflow.sources.json_lines import read_records
 
 
@@ -93,14 +93,13 @@ class Dataflow:
         return self.frames[reader.input]
 
     def _read(self, source: Source) -> DataFrame:
+        file_format = find_format(source.format, self.vocabulary.formats)
         pattern = self.endpoints.input_pattern(source.path)
+        if source.schema is None and not storage.count_matches(self.spark, pattern):
+            raise SpecError(f"source {source.name!r} has no schema, and {pattern!r} selects no file")
         if source.format.upper() == JSON_LINES:
             return read_records(self.spark, pattern, source.schema, source.options)
-
-        reader = self.spark.read.format(find_format(source.format, self.vocabulary.formats).source)
-        if source.schema and not storage.count_matches(self.spark, pattern):
-            return no_records(self.spark, source.schema)
-        return reader.options(**source.options).load(pattern, schema=source.schema)
+        return read_files(self.spark, pattern, file_format.source, source.schema, source.options)
 
     def _apply(self, step: Step) -> tuple[DataFrame, ...]:
         records, names = self._input(step), self.vocabulary
@@ -113,25 +112,21 @@ class Dataflow:
             raise SpecError(f"step {step.name!r} doesn't fit its input: {error.getMessage()}") from error
 
     def _check_locations(self) -> None:
-        """Refuse file sinks that would write outside the base, or replace what another one stores."""
-        folders = []
-        for sink in self.flow.sinks:
-            if isinstance(sink, FileSink):
-                find_format(sink.format, self.vocabulary.formats)
-                overwrites = find_save_mode(sink.save_mode) == OVERWRITE
-                for destination in sink.destinations:
-                    if not sink.name.strip("./") or ".." in destination.split("/"):
-                        raise SpecError(f"{destination!r} is no folder of its own below the base location")
-                    folders.append((folder_key(destination), overwrites))
-        folders.sort(key=lambda folder: (folder[0], not folder[1]))
-        for (outer, overwrites), (inner, _) in zip(folders, folders[1:]):
-            if overwrites and inner.startswith(outer):
-                raise SpecError(f"overwriting {outer} would replace what another sink stores in {inner}")
-
-
-def folder_key(path: str) -> str:
-    """A spelling of `path` that starts with the keys of all folders that contain it."""
-    return posixpath.normpath("/" + path.lstrip("/")).removesuffix("/") + "/"
+        """Refuse file sinks that would write outside the base, or replace a source or another sink's files."""
+        file_sinks = [sink for sink in self.flow.sinks if isinstance(sink, FileSink)]
+        used = [storage.pattern_key(self.endpoints.input_pattern(source.path)) for source in self.flow.sources]
+        used += [self._folder_key(destination) for sink in file_sinks for destination in sink.destinations]
+        for sink in file_sinks:
+            find_format(sink.format, self.vocabulary.formats)
+            overwrites = find_save_mode(sink.save_mode) == OVERWRITE
+            for destination in sink.destinations:
+                if not sink.name.strip("./") or ".." in destination.split("/"):
+                    raise SpecError(f"{destination!r} is no folder of its own below the base location")
+                if overwrites and sum(folder.startswith(self._folder_key(destination)) for folder in used) > 1:
+                    raise SpecError(f"overwriting {destination!r} would replace a source or another sink's files")
+
+    def _folder_key(self, destination: str) -> str:
+        return storage.folder_key(self.endpoints.location(destination))
 
 
 def appending(flow: Flow) -> Flow:

@@ -19,7 +19,7 @@ from recordflow.sinks.files import FileSet, json_files
 from recordflow.sources.drop_folder import DropFolder
 from recordflow.storage import join_path
 
-_METADATA = json.loads(resources.files(__package__).joinpath("person_flow.json").read_text())
+METADATA = json.loads(resources.files(__package__).joinpath("person_flow.json").read_text())
 
 # The names and places that the metadata uses.
 SOURCE = "person_inputs"
@@ -31,12 +31,12 @@ DISCARD_PATH = "/data/output/discards/person/"
 SCHEMA = StructType().add("name", "string").add("age", "long").add("office", "string")
 FIELDS = tuple(SCHEMA.names)
 ARRIVAL_ORDER = ("arrived_at", "event_id")
-VALIDATIONS = parse_validations(_METADATA["transformations"][0]["params"]["validations"])
+VALIDATIONS = parse_validations(METADATA["transformations"][0]["params"]["validations"])
 
 
 def flow() -> Flow:
     """Publish sound person records, stamped with `dt`, and store the others with their errors."""
-    return parse_flow(_METADATA)
+    return parse_flow(METADATA)
 
 
 def route(

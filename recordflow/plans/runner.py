@@ -6,18 +6,19 @@ import logging
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow import storage
 from recordflow.errors import SinkFailure
 from recordflow.frames import cached
 from recordflow.plans.dataflow import Dataflow
 from recordflow.plans.endpoints import Endpoints
+from recordflow.plans.progress import Progress
 from recordflow.plans.spec import Flow, Sink, TopicSink
 from recordflow.plans.vocabulary import BUILT_IN, Vocabulary
-from recordflow.sinks.files import APPEND, find_save_mode
+from recordflow.sinks.files import APPEND, OVERWRITE, find_save_mode
 from recordflow.sinks.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,7 @@ class Run:
     """A finished run. `deliveries` includes those of its earlier attempts."""
 
     dataflow: Dataflow
+    attempt: int
     deliveries: Sequence[Delivery]
 
     def stored(self, sink_name: str, label: str | None = None) -> DataFrame:
@@ -48,12 +50,13 @@ class Run:
 class _Write(NamedTuple):
     """One Spark write: all topics of a topic sink, or one path of a file sink."""
 
+    sink_no: int
     sink: Sink
     destinations: Sequence[str]
 
     @property
-    def identity(self) -> tuple[str, ...]:
-        return self.sink.name, self.sink.input, *self.destinations
+    def identity(self) -> list:
+        return [self.sink_no, self.sink.name, *self.destinations]
 
 
 def run_flow(
@@ -68,46 +71,41 @@ def run_flow(
     """Check `flow`, then write its sinks in order. The first failed write raises SinkFailure.
 
     With a `run_id`, every finished write is noted under the base location. Calling again with that id, from
-    any process, does only the writes that are missing and keeps the first attempt's run time. The input must
-    stay the same between the attempts.
+    any process, does only the writes that are missing and keeps the first attempt's run time. The flow and its
+    input must stay the same between the attempts.
     """
-    journal = Journal(spark, endpoints.progress(flow.name, "runs", run_id)) if run_id else None
-    notes = journal.notes() if journal else []
-    starts = [datetime.fromisoformat(note["started_at"]) for note in notes if "started_at" in note]
-    finished = {tuple(note["write"]): note for note in notes if "write" in note}
-
-    dataflow = Dataflow(spark, flow, endpoints, inputs, vocabulary, min(starts, default=None))
-    if journal:
-        journal.add(started_at=dataflow.started_at.isoformat())
+    progress = Progress(Journal(spark, endpoints.progress(flow.name, "runs", run_id)) if run_id else None)
+    dataflow = Dataflow(spark, flow, endpoints, inputs, vocabulary, progress.started_at)
+    progress.begin()
 
     writes = _writes(flow)
-    deliveries = []
+    pending = [write for write in writes if not progress.finished(write.identity)]
     with ExitStack() as caches:
-        pending = [write for write in writes if write.identity not in finished]
         for frame in _worth_caching(dataflow, pending):
             caches.enter_context(cached(frame))
-        for place, write in enumerate(writes):
-            note = finished.get(write.identity)
-            if note is None:
-                try:
-                    records = _deliver(dataflow, write, run_id and f"{flow.name}-{run_id}-{place}")
-                except Exception as error:
-                    completed = (done.sink.name for done in writes[:place] if done.sink is not write.sink)
-                    raise SinkFailure(flow.name, write.sink.name, list(dict.fromkeys(completed))) from error
-                log.info("flow %s: %d records to %s", flow.name, records, ", ".join(write.destinations))
-                note = {"write": write.identity, "records": records, "attempt": len(starts) + 1}
-                if journal:
-                    journal.add(**note)
-            for destination in write.destinations:
-                deliveries.append(Delivery(write.sink.name, destination, note["records"], note["attempt"]))
-    return Run(dataflow, deliveries)
+        for write in pending:
+            batch_id = run_id and f"{flow.name}-{run_id}-{write.sink_no}"
+            try:
+                records = _deliver(dataflow, write, progress, batch_id)
+            except Exception as error:
+                completed = [sink.name for sink in flow.sinks[: write.sink_no]]
+                raise SinkFailure(flow.name, write.sink.name, completed) from error
+            progress.finish(write.identity, records)
+            log.info("flow %s: %d records to %s", flow.name, records, ", ".join(write.destinations))
+
+    deliveries = [
+        Delivery(write.sink.name, destination, *progress.finished(write.identity))
+        for write in writes
+        for destination in write.destinations
+    ]
+    return Run(dataflow, progress.attempt, deliveries)
 
 
 def _writes(flow: Flow) -> list[_Write]:
     writes = []
-    for sink in flow.sinks:
+    for sink_no, sink in enumerate(flow.sinks):
         groups = [sink.destinations] if isinstance(sink, TopicSink) else [[path] for path in sink.destinations]
-        writes += [_Write(sink, group) for group in groups if group]
+        writes += [_Write(sink_no, sink, group) for group in groups if group]
     return writes
 
 
@@ -121,11 +119,18 @@ def _worth_caching(dataflow: Dataflow, writes: Sequence[_Write]) -> list[DataFra
     return frames
 
 
-def _deliver(dataflow: Dataflow, write: _Write, batch_id: str | None) -> int:
+def _deliver(dataflow: Dataflow, write: _Write, progress: Progress, batch_id: str | None) -> int:
     rows = dataflow.outgoing(write.sink)
     if isinstance(write.sink, TopicSink):
         return dataflow.endpoints.topics.publish(rows, write.destinations, batch_id)
-    files = dataflow.file_set(write.sink, *write.destinations)
-    if batch_id and find_save_mode(write.sink.save_mode) == APPEND:
-        return files.append_once(rows, batch_id)
-    return files.write(rows, write.sink.save_mode)
+
+    files, mode = dataflow.file_set(write.sink, *write.destinations), find_save_mode(write.sink.save_mode)
+    if mode == APPEND:
+        return files.append(rows, batch_id)
+    if mode != OVERWRITE:
+        # The folder of a failed attempt must not pass for existing data, which these modes leave alone.
+        if progress.has_claimed(write.identity):
+            mode = OVERWRITE
+        elif not storage.exists(dataflow.spark, files.location):
+            progress.claim(write.identity)
+    return files.write(rows, mode)

@@ -93,7 +93,7 @@ def write_discards_save_modes(spark: SparkSession, data_dir: str, new_from: date
 
     modes = ["OVERWRITE", "APPEND", "IGNORE", "ERRORIFEXISTS"]
     with cached(person.branches(load_table(spark, data_dir, "person_events")).invalid) as discards:
-        return labelled(dict(zip(modes, side_by_side(write_twice, modes))), "save_mode")
+        return labelled(dict(zip(modes, side_by_side(spark, write_twice, modes))), "save_mode")
 
 
 DISCARDS_BY_SAVE_MODE_SQL = f"""

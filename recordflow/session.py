@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from recordflow.storage import join_path
@@ -20,15 +21,12 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session on the same cluster with the SQL settings of `spark`, overridden by `settings`."""
-    current = spark.conf.getAll
-    if all(current.get(key) == value for key, value in settings.items()):
+    """A copy of `spark`, with its views and functions, in which `settings` apply."""
+    if all(spark.conf.get(key, None) == value for key, value in settings.items()):
         return spark
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in {**current, **settings}.items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 
@@ -41,24 +39,23 @@ def job_session(spark: SparkSession) -> SparkSession:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
-    chosen = spark.conf.getAll
-    return derived_session(spark, {key: value for key, value in defaults.items() if key not in chosen})
+    return derived_session(spark, {key: spark.conf.get(key, value) for key, value in defaults.items()})
 
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` while a streaming query starts. The query keeps its own copy of them."""
-    before = spark.conf.getAll
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key in settings:
-            if key in before:
-                spark.conf.set(key, before[key])
-            else:
+        for key, value in before.items():
+            if value is None:
                 spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -72,7 +69,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared, "recordflow", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def side_by_side(job: Callable[[Item], Result], items: Sequence[Item], workers: int = 4) -> list[Result]:
-    """Run an independent Spark job per item, a few at a time, so that small ones don't idle the cluster."""
-    with ThreadPoolExecutor(workers) as pool:
-        return list(pool.map(job, items))
+def side_by_side(
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item], workers: int = 4
+) -> list[Result]:
+    """Run an independent Spark job per item, a few at a time, so that small ones don't idle the cluster.
+
+    They keep the caller's job group and scheduler pool. After a failure, those that have not started never do.
+    """
+    pool = ThreadPoolExecutor(workers)
+    try:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]
+    finally:
+        pool.shutdown(cancel_futures=True)

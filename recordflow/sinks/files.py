@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import quote
@@ -18,6 +19,8 @@ from recordflow.functions.fields import quoted
 
 OVERWRITE, APPEND, IGNORE, ERROR_IF_EXISTS = "overwrite", "append", "ignore", "errorifexists"
 
+_BATCH = "flow_batch="
+
 # The names that Spark accepts for its save modes.
 _SAVE_MODES = {
     "overwrite": OVERWRITE,
@@ -57,13 +60,27 @@ class FileSet:
 
     def batch(self, batch_id: str) -> FileSet:
         """The subfolder of one run or micro-batch. Reading the whole location includes it."""
-        subfolder = "flow_batch=" + quote(batch_id, safe="")
+        subfolder = _BATCH + quote(batch_id, safe="")
         return replace(self, location=storage.join_path(self.location, subfolder))
 
     def append_once(self, records: DataFrame, batch_id: str) -> int:
         """Add `records` as one batch. Writing the same batch again replaces it, so retries add nothing."""
         return self.batch(batch_id).write(records, OVERWRITE)
 
+    def append(self, records: DataFrame, batch_id: str | None = None) -> int:
+        """Add `records` in the layout that the location has; a new one gets batches if there is a `batch_id`.
+
+        The layouts are never mixed, because Spark's readers overlook plain files that lie beside subfolders.
+        """
+
+        def holds(names: str) -> bool:
+            pattern = storage.join_path(storage.literal_pattern(self.location), names)
+            return storage.count_matches(records.sparkSession, pattern) > 0
+
+        if holds(f"{_BATCH}*") or (batch_id and not holds("[!_.]*")):
+            return self.append_once(records, batch_id or uuid.uuid4().hex)
+        return self.write(records, APPEND)
+
     def read(self, spark: SparkSession, schema: StructType | str, file_column: str | None = None) -> DataFrame:
         """The stored records, none if nothing was written yet. `file_column` adds each one's file path."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,14 +10,12 @@ from pyspark.sql.types import StructType
 
 from recordflow import storage
 from recordflow.frames import no_records
+from recordflow.sources.files import ALL_DEPTHS, LINE_SCHEMA, read_files, watch_files
 from recordflow.sources.json_lines import parse_lines
 
 ORIGIN = ("folder", "file_name")
 """The columns that tell which upload a line came from."""
 
-# By default a file stream skips files that are a week older than the newest one, which late uploads can be.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
-
 
 @dataclass(frozen=True)
 class DropFolder:
@@ -33,7 +31,7 @@ class DropFolder:
         selection = self._selection(pattern)
         if not storage.count_matches(spark, selection):
             return no_records(spark, StructType.fromDDL("folder string, file_name string, line string"))
-        return self._with_origin(spark.read.text(selection, recursiveFileLookup=True))
+        return self._with_origin(read_files(spark, selection, "text", LINE_SCHEMA, ALL_DEPTHS))
 
     def records(self, spark: SparkSession, schema: StructType, pattern: str = "*/*") -> DataFrame:
         """The records of the matching uploads, each with its `folder` and `file_name`."""
@@ -41,8 +39,7 @@ class DropFolder:
 
     def new_lines(self, spark: SparkSession, pattern: str = "*/*") -> DataFrame:
         """Like `lines`, as a stream that takes each file once."""
-        reader = spark.readStream.options(**ANY_FILE_AGE)
-        return self._with_origin(reader.text(self._selection(pattern), recursiveFileLookup=True))
+        return self._with_origin(watch_files(spark, self._selection(pattern), "text", LINE_SCHEMA, ALL_DEPTHS))
 
     def _selection(self, pattern: str) -> str:
         return storage.join_path(storage.literal_pattern(self.root), pattern)
@@ -59,5 +56,5 @@ class DropFolder:
         return text.select(
             name_at(root_depth + 1).alias("folder"),
             name_at(root_depth + 2).alias("file_name"),
-            F.col("value").alias("line"),
+            "line",
         )

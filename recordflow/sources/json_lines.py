@@ -3,37 +3,37 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow import storage
 from recordflow.frames import no_records
 from recordflow.functions.fields import quoted
 from recordflow.functions.json_text import as_variant_object, read_object
 from recordflow.functions.text import is_blank
 from recordflow.session import derived_session
+from recordflow.sources.files import LINE_SCHEMA, Options, read_files
 
 CORRUPT_RECORD = "_corrupt_record"
 """As in Spark's own reader, a schema that lists this column gets in it the lines that didn't fit."""
 
+_CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
-def read_lines(spark: SparkSession, pattern: str, options: Mapping[str, str] | None = None) -> DataFrame:
+
+def read_lines(spark: SparkSession, pattern: str, options: Options | None = None) -> DataFrame:
     """The `line`s of all files that a path pattern selects; none if it selects nothing."""
-    if not storage.count_matches(spark, pattern):
-        return no_records(spark, T.StructType().add("line", "string"))
-    return spark.read.options(**options or {}).text(pattern).withColumnRenamed("value", "line")
+    return read_files(spark, pattern, "text", LINE_SCHEMA, options)
 
 
 def read_records(
-    spark: SparkSession, pattern: str, schema: T.StructType | None = None, options: Mapping[str, str] | None = None
+    spark: SparkSession, pattern: str, schema: T.StructType | None = None, options: Options | None = None
 ) -> DataFrame:
     """The records of all files that a path pattern selects. Inferring a missing schema costs one more pass."""
-    schema = schema or infer_schema(read_lines(spark, pattern, options))
+    schema = schema or infer_schema(spark, pattern, options)
     if _has_case_twins(schema):
-        spark = derived_session(spark, {"spark.sql.caseSensitive": "true"})
+        spark = derived_session(spark, _CASE_SENSITIVE)
     return parse_lines(read_lines(spark, pattern, options), schema)
 
 
@@ -68,35 +68,36 @@ def _member(name: str) -> Column:
     return F.col("record").getField(name).alias(name)
 
 
-def infer_schema(lines: DataFrame) -> T.StructType:
-    """The schema that holds every member of all `line`s, found in one distributed pass.
+def infer_schema(spark: SparkSession, pattern: str, options: Options | None = None) -> T.StructType:
+    """The schema that holds every member of all lines in the selected files, found in one distributed pass.
 
     Members are in alphabetical order, fractions widen integers to double, and any other mix of types is text.
     That includes '' among numbers or objects, a value that Spark's own inference would lose.
     """
-    objects = without_blanks(lines).select(F.explode(F.array(as_variant_object(F.col("line")))).alias("object"))
-    merged, damaged = objects.agg(F.schema_of_variant_agg("object"), F.count_if(F.isnull("object"))).first()
+    lines = without_blanks(read_lines(derived_session(spark, _CASE_SENSITIVE), pattern, options))
+    objects = lines.select("line", F.explode(F.array(as_variant_object(F.col("line")))).alias("object"))
+    merged, damaged, has_long_numbers = objects.agg(
+        F.schema_of_variant_agg("object"), F.count_if(F.isnull("object")), F.bool_or(F.col("line").rlike(r"\d{19}"))
+    ).first()
+
+    def widened(found: T.DataType) -> T.DataType:
+        if isinstance(found, (T.VariantType, T.NullType)) or found == T.StructType():
+            return T.StringType()
+        if isinstance(found, T.StructType):
+            return T.StructType([T.StructField(member.name, widened(member.dataType)) for member in found])
+        if isinstance(found, T.ArrayType):
+            return T.ArrayType(widened(found.elementType))
+        # A variant holds both fractions and integers beyond 64 bits as decimals. Only the latter stay so.
+        if isinstance(found, T.DecimalType) and (found.scale or not has_long_numbers):
+            return T.DoubleType()
+        return found
+
     # A variant's type reads like DDL, except that it says OBJECT for STRUCT. Quoted names are left alone.
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged)
-    members = [] if ddl == "VOID" else list(_widened(T.DataType.fromDDL(ddl)))
-    if (damaged or not members) and all(member.name != CORRUPT_RECORD for member in members):
-        members.append(T.StructField(CORRUPT_RECORD, T.StringType()))
-    return T.StructType(sorted(members, key=lambda member: member.name))
-
-
-def _widened(found: T.DataType) -> T.DataType:
-    if isinstance(found, T.StructType):
-        return T.StructType([T.StructField(member.name, _member_type(member.dataType)) for member in found])
-    if isinstance(found, T.ArrayType):
-        return T.ArrayType(_member_type(found.elementType))
-    if isinstance(found, T.DecimalType) and found.scale > 0:
-        return T.DoubleType()
-    return found
-
-
-def _member_type(found: T.DataType) -> T.DataType:
-    is_open = isinstance(found, (T.VariantType, T.NullType)) or found == T.StructType()
-    return T.StringType() if is_open else _widened(found)
+    members = {} if ddl == "VOID" else {member.name: widened(member.dataType) for member in T.DataType.fromDDL(ddl)}
+    if damaged or not members:
+        members[CORRUPT_RECORD] = T.StringType()
+    return T.StructType([T.StructField(name, members[name]) for name in sorted(members)])
 
 
 def _has_case_twins(data_type: T.DataType) -> bool:

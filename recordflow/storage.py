@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 
@@ -20,6 +21,17 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def folder_key(path: str) -> str:
+    """A spelling of `path` that starts with the keys of all folders that contain it."""
+    return posixpath.normpath("/" + path.lstrip("/")).removesuffix("/") + "/"
+
+
+def pattern_key(pattern: str) -> str:
+    """The `folder_key` of the deepest folder that contains all that a pattern can select."""
+    fixed, wildcard = re.match(r"((?:\\.|[^*?\[{])*)(.?)", pattern).groups()
+    return folder_key(re.sub(r"\\(.)", r"\1", fixed.rpartition("/")[0] if wildcard else fixed))
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

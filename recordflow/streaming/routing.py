@@ -14,7 +14,7 @@ from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.runner import run_flow
 from recordflow.plans.spec import JSON_LINES, Flow, Source
 from recordflow.plans.vocabulary import BUILT_IN, Vocabulary
-from recordflow.sources.drop_folder import ANY_FILE_AGE
+from recordflow.sources.files import LINE_SCHEMA, watch_files
 from recordflow.sources.json_lines import parse_lines
 from recordflow.streaming.micro_batches import for_each_batch
 
@@ -56,7 +56,10 @@ def route_stream(
 
     def route(batch: DataFrame, batch_id: str) -> None:
         inputs = {source.name: batch}
-        run_flow(batch.sparkSession, per_batch, endpoints, inputs=inputs, vocabulary=vocabulary, run_id=batch_id)
+        run = run_flow(batch.sparkSession, per_batch, endpoints, inputs=inputs, vocabulary=vocabulary, run_id=batch_id)
+        if all(delivery.attempt < run.attempt for delivery in run.deliveries):
+            # No sink needed the repeated batch, but stateful operators only store their state when it is read.
+            batch.write.format("noop").mode("overwrite").save()
 
     return for_each_batch(records, endpoints.progress(flow.name, "streams", source.name), route, every)
 
@@ -82,7 +85,7 @@ def _watch(spark: SparkSession, source: Source, endpoints: Endpoints, vocabulary
     if source.schema is None:
         raise SpecError(f"source {source.name!r} needs a schema to be watched")
     pattern = endpoints.input_pattern(source.path)
-    reader = spark.readStream.options(**{**ANY_FILE_AGE, **source.options})
     if source.format.upper() == JSON_LINES:
-        return parse_lines(reader.text(pattern).withColumnRenamed("value", "line"), source.schema)
-    return reader.load(pattern, find_format(source.format, vocabulary.formats).source, source.schema)
+        return parse_lines(watch_files(spark, pattern, "text", LINE_SCHEMA, source.options), source.schema)
+    file_format = find_format(source.format, vocabulary.formats)
+    return watch_files(spark, pattern, file_format.source, source.schema, source.options)

@@ -1,9 +1,11 @@
-"""Helpers for comparing DataFrames with plain Python values and with DuckDB."""
+"""Helpers for building input and comparing results. The persons in all tests are made up."""
 
 from __future__ import annotations
 
 import os
 from collections import Counter
+from contextlib import contextmanager
+from datetime import datetime
 from functools import cache
 from pathlib import Path
 
@@ -13,6 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from recordflow import Endpoints
+from recordflow.plans import person
+
+EVENT_SCHEMA = (
+    "event_id bigint, person_id bigint, sender string, arrived_at timestamp_ntz, event_time timestamp_ntz,"
+    " name string, age bigint, office string,"
+    " contact struct<email string, address struct<city string, postcode string>>,"
+    " assignments array<struct<office string, duty string>>, replaces_id bigint"
+)
+
+SOUND = '{"name":"Ada","age":31,"office":"RIO"}'
+NO_AGE = '{"name":"Bo","office":"RIO"}'
+EMPTY_OFFICE = '{"name":"Cy","age":39,"office":""}'
+
+EMPTY, NULL = "Error: empty field", "Error: null field"
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -72,3 +90,42 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
 def physical_plan(result: DataFrame) -> str:
     explain = result.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(result._jdf.queryExecution(), "formatted")
+
+
+def events(spark: SparkSession, *rows: dict) -> DataFrame:
+    """Person events that are valid and numbered from 1, apart from what each row says."""
+    return frame(spark, event_rows(*rows), EVENT_SCHEMA)
+
+
+def event_rows(*rows: dict) -> list[dict]:
+    usual = {"person_id": 1, "sender": "s", "arrived_at": march(1), "name": "Ada", "age": 30, "office": "RIO"}
+    return [{"event_id": number, **usual, **row} for number, row in enumerate(rows, 1)]
+
+
+def march(day: int, *time: int) -> datetime:
+    return datetime(2025, 3, day, *time)
+
+
+def upload(endpoints: Endpoints, path: str, *lines: str) -> Path:
+    """Put a file into the person drop folder."""
+    file = Path(person.drop_folder(endpoints).root, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(line + "\n" for line in lines))
+    return file
+
+
+def stored_lines(location: str) -> list[str]:
+    """The sorted text lines of all data files below a location, those in temporary folders included."""
+    return sorted(line for file in Path(location).rglob("part-*") for line in file.read_text().splitlines())
+
+
+@contextmanager
+def blocked(location: str):
+    """Make writes below `location` fail, by putting a file where that folder should be."""
+    obstacle = Path(location)
+    obstacle.parent.mkdir(parents=True, exist_ok=True)
+    obstacle.touch(exist_ok=False)
+    try:
+        yield
+    finally:
+        obstacle.unlink()
