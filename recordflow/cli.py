@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import pkgutil
@@ -20,6 +21,7 @@ from recordflow.plans.dataflow import Dataflow
 from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.spec import Flow, ValidateFields, flow_specs, parse_flow
 from recordflow.plans.vocabulary import BUILT_IN
+from recordflow.queries import discards, forms, lines, messages, stores, validation
 from recordflow.session import job_session
 from recordflow.sinks.files import FileSet
 from recordflow.sinks.topics import KafkaBroker
@@ -28,11 +30,20 @@ from recordflow.streaming.routing import watch_flow
 REFUSED = 3
 """The exit status if a flow was refused. A failed write ends the process with its exception."""
 
+_QUERIES = {
+    name: query
+    for module in (validation, lines, forms, messages, stores, discards)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("recordflow").setLevel(logging.INFO)
+    if args.command is _list_queries:
+        return _list_queries()
     return args.command(job_session(SparkSession.builder.getOrCreate()), args)
 
 
@@ -93,7 +104,7 @@ def _new_files(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one of the ready-made queries over a folder of person tables."""
-    result = args.query(spark, args.data)
+    result = _QUERIES[args.query](spark, args.data)
     if args.output:
         _report(records=FileSet(args.output).write(result), location=args.output)
     else:
@@ -101,6 +112,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     return 0
 
 
+def _list_queries() -> int:
+    """List the ready-made queries."""
+    for name, query in _QUERIES.items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+    return 0
+
+
 def _for_each_flow(spark: SparkSession, args: argparse.Namespace, act: Callable[[Flow], None]) -> int:
     status = 0
     for flow_no, spec in enumerate(_specs(spark, args), 1):
@@ -136,14 +154,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _importer(package: str = "") -> Callable[[str], object]:
-    def load(name: str) -> object:
-        try:
-            return pkgutil.resolve_name(package + name)
-        except (ImportError, AttributeError) as error:
-            raise argparse.ArgumentTypeError(str(error)) from error
-
-    return load
+def _imported(name: str) -> object:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -157,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     flows.add_argument("--metadata", help="JSON file of dataflows; by default the person flow")
     flows.add_argument("--schema", help="columns of the sources that declare none; by default they are inferred")
     flows.add_argument(
-        "--vocabulary", type=_importer(), default=BUILT_IN, metavar="MODULE:NAME", help="your own rules and functions"
+        "--vocabulary", type=_imported, default=BUILT_IN, metavar="MODULE:NAME", help="your own rules and functions"
     )
 
     parser = argparse.ArgumentParser(prog="recordflow", description="Validate records and route them.")
@@ -176,8 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("watch", _watch, flows).add_argument("--every", help="keep running, e.g. '30 seconds'")
     command("new-files", _new_files, endpoints)
+    command("queries", _list_queries)
     query = command("query", _query)
-    query.add_argument("query", type=_importer("recordflow.queries."), help="e.g. discards.summarize_rejects")
+    query.add_argument("query", choices=_QUERIES, metavar="NAME", help="one of those that `queries` lists")
     query.add_argument("--data", required=True, help="folder of the Parquet tables")
     query.add_argument("--output", help="new Parquet folder for the result; by default its first rows are shown")
     return parser

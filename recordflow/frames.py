@@ -7,11 +7,11 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from recordflow.session import scratch_folder
+from recordflow.session import scratch_folder, temporary_folder
 from recordflow.storage import literal_pattern
 
 
@@ -35,6 +35,14 @@ def labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stacked
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but `value` is computed once per row however often it is used.
+
+    Catalyst copies a projected expression into every filter on it. It can't do that with a generated column.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def counted(records: DataFrame) -> tuple[DataFrame, Observation]:
     """Count records while they are written: `observation.get["records"]` needs no pass of its own."""
     observation = Observation()
@@ -46,7 +54,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The table outlives any executor, and gives later joins a real size to plan with.
     """
-    location = scratch_folder(rows.sparkSession, purpose)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that nothing reads afterwards and that is then removed."""
+    with temporary_folder(rows.sparkSession, purpose) as location:
+        yield _stored(rows, location)
+
+
+def _stored(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_pattern(location))
 

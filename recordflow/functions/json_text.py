@@ -1,8 +1,8 @@
 """Strict reading of text that is meant to be exactly one JSON object.
 
 Spark's parsers stop at the end of the first value, so two records glued together, or a record followed by
-junk, would pass as sound and lose data unseen. The text therefore gets a marker member in front of its last
-brace: the parser meets the marker only if that brace closes the first object.
+junk, would pass as sound and lose data unseen. The text therefore gets the member `END` in front of its last
+brace: the parser meets that member only if the brace closes the first object.
 """
 
 from __future__ import annotations
@@ -11,15 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-_MARKER = "_recordflow_end"
+END = "_recordflow_end"
+
 _DAMAGE = "_recordflow_damage"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 _SPACE = r"[ \t\r\n]*"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
+_STRING_TAG = "s"
 
 
-def _with_marker(text: Column) -> Column:
-    ending = f'"{_MARKER}":true}}'
+def _with_end(text: Column) -> Column:
+    ending = f'"{END}":true}}'
     without_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
     is_empty_object = text.rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z")
     return (
@@ -29,69 +31,62 @@ def _with_marker(text: Column) -> Column:
     )
 
 
-def read_object(text: Column, schema: StructType) -> Column:
-    """Parse `text` into a one-element array of `(record, mistyped)`, to be expanded with `inline`.
+def as_struct(text: Column, schema: StructType) -> Column:
+    """The members of `schema`, which count only where `is_object`. One that doesn't fit its type is null."""
+    extras = [StructField(END, BooleanType()), StructField(_DAMAGE, StringType())]
+    return F.from_json(_with_end(text), StructType([*schema, *extras]), _STRICT)
 
-    `record` has the members of `schema`, and is null unless the text is one JSON object. A member that
-    doesn't fit its type is null and sets `mistyped`; the other members are kept. Expanding with a generator
-    matters: after a plain projection Catalyst would parse the text again in every filter on a member.
-    """
-    marked = _with_marker(text)
-    extras = [StructField(_MARKER, BooleanType()), StructField(_DAMAGE, StringType())]
 
-    def judge(parsed: Column) -> Column:
-        damaged = parsed[_DAMAGE].isNotNull()
-        # Spark reports bad syntax and bad types alike. Only such lines are read twice, to tell which it is.
-        is_object = parsed[_MARKER].isNotNull() & (~damaged | F.try_parse_json(text).isNotNull())
-        return F.struct(F.when(is_object, parsed).alias("record"), (is_object & damaged).alias("mistyped"))
+def is_damaged(struct: Column) -> Column:
+    """Whether `as_struct` met bad syntax or a mistyped member. Spark reports the two alike."""
+    return struct[_DAMAGE].isNotNull()
+
 
-    return F.transform(F.array(F.from_json(marked, StructType([*schema, *extras]), _STRICT)), judge)
+def is_object(text: Column, struct: Column) -> Column:
+    """Whether the text that gave `struct` is one JSON object. Only damaged text is read again to tell."""
+    return struct[END].isNotNull() & (~is_damaged(struct) | F.try_parse_json(text).isNotNull())
 
 
-def as_variant_object(text: Column) -> Column:
-    """The text as a variant, null unless it is one JSON object."""
-    is_whole = F.try_element_at(F.json_object_keys(_with_marker(text)), F.lit(-1)) == _MARKER
-    return F.when(is_whole, F.try_parse_json(text))
+def as_variant(text: Column) -> Column:
+    """The text as a variant, which has the member `END` exactly if the text is one JSON object."""
+    return F.try_parse_json(_with_end(text))
 
 
 def member_names(text: Column) -> Column:
-    """The distinct top-level member names, null unless the text is one JSON object."""
+    """The top-level member names, which include `END` exactly if the text is one JSON object."""
+    return F.map_keys(F.from_json(_with_end(text), "map<string,string>", _STRICT))
 
-    def without_marker(names: Column) -> Column:
-        return F.when(F.array_contains(names, _MARKER), F.array_except(names, F.array(F.lit(_MARKER))))
 
-    members = F.from_json(_with_marker(text), "map<string,string>", _STRICT)
-    return F.transform(F.array(F.map_keys(members)), without_marker)[0]
+def tagged_members(text: Column) -> Column:
+    """A map of the top-level members, to be read with `has_end`, `untagged` and `kind_of`.
 
+    Values come back as text, where "36" and 36 look alike, so every string first gets a tag in front.
+    """
+    tagged = F.regexp_replace(_with_end(text), _STRING_LITERAL, f'"{_STRING_TAG}$1')
+    return F.from_json(tagged, "map<string,string>", _STRICT)
 
-def member_kinds(text: Column) -> Column:
-    """The top-level members as `(member, kind)`, null unless the text is one JSON object.
 
-    `kind` is string, struct, array, boolean, bigint, decimal (an integer beyond 64 bits) or double (written
-    with a fraction or exponent). It is null for null and '', which say nothing about a member's type.
-    """
-    # Values come back as text, where "36" and 36 look alike, so every string first gets an "s" in front.
-    tagged = F.regexp_replace(_with_marker(text), _STRING_LITERAL, '"s$1')
+def has_end(members: Column) -> Column:
+    """Whether `tagged_members` came from exactly one JSON object."""
+    return members[_STRING_TAG + END].isNotNull()
 
-    def describe(entry: Column) -> Column:
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("member"), _kind(entry["value"]).alias("kind"))
 
-    def without_marker(entries: Column) -> Column:
-        is_whole = F.try_element_at(entries, F.lit(-1))["key"] == "s" + _MARKER
-        return F.when(is_whole, F.transform(F.slice(entries, 1, F.size(entries) - 1), describe))
+def untagged(name: Column) -> Column:
+    return F.substr(name, F.lit(len(_STRING_TAG) + 1))
 
-    members = F.from_json(tagged, "map<string,string>", _STRICT)
-    return F.transform(F.array(F.map_entries(members)), without_marker)[0]
 
+def kind_of(tagged_value: Column) -> Column:
+    """One of string, struct, array, boolean, bigint, decimal (an integer beyond 64 bits) and double.
 
-def _kind(value: Column) -> Column:
+    It is null for null and '', which say nothing about a member's type.
+    """
     return (
-        F.when(value.isNull() | (value == "s"), None)
-        .when(value.startswith("s"), "string")
-        .when(value.startswith("{"), "struct")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(~value.rlike(r"\A-?\d+\z"), "double")
-        .when(value.try_cast("bigint").isNull(), "decimal")
+        F.when(tagged_value.isNull() | (tagged_value == _STRING_TAG), None)
+        .when(tagged_value.startswith(_STRING_TAG), "string")
+        .when(tagged_value.startswith("{"), "struct")
+        .when(tagged_value.startswith("["), "array")
+        .when(tagged_value.isin("true", "false"), "boolean")
+        .when(~tagged_value.rlike(r"\A-?\d+\z"), "double")
+        .when(tagged_value.try_cast("bigint").isNull(), "decimal")
         .otherwise("bigint")
     )

@@ -1,11 +1,17 @@
-"""Tests of text."""
+"""Tests and conversions of text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def is_blank(text: Column) -> Column:
     """True for text that is empty or only spaces and tabs, null for null."""
     # Blank text sorts before "!", which spares nearly all values the regular expression.
     return (text < "!") & text.rlike(r"\A[ \t]*\z")
+
+
+def as_integer(text: Column) -> Column:
+    """The number that an optional minus and 1 to 18 ASCII digits spell. Anything else, padding included, is null."""
+    return F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), text.try_cast("bigint"))

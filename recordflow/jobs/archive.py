@@ -85,7 +85,8 @@ class DiscardArchive:
     def replaced_files(self) -> DataFrame:
         """The `path` of every JSON file whose discards are archived or expired."""
         lists = (self._manifest(part).read(self.spark, _MANIFEST) for part in self._state())
-        return reduce(DataFrame.unionByName, lists, no_records(self.spark, _MANIFEST)).select(F.col(_FILE).alias("path"))
+        listed = reduce(DataFrame.unionByName, lists, no_records(self.spark, _MANIFEST))
+        return listed.select(F.col(_FILE).alias("path"))
 
     def _pending(self) -> DataFrame:
         stored = self._folder.read(self.spark, self.schema, file_column=_FILE)

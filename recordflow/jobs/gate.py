@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.errors import CountMismatch
-from recordflow.frames import materialize
+from recordflow.frames import materialize, temporary_table
 from recordflow.functions.text import is_blank
 from recordflow.operators.skew import lookup
 from recordflow.plans import person
 from recordflow.plans.endpoints import Endpoints
 from recordflow.sinks.files import OVERWRITE, FileSet
 from recordflow.sources.drop_folder import ORIGIN
-from recordflow.sources.json_lines import parse_lines, with_record
+from recordflow.sources.json_lines import with_record
 
 HOLDING_PATH = "/data/output/held/person"
 TOLERATED_SHARE = Fraction(1, 5)
@@ -27,29 +27,33 @@ def verdict(records: Column, invalid_records: Column, tolerated: Fraction = TOLE
     return F.when(records == 0, "empty").when(too_many, "held").otherwise("accepted")
 
 
-def judge_files(lines: DataFrame, tolerated: Fraction = TOLERATED_SHARE) -> DataFrame:
-    """One row per file with its `records`, `invalid_records`, `verdict` and the `messages` it may publish."""
-    is_record = ~is_blank(F.col("line"))
-    files = (
-        with_record(lines, "line", person.SCHEMA)
-        .groupBy(*ORIGIN)
-        .agg(F.count_if(is_record).alias("records"), F.count_if(is_record & ~person.is_valid()).alias("invalid_records"))
-    )
-    records, invalid_records = F.col("records"), F.col("invalid_records")
-    judged = files.withColumn("verdict", verdict(records, invalid_records, tolerated))
-    return judged.withColumn("messages", F.when(F.col("verdict") == "accepted", records - invalid_records).otherwise(0))
-
-
 def gate_files(lines: DataFrame, endpoints: Endpoints, tolerated: Fraction = TOLERATED_SHARE) -> DataFrame:
-    """Route the accepted files, keep every line of the held ones unchanged, and give the files' verdicts."""
-    verdicts = materialize(judge_files(lines, tolerated), "file-verdicts")
-    held = verdicts.where(F.col("verdict") == "held").select(*ORIGIN)
+    """Route the accepted files, and keep every line of the held ones unchanged.
+
+    Gives each file's `records`, `invalid_records`, `verdict` and published `messages`. The lines are parsed once,
+    into a columnar table from which both the verdicts and the sinks are fed.
+    """
+    is_record = (~is_blank(F.col("line"))).alias("is_record")
+    records = with_record(lines, "line", person.SCHEMA).select(*ORIGIN, *person.FIELDS, is_record)
+    with temporary_table(records, "parsed-lines") as parsed:
+        verdicts = materialize(_verdicts(parsed, tolerated), "file-verdicts")
+        held = verdicts.where(F.col("verdict") == "held").select(*ORIGIN)
 
-    FileSet(endpoints.location(HOLDING_PATH)).write(lookup(lines, held, ORIGIN, "left_semi"), OVERWRITE)
-    accepted = parse_lines(lookup(lines.select(*ORIGIN, "line"), held, ORIGIN, "left_anti"), person.SCHEMA, ORIGIN)
-    published, _discarded = person.route(accepted, endpoints, cache=True).deliveries
+        FileSet(endpoints.location(HOLDING_PATH)).write(lookup(lines, held, ORIGIN, "left_semi"), OVERWRITE)
+        accepted = lookup(parsed.where("is_record").drop("is_record"), held, ORIGIN, "left_anti")
+        published, _discarded = person.route(accepted, endpoints).deliveries
 
     expected = verdicts.agg(F.sum("messages")).first()[0] or 0
     if published.records != expected:
         raise CountMismatch(f"{published.records} messages were published, but the verdicts allow {expected}")
     return verdicts
+
+
+def _verdicts(parsed: DataFrame, tolerated: Fraction) -> DataFrame:
+    files = parsed.groupBy(*ORIGIN).agg(
+        F.count_if("is_record").alias("records"),
+        F.count_if(F.col("is_record") & ~person.is_valid()).alias("invalid_records"),
+    )
+    records, invalid_records = F.col("records"), F.col("invalid_records")
+    messages = F.when(F.col("verdict") == "accepted", records - invalid_records).otherwise(0)
+    return files.withColumn("verdict", verdict(records, invalid_records, tolerated)).withColumn("messages", messages)

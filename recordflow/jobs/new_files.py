@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.frames import cached, labelled
+from recordflow.functions.text import is_blank
 from recordflow.operators.messages import header
 from recordflow.plans import person
 from recordflow.plans.dataflow import appending
@@ -17,7 +18,7 @@ from recordflow.plans.endpoints import Endpoints
 from recordflow.sinks.files import FileSet
 from recordflow.sinks.journal import Journal
 from recordflow.sources.drop_folder import ORIGIN
-from recordflow.sources.json_lines import with_record, without_blanks
+from recordflow.sources.json_lines import with_record
 from recordflow.streaming.micro_batches import for_each_batch
 
 _JOB = "new-files"
@@ -32,11 +33,11 @@ def route_new_files(spark: SparkSession, endpoints: Endpoints) -> int:
     flow = appending(person.flow()).with_sink(person.OK_SINK, headers=ORIGIN)
 
     def take(lines: DataFrame, batch_id: str) -> None:
-        with cached(with_record(lines, "line", person.SCHEMA)) as parsed:
+        is_record = (~is_blank(F.col("line"))).alias("is_record")
+        with cached(with_record(lines, "line", person.SCHEMA).select(*ORIGIN, *person.FIELDS, is_record)) as parsed:
             files = parsed.select(*ORIGIN).distinct().withColumn("run_no", F.lit(run_no))
             _ledger(endpoints).append_once(files, batch_id)
-            records = without_blanks(parsed).select(*ORIGIN, *person.FIELDS)
-            person.route(records, endpoints, flow, run_id=batch_id)
+            person.route(parsed.where("is_record").drop("is_record"), endpoints, flow, run_id=batch_id)
 
     uploads = person.drop_folder(endpoints).new_lines(spark)
     for_each_batch(uploads, endpoints.progress(_JOB, "checkpoint"), take).awaitTermination()

@@ -40,7 +40,8 @@ def route_each_source(spark: SparkSession, endpoints: Endpoints) -> DataFrame:
     def route(folder: str) -> tuple[str, int, int]:
         records = read_records(spark, _folder_pattern(endpoints, folder), person.SCHEMA, ALL_DEPTHS)
         with cached(records):
-            published, _discarded = _route_source(records.withColumn("folder", F.lit(folder)), folder, endpoints).deliveries
+            run = _route_source(records.withColumn("folder", F.lit(folder)), folder, endpoints)
+            published, _discarded = run.deliveries
             return folder, records.count(), published.records
 
     totals = side_by_side(spark, route, person.drop_folder(endpoints).folders(spark))

@@ -8,24 +8,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from recordflow.functions.text import as_integer
 from recordflow.operators.validate import annotate
 from recordflow.plans import person
 from recordflow.plans.endpoints import Endpoints
 from recordflow.sinks.files import FileSet
 from recordflow.sinks.journal import Journal
 
+FIX_ORDER = ("fixed_at", "fix_id")
+
+
+def fixed_value(field: str, new_value: Column) -> Column:
+    """What the text that staff typed in makes of a person field."""
+    return as_integer(new_value) if field == "age" else new_value
+
 
 def apply_fixes(events: DataFrame, fixes: DataFrame) -> DataFrame:
     """Set each person field to its latest fix, null included, and add how many were set as `fixed_fields`."""
-    edit = F.struct("fixed_at", "fix_id", "new_value")
+    edit = F.struct(*FIX_ORDER, "new_value")
     latest = [F.max(F.when(F.col("field") == field, edit)).alias(field) for field in person.FIELDS]
     edits = fixes.where(F.col("field").isin(*person.FIELDS)).groupBy("event_id").agg(F.struct(*latest).alias("_fix"))
 
     def corrected(field: str) -> Column:
-        value = F.col("_fix")[field]["new_value"]
-        if field == "age":
-            value = F.when(value.rlike(r"\A-?[0-9]{1,18}\z"), value.try_cast("bigint"))
-        return F.when(F.col("_fix")[field].isNotNull(), value).otherwise(F.col(field))
+        fix = F.col("_fix")[field]
+        return F.when(fix.isNotNull(), fixed_value(field, fix["new_value"])).otherwise(F.col(field))
 
     fixed_fields = sum(F.col("_fix")[field].isNotNull().cast("int") for field in person.FIELDS)
     changes = {field: corrected(field) for field in person.FIELDS}

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.frames import materialize
+from recordflow.frames import temporary_table
 from recordflow.operators.skew import lookup
 from recordflow.sinks.tables import StoredTable
 
@@ -35,7 +35,8 @@ class OfficeModel:
         """Learn from events with `event_id`, the features and a trusted `office`. Redeliveries count once."""
         sightings = _clues(labelled_events, "office")
         counts = sightings.groupBy(*_CLUE, "office").agg(F.count("*").cast("double").alias("events"))
-        self.table.replace(_chances(materialize(counts, "office-counts")))
+        with temporary_table(counts, "office-counts") as stored_counts:
+            self.table.replace(_chances(stored_counts))
 
     def predict(self, events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """One row per `event_id` with the `keep` columns, `predicted_office` and a `confidence` from 0 to 1.

@@ -11,7 +11,7 @@ from recordflow.functions.times import start_of
 from recordflow.models.office import OfficeModel
 from recordflow.operators.skew import lookup
 from recordflow.queries import sql_parts as sql
-from recordflow.reports import estimates, follow_up, rejects
+from recordflow.reports import estimates, fixes, follow_up, rejects, volumes
 from recordflow.session import scratch_folder
 from recordflow.sources.tables import load_table
 
@@ -45,7 +45,8 @@ WITH days AS (
     SELECT sender, arrived_at::DATE AS arrival_day, count(*) AS records, count(*) FILTER (NOT {sql.VALID}) AS discards
     FROM person_events GROUP BY ALL),
 compared AS (
-    SELECT d.*, coalesce(sum(b.records), 0)::BIGINT AS base_records, coalesce(sum(b.discards), 0)::BIGINT AS base_discards
+    SELECT d.*, coalesce(sum(b.records), 0)::BIGINT AS base_records,
+           coalesce(sum(b.discards), 0)::BIGINT AS base_discards
     FROM days d LEFT JOIN days b ON b.sender = d.sender AND d.arrival_day - b.arrival_day BETWEEN 1 AND 7
     GROUP BY ALL)
 SELECT *, records >= 5 AND base_records >= 5
@@ -54,6 +55,27 @@ FROM compared
 """
 
 
+def flag_missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's days, flagged where it sent nothing or far less than its usual share."""
+    return volumes.delivery_volumes(_events(spark, data_dir))
+
+
+DELIVERY_VOLUMES_SQL = """
+WITH days AS (SELECT sender, arrived_at::DATE AS arrival_day, count(*) AS delivered FROM person_events GROUP BY ALL),
+calendar AS (
+    SELECT sender, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS arrival_day
+    FROM (SELECT sender, min(arrival_day) AS first_day, max(max(arrival_day)) OVER () AS last_day FROM days GROUP BY 1))
+SELECT sender, arrival_day, coalesce(delivered, 0) AS records,
+       coalesce(total, 0) * (sum(records) OVER base / nullif(sum(total) OVER base, 0)) AS expected,
+       CASE WHEN records = 0 THEN 'silent'
+            WHEN records < expected / 2 AND expected - records > 3 * sqrt(expected) THEN 'low'
+            ELSE 'normal' END AS status
+FROM calendar LEFT JOIN days USING (sender, arrival_day)
+LEFT JOIN (SELECT arrival_day, sum(delivered) AS total FROM days GROUP BY 1) USING (arrival_day)
+WINDOW base AS (PARTITION BY sender ORDER BY arrival_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+"""
+
+
 def latest_discard_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's three latest discards for each error, as evidence in a defect report."""
     return rejects.latest_examples(_events(spark, data_dir))
@@ -102,6 +124,26 @@ ASOF LEFT JOIN (SELECT * FROM events WHERE is_valid AND office IS NOT NULL) v
 """
 
 
+def audit_staff_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a replay would apply each correction in `person_fixes`, and if not, why."""
+    return fixes.fix_outcomes(load_table(spark, data_dir, "person_fixes"), _events(spark, data_dir))
+
+
+FIX_OUTCOMES_SQL = f"""
+SELECT fix_id, event_id, field,
+       CASE WHEN field IS NULL OR field NOT IN ('name', 'age', 'office') THEN 'unknown field'
+            WHEN is_valid IS NULL THEN 'unknown event' WHEN is_valid THEN 'not discarded'
+            WHEN winner <> fix_id THEN 'superseded'
+            WHEN field = 'office' AND new_value = '' OR field = 'age' AND {sql.integer("new_value")} IS NULL
+                THEN 'still invalid'
+            ELSE 'applied' END AS outcome,
+       if(outcome = 'superseded', winner, NULL) AS superseded_by
+FROM (SELECT *, first(fix_id) OVER (PARTITION BY event_id, field ORDER BY fixed_at DESC, fix_id DESC) AS winner
+      FROM person_fixes)
+LEFT JOIN (SELECT DISTINCT event_id, {sql.VALID} AS is_valid FROM person_events) USING (event_id)
+"""
+
+
 def trace_resend_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's first submission, how many tries lie between them, and whether the last try passed."""
     return follow_up.resend_chains(_events(spark, data_dir))
@@ -110,7 +152,8 @@ def trace_resend_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 RESEND_CHAINS_SQL = f"""
 WITH RECURSIVE events AS (
     SELECT DISTINCT event_id, {sql.VALID} AS is_valid,
-           if(replaces_id < event_id AND replaces_id IN (SELECT event_id FROM person_events), replaces_id, NULL) AS parent
+           if(replaces_id < event_id AND replaces_id IN (SELECT event_id FROM person_events), replaces_id, NULL)
+               AS parent
     FROM person_events),
 placed AS (
     SELECT event_id, event_id AS root_id, 0 AS depth, is_valid FROM events WHERE parent IS NULL

@@ -146,6 +146,29 @@ FROM (DESCRIBE person_forms) LEFT JOIN cells ON path = column_name GROUP BY colu
 """
 
 
+def detect_field_drift(spark: SparkSession, data_dir: str, later_from: date = date(2025, 3, 22)) -> DataFrame:
+    """Which columns are left unfilled clearly more or less often in later forms than in past ones."""
+    forms = load_table(spark, data_dir, "person_forms")
+    return fields.field_drift(forms, F.col("received_at") < start_of(later_from))
+
+
+FIELD_DRIFT_SQL = f"""
+WITH {_CELLS},
+gaps AS (
+    SELECT path AS field, received_at < '2025-03-22' AS past, (trim(coalesce(text, ''), ' ' || chr(9)) = '')::INT AS gap
+    FROM cells JOIN (SELECT form_id, received_at FROM person_forms) USING (form_id)),
+shares AS (
+    SELECT field, sum(gap) FILTER (past) / count(*) FILTER (past) AS past_share,
+           sum(gap) FILTER (NOT past) / count(*) FILTER (NOT past) AS later_share, sum(gap) / count(*) AS pooled,
+           1 / count(*) FILTER (past) + 1 / count(*) FILTER (NOT past) AS scarcity
+    FROM gaps GROUP BY field)
+SELECT field, past_share, later_share,
+       (later_share - past_share) / nullif(sqrt(pooled * (1 - pooled) * scarcity), 0) AS z_score,
+       CASE WHEN z_score >= 3.5 THEN 'worse' WHEN z_score <= -3.5 THEN 'better' ELSE 'stable' END AS drift
+FROM shares
+"""
+
+
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text values that 1% of the forms or more hold in a column. Fillers such as N/A show up here."""
     frequent = fields.frequent_values(load_table(spark, data_dir, "person_forms"))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from recordflow.frames import materialize
 from recordflow.jobs.gate import gate_files
+from recordflow.jobs.original_files import route_original_files
 from recordflow.jobs.quarantine import route_with_quarantine
 from recordflow.models.file_profiles import file_profiles, score_files, usual_profiles
 from recordflow.operators.keys import minus_valid
@@ -15,7 +16,8 @@ from recordflow.plans.endpoints import Endpoints
 from recordflow.queries import sql_parts as sql
 from recordflow.reports.estimates import sampled_reject_rate
 from recordflow.reports.members import member_drift, member_types
-from recordflow.reports.resent_files import resent_files
+from recordflow.reports.recovery import recovered_records
+from recordflow.reports.resent_files import file_novelty, resent_files
 from recordflow.sources.json_lines import CORRUPT_RECORD, parse_lines
 from recordflow.sources.tables import load_table
 
@@ -114,6 +116,56 @@ FROM files
 """
 
 
+def route_without_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route all files but those that repeat an earlier one, and account for each folder."""
+    return route_original_files(load_table(spark, data_dir, "person_lines"), Endpoints.scratch(spark))
+
+
+ORIGINAL_FILE_ACCOUNTS_SQL = f"""
+SELECT folder, count(DISTINCT file_name) FILTER (is_resend) AS skipped_files,
+       count(line_id) FILTER (NOT is_resend AND {sql.VALID}) AS messages,
+       count(line_id) FILTER (NOT is_resend AND NOT {sql.VALID}) AS discards
+FROM ({RESENT_FILES_SQL}) LEFT JOIN {sql.LINE_RECORDS} USING (folder, file_name)
+GROUP BY folder HAVING skipped_files + messages + discards > 0
+"""
+
+
+def measure_file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each file is new, which exposes files that came again reordered or cut off."""
+    return file_novelty(load_table(spark, data_dir, "person_lines"))
+
+
+FILE_NOVELTY_SQL = f"""
+WITH per_source AS (
+    SELECT folder, file_name, source, count(*) AS lines
+    FROM (SELECT *, first(file_name) OVER (PARTITION BY folder, line ORDER BY landed_at, file_name) AS source
+          FROM {sql.NON_BLANK_LINES})
+    GROUP BY ALL)
+SELECT folder, file_name, sum(lines)::BIGINT AS records,
+       coalesce(max(lines) FILTER (source = file_name), 0) AS new_records,
+       first(source ORDER BY lines DESC, source) FILTER (source <> file_name) AS main_source,
+       coalesce(max(lines) FILTER (source <> file_name), 0) AS source_records, 20 * new_records <= records AS is_stale
+FROM per_source GROUP BY folder, file_name
+"""
+
+
+def recover_misshapen_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that change if quoted ages count as numbers and `site` as the office, with their new verdicts."""
+    return recovered_records(load_table(spark, data_dir, "person_lines"), keep=["line_id", "sender"])
+
+
+RECOVERED_RECORDS_SQL = f"""
+WITH offers AS (
+    SELECT *, {sql.VALID} AS was_valid, if(office IS NULL, doc ->> 'site', NULL) AS site,
+           if(age IS NULL, {sql.integer("(doc ->> 'age')")}, NULL) AS quoted_age
+    FROM {sql.LINE_RECORDS})
+SELECT *, {sql.VALID} AS is_valid
+FROM (SELECT line_id, sender, name, coalesce(age, quoted_age) AS age, coalesce(office, site) AS office,
+             quoted_age IS NOT NULL AS age_unquoted, site IS NOT NULL AS office_renamed, was_valid
+      FROM offers WHERE quoted_age IS NOT NULL OR site IS NOT NULL)
+"""
+
+
 def detect_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a sender starts or stops sending a member, such as a renamed office."""
     return member_drift(load_table(spark, data_dir, "person_lines"))

@@ -12,6 +12,7 @@ from recordflow.operators.messages import header, to_messages
 from recordflow.plans import person
 from recordflow.plans.endpoints import Endpoints
 from recordflow.queries import sql_parts as sql
+from recordflow.reports.partitions import partition_health
 from recordflow.reports.reconcile import reconcile
 from recordflow.sinks.topics import KafkaBroker
 from recordflow.sources.tables import load_table
@@ -107,3 +108,17 @@ FROM (SELECT name, age, office, true AS is_event FROM {sql.DISTINCT_EVENTS} WHER
       SELECT name, age, office, false FROM {sql.LOGGED_MESSAGES} WHERE topic = 'person' AND doc IS NOT NULL)
 GROUP BY name, age, office
 """
+
+
+def audit_topic_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's missing offsets and producer retries, and how far its times run out of order."""
+    return partition_health(load_table(spark, data_dir, "topic_log"))
+
+
+PARTITION_HEALTH_SQL = """
+SELECT topic, log_partition, count(*) AS messages, max(log_offset) - min(log_offset) + 1 - messages AS missing_offsets,
+       messages - count(DISTINCT (msg_key, msg_value, logged_at)) AS retries,
+       (max(epoch_us(latest) - epoch_us(logged_at)) + 999999) // 1000000 AS max_lag_seconds
+FROM (SELECT *, max(logged_at) OVER (PARTITION BY topic, log_partition ORDER BY log_offset) AS latest FROM topic_log)
+GROUP BY topic, log_partition
+"""

@@ -23,6 +23,10 @@ def errors(*failures: str) -> str:
     return f"list_filter([{', '.join(failures)}], lambda entry: entry IS NOT NULL)"
 
 
+def integer(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]{{1,18}}') THEN {text}::BIGINT END"
+
+
 def json_object(**members: str) -> str:
     """Compact JSON without null members, from expressions that give JSON text."""
     pairs = ", ".join(f"""'"{name}":' || {value}""" for name, value in members.items())

@@ -25,7 +25,9 @@ from recordflow.sinks.files import json_files
 from recordflow.sources.tables import load_table
 
 _SINK = f"if({sql.VALID}, 'raw-ok', 'raw-ko')"
-_DISCARDS = f"SELECT event_id, name, age, office, {sql.PERSON_ERRORS} AS {ERRORS} FROM person_events WHERE NOT {sql.VALID}"
+_DISCARDS = f"""
+SELECT event_id, name, age, office, {sql.PERSON_ERRORS} AS {ERRORS} FROM person_events WHERE NOT {sql.VALID}
+"""
 
 
 def _store(events: DataFrame, *sinks: FileSink) -> Run:
@@ -142,8 +144,7 @@ WITH fixes AS (
     QUALIFY row_number() OVER (PARTITION BY event_id, field ORDER BY fixed_at DESC, fix_id DESC) = 1),
 corrected AS (
     SELECT e.event_id, if(n.fix_id IS NULL, e.name, n.new_value) AS name,
-           CASE WHEN a.fix_id IS NULL THEN e.age
-                WHEN regexp_full_match(a.new_value, '-?[0-9]{{1,18}}') THEN a.new_value::BIGINT END AS age,
+           if(a.fix_id IS NULL, e.age, {sql.integer("a.new_value")}) AS age,
            if(o.fix_id IS NULL, e.office, o.new_value) AS office,
            list_count([n.fix_id, a.fix_id, o.fix_id])::INT AS fixed_fields
     FROM (SELECT * FROM {sql.DISTINCT_EVENTS} WHERE NOT {sql.VALID}) e

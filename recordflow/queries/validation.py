@@ -19,7 +19,8 @@ from recordflow.plans.runner import run_flow
 from recordflow.plans.spec import AddFields, FileSink, Flow, Source, Step, ValidateFields
 from recordflow.plans.vocabulary import BUILT_IN, Vocabulary
 from recordflow.queries import sql_parts as sql
-from recordflow.reports.references import broken_references
+from recordflow.reports.history import implausible_ages
+from recordflow.reports.references import broken_references, unlisted_offices
 from recordflow.sources.tables import load_table
 
 _EVENTS = Source("events", "person_events.parquet", "PARQUET")
@@ -174,6 +175,40 @@ WHERE len({ERRORS}) > 0
 """
 
 
+def diagnose_unlisted_offices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sender's unlisted office values: blank, a misspelling of a listed code, or really unknown."""
+    return unlisted_offices(load_table(spark, data_dir, "person_events"), load_table(spark, data_dir, "offices"))
+
+
+_BARE_OFFICE = r"upper(regexp_replace(office, '[\t-\r\p{Z}]', '', 'g'))"
+UNLISTED_OFFICES_SQL = f"""
+WITH used AS (
+    SELECT sender, office, {_BARE_OFFICE} AS bare, count(*) AS records
+    FROM person_events ANTI JOIN offices USING (office) WHERE office IS NOT NULL GROUP BY ALL),
+codes AS (
+    SELECT {_BARE_OFFICE} AS bare, office AS listed_office
+    FROM offices WHERE bare <> '' QUALIFY count(*) OVER (PARTITION BY bare) = 1)
+SELECT sender, office, records,
+       CASE WHEN bare = '' THEN 'blank' WHEN listed_office IS NULL THEN 'unknown' ELSE 'misspelt' END AS diagnosis,
+       listed_office
+FROM used LEFT JOIN codes USING (bare)
+"""
+
+
+def validate_age_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events whose age can't follow from the one last reported for the same person."""
+    return implausible_ages(load_table(spark, data_dir, "person_events"))
+
+
+IMPLAUSIBLE_AGES_SQL = f"""
+SELECT event_id, person_id, age, lag(event_id) OVER history AS previous_id, lag(age) OVER history AS previous_age,
+       [{{'field': 'age', 'error': 'Error: implausible change'}}] AS {ERRORS}
+FROM {sql.DISTINCT_EVENTS} WHERE person_id IS NOT NULL AND age IS NOT NULL
+WINDOW history AS (PARTITION BY person_id ORDER BY arrived_at, event_id)
+QUALIFY age::HUGEINT - previous_age NOT BETWEEN 0 AND (arrived_at::DATE - lag(arrived_at::DATE) OVER history) // 365 + 1
+"""
+
+
 def invalid_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose person has no valid event at all, or that name no person."""
     events = load_table(spark, data_dir, "person_events").select("event_id", "person_id", *person.FIELDS)

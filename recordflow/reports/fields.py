@@ -3,35 +3,66 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.frames import small_frame
 from recordflow.functions.fields import quoted, text_columns
 from recordflow.functions.text import is_blank
 from recordflow.operators.skew import merge_group
 
 
+def field_values(records: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row of `keep`, `field` and `value` per record and named column. Of non-text values only null is kept.
+
+    A few aggregates over these rows compile to small, fast code. A few per column of a wide table would not.
+    """
+    texts = text_columns(records.schema)
+    filled = {name: F.when(F.col(quoted(name)).isNotNull(), "set") for name in names if name not in texts}
+    return records.withColumns(filled).unpivot(list(keep), [quoted(name) for name in names], "field", "value")
+
+
 def field_completeness(records: DataFrame) -> DataFrame:
     """Per top-level column: its null, empty and blank values and its longest text, from a single pass."""
-    texts = text_columns(records.schema)
+    value = F.col("value")
+    counts = {
+        "records": F.count("*"),
+        "null_values": F.count_if(value.isNull()),
+        "empty_values": F.count_if(value == ""),
+        "blank_values": F.count_if((value != "") & is_blank(value)),
+    }
+    longest = F.when(F.col("field").isin(text_columns(records.schema)), F.max(F.length(value)))
+    profiles = (
+        field_values(records, records.columns)
+        .groupBy("field")
+        .agg(*(count.alias(name) for name, count in counts.items()), longest.alias("max_length"))
+    )
+    # A table without records has columns too. There is one profile per column, which bounds the broadcast.
+    every_field = small_frame(records.sparkSession, [(name,) for name in records.columns], "field string")
+    return every_field.join(F.broadcast(profiles), "field", "left").fillna(0, list(counts))
+
 
-    def profile(name: str) -> Column:
-        value = F.col(quoted(name))
-        empty, blank, longest = F.lit(0).cast("bigint"), F.lit(0).cast("bigint"), F.lit(None).cast("int")
-        if name in texts:
-            empty, longest = F.count_if(value == ""), F.max(F.length(value))
-            blank = F.count_if(is_blank(value)) - empty
-        return F.struct(
-            F.lit(name).alias("field"),
-            F.count("*").alias("records"),
-            (F.count("*") - F.count(value)).alias("null_values"),
-            empty.alias("empty_values"),
-            blank.alias("blank_values"),
-            longest.alias("max_length"),
-        )
+def field_drift(records: DataFrame, is_past: Column, deviations: float = 3.5) -> DataFrame:
+    """Per top-level column: its share of null, empty or blank values in past and in later records.
 
-    return records.agg(F.array(*map(profile, records.columns)).alias("fields")).select(F.inline("fields"))
+    `z_score` is the change in standard errors, from a two-proportion test, and null if a period has no records or
+    the column never varies. The `drift` is worse or better from `deviations` on, else stable. The default leaves
+    a table of a hundred steady columns about a 5% chance of any false alarm.
+    """
+    past, is_gap = F.col("_is_past"), F.col("value").isNull() | is_blank(F.col("value"))
+    values = field_values(records.withColumn("_is_past", is_past), records.columns, keep=["_is_past"])
+    shares = values.groupBy("field").agg(
+        F.try_divide(F.count_if(past & is_gap), F.count_if(past)).alias("past_share"),
+        F.try_divide(F.count_if(~past & is_gap), F.count_if(~past)).alias("later_share"),
+        (F.count_if(is_gap) / F.count("*")).alias("share"),
+        (F.try_divide(F.lit(1), F.count_if(past)) + F.try_divide(F.lit(1), F.count_if(~past))).alias("scarcity"),
+    )
+    standard_error = F.sqrt(F.col("share") * (1 - F.col("share")) * F.col("scarcity"))
+    z_score = F.try_divide(F.col("later_share") - F.col("past_share"), standard_error)
+    drift = F.when(z_score >= deviations, "worse").when(z_score <= -deviations, "better").otherwise("stable")
+    return shares.select("field", "past_share", "later_share", z_score.alias("z_score"), drift.alias("drift"))
 
 
 def frequent_values(records: DataFrame, share: float = 0.01) -> DataFrame:
@@ -40,9 +71,8 @@ def frequent_values(records: DataFrame, share: float = 0.01) -> DataFrame:
     No value below half that share is reported. Frequent-item sketches keep the shuffle a fixed size however
     many distinct values a column has, and their error is a small part of the margin between the two bounds.
     """
-    names = text_columns(records.schema)
+    values = field_values(records, text_columns(records.schema))
     # Empty values count as null, so that every field's sketch sees each record once.
-    values = records.unpivot([], [quoted(name) for name in names], "field", "value")
     values = values.withColumns({"value": F.nullif("value", F.lit("")), "merge_group": merge_group()})
     tracked, reported = math.ceil(30 / share), math.ceil(2 / share)
 

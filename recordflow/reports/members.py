@@ -5,21 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.frames import materialize
-from recordflow.functions.json_text import member_kinds, member_names
+from recordflow.frames import materialize, with_costly_column
+from recordflow.functions import json_text
 from recordflow.functions.times import day_of
 from recordflow.operators.skew import lookup
 from recordflow.sources.json_lines import CORRUPT_RECORD, without_blanks
 
 
-def member_types(lines: DataFrame, source: str = "folder") -> DataFrame:
-    """Per source and top-level member: the narrowest `member_type` for all its values, and its `occurrences`.
+def member_kinds(lines: DataFrame, source: str) -> DataFrame:
+    """The `count` of values per source, top-level `member` and `kind`, which is null for null and ''.
 
-    Lines that are no JSON object count as the member `_corrupt_record`.
+    Lines that are no JSON object count as a string in the member `_corrupt_record`.
     """
-    damaged = F.array(F.struct(F.lit(CORRUPT_RECORD).alias("member"), F.lit("string").alias("kind")))
-    members = without_blanks(lines).select(source, F.inline(F.coalesce(member_kinds(F.col("line")), damaged)))
-    per_kind = members.groupBy(source, "member", "kind").count()
+    parsed = with_costly_column(lines, "members", json_text.tagged_members(F.col("line")))
+    objects = F.when(json_text.has_end(F.col("members")), F.col("members"))
+    values = parsed.select(source, F.explode_outer(objects))
+    tagged = values.groupBy(source, "key", json_text.kind_of(F.col("value")).alias("kind")).count()
+
+    is_damaged = F.col("key").isNull()
+    member = F.when(is_damaged, CORRUPT_RECORD).otherwise(json_text.untagged(F.col("key")))
+    kind = F.when(is_damaged, "string").otherwise(F.col("kind"))
+    return tagged.select(source, member.alias("member"), kind.alias("kind"), "count").where(
+        F.col("member") != json_text.END
+    )
+
+
+def member_sets(lines: DataFrame, *group: str) -> DataFrame:
+    """The `count` of JSON objects per group and list of distinct top-level `members`. Other lines are left out."""
+    parsed = with_costly_column(lines, "members", json_text.member_names(F.col("line")))
+    shapes = parsed.where(F.array_contains("members", json_text.END)).groupBy(*group, "members").count()
+    return shapes.withColumn("members", F.array_except("members", F.lit([json_text.END])))
+
+
+def member_types(lines: DataFrame, source: str = "folder") -> DataFrame:
+    """Per source and top-level member: the narrowest `member_type` for all its values, and its `occurrences`."""
+    per_kind = member_kinds(without_blanks(lines), source)
     per_member = per_kind.groupBy(source, "member").agg(
         F.collect_set("kind").alias("kinds"), F.sum("count").alias("occurrences")
     )
@@ -31,10 +51,11 @@ def member_types(lines: DataFrame, source: str = "folder") -> DataFrame:
 
 def member_drift(lines: DataFrame) -> DataFrame:
     """The members that a sender `added` or `removed` since its previous day with readable lines."""
+    shapes = member_sets(lines.withColumn("day", day_of("landed_at")), "sender", "day")
     # The null member marks the day as active even if all its objects are empty.
-    members = F.array_append(member_names(F.col("line")), F.lit(None).cast("string"))
-    sightings = lines.select("sender", day_of("landed_at").alias("day"), F.explode(members).alias("member"))
-    seen = materialize(sightings.groupBy("sender", "day", "member").agg(F.count("*").alias("member_lines")), "members")
+    sightings = shapes.withColumn("member", F.explode(F.array_append("members", F.lit(None).cast("string"))))
+    daily = sightings.groupBy("sender", "day", "member").agg(F.sum("count").alias("member_lines"))
+    seen = materialize(daily, "members")
 
     # Each window holds at most one row per calendar day.
     by_day = Window.partitionBy("sender", "member").orderBy("day")

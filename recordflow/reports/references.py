@@ -25,3 +25,21 @@ def broken_references(events: DataFrame, offices: DataFrame, registry: DataFrame
     is_closed = F.coalesce(F.col("closed_on") <= day_of("arrived_at"), F.lit(False))
     checks = [listed("office"), Check("office", "open", CLOSED_OFFICE, is_closed), listed("person_id")]
     return split(joined, checks).invalid.drop("closed_on", "_office_listed", "_person_id_listed")
+
+
+def unlisted_offices(events: DataFrame, offices: DataFrame) -> DataFrame:
+    """Each sender's office values that aren't listed, with their `records` and a `diagnosis`.
+
+    A value is `blank` if it is empty or any kind of white space, `misspelt` if it differs from exactly one code
+    only in case and white space, and else `unknown`. That code is the `listed_office`.
+    """
+    bare = F.upper(F.regexp_replace("office", r"[\t-\r\p{Z}]", "")).alias("bare")
+    codes = offices.groupBy(bare).agg(F.when(F.count("*") == 1, F.min("office")).alias("listed_office"))
+    # Counting first leaves the joins and the regular expression one row per spelling.
+    used = events.where(F.col("office").isNotNull()).groupBy("sender", "office").agg(F.count("*").alias("records"))
+    unlisted = lookup(used, offices.select("office"), ["office"], "left_anti")
+
+    is_misspelt = F.col("listed_office").isNotNull()
+    diagnosis = F.when(F.col("bare") == "", "blank").when(is_misspelt, "misspelt").otherwise("unknown")
+    matched = lookup(unlisted.select("*", bare), codes.where(F.col("bare") != ""), ["bare"])
+    return matched.select("sender", "office", "records", diagnosis.alias("diagnosis"), "listed_office")

@@ -1,39 +1,76 @@
-"""Find files that were uploaded again under a new name."""
+"""Find files that were uploaded again under a new name, unchanged or not."""
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordflow.frames import materialize
+from recordflow.frames import materialize, with_costly_column
 from recordflow.operators.skew import lookup
 from recordflow.sources.drop_folder import ORIGIN
+from recordflow.sources.json_lines import without_blanks
+
+_FINGERPRINT_WORDS = 4
 
 
 def resent_files(lines: DataFrame, block_bits: int = 15) -> DataFrame:
     """Every file with its `line_count` and the `original_name` of the earliest equal file in its folder."""
-    files = materialize(fingerprinted_files(lines, block_bits), "file-fingerprints")
+    files = fingerprinted_files(lines, block_bits)
     content = ["folder", "line_count", "fingerprint"]
     originals = files.groupBy(*content).agg(
         F.min_by("file_name", F.struct("landed_at", "file_name")).alias("original_name")
     )
-    is_resend = F.col("file_name") != F.col("original_name")
-    return lookup(files, originals, content).select(*ORIGIN, "line_count", "original_name", is_resend.alias("is_resend"))
+    is_resend = (F.col("file_name") != F.col("original_name")).alias("is_resend")
+    return lookup(files, originals, content).select(*ORIGIN, "line_count", "original_name", is_resend)
+
+
+def file_novelty(lines: DataFrame, stale_share: Fraction = Fraction(1, 20)) -> DataFrame:
+    """Per file with `records`: how many are `new_records`, whose line no other file of its folder brought first.
+
+    A file `is_stale` if at most `stale_share` are new, which also catches resends that are reordered, cut off
+    or pieced together. `main_source` is the file that first brought most of the others, `source_records` of them.
+    Each line is traced to its first file only, so the work doesn't grow with the number of pairs of copies.
+    """
+    records, content = without_blanks(lines), ["folder", "line"]
+    firsts = records.groupBy(*content).agg(F.min_by("file_name", F.struct("landed_at", "file_name")).alias("source"))
+    per_source = lookup(records.select(*ORIGIN, "line"), firsts, content, "inner").groupBy(*ORIGIN, "source").count()
+
+    count, is_own = F.col("count"), F.col("source") == F.col("file_name")
+    files = per_source.groupBy(*ORIGIN).agg(
+        F.sum(count).alias("records"),
+        F.sum(F.when(is_own, count).otherwise(0)).alias("new_records"),
+        F.min_by("source", F.when(~is_own, F.struct(-count, "source"))).alias("main_source"),
+        F.max(F.when(is_own, 0).otherwise(count)).alias("source_records"),
+    )
+    is_stale = F.col("new_records") * stale_share.denominator <= F.col("records") * stale_share.numerator
+    return files.withColumn("is_stale", is_stale)
 
 
 def fingerprinted_files(lines: DataFrame, block_bits: int) -> DataFrame:
     """One row per file with `line_count`, `landed_at` and a 256-bit `fingerprint` of all its lines in order.
 
     Each line is hashed with SHA-256 together with its place, and the digests are combined in any order. That
-    makes it an ordinary aggregation, so no file has to fit in a task.
+    makes it an ordinary aggregation: no file has to fit in a task, and no line is shuffled. Only the files whose
+    `line_no` doesn't run 1, 2, ... are read again, to number their lines first.
     """
-    digest = F.sha2(F.concat_ws(":", "place", "line"), 256)
-    hashed = _with_place(lines, block_bits).select(*ORIGIN, "landed_at", digest.alias("digest"))
-    words = [F.conv(F.substring("digest", start, 16), 16, -10).cast("bigint") for start in range(1, 65, 16)]
+    files = materialize(_fingerprints(lines.withColumn("place", F.col("line_no"))), "file-fingerprints")
+    gapped = files.where("has_gaps").select(*ORIGIN)
+    if not gapped.isEmpty():
+        renumbered = _fingerprints(_with_place(lookup(lines, gapped, ORIGIN, "left_semi"), block_bits))
+        files = files.where(~F.col("has_gaps")).unionByName(materialize(renumbered, "file-fingerprints"))
+    return files.drop("has_gaps")
+
+
+def _fingerprints(placed_lines: DataFrame) -> DataFrame:
+    hashed = with_costly_column(placed_lines, "digest", F.sha2(F.concat_ws(":", "place", "line"), 256))
+    words = (F.bit_xor(F.xxhash64(F.lit(no), "digest")).alias(f"word_{no}") for no in range(_FINGERPRINT_WORDS))
     return hashed.groupBy(*ORIGIN).agg(
         F.count("*").alias("line_count"),
         F.max("landed_at").alias("landed_at"),
-        F.struct(*(F.bit_xor(word).alias(f"word_{no}") for no, word in enumerate(words))).alias("fingerprint"),
+        F.struct(*words).alias("fingerprint"),
+        ((F.min("place") != 1) | (F.max("place") != F.count("*"))).alias("has_gaps"),
     )
 
 

@@ -120,8 +120,8 @@ def _tallies(marked: DataFrame, checks: Sequence[Check], flag: Column) -> DataFr
     def count(place: Column | int, among: str) -> Column:
         return F.coalesce(F.col("counts")[place][among], F.lit(0))
 
-    names = json.dumps([{"place": place, "field": check.field, "rule": check.rule} for place, check in enumerate(checks)])
-    listed = F.inline(F.from_json(F.lit(names), "array<struct<place int, field string, rule string>>"))
+    names = [{"place": place, "field": check.field, "rule": check.rule} for place, check in enumerate(checks)]
+    listed = F.inline(F.from_json(F.lit(json.dumps(names)), "array<struct<place int, field string, rule string>>"))
     return gathered.select("counts", listed).select(
         "field",
         "rule",

@@ -12,7 +12,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from recordflow.storage import join_path
+from recordflow.storage import join_path, locate
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -35,6 +35,12 @@ def job_session(spark: SparkSession) -> SparkSession:
     defaults = {
         # Spark would start one listing task for every matched file.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # Parsing text costs far more per byte than Spark assumes. One task would get a large upload to parse,
+        # while hundreds of others each got a few small ones and left a tiny output file.
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.maxPartitionBytes": "32m",
+        # On very large inputs the tasks grow again, rather than their number.
+        "spark.sql.files.maxPartitionNum": "200000",
         # Remembered event ids outgrow the heap.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -69,6 +75,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared, "recordflow", f"{purpose}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new `scratch_folder` that is removed afterwards."""
+    location = scratch_folder(spark, purpose)
+    try:
+        yield location
+    finally:
+        file_system, path = locate(spark, location)
+        file_system.delete(path, True)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item], workers: int = 4
 ) -> list[Result]:

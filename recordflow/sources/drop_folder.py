@@ -16,28 +16,34 @@ from recordflow.sources.json_lines import parse_lines
 ORIGIN = ("folder", "file_name")
 """The columns that tell which upload a line came from."""
 
+# Matching folders takes one listing each. Matching their files would take one more request per file.
+_EVERY_FOLDER = "*"
+
 
 @dataclass(frozen=True)
 class DropFolder:
-    """Uploads lie at `root/folder/file_name`. A large upload may be a directory of part files."""
+    """Uploads lie at `root/folder/file_name`. A large upload may be a directory of part files.
+
+    A file that lies directly in the root is not overlooked: it counts as a folder of the same name.
+    """
 
     root: str
 
     def folders(self, spark: SparkSession) -> list[str]:
         return storage.subfolders(spark, self.root)
 
-    def lines(self, spark: SparkSession, pattern: str = "*/*") -> DataFrame:
+    def lines(self, spark: SparkSession, pattern: str = _EVERY_FOLDER) -> DataFrame:
         """`folder`, `file_name` and `line` for the uploads whose `folder/file_name` matches `pattern`."""
         selection = self._selection(pattern)
         if not storage.count_matches(spark, selection):
             return no_records(spark, StructType.fromDDL("folder string, file_name string, line string"))
         return self._with_origin(read_files(spark, selection, "text", LINE_SCHEMA, ALL_DEPTHS))
 
-    def records(self, spark: SparkSession, schema: StructType, pattern: str = "*/*") -> DataFrame:
+    def records(self, spark: SparkSession, schema: StructType, pattern: str = _EVERY_FOLDER) -> DataFrame:
         """The records of the matching uploads, each with its `folder` and `file_name`."""
         return parse_lines(self.lines(spark, pattern), schema, keep=ORIGIN)
 
-    def new_lines(self, spark: SparkSession, pattern: str = "*/*") -> DataFrame:
+    def new_lines(self, spark: SparkSession, pattern: str = _EVERY_FOLDER) -> DataFrame:
         """Like `lines`, as a stream that takes each file once."""
         return self._with_origin(watch_files(spark, self._selection(pattern), "text", LINE_SCHEMA, ALL_DEPTHS))
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordflow.frames import no_records
+from recordflow.frames import with_costly_column
+from recordflow.functions import json_text
 from recordflow.functions.fields import quoted
-from recordflow.functions.json_text import as_variant_object, read_object
 from recordflow.functions.text import is_blank
 from recordflow.session import derived_session
 from recordflow.sources.files import LINE_SCHEMA, Options, read_files
@@ -42,14 +42,9 @@ def with_record(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame:
 
     A missing or mistyped member is null, and all members are null if the text is not one JSON object.
     """
-    parsed = rows.select("*", F.inline(read_object(F.col(text), schema)))
-    flags = F.col("record").isNotNull().alias("is_object"), "mistyped"
-    return parsed.select(*map(quoted, rows.columns), *map(_member, schema.names), *flags)
-
-
-def unfit_line(is_object: Column) -> Column:
-    """The unchanged line if it is no JSON object or has a mistyped member, else null."""
-    return F.when(~is_object | F.col("mistyped"), F.col("line"))
+    mistyped = (F.col("is_object") & json_text.is_damaged(F.col("_parsed"))).alias("mistyped")
+    members = map(_member, schema.names)
+    return _parse(rows, text, schema).select(*map(quoted, rows.columns), *members, "is_object", mistyped)
 
 
 def without_blanks(lines: DataFrame) -> DataFrame:
@@ -59,13 +54,19 @@ def without_blanks(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One record of `schema` per non-blank `line`, after the columns named in `keep`."""
     members = T.StructType([member for member in schema if member.name != CORRUPT_RECORD])
-    parsed = without_blanks(lines).select("*", F.inline(read_object(F.col("line"), members)))
-    corrupt = unfit_line(F.col("record").isNotNull()).alias(CORRUPT_RECORD)
-    return parsed.select(*keep, *(corrupt if name == CORRUPT_RECORD else _member(name) for name in schema.names))
+    is_unfit = ~F.col("is_object") | json_text.is_damaged(F.col("_parsed"))
+    corrupt = F.when(is_unfit, F.col("line")).alias(CORRUPT_RECORD)
+    columns = (corrupt if name == CORRUPT_RECORD else _member(name) for name in schema.names)
+    return _parse(without_blanks(lines), "line", members).select(*keep, *columns)
+
+
+def _parse(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    parsed = with_costly_column(rows, "_parsed", json_text.as_struct(F.col(text), schema))
+    return with_costly_column(parsed, "is_object", json_text.is_object(F.col(text), F.col("_parsed")))
 
 
 def _member(name: str) -> Column:
-    return F.col("record").getField(name).alias(name)
+    return F.when(F.col("is_object"), F.col("_parsed").getField(name)).alias(name)
 
 
 def infer_schema(spark: SparkSession, pattern: str, options: Options | None = None) -> T.StructType:
@@ -75,9 +76,12 @@ def infer_schema(spark: SparkSession, pattern: str, options: Options | None = No
     That includes '' among numbers or objects, a value that Spark's own inference would lose.
     """
     lines = without_blanks(read_lines(derived_session(spark, _CASE_SENSITIVE), pattern, options))
-    objects = lines.select("line", F.explode(F.array(as_variant_object(F.col("line")))).alias("object"))
-    merged, damaged, has_long_numbers = objects.agg(
-        F.schema_of_variant_agg("object"), F.count_if(F.isnull("object")), F.bool_or(F.col("line").rlike(r"\d{19}"))
+    parsed = with_costly_column(lines, "value", json_text.as_variant(F.col("line")))
+    is_object = F.try_variant_get("value", f"$.{json_text.END}", "boolean").isNotNull()
+    merged, damaged, has_long_numbers = parsed.agg(
+        F.schema_of_variant_agg(F.when(is_object, F.col("value"))),
+        F.count_if(~is_object),
+        F.bool_or(F.col("line").rlike(r"\d{19}")),
     ).first()
 
     def widened(found: T.DataType) -> T.DataType:
@@ -94,7 +98,8 @@ def infer_schema(spark: SparkSession, pattern: str, options: Options | None = No
 
     # A variant's type reads like DDL, except that it says OBJECT for STRUCT. Quoted names are left alone.
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged)
-    members = {} if ddl == "VOID" else {member.name: widened(member.dataType) for member in T.DataType.fromDDL(ddl)}
+    found = () if ddl == "VOID" else T.DataType.fromDDL(ddl)
+    members = {member.name: widened(member.dataType) for member in found if member.name != json_text.END}
     if damaged or not members:
         members[CORRUPT_RECORD] = T.StringType()
     return T.StructType([T.StructField(name, members[name]) for name in sorted(members)])

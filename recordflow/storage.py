@@ -32,31 +32,32 @@ def pattern_key(pattern: str) -> str:
     return folder_key(re.sub(r"\\(.)", r"\1", fixed.rpartition("/")[0] if wildcard else fixed))
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """The Hadoop `FileSystem` and `Path` of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders a path pattern selects."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return len(file_system.globStatus(path) or ())
 
 
 def qualified_path(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def subfolders(spark: SparkSession, location: str) -> list[str]:
     """The sorted names of the visible folders directly inside `location`."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     if not file_system.exists(path):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
@@ -64,7 +65,7 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -74,7 +75,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     draft = path.getParent().suffix(f"/.{uuid.uuid4().hex}.draft")

@@ -63,5 +63,12 @@ def test_incremental_commands_take_each_file_once(spark, launch, endpoints, comm
 
 def test_a_query_can_be_stored(spark, awkward, tmp_path):
     output = str(tmp_path / "summary")
-    assert main(["query", "discards.summarize_rejects", "--data", awkward, "--output", output]) == 0
+    assert main(["query", "summarize_rejects", "--data", awkward, "--output", output]) == 0
     assert spark.read.parquet(output).where("grain = 'all'").count() == 1
+
+
+def test_queries_are_listed_with_their_purpose(capsys):
+    assert main(["queries"]) == 0
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes["preview_branches"] == "Up to 20 whole events of each branch."
+    assert "load_table" not in purposes

@@ -19,7 +19,8 @@ from tests.support import bag, database
 
 def test_distinct_persons(spark, tables):
     exact = database(tables).sql(
-        f"""SELECT arrived_at::DATE AS day, count(DISTINCT person_id), count(DISTINCT person_id) FILTER (NOT {sql.VALID})
+        f"""SELECT arrived_at::DATE AS day, count(DISTINCT person_id),
+                   count(DISTINCT person_id) FILTER (NOT {sql.VALID})
             FROM person_events GROUP BY ROLLUP (day)"""
     )
     truth = {day: counts for day, *counts in exact.fetchall()}
@@ -88,8 +89,9 @@ def test_frequent_values_among_many_rare_ones(spark):
 
 
 def test_sampled_reject_rate(spark, tables):
-    exact = database(tables).sql(f"SELECT folder, count(*), avg((NOT {sql.VALID})::INT) FROM {sql.LINE_RECORDS} GROUP BY 1")
-    truth, found = {folder: rest for folder, *rest in exact.fetchall()}, lines.sample_reject_rate(spark, tables).collect()
+    exact = f"SELECT folder, count(*), avg((NOT {sql.VALID})::INT) FROM {sql.LINE_RECORDS} GROUP BY 1"
+    truth = {folder: rest for folder, *rest in database(tables).sql(exact).fetchall()}
+    found = lines.sample_reject_rate(spark, tables).collect()
     assert sorted(row.folder for row in found) == sorted(truth)
     for row in found:
         records, rate = truth[row.folder]

@@ -28,6 +28,10 @@ def files_in(location) -> set[Path]:
     return set(Path(location).rglob("part-*"))
 
 
+def unreadable(records):
+    return records.withColumn("name", F.raise_error("name").cast("string"))
+
+
 def assert_one_recent_moment(rows, before):
     moments = {moment.astimezone(timezone.utc) for moment in column(rows, "dt")}
     assert len(moments) <= 1
@@ -82,7 +86,8 @@ def test_a_source_without_a_rules_field_is_refused(spark, endpoints):
 
 
 def test_a_backfill_replaces_its_days_and_no_others(spark, tmp_path):
-    history = events(spark, *({"arrived_at": march(day), "age": None} for day in (1, 2, 3, 4)), {"arrived_at": march(3), "name": ""})
+    ageless = [{"arrived_at": march(day), "age": None} for day in (1, 2, 3, 4)]
+    history = events(spark, *ageless, {"arrived_at": march(3), "name": ""})
     location = str(tmp_path / "discards")
     event_tables.store_discards(history, location, person.VALIDATIONS, "old")
     outside = {file for file in files_in(location) if file.parent.name[-1] in "14"}
@@ -90,7 +95,8 @@ def test_a_backfill_replaces_its_days_and_no_others(spark, tmp_path):
     for _repeat in range(2):
         new_rules = [Validation("name", ["notEmpty"])]
         event_tables.backfill_discards(history, location, new_rules, "new", date(2025, 3, 2), date(2025, 3, 3))
-        assert_same_rows(spark.read.parquet(location).select("event_id", "rule_version"), [(1, "old"), (4, "old"), (5, "new")])
+        stored = spark.read.parquet(location).select("event_id", "rule_version")
+        assert_same_rows(stored, [(1, "old"), (4, "old"), (5, "new")])
     assert len(outside) == 2 and outside <= files_in(location)
 
 
@@ -116,9 +122,8 @@ def test_merging_again_changes_no_person(spark, registry):
 
 
 def test_a_failed_merge_leaves_the_previous_registry(spark, endpoints, registry):
-    unreadable = events(spark, {"arrived_at": march(6)}).repartition(1).withColumn("name", F.raise_error("name").cast("string"))
     with pytest.raises(SparkRuntimeException):
-        registry.merge(unreadable)
+        registry.merge(unreadable(events(spark, {"arrived_at": march(6)}).repartition(1)))
     assert_same_rows(Registry(spark, endpoints).persons(), [(1, "Ada", 30, "RIO", march(5))])
 
 
@@ -126,7 +131,9 @@ def test_a_failed_merge_leaves_the_previous_registry(spark, endpoints, registry)
 def replay(spark, endpoints):
     discards = events(spark, {"age": None}, {"event_id": 1, "age": None}, {"age": None, "office": ""})
     person.discard_files(endpoints).write(person.branches(discards).invalid)
-    fixes = spark.sql("SELECT id AS fix_id, id AS event_id, 'age' AS field, '31' AS new_value, 0 AS fixed_at FROM range(9)")
+    fixes = spark.sql(
+        "SELECT id AS fix_id, id AS event_id, 'age' AS field, '31' AS new_value, 0 AS fixed_at FROM range(9)"
+    )
     return lambda: replay_discards(fixes, endpoints, discards.schema)
 
 
@@ -146,7 +153,7 @@ def test_a_replay_that_fails_while_replacing_the_discards_loses_none(spark, endp
 
     def failing_for_discards(files, records, *mode):
         is_discard_folder = files.location == person.discard_files(endpoints).location
-        return write(files, records.withColumn("name", F.raise_error("name").cast("string")) if is_discard_folder else records, *mode)
+        return write(files, unreadable(records) if is_discard_folder else records, *mode)
 
     with monkeypatch.context() as patch, pytest.raises(SinkFailure):
         patch.setattr(FileSet, "write", failing_for_discards)
@@ -167,7 +174,8 @@ def add_discards(spark, tmp_path):
 
 
 def open_archive(tmp_path, discards):
-    return DiscardArchive(discards.sparkSession, str(tmp_path / "json"), str(tmp_path / "archive"), discards.schema, 3, 4)
+    folder, location = str(tmp_path / "json"), str(tmp_path / "archive")
+    return DiscardArchive(discards.sparkSession, folder, location, discards.schema, retention_days=3, rows_per_file=4)
 
 
 def test_compaction_keeps_recent_discards_whole_in_few_bounded_files(tmp_path, add_discards):
@@ -192,7 +200,11 @@ def test_later_compactions_add_new_files_once_and_expire_old_days(tmp_path, add_
 
 def test_an_incomplete_archive_replaces_nothing(tmp_path, add_discards, monkeypatch):
     archive, write = open_archive(tmp_path, add_discards(1, 1)), FileSet.write
-    monkeypatch.setattr(FileSet, "write", lambda files, rows: write(files, rows.limit(1) if files.partition_by else rows))
+
+    def losing_records(files, rows):
+        return write(files, rows.limit(1) if files.partition_by else rows)
+
+    monkeypatch.setattr(FileSet, "write", losing_records)
     with pytest.raises(CountMismatch):
         archive.compact()
     assert (archive.read().count(), archive.uncompacted().count()) == (0, 2)
@@ -224,4 +236,5 @@ def test_lost_and_repeated_messages_are_noticed(spark, endpoints, monkeypatch):
         return sum(publish(topics, outgoing.where("key = '2'"), names) for _ in range(2))
 
     monkeypatch.setattr(TopicFolders, "publish", unreliably)
-    assert_same_rows(publish_and_confirm(sent, endpoints), [("lost", 1, 0, 1, 0, False), ("repeated", 1, 2, 0, 1, True)])
+    receipts = publish_and_confirm(sent, endpoints)
+    assert_same_rows(receipts, [("lost", 1, 0, 1, 0, False), ("repeated", 1, 2, 0, 1, True)])

@@ -7,10 +7,11 @@ import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from recordflow.jobs import gate, new_files, person_files, quarantine
+from recordflow.jobs import gate, new_files, original_files, person_files, quarantine
 from recordflow.plans import person
-from recordflow.reports.resent_files import resent_files
+from recordflow.reports.resent_files import file_novelty, resent_files
 from tests.awkward_tables import SCHEMAS
 from tests.support import (
     EMPTY,
@@ -30,7 +31,7 @@ from tests.support import (
 
 def line_table(spark, **files):
     numbered = [(name, line_no, line) for name, lines in files.items() for line_no, line in enumerate(lines, 1)]
-    rows = [(line_id, "hr", name, line_no, "s", march(1), line) for line_id, (name, line_no, line) in enumerate(numbered)]
+    rows = [(id_, "hr", name, line_no, "s", march(1), line) for id_, (name, line_no, line) in enumerate(numbered)]
     return frame(spark, rows, SCHEMAS["person_lines"])
 
 
@@ -81,7 +82,11 @@ def test_each_run_takes_only_new_files_however_old_they_look(spark, endpoints):
     new_files.route_new_files(spark, endpoints)
     assert_same_rows(
         new_files.taken_files(spark, endpoints),
-        [("hr", "b-20250310.jsonl", 1, 1, 1), ("hr", "a-20010101.jsonl", 3, 2, 0), ("portal", "b-20250310.jsonl", 3, 0, 0)],
+        [
+            ("hr", "b-20250310.jsonl", 1, 1, 1),
+            ("hr", "a-20010101.jsonl", 3, 2, 0),
+            ("portal", "b-20250310.jsonl", 3, 0, 0),
+        ],
     )
 
 
@@ -121,6 +126,28 @@ def test_a_held_file_publishes_nothing_and_is_kept_unchanged(spark, endpoints):
 def test_copies_are_found_across_blocks_of_lines(spark):
     text = [str(number) for number in range(20)]
     swapped_blocks = text[:3] + text[7:11] + text[3:7] + text[11:]
-    table = line_table(spark, a=text, b=text, swapped=swapped_blocks, last=[*text[:-1], "x"], pairs=["x", "x"], other=["y", "y"])
-    resends = resent_files(table, block_bits=2).where("is_resend")
-    assert_same_rows(resends.select("file_name", "line_count", "original_name"), [("b", 20, "a")])
+    others = {"swapped": swapped_blocks, "last": [*text[:-1], "x"], "pairs": ["x", "x"], "other": ["y", "y"]}
+    for line_no in ("line_no", "if(file_name = 'a', line_no, 3 * line_no - 7)"):
+        table = line_table(spark, a=text, b=text, **others).withColumn("line_no", F.expr(line_no))
+        resends = resent_files(table, block_bits=2).where("is_resend")
+        assert_same_rows(resends.select("file_name", "line_count", "original_name"), [("b", 20, "a")])
+
+
+def test_a_resent_file_is_listed_instead_of_published(spark, endpoints):
+    table = line_table(spark, a=[SOUND, NO_AGE], b=[SOUND, NO_AGE], reordered=[NO_AGE, SOUND])
+    assert_same_rows(original_files.route_original_files(table, endpoints), [("hr", 1, 2, 2)])
+    assert_same_rows(spark.read.parquet(endpoints.location(original_files.SKIPPED_PATH)), [("hr", "b", 2, "a")])
+
+
+def test_reordered_and_cut_off_resends_are_stale(spark):
+    text = [f"record {number}" for number in range(40)]
+    table = line_table(spark, a=text, cut=[*text[:25], "rec"], half_new=[text[0], "", "new"], reordered=text[::-1])
+    assert_same_rows(
+        file_novelty(table).drop("folder"),
+        [
+            ("a", 40, 40, None, 0, False),
+            ("cut", 26, 1, "a", 25, True),
+            ("half_new", 2, 1, "a", 1, False),
+            ("reordered", 40, 0, "a", 40, True),
+        ],
+    )

@@ -126,7 +126,8 @@ def test_no_schema_can_be_inferred_from_nothing(spark, endpoints, file_format):
 
 
 def test_a_failed_write_names_the_completed_sinks_and_frees_the_cache(spark, endpoints):
-    with blocked(endpoints.location("data/output")), pytest.raises(SinkFailure, match="completed sinks: raw-ok") as caught:
+    discards = endpoints.location("data/output")
+    with blocked(discards), pytest.raises(SinkFailure, match="completed sinks: raw-ok") as caught:
         run_flow(spark, person.flow(), endpoints)
     assert (caught.value.sink, caught.value.completed) == ("raw-ko", ("raw-ok",))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

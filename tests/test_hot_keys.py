@@ -81,7 +81,8 @@ def test_nearest_values_cross_slices_without_any(request, session, ahead):
 
     def nearest(key, time, id_):
         offered = [row[1:] for row in rows if key is not None and row[0] == key and row[3] is not None]
-        after, before = [one for one in offered if one[:2] > (time, id_)], [one for one in offered if one[:2] < (time, id_)]
+        after = [one for one in offered if one[:2] > (time, id_)]
+        before = [one for one in offered if one[:2] < (time, id_)]
         return (min(after, default=[None]) if ahead else max(before, default=[None]))[-1]
 
     with_copies = frame(request.getfixturevalue(session), rows + rows[:50], "key int, time int, id int, value int")

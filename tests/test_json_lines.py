@@ -7,13 +7,12 @@ import json
 import random
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow import Validation, validate
-from recordflow.functions.json_text import member_kinds, member_names
 from recordflow.functions.rules import readable
 from recordflow.plans import person
+from recordflow.reports.members import member_kinds, member_sets
 from recordflow.sources.json_lines import infer_schema, parse_lines, read_records, with_record
 from tests.awkward_tables import LINES
 from tests.support import NO_AGE, SOUND, assert_same_rows, column, frame, upload
@@ -64,14 +63,12 @@ def test_members_agree_with_a_strict_parser(spark, mutants):
         is_huge = type(value) is int and not -(2**63) <= value < 2**63
         return None if value in (None, "") else "decimal" if is_huge else kinds[type(value)]
 
-    line = F.col("line")
-    for text, names, described in lines(spark, mutants).select(line, member_names(line), member_kinds(line)).collect():
-        members = python_object(text)
-        if members is None:
-            assert (names, described) == (None, None), text
-        else:
-            assert names == list(members), text
-            assert described == [(name, kind(value)) for name, value in members.items()], text
+    objects = {text: python_object(text) for text in mutants if python_object(text) is not None}
+    described = [(text, name, kind(value), 1) for text, members in objects.items() for name, value in members.items()]
+    damaged = [(text, "_corrupt_record", "string", 1) for text in mutants if text not in objects]
+    assert_same_rows(member_kinds(lines(spark, mutants), "line"), described + damaged)
+    named = [(text, list(members), 1) for text, members in objects.items()]
+    assert_same_rows(member_sets(lines(spark, mutants), "line"), named)
 
 
 def test_text_members_of_another_type_give_their_json(spark):
@@ -83,7 +80,7 @@ def test_a_long_line_is_read_whole(spark):
     name = '\\"x' * 300_000
     text = lines(spark, [json.dumps({"name": name, "age": 1})])
     assert_same_rows(parse_lines(text, person.SCHEMA), [(name, 1, None)])
-    assert text.select(member_kinds(F.col("line"))).first()[0] == [("name", "string"), ("age", "bigint")]
+    assert_same_rows(member_kinds(text, "line").drop("line"), [("name", "string", 1), ("age", "bigint", 1)])
 
 
 def test_a_rule_can_reject_damaged_lines(spark):

@@ -43,7 +43,8 @@ def test_held_out_accuracy_beats_the_senders_commonest_office(spark, sample):
 
 def test_later_offices_influence_no_prediction(spark, large_scale, awkward, tmp_path):
     is_test = (F.col("arrived_at") >= "2025-03-22") & F.col("office").isin("RIO", "OSLO")
-    relabelled = load_table(spark, awkward, "person_events").withColumn("office", F.when(is_test, "SHUT").otherwise(F.col("office")))
+    other_office = F.when(is_test, "SHUT").otherwise(F.col("office"))
+    relabelled = load_table(spark, awkward, "person_events").withColumn("office", other_office)
     relabelled.write.parquet(table_path(str(tmp_path), "person_events"))
     load_table(spark, awkward, "offices").write.parquet(table_path(str(tmp_path), "offices"))
     original = discards.predict_missing_office(spark, awkward)
@@ -75,7 +76,8 @@ def test_an_event_without_known_clues_gets_the_commonest_office(spark, tmp_path)
 
 def test_every_accepted_file_is_scored_and_ranked(spark, tables):
     scores = lines.score_unusual_files(spark, tables)
-    accepted = f"SELECT folder, file_name, messages AS records FROM ({lines.FILE_VERDICTS_SQL}) WHERE verdict = 'accepted'"
+    accepted = f"""
+        SELECT folder, file_name, messages AS records FROM ({lines.FILE_VERDICTS_SQL}) WHERE verdict = 'accepted'"""
     assert_matches_sql(scores.select("folder", "file_name", "records"), accepted, tables)
     rows = scores.collect()
     for row in rows:
@@ -86,7 +88,8 @@ def test_planted_files_rank_first_for_the_right_reason(spark):
     dice = random.Random(0)
 
     def file(size=None, **changes):
-        usual = ({"name": "Ada", "age": dice.randint(20, 65), "office": dice.choice("AAAB")} for _ in range(size or dice.randint(20, 120)))
+        size = size or dice.randint(20, 120)
+        usual = ({"name": "Ada", "age": dice.randint(20, 65), "office": dice.choice("AAAB")} for _ in range(size))
         return [json.dumps({**record, **changes}) for record in usual]
 
     planted = {

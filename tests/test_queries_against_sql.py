@@ -9,6 +9,8 @@ from tests.support import assert_matches_sql
 
 # Queries that take another path when a table is too large to broadcast or a key is hot.
 SIZE_DEPENDENT = {
+    discards.audit_staff_fixes: discards.FIX_OUTCOMES_SQL,
+    discards.flag_missing_deliveries: discards.DELIVERY_VOLUMES_SQL,
     discards.latest_discard_examples: discards.LATEST_DISCARDS_SQL,
     discards.repair_from_last_valid: discards.REPAIRED_DISCARDS_SQL,
     discards.trace_resend_chains: discards.RESEND_CHAINS_SQL,
@@ -17,8 +19,12 @@ SIZE_DEPENDENT = {
     lines.detect_member_drift: lines.MEMBER_DRIFT_SQL,
     lines.find_resent_files: lines.RESENT_FILES_SQL,
     lines.gate_files_by_reject_rate: lines.FILE_VERDICTS_SQL,
+    lines.measure_file_novelty: lines.FILE_NOVELTY_SQL,
+    lines.route_without_resent_files: lines.ORIGINAL_FILE_ACCOUNTS_SQL,
     messages.publish_changes_only: messages.CHANGE_MESSAGES_SQL,
+    validation.diagnose_unlisted_offices: validation.UNLISTED_OFFICES_SQL,
     validation.invalid_by_key: validation.EVENTS_WITHOUT_VALID_KEY_SQL,
+    validation.validate_age_history: validation.IMPLAUSIBLE_AGES_SQL,
     validation.validate_references: validation.BROKEN_REFERENCES_SQL,
 }
 STATEMENTS = {
@@ -28,6 +34,7 @@ STATEMENTS = {
     forms.compare_rule_sets: forms.CHANGED_VERDICTS_SQL,
     forms.count_error_combinations: forms.ERROR_COMBINATIONS_SQL,
     forms.count_failures_by_rule: forms.FAILURES_BY_RULE_SQL,
+    forms.detect_field_drift: forms.FIELD_DRIFT_SQL,
     forms.profile_field_completeness: forms.FIELD_COMPLETENESS_SQL,
     forms.suggest_rules: forms.SUGGESTED_RULES_SQL,
     forms.validate_wide_forms: forms.FORM_ERRORS_SQL,
@@ -35,6 +42,8 @@ STATEMENTS = {
     lines.invalid_by_subtraction: lines.RECORDS_MINUS_VALID_SQL,
     lines.load_person_lines: lines.PERSON_RECORDS_SQL,
     lines.quarantine_unreadable_lines: lines.LINE_ROUTES_SQL,
+    lines.recover_misshapen_records: lines.RECOVERED_RECORDS_SQL,
+    messages.audit_topic_partitions: messages.PARTITION_HEALTH_SQL,
     messages.encode_keyed_messages: messages.KEYED_MESSAGES_SQL,
     messages.encode_whole_records: messages.WHOLE_RECORD_MESSAGES_SQL,
     messages.publish_to_topics: messages.TOPIC_MESSAGES_SQL,

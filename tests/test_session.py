@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.frames import cached, materialize
+from recordflow.frames import cached, materialize, temporary_table
 from recordflow.functions.times import seconds_between, to_instant, to_utc_time
 from recordflow.session import derived_session, job_session, overridden, scratch_folder, side_by_side
 from tests.support import frame, march
@@ -19,6 +20,16 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_temporary_table_removes_itself_and_nothing_else(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    materialize(spark.range(3), "test")
+    before = set(shared.glob("*/*"))
+    with pytest.raises(KeyError), temporary_table(spark.range(3), "test") as stored:
+        assert stored.count() == 3
+        raise KeyError
+    assert set(shared.glob("*/*")) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -22,7 +22,8 @@ from tests.support import assert_same_rows, column, frame, march
 @pytest.mark.parametrize("name", ["json", "JSONL", "Parquet", "orc", "CSV"])
 def test_every_format_reads_back_what_was_written(spark, tmp_path, name):
     ddl = "text string, n bigint, pay decimal(5,2), day date, at timestamp_ntz, list array<struct<text string>>"
-    rows = [(text, 2**63 - 1, Decimal("1.50"), date(2025, 3, 9), march(9, 2, 30, 0, 1), [{"text": text}]) for text in TEXTS]
+    typed = 2**63 - 1, Decimal("1.50"), date(2025, 3, 9), march(9, 2, 30, 0, 1)
+    rows = [(text, *typed, [{"text": text}]) for text in TEXTS]
     rows += [(None,) * 6, ("x", 0, None, None, None, [None]), ("x", 0, None, None, None, [])]
     files = FileSet(str(tmp_path / "odd [name]*"), find_format(name))
     assert files.write(frame(spark, rows, ddl)) == len(rows)
@@ -37,7 +38,9 @@ def test_csv_keeps_one_record_per_line(spark, tmp_path):
     assert_same_rows(files.read(spark, "text string"), [(text,) for text in TEXTS])
 
 
-@pytest.mark.parametrize(("mode", "written", "held"), [("Overwrite", 1, [2]), ("APPEND", 1, [1, 2]), ("ignore", 0, [1])])
+@pytest.mark.parametrize(
+    ("mode", "written", "held"), [("Overwrite", 1, [2]), ("APPEND", 1, [1, 2]), ("ignore", 0, [1])]
+)
 def test_save_modes(spark, tmp_path, mode, written, held):
     files = json_files(str(tmp_path / "out"))
     assert files.write(spark.range(1, 2), mode) == 1
@@ -89,14 +92,17 @@ def test_kafka_rows_have_the_connectors_types_and_read_back(spark):
         ("headers", "array<struct<key:string,value:binary>>"),
     ]
     repeated_headers = rows.withColumn("headers", F.concat("headers", "headers"))
-    assert from_kafka_rows(repeated_headers).collect() == [(topic, "0", '{"id":0}', {"id": "0"}) for topic in ("one", "two")]
+    read_back = from_kafka_rows(repeated_headers).collect()
+    assert read_back == [(topic, "0", '{"id":0}', {"id": "0"}) for topic in ("one", "two")]
 
 
 def test_all_topics_go_to_the_broker_in_one_acknowledged_write(spark, tmp_path, monkeypatch):
     """Spark's Kafka connector is replaced by a Parquet folder that records what it would have got."""
     calls = []
     set_format, save = DataFrameWriter.format, DataFrameWriter.save
-    monkeypatch.setattr(DataFrameWriter, "format", lambda writer, name: calls.append(name) or set_format(writer, "parquet"))
+    monkeypatch.setattr(
+        DataFrameWriter, "format", lambda writer, name: calls.append(name) or set_format(writer, "parquet")
+    )
     monkeypatch.setattr(DataFrameWriter, "options", lambda writer, **options: calls.append(options) or writer)
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer: save(writer, str(tmp_path)))
 
@@ -132,8 +138,9 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     assert table.read().count() == 0
     table.replace(spark.range(2))
+    failing = F.when(F.col("id") == 8, F.raise_error("disk full")).otherwise(0)
     with pytest.raises(SparkRuntimeException, match="disk full"):
-        table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("disk full")).otherwise(0).alias("id")))
+        table.replace(spark.range(9).select(failing.alias("id")))
     assert column(table.read(), "id") == [0, 1]
     assert len(table.unused_folders()) == 1
 

@@ -117,7 +117,9 @@ def test_a_rule_that_gives_null_loses_no_record(cities):
 @settings(max_examples=20, deadline=None, database=None, derandomize=True)
 @given(
     rows=st.lists(st.tuples(*[st.sampled_from([None, "", " ", "x"])] * 2, st.sampled_from([None, 0])), max_size=12),
-    entries=st.lists(st.builds(Validation, st.sampled_from("abn"), st.lists(st.sampled_from([*BOTH, "odd"]))), max_size=5),
+    entries=st.lists(
+        st.builds(Validation, st.sampled_from("abn"), st.lists(st.sampled_from([*BOTH, "odd"]))), max_size=5
+    ),
 )
 def test_the_branches_hold_exactly_the_input(spark, rows, entries):
     def errors(row):
