@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +14,13 @@ from pyspark.sql.types import ArrayType, StructType
 from recordflow.session import scratch_folder, temporary_folder
 from recordflow.storage import literal_pattern
 
+MAX_CACHE_BYTES = "spark.recordflow.maxCacheBytes"
+"""Session setting: a larger input is read again for each use instead of filling the executors' disks."""
+
+_CACHE_BYTES_PER_CORE = 2 * 2**30
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_SHARE_BYTES = 256 * 2**10
+
 
 def no_records(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that, unlike `createDataFrame([])`, needs no Python workers."""
@@ -80,3 +87,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def reused(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """`cached` if the rows' estimated size is within `MAX_CACHE_BYTES`, else the rows as they are."""
+    spark = rows.sparkSession
+    limit = spark.conf.get(MAX_CACHE_BYTES, str(_CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    return cached(rows) if estimated_bytes(rows) <= int(limit) else nullcontext(rows)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a table that Spark would read with fewer tasks than it has cores, ahead of costly work per row.
+
+    A few megabytes of compressed text take seconds to parse. A larger table is never shuffled.
+    """
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * max(1, size / _SMALLEST_SPLIT_BYTES) else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer assumes, as `explain("cost")` shows it. No job runs."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

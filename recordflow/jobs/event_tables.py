@@ -82,17 +82,19 @@ def backfill_discards(
     rule_version: str,
     first_day: date,
     last_day: date,
-) -> None:
-    """Validate the events of some days again and replace those days of the table. Other days aren't touched."""
+) -> int:
+    """Validate the events of some days again, replace only those days of the table, and count their discards."""
     arrived_at = F.col("arrived_at")
     chosen = events.where((arrived_at >= start_of(first_day)) & (arrived_at < start_of(last_day + timedelta(1))))
     written = Observation()
     discards = versioned_discards(chosen, validations, rule_version).hint("rebalance", DAY)
     only_written_days = find_format("PARQUET").with_options({"partitionOverwriteMode": "dynamic"})
     table = replace(discard_table(location), format=only_written_days)
-    table.write(discards.observe(written, F.collect_set(F.col(DAY).cast("string")).alias("days")), OVERWRITE)
+    watched = discards.observe(written, F.collect_set(F.col(DAY).cast("string")).alias("days"))
+    stored = table.write(watched, OVERWRITE)
 
     # A dynamic overwrite skips days without new rows, where the old discards would otherwise stay.
     days = {str(first_day + timedelta(offset)) for offset in range((last_day - first_day).days + 1)}
     for day in sorted(days.difference(written.get["days"])):
         FileSet(join_path(location, f"{DAY}={day}")).write(discards.drop(DAY).limit(0), OVERWRITE)
+    return stored

@@ -30,7 +30,7 @@ def route_original_files(lines: DataFrame, endpoints: Endpoints) -> DataFrame:
 
     originals = lookup(lines.select(*ORIGIN, "line"), skipped, ORIGIN, "left_anti")
     flow = person.flow().with_sink(person.OK_SINK, headers=ORIGIN)
-    run = person.route(parse_lines(originals, person.SCHEMA, ORIGIN), endpoints, flow, cache=True)
+    run = person.route(parse_lines(originals, person.SCHEMA, ORIGIN), endpoints, flow, cache=None)
 
     traces = {
         "skipped_files": skipped.select("folder"),

@@ -54,7 +54,7 @@ def replay_discards(fixes: DataFrame, endpoints: Endpoints, event_schema: Struct
 
     def deliver(replay_id: str) -> DataFrame:
         corrected = corrected_files(replay_id).read(spark, corrected_schema)
-        person.route(corrected.drop("fixed_fields"), endpoints, run_id=f"replay-{replay_id}")
+        person.route(corrected.drop("fixed_fields"), endpoints, person.event_flow(), run_id=f"replay-{replay_id}")
         journal.add(finished=replay_id)
         return corrected
 
@@ -63,7 +63,9 @@ def replay_discards(fixes: DataFrame, endpoints: Endpoints, event_schema: Struct
         deliver(interrupted)
 
     replay_id = uuid.uuid4().hex
-    discards = person.discard_files(endpoints).read(spark, event_schema).dropDuplicates(["event_id"])
+    # Without this check, discards that came from keyless uploads would be merged and lose members.
+    event_id = F.coalesce("event_id", F.raise_error("a discard without an event_id can't be replayed"))
+    discards = person.discard_files(endpoints).read(spark, event_schema).withColumn("event_id", event_id).distinct()
     corrected_files(replay_id).write(apply_fixes(discards, fixes))
     journal.add(started=replay_id)
     return annotate(deliver(replay_id), person.checks()).withColumnRenamed("is_valid", "released")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -24,6 +25,8 @@ from recordflow.sinks.files import OVERWRITE, FileSet, find_save_mode
 from recordflow.sources.files import read_files
 from recordflow.sources.json_lines import read_records
 
+log = logging.getLogger(__name__)
+
 
 class Dataflow:
     """Raises SpecError if the flow names an unknown input, field, function, format or save mode.
@@ -49,6 +52,8 @@ class Dataflow:
         inputs = inputs or {}
         for source in flow.sources:
             self._define(source.name, inputs[source.name] if source.name in inputs else self._read(source))
+            if flow.sinks and not flow.fed_by(source).sinks:
+                log.warning("flow %s: source %r reaches no sink; is eachSource missing?", flow.name, source.name)
         for step in flow.steps:
             for name, frame in zip(step.outputs, self._apply(step)):
                 self._define(name, frame)

@@ -30,6 +30,12 @@ DISCARD_PATH = "/data/output/discards/person/"
 
 SCHEMA = StructType().add("name", "string").add("age", "long").add("office", "string")
 FIELDS = tuple(SCHEMA.names)
+EVENT_COLUMNS = (
+    "event_id bigint, person_id bigint, sender string, arrived_at timestamp_ntz, event_time timestamp_ntz,"
+    " name string, age bigint, office string,"
+    " contact struct<email string, address struct<city string, postcode string>>,"
+    " assignments array<struct<office string, duty string>>, replaces_id bigint"
+)
 ARRIVAL_ORDER = ("arrived_at", "event_id")
 VALIDATIONS = parse_validations(METADATA["transformations"][0]["params"]["validations"])
 
@@ -39,15 +45,20 @@ def flow() -> Flow:
     return parse_flow(METADATA)
 
 
+def event_flow() -> Flow:
+    """The standard flow for typed events. Messages are keyed by event, so that consumers can drop copies."""
+    return replace(flow().with_sink(OK_SINK, key="event_id"), name="person-events")
+
+
 def route(
     records: DataFrame,
     endpoints: Endpoints,
     variant: Flow | None = None,
     *,
-    cache: bool = False,
+    cache: bool | None = False,
     run_id: str | None = None,
 ) -> Run:
-    """Take `records` through the standard flow, or a variant of it, in place of its source."""
+    """Take `records` through the standard flow, or a variant of it, in place of its source. `cache` is a `Source`'s."""
     chosen = variant or flow()
     chosen = replace(chosen, sources=[replace(source, cache=cache) for source in chosen.sources])
     return run_flow(records.sparkSession, chosen, endpoints, inputs={SOURCE: records}, run_id=run_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow import storage
 from recordflow.errors import SinkFailure
-from recordflow.frames import cached
+from recordflow.frames import cached, reused
 from recordflow.plans.dataflow import Dataflow
 from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.progress import Progress
-from recordflow.plans.spec import Flow, Sink, TopicSink
+from recordflow.plans.spec import Flow, Sink, Source, TopicSink
 from recordflow.plans.vocabulary import BUILT_IN, Vocabulary
 from recordflow.sinks.files import APPEND, OVERWRITE, find_save_mode
 from recordflow.sinks.journal import Journal
@@ -81,8 +81,9 @@ def run_flow(
     writes = _writes(flow)
     pending = [write for write in writes if not progress.finished(write.identity)]
     with ExitStack() as caches:
-        for frame in _worth_caching(dataflow, pending):
-            caches.enter_context(cached(frame))
+        for source in flow.sources:
+            if sum(write.sink in flow.fed_by(source).sinks for write in pending) > 1:
+                caches.enter_context(_shared(source, dataflow.frames[source.name]))
         for write in pending:
             batch_id = run_id and f"{flow.name}-{run_id}-{write.sink_no}"
             try:
@@ -109,14 +110,11 @@ def _writes(flow: Flow) -> list[_Write]:
     return writes
 
 
-def _worth_caching(dataflow: Dataflow, writes: Sequence[_Write]) -> list[DataFrame]:
-    frames = []
-    for source in dataflow.flow.sources:
-        sinks = dataflow.flow.fed_by(source).sinks
-        wanted = source.format.upper() not in _COLUMNAR if source.cache is None else source.cache
-        if wanted and sum(write.sink in sinks for write in writes) > 1:
-            frames.append(dataflow.frames[source.name])
-    return frames
+def _shared(source: Source, records: DataFrame) -> AbstractContextManager:
+    """Keeps the records of a source that several writes read, where that pays."""
+    if source.cache is None and source.format.upper() not in _COLUMNAR:
+        return reused(records)
+    return cached(records) if source.cache else nullcontext()
 
 
 def _deliver(dataflow: Dataflow, write: _Write, progress: Progress, batch_id: str | None) -> int:

@@ -26,7 +26,7 @@ class Source:
     """The files that `path`, a pattern below the base location, selects. Without a schema one is inferred.
 
     cache: keep the records while several sinks read them. By default only parsed text is kept, since columnar
-        files are cheaper to scan again.
+        files are cheaper to scan again, and only up to a size that the cluster can hold.
     """
 
     name: str
@@ -133,6 +133,23 @@ class Flow:
                 steps.append(step)
         return Flow(self.name, [source], steps, [sink for sink in self.sinks if sink.input in names])
 
+    def for_each_source(self) -> Flow:
+        """This flow with all its steps and sinks repeated for every source, whichever source they name.
+
+        Topics are shared. Files go to a subfolder named after the source, so that none replaces another's.
+        """
+        source_names = [source.name for source in self.sources]
+
+        def copy(reader: Step | Sink, source: str) -> Step | Sink:
+            own = replace(reader, input=source if reader.input in source_names else f"{source}/{reader.input}")
+            if isinstance(own, FileSink):
+                return replace(own, paths=[f"{path}{source}/" for path in own.paths])
+            return own if isinstance(own, TopicSink) else replace(own, name=f"{source}/{own.name}")
+
+        steps = [copy(step, source) for source in source_names for step in self.steps]
+        sinks = [copy(sink, source) for source in source_names for sink in self.sinks]
+        return replace(self, steps=steps, sinks=sinks)
+
 
 def flow_specs(metadata: str | Mapping) -> list:
     """The unparsed flows of a metadata document: its `dataflows` list, or the document itself."""
@@ -144,12 +161,13 @@ def flow_specs(metadata: str | Mapping) -> list:
 def parse_flow(spec: str | Mapping, default_schema: StructType | None = None) -> Flow:
     """Read one flow from JSON text or a mapping. Sources that declare no schema get `default_schema`."""
     spec = _decoded(spec)
-    return Flow(
+    flow = Flow(
         _get(spec, "name", str),
         [_source(entry, default_schema) for entry in _get(spec, "sources", list)],
         [_step(entry) for entry in _get(spec, "transformations", list, [])],
         [_sink(entry) for entry in _get(spec, "sinks", list)],
     )
+    return flow.for_each_source() if _get(spec, "eachSource", bool, False) else flow
 
 
 def parse_validations(entries: Sequence[Mapping]) -> list[Validation]:

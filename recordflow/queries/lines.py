@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from recordflow.frames import materialize
+from recordflow.frames import materialize, spread
 from recordflow.jobs.gate import gate_files
 from recordflow.jobs.original_files import route_original_files
 from recordflow.jobs.quarantine import route_with_quarantine
@@ -22,10 +22,14 @@ from recordflow.sources.json_lines import CORRUPT_RECORD, parse_lines
 from recordflow.sources.tables import load_table
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load_table(spark, data_dir, "person_lines"))
+
+
 def load_person_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line as a person record. Damaged and mistyped lines keep their text."""
     schema = StructType([*person.SCHEMA]).add(CORRUPT_RECORD, "string")
-    records = parse_lines(load_table(spark, data_dir, "person_lines"), schema, keep=["line_id"])
+    records = parse_lines(_lines(spark, data_dir), schema, keep=["line_id"])
     return records.withColumnRenamed(CORRUPT_RECORD, "corrupt_record")
 
 
@@ -38,7 +42,7 @@ FROM {sql.LINE_RECORDS}
 
 def infer_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's members, with the type that holds all their values."""
-    return member_types(load_table(spark, data_dir, "person_lines"))
+    return member_types(_lines(spark, data_dir))
 
 
 MEMBER_TYPES_SQL = f"""
@@ -62,7 +66,7 @@ FROM kinds GROUP BY folder, member
 
 def quarantine_unreadable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route all lines, unreadable ones into quarantine, and tell where each went."""
-    return route_with_quarantine(load_table(spark, data_dir, "person_lines"), Endpoints.scratch(spark))
+    return route_with_quarantine(_lines(spark, data_dir), Endpoints.scratch(spark))
 
 
 LINE_ROUTES_SQL = f"""
@@ -76,7 +80,7 @@ FROM (SELECT *, CASE WHEN doc IS NULL THEN 'malformed' WHEN {_MISTYPED_AGE} THEN
 
 def invalid_by_subtraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct person records that are not among the valid ones."""
-    return minus_valid(parse_lines(load_table(spark, data_dir, "person_lines"), person.SCHEMA), person.checks())
+    return minus_valid(parse_lines(_lines(spark, data_dir), person.SCHEMA), person.checks())
 
 
 RECORDS_MINUS_VALID_SQL = f"""
@@ -87,7 +91,7 @@ SELECT * FROM records EXCEPT SELECT * FROM records WHERE {sql.VALID}
 
 def gate_files_by_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route all files but those with more than a fifth of invalid records, and give each file's verdict."""
-    return gate_files(load_table(spark, data_dir, "person_lines"), Endpoints.scratch(spark))
+    return gate_files(_lines(spark, data_dir), Endpoints.scratch(spark))
 
 
 FILE_VERDICTS_SQL = f"""
@@ -118,7 +122,7 @@ FROM files
 
 def route_without_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route all files but those that repeat an earlier one, and account for each folder."""
-    return route_original_files(load_table(spark, data_dir, "person_lines"), Endpoints.scratch(spark))
+    return route_original_files(_lines(spark, data_dir), Endpoints.scratch(spark))
 
 
 ORIGINAL_FILE_ACCOUNTS_SQL = f"""
@@ -151,7 +155,7 @@ FROM per_source GROUP BY folder, file_name
 
 def recover_misshapen_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that change if quoted ages count as numbers and `site` as the office, with their new verdicts."""
-    return recovered_records(load_table(spark, data_dir, "person_lines"), keep=["line_id", "sender"])
+    return recovered_records(_lines(spark, data_dir), keep=["line_id", "sender"])
 
 
 RECOVERED_RECORDS_SQL = f"""
@@ -168,7 +172,7 @@ FROM (SELECT line_id, sender, name, coalesce(age, quoted_age) AS age, coalesce(o
 
 def detect_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a sender starts or stops sending a member, such as a renamed office."""
-    return member_drift(load_table(spark, data_dir, "person_lines"))
+    return member_drift(_lines(spark, data_dir))
 
 
 MEMBER_DRIFT_SQL = f"""
@@ -193,5 +197,5 @@ def sample_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each file that passes the gate is from its sender's usual file, and in what respect."""
-    profiles = materialize(file_profiles(load_table(spark, data_dir, "person_lines")), "file-profiles")
+    profiles = materialize(file_profiles(_lines(spark, data_dir)), "file-profiles")
     return score_files(profiles, materialize(usual_profiles(profiles), "usual-profiles"))

@@ -19,9 +19,10 @@ def field_values(records: DataFrame, names: Sequence[str], keep: Sequence[str] =
 
     A few aggregates over these rows compile to small, fast code. A few per column of a wide table would not.
     """
-    texts = text_columns(records.schema)
-    filled = {name: F.when(F.col(quoted(name)).isNotNull(), "set") for name in names if name not in texts}
-    return records.withColumns(filled).unpivot(list(keep), [quoted(name) for name in names], "field", "value")
+    texts, columns = text_columns(records.schema), {name: F.col(quoted(name)) for name in names}
+    values = [column if name in texts else F.when(column.isNotNull(), "set") for name, column in columns.items()]
+    cells = records.select(*keep, F.posexplode(F.array(*values).cast("array<string>")).alias("place", "value"))
+    return cells.select(*keep, F.lit(list(names))[F.col("place")].alias("field"), "value")
 
 
 def field_completeness(records: DataFrame) -> DataFrame:

@@ -22,9 +22,8 @@ def failure_labels(checks: Sequence[Check]) -> Column:
 
 def failures_by_rule(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """For every check, its `failures`, the `sole_failures` that fail nothing else, and the `failure_rate`."""
-    marked = records.select(_failed_places(checks).alias("failed"))
-    # The list always holds _EVERY_RECORD, so a sole failure makes it two long.
-    tallies = _tallies(marked, checks, F.size("failed") == 2)
+    is_sole = F.size(F.array_remove("failed", False)) == 1
+    tallies = _tallies(records.select(_failed(checks)), checks, is_sole)
     return tallies.select(
         "field",
         "rule",
@@ -69,7 +68,7 @@ def suggested_rules(
     candidates = [Validation(name, ["notNull"]) for name in records.columns if name not in exempt]
     candidates += [Validation(name, ["notEmpty"]) for name in text_columns(records.schema) if name not in exempt]
     checks = bind_checks(records.schema, candidates)
-    marked = records.select(_failed_places(checks).alias("failed"), is_past.alias("is_past"))
+    marked = records.select(_failed(checks), is_past.alias("is_past"))
 
     def is_tolerated(failures: Column, among: Column) -> Column:
         return failures * tolerated.denominator <= among * tolerated.numerator
@@ -98,13 +97,9 @@ def write_validations(suggestions: DataFrame, location: str) -> None:
     storage.create_text(suggestions.sparkSession, location, json.dumps(entries, indent=2))
 
 
-_EVERY_RECORD = -1
-
-
-def _failed_places(checks: Sequence[Check]) -> Column:
-    """The places in `checks` that a record fails, after one entry that counts the record itself."""
-    places = [F.when(check.failed, place) for place, check in enumerate(checks)]
-    return F.array_except(F.array(F.lit(_EVERY_RECORD), *places), F.array(F.lit(None).cast("int")))
+def _failed(checks: Sequence[Check]) -> Column:
+    """The column `failed`: whether a record fails each of the checks."""
+    return F.array(*(check.failed for check in checks)).cast("array<boolean>").alias("failed")
 
 
 def _tallies(marked: DataFrame, checks: Sequence[Check], flag: Column) -> DataFrame:
@@ -113,20 +108,22 @@ def _tallies(marked: DataFrame, checks: Sequence[Check], flag: Column) -> DataFr
     Grouping the failures keeps the aggregation narrow however many checks there are. It leaves one row per
     check, so gathering them is bounded by the metadata.
     """
-    per_place = marked.select(F.explode("failed").alias("place"), flag.alias("flag")).groupBy("place")
+    # Every record "fails" at place 0, which therefore counts the records themselves.
+    outcomes = F.posexplode(F.concat(F.lit([True]), "failed")).alias("place", "fails")
+    per_place = marked.withColumn("flag", flag).select("flag", outcomes).where("fails").groupBy("place")
     counts = per_place.agg(F.struct(F.count("*").alias("all"), F.count_if("flag").alias("flagged")).alias("count"))
     gathered = counts.agg(F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("counts"))
 
     def count(place: Column | int, among: str) -> Column:
         return F.coalesce(F.col("counts")[place][among], F.lit(0))
 
-    names = [{"place": place, "field": check.field, "rule": check.rule} for place, check in enumerate(checks)]
+    names = [{"place": place, "field": check.field, "rule": check.rule} for place, check in enumerate(checks, 1)]
     listed = F.inline(F.from_json(F.lit(json.dumps(names)), "array<struct<place int, field string, rule string>>"))
     return gathered.select("counts", listed).select(
         "field",
         "rule",
         count(F.col("place"), "all").alias("failures"),
         count(F.col("place"), "flagged").alias("flagged_failures"),
-        count(_EVERY_RECORD, "all").alias("records"),
-        count(_EVERY_RECORD, "flagged").alias("flagged_records"),
+        count(0, "all").alias("records"),
+        count(0, "flagged").alias("flagged_records"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,15 @@ class Journal:
     def _note(self, number: int) -> dict:
         return json.loads(storage.read_text(self.spark, self._file(number)))
 
+    def _lacks(self, number: int) -> bool:
+        return not storage.exists(self.spark, self._file(number))
+
     def count(self) -> int:
-        pattern = storage.join_path(storage.literal_pattern(self.location), "[0-9]*.json")
-        return storage.count_matches(self.spark, pattern)
+        """The number of notes. It is searched for, since listing a stream's years of notes would take long."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=self._lacks)
 
     def add(self, **note) -> int:
         """Add a note, whole or not at all, and give its number, counted from 1."""

@@ -17,6 +17,8 @@ LINE_SCHEMA = StructType().add("line", "string")
 
 # By default a file stream skips files that are a week older than the newest one, which late uploads can be.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A large backlog is taken in several batches, which bounds both the cache and the work that a failure undoes.
+_BOUNDED_BATCHES = {"maxBytesPerTrigger": str(500 * 2**30)}
 
 
 def read_files(
@@ -35,4 +37,7 @@ def watch_files(
     spark: SparkSession, pattern: str, source: str, schema: StructType, options: Options | None = None
 ) -> DataFrame:
     """A stream that takes each file once. Files must appear whole, by a rename or an atomic upload."""
-    return spark.readStream.load(pattern, source, schema, **{**_ANY_FILE_AGE, **(options or {})})
+    options = options or {}
+    is_bounded = any(name.lower() in ("maxfilespertrigger", "maxbytespertrigger") for name in options)
+    defaults = _ANY_FILE_AGE if is_bounded else _ANY_FILE_AGE | _BOUNDED_BATCHES
+    return spark.readStream.load(pattern, source, schema, **{**defaults, **options})

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordflow.functions.times import to_instant, to_utc_time
 from recordflow.plans import person
 from recordflow.plans.endpoints import Endpoints
+from recordflow.session import overridden
 from recordflow.sinks.tables import UpsertTable
 from recordflow.streaming.micro_batches import for_each_batch, start
 
@@ -20,6 +21,9 @@ SET_ASIDE_PATH = "/data/output/set-aside/person"
 MAX_LATENESS = timedelta(hours=24)
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 
+# A batch without records changes no count. Closed hours leave the state with the next real batch instead.
+_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def is_timely() -> Column:
     """Whether `event_time` is close enough to `arrived_at` to be believed. Never null."""
@@ -49,15 +53,11 @@ def count_errors_by_hour(events: DataFrame, endpoints: Endpoints, every: str | N
     def store(changed_hours: DataFrame, _batch_id: str) -> None:
         _table(changed_hours.sparkSession, endpoints).upsert(changed_hours)
 
-    set_aside = events.where(~is_timely()).writeStream.format("parquet")
-    return [
-        for_each_batch(counts, endpoints.progress("error-counts", "counts"), store, every, "update"),
-        start(
-            set_aside.option("path", endpoints.location(SET_ASIDE_PATH)),
-            endpoints.progress("error-counts", "set-aside"),
-            every,
-        ),
-    ]
+    with overridden(events.sparkSession, _NO_EMPTY_BATCHES):
+        counting = for_each_batch(counts, endpoints.progress("error-counts", "counts"), store, every, "update")
+    untimely = events.where(~is_timely()).writeStream
+    set_aside = untimely.format("parquet").option("path", endpoints.location(SET_ASIDE_PATH))
+    return [counting, start(set_aside, endpoints.progress("error-counts", "set-aside"), every)]
 
 
 def hourly_error_counts(spark: SparkSession, endpoints: Endpoints) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Start streaming queries."""
+"""Start streaming queries and wait for them."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -34,3 +34,14 @@ def for_each_batch(
         handle(batch, f"{stream['id']}-{number}")
 
     return start(rows.writeStream.outputMode(output_mode).foreachBatch(handle_with_id), checkpoint, every)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    running = list(queries)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()

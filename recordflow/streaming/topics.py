@@ -1,7 +1,6 @@
 """Streams over person messages that other producers wrote without checking them.
 
-A message log has the columns `topic`, `log_partition`, `log_offset`, `logged_at`, `msg_key` and `msg_value`.
-A null value asks to delete its key.
+A message log has the `LOG_COLUMNS`. A null value asks to delete its key.
 """
 
 from __future__ import annotations
@@ -32,6 +31,8 @@ LATEST_PATH = "/data/output/tables/latest-person-messages"
 _POSITION = {"topic": "string", "log_partition": "int", "log_offset": "bigint"}
 _MESSAGE_DDL = "topic string, log_partition int, log_offset bigint, msg_key string"
 
+LOG_COLUMNS = f"{_MESSAGE_DDL}, msg_value string, logged_at timestamp_ntz"
+
 
 def consume(spark: SparkSession, broker: KafkaBroker, topics: Sequence[str]) -> DataFrame:
     """The message log of Kafka topics, as a stream."""

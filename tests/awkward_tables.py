@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet
 
-from tests.support import EVENT_SCHEMA, arrow_table
+from tests.support import EVENT_SCHEMA, LINE_SCHEMA, arrow_table
 
 TEXTS = [
     None,
@@ -81,8 +81,7 @@ TIDY_LINES = [
 _START = datetime(2025, 3, 1)
 
 SCHEMAS = {
-    "person_lines": "line_id bigint, folder string, file_name string, line_no bigint, sender string,"
-    " landed_at timestamp_ntz, line string",
+    "person_lines": LINE_SCHEMA,
     "person_events": EVENT_SCHEMA,
     "person_forms": "form_id bigint, person_id bigint, received_at timestamp_ntz, name string, age bigint,"
     " office string, country string, remarks string, weekly_hours double, is_remote boolean,"

@@ -12,9 +12,12 @@ from tests.support import data_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone changes its clocks during the tables' month, so any reliance on it shows."""
+    """A session that retries failed tasks, as a cluster does.
+
+    Its time zone changes its clocks during the tables' month, so any reliance on it shows.
+    """
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

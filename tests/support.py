@@ -18,11 +18,10 @@ from pyspark.sql.types import StructType
 from recordflow import Endpoints
 from recordflow.plans import person
 
-EVENT_SCHEMA = (
-    "event_id bigint, person_id bigint, sender string, arrived_at timestamp_ntz, event_time timestamp_ntz,"
-    " name string, age bigint, office string,"
-    " contact struct<email string, address struct<city string, postcode string>>,"
-    " assignments array<struct<office string, duty string>>, replaces_id bigint"
+EVENT_SCHEMA = person.EVENT_COLUMNS
+LINE_SCHEMA = (
+    "line_id bigint, folder string, file_name string, line_no bigint, sender string, landed_at timestamp_ntz,"
+    " line string"
 )
 
 SOUND = '{"name":"Ada","age":31,"office":"RIO"}'
@@ -102,6 +101,13 @@ def event_rows(*rows: dict) -> list[dict]:
     return [{"event_id": number, **usual, **row} for number, row in enumerate(rows, 1)]
 
 
+def line_table(spark: SparkSession, **files: list[str]) -> DataFrame:
+    """Uploaded lines, from the content of each file. All files landed in one folder at the same time."""
+    numbered = [(name, line_no, line) for name, lines in files.items() for line_no, line in enumerate(lines, 1)]
+    rows = [(id_, "hr", name, line_no, "s", march(1), line) for id_, (name, line_no, line) in enumerate(numbered)]
+    return frame(spark, rows, LINE_SCHEMA)
+
+
 def march(day: int, *time: int) -> datetime:
     return datetime(2025, 3, day, *time)
 

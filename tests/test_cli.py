@@ -6,8 +6,12 @@ import pytest
 
 from recordflow import SinkFailure, Vocabulary
 from recordflow.cli import REFUSED, main
+from recordflow.jobs.event_tables import DAY, with_arrival_day
 from recordflow.plans import person
-from tests.support import NO_AGE, SOUND, blocked, column, upload
+from recordflow.sinks.files import json_files
+from recordflow.streaming import bursts, error_counts, topics
+from tests.awkward_tables import SCHEMAS
+from tests.support import NO_AGE, SOUND, blocked, column, events, frame, line_table, march, upload
 
 STRICT = Vocabulary(strict=True)
 
@@ -61,6 +65,83 @@ def test_incremental_commands_take_each_file_once(spark, launch, endpoints, comm
     assert column(person.published(spark, endpoints), "value") == [SOUND]
 
 
+@pytest.fixture
+def launch_on(launch, endpoints):
+    """Runs a command over a table, and gives what it reported."""
+
+    def run(table, command, *options):
+        table.write.parquet(endpoints.location(f"tables/{command}"))
+        status, output = launch(command, "--input", f"tables/{command}", *options)
+        assert status == 0
+        return output and json.loads(output)
+
+    return run
+
+
+@pytest.fixture
+def feed(spark):
+    """One valid event that is delivered twice, and three without an age."""
+    return events(spark, {}, {"event_id": 1}, *[{"age": None, "event_time": march(1)}] * 3)
+
+
+@pytest.mark.parametrize(
+    ("command", "reported"),
+    [
+        ("original-files", {"skipped_files": 1, "messages": 1, "discards": 2}),
+        ("gate", {"files": {"accepted": 2, "held": 1}}),
+        ("quarantine", {"lines": {"discard": 1, "message": 2, "quarantine": 1}}),
+    ],
+)
+def test_commands_over_uploaded_lines(spark, launch_on, command, reported):
+    # The unreadable line is made up for the test.
+    assert launch_on(line_table(spark, a=[SOUND], again=[SOUND], broken=[NO_AGE, "junk"]), command) == reported
+
+
+@pytest.mark.parametrize(
+    ("command", "reported"), [("publish-changes", {"messages": 1}), ("merge-registry", {"persons": {"inserted": 1}})]
+)
+def test_commands_over_events(launch_on, feed, command, reported):
+    assert launch_on(feed, command) == reported
+
+
+def test_a_streams_discards_can_be_replayed(spark, launch_on, feed, endpoints):
+    launch_on(feed, "route-events")
+    fixes = frame(spark, [(1, 3, "age", "44", march(2))], SCHEMAS["person_fixes"])
+    assert launch_on(fixes, "replay") == {"released": 1, "kept": 2}
+    assert column(person.published(spark, endpoints), "key") == ["1", "3"]
+
+
+def test_backfill_takes_its_rules_from_a_file(spark, launch_on, feed, endpoints, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text(json.dumps([{"field": "contact", "validations": ["notNull"]}]))
+    options = "--table", "discards", "--validations", str(rules), "--rule-version", "v2"
+    assert launch_on(feed, "backfill", *options, "--days", "2025-03-01", "2025-03-02") == {"discards": 5}
+    assert column(spark.read.parquet(endpoints.location("discards")), "rule_version") == ["v2"] * 5
+
+
+def test_compact_archives_each_discard_once(launch, feed, endpoints):
+    json_files(endpoints.location("json"), [DAY]).write(person.branches(with_arrival_day(feed)).invalid)
+    outputs = [launch("compact", "--folder", "json", "--archive", "archive")[1] for _ in range(2)]
+    assert [json.loads(output)["archived"] for output in outputs] == [3, 0]
+
+
+@pytest.mark.parametrize(
+    ("command", "result"), [("count-errors", error_counts.hourly_error_counts), ("alert-on-bursts", bursts.all_bursts)]
+)
+def test_streams_over_events(spark, launch_on, feed, endpoints, command, result):
+    launch_on(feed, command)
+    assert column(result(spark, endpoints), "discards") == [3]
+
+
+@pytest.mark.parametrize(
+    ("command", "result"),
+    [("validate-messages", topics.validated_messages), ("keep-latest-messages", topics.latest_messages)],
+)
+def test_streams_over_messages(spark, launch_on, endpoints, command, result):
+    launch_on(frame(spark, [(0, "person", 0, march(1), "Ada", SOUND)], SCHEMAS["topic_log"]), command)
+    assert column(result(spark, endpoints), "msg_key") == ["Ada"]
+
+
 def test_a_query_can_be_stored(spark, awkward, tmp_path):
     output = str(tmp_path / "summary")
     assert main(["query", "summarize_rejects", "--data", awkward, "--output", output]) == 0

@@ -148,6 +148,14 @@ def test_a_second_replay_publishes_nothing(spark, endpoints, replay):
     assert_replayed_once(spark, endpoints)
 
 
+def test_keyless_discards_stop_a_replay_before_it_changes_anything(spark, endpoints, replay):
+    keyless = events(spark, {"age": None}, {"age": None}).drop("event_id")
+    person.discard_files(endpoints).write(person.branches(keyless).invalid, APPEND)
+    with pytest.raises(SparkRuntimeException, match="without an event_id"):
+        replay()
+    assert (person.published(spark, endpoints).count(), person.stored_discards(spark, endpoints).count()) == (0, 5)
+
+
 def test_a_replay_that_fails_while_replacing_the_discards_loses_none(spark, endpoints, replay, monkeypatch):
     write = FileSet.write
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from recordflow.jobs import gate, new_files, original_files, person_files, quarantine
 from recordflow.plans import person
 from recordflow.reports.resent_files import file_novelty, resent_files
-from tests.awkward_tables import SCHEMAS
 from tests.support import (
     EMPTY,
     EMPTY_OFFICE,
@@ -22,19 +21,12 @@ from tests.support import (
     assert_same_rows,
     blocked,
     column,
-    frame,
-    march,
+    line_table,
     stored_lines,
     upload,
 )
 
 
-def line_table(spark, **files):
-    numbered = [(name, line_no, line) for name, lines in files.items() for line_no, line in enumerate(lines, 1)]
-    rows = [(id_, "hr", name, line_no, "s", march(1), line) for id_, (name, line_no, line) in enumerate(numbered)]
-    return frame(spark, rows, SCHEMAS["person_lines"])
-
-
 def test_every_record_of_the_drop_folder_reaches_one_sink(spark, endpoints):
     upload(endpoints, "hr/a.jsonl", SOUND, SOUND, "", EMPTY_OFFICE)
     upload(endpoints, "portal/a.jsonl", f"[{SOUND},{SOUND}]")

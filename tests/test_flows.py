@@ -6,6 +6,8 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from recordflow import Dataflow, Endpoints, FileFormat, SinkFailure, SpecError, Vocabulary, parse_flow, run_flow
 from recordflow.functions.derived import expression
@@ -191,6 +193,40 @@ def test_flows_that_share_a_folder_run_in_order(spark, endpoints):
     assert [delivery.records for delivery in outcomes[1].deliveries] == [0, 2]
 
 
+def test_every_source_can_go_through_the_same_steps_and_sinks(spark, endpoints, caplog):
+    upload(endpoints, "agency.jsonl", SOUND, SOUND, NO_AGE)
+    files = {person.SOURCE: "people.jsonl", "agency": "agency.jsonl"}
+    sources = [{"name": name, "path": f"{person.DROP_PATH}/{file}"} for name, file in files.items()]
+    run = run_flow(spark, parse_flow(edited({"sources": sources, "eachSource": True})), endpoints)
+    assert [(delivery.destination, delivery.records) for delivery in run.deliveries] == [
+        ("person", 1),
+        ("/data/output/discards/person/person_inputs/raw-ko", 2),
+        ("person", 2),
+        ("/data/output/discards/person/agency/raw-ko", 1),
+    ]
+    assert person.published(spark, endpoints).count() == 3
+    assert len(stored_lines(endpoints.location(person.DISCARD_PATH))) == 3
+    assert "reaches no sink" not in caplog.text
+
+    Dataflow(spark, parse_flow(edited({"sources": sources})), endpoints)
+    assert "'agency' reaches no sink" in caplog.text
+
+
+def test_tasks_that_fail_midway_and_are_retried_neither_lose_nor_double_records(spark, endpoints):
+    @F.udf("bigint", useArrow=False)
+    def failing_at_first(number):
+        if number % 1000 == 999 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+        return number
+
+    records = spark.range(0, 3000, 1, 3).select(failing_at_first("id").alias("age"))
+    records = records.selectExpr("'Ada' AS name", "age", "if(age % 3 = 0, '', 'RIO') AS office")
+    run = person.route(records, endpoints)
+    assert [delivery.records for delivery in run.deliveries] == [2000, 1000]
+    published = [json.loads(value)["age"] for value in column(run.stored("raw-ok"), "value")]
+    assert sorted(published + column(run.stored("raw-ko"), "age")) == list(range(3000))
+
+
 def test_sources_can_have_a_base_of_their_own(spark, endpoints, tmp_path_factory):
     apart = Endpoints(tmp_path_factory.mktemp("out").as_uri(), input_base=endpoints.base)
     assert run_flow(spark, person.flow(), apart).stored("raw-ko").count() == 2

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.frames import cached, materialize, temporary_table
+from recordflow.frames import MAX_CACHE_BYTES, cached, materialize, reused, temporary_table
 from recordflow.functions.times import seconds_between, to_instant, to_utc_time
 from recordflow.session import derived_session, job_session, overridden, scratch_folder, side_by_side
 from tests.support import frame, march
@@ -56,6 +56,12 @@ def test_a_cache_that_the_caller_made_is_kept(spark):
     assert not rows.storageLevel.useMemory
 
 
+def test_only_input_within_the_limit_is_cached_for_reuse(spark):
+    limited = derived_session(spark, {MAX_CACHE_BYTES: "1000"})
+    with reused(limited.range(10)) as small, reused(limited.range(1000)) as large, reused(spark.range(10**13)) as huge:
+        assert [rows.storageLevel.useMemory for rows in (small, large, huge)] == [True, False, False]
+
+
 def test_jobs_run_side_by_side_stay_in_the_callers_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "nightly")

@@ -127,6 +127,10 @@ def test_a_journal_keeps_its_notes_in_order(spark, tmp_path):
     assert Journal(spark, location).notes() == [{"step": "a"}, {"step": "b"}]
 
 
+def test_a_long_journal_is_counted_right(spark, tmp_path):
+    assert [Journal(spark, str(tmp_path)).add() for _ in range(18)] == list(range(1, 19))
+
+
 def test_a_control_file_is_never_replaced(spark, tmp_path):
     storage.create_text(spark, str(tmp_path / "note"), "first")
     with pytest.raises(FileExistsError):

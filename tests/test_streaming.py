@@ -83,6 +83,17 @@ def test_each_watched_source_feeds_only_its_own_sinks(spark, endpoints):
     assert [stored_lines(endpoints.location(f"out/{name}")) for name in names] == [[SOUND], [NO_AGE]]
 
 
+@pytest.mark.parametrize("bound", ["maxFilesPerTrigger", "maxBytesPerTrigger"])
+def test_a_source_can_bound_its_batches(spark, endpoints, bound):
+    for name in "ab":
+        upload(endpoints, f"hr/{name}.jsonl", SOUND)
+    (source,) = person.flow().sources
+    flow = replace(person.flow(), sources=[replace(source, options={**source.options, bound: "1"})])
+    (query,) = watch_flow(spark, flow, endpoints)
+    finish(query)
+    assert (query.lastProgress.batchId, person.published(spark, endpoints).count()) == (1, 2)
+
+
 def test_a_watched_source_needs_a_schema(spark, endpoints):
     with pytest.raises(SpecError, match="needs a schema"):
         watch_flow(spark, replace(person.flow(), sources=[Source(person.SOURCE, "*")]), endpoints)
