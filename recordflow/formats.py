@@ -24,7 +24,7 @@ _NESTED = (ArrayType, MapType, StructType)
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source and the options with which it is both written and read back."""
+    """A file-based Spark data source and the options with which it is both written and read back."""
 
     source: str
     options: Mapping[str, str] = field(default_factory=dict)

@@ -1,4 +1,4 @@
-"""Small helpers for stacking, counting and keeping DataFrames."""
+"""Small helpers for building, stacking, sizing and keeping DataFrames."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -50,12 +50,6 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def counted(records: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count records while they are written: `observation.get["records"]` needs no pass of its own."""
-    observation = Observation()
-    return records.observe(observation, F.count("*").alias("records")), observation
-
-
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of `rows` with a table in the shared folder.
 

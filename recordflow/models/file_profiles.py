@@ -20,6 +20,7 @@ from recordflow.sources.drop_folder import ORIGIN
 from recordflow.sources.json_lines import parse_lines
 
 UNUSUAL_FROM = 4.0
+MIN_FILES = 8
 WORKING_AGES = (16, 100)
 
 _FILE = ["sender", *ORIGIN]
@@ -85,10 +86,20 @@ def file_profiles(lines: DataFrame) -> DataFrame:
 
 
 def usual_profiles(profiles: DataFrame) -> DataFrame:
-    """The model: each sender's `usual` value and `spread` of every measure."""
+    """The model: each sender's `usual` value and `spread` of every measure.
+
+    Among fewer than `MIN_FILES` files, one or two odd ones would be the quartiles. Such a sender is held to the
+    profile of all senders' files instead.
+    """
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
-    spread = (quartiles[2] - quartiles[0]) / _NORMAL_INTERQUARTILE_RANGE
-    return profiles.groupBy("sender", "measure").agg(quartiles[1].alias("usual"), spread.alias("spread"))
+    own = F.when(F.count("*") >= MIN_FILES, quartiles)
+    senders = profiles.groupBy("sender", "measure").agg(own.alias("own"))
+    # There is one row per measure.
+    everyone = F.broadcast(profiles.groupBy("measure").agg(quartiles.alias("overall")))
+
+    lower, median, upper = (F.coalesce("own", "overall")[place] for place in range(3))
+    spread = ((upper - lower) / _NORMAL_INTERQUARTILE_RANGE).alias("spread")
+    return senders.join(everyone, "measure").select("sender", "measure", median.alias("usual"), spread)
 
 
 def score_files(profiles: DataFrame, usual: DataFrame) -> DataFrame:

@@ -31,30 +31,32 @@ def with_nearest(
     Equal rows are copies and come out once. `order` must tell a key's other rows apart. Rows with a null key
     have no neighbours.
 
-    The history of a hot key is cut into slices that are sorted independently. Each slice hands its last
-    value to the following ones through a table of one row per slice.
+    Ordinary keys take one shuffle. The history of a hot key is cut into slices that are sorted independently,
+    and each slice hands its last value to the following ones through a table of one row per slice.
     """
-    direction = F.desc if ahead else F.asc
+    direction, has_key, group = F.desc if ahead else F.asc, F.col(key).isNotNull(), [key, "_slice"]
 
     def nearest(column: Column, partition: Sequence[str], by: Sequence[str]) -> Column:
         window = Window.partitionBy(*partition).orderBy(*map(direction, by))
-        return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        earlier_rows = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.when(has_key, F.last(column, ignorenulls=True).over(earlier_rows))
 
-    has_key = F.col(key).isNotNull()
-    hot = find_hot_keys(rows.where(has_key), [key])
-    slice_no = F.when(~has_key, F.xxhash64(*order))
-    if hot is not None:
-        slice_no = slice_no.when(hot.contains, _slice_no(rows, [key, *order], hot))
-    sliced = rows.withColumn("_slice", slice_no.otherwise(0))
-    result = sliced.distinct().withColumn(name, F.when(has_key, nearest(value, [key, "_slice"], order)))
+    # A row without a key only has to meet its own copies.
+    grouped = rows.withColumn("_slice", F.when(has_key, 0).otherwise(F.xxhash64(*order)))
+    hot = find_hot_keys(grouped, group)
+    ordinary = grouped if hot is None else grouped.where(~hot.contains)
+    result = ordinary.repartition(*group).distinct().withColumn(name, nearest(value, group, order))
 
     if hot is not None:
+        sliced = grouped.where(hot.contains).withColumn("_slice", _slice_no(grouped, [key, *order], hot))
+        # Copies are dropped before the slices are gathered, since one row may have very many.
+        within = sliced.distinct().withColumn(name, nearest(value, group, order))
         edge = (F.min_by if ahead else F.max_by)(value, F.when(value.isNotNull(), F.struct(*order)))
-        edges = sliced.where(has_key & hot.contains).groupBy(key, "_slice").agg(edge.alias("_edge"))
-        handed = edges.select(key, "_slice", nearest(F.col("_edge"), [key], ["_slice"]).alias("_handed"))
+        edges = sliced.groupBy(*group).agg(edge.alias("_edge"))
+        handed = edges.select(*group, nearest(F.col("_edge"), [key], ["_slice"]).alias("_handed"))
         # At most one row per cut and per hot key, and both numbers are bounded.
-        result = result.join(F.broadcast(handed), [key, "_slice"], "left")
-        result = result.withColumn(name, F.coalesce(name, "_handed"))
+        joined = within.join(F.broadcast(handed), group, "left")
+        result = result.unionByName(joined.withColumn(name, F.coalesce(name, "_handed")).drop("_handed"))
     return result.select(*rows.columns, name)
 
 

@@ -75,17 +75,18 @@ class Dataflow:
         return FileSet(self.endpoints.location(destination), file_format, sink.partition_by)
 
     def stored(self, sink_name: str, label: str | None = None) -> DataFrame:
-        """All that a sink's destinations hold now, with each row's destination in the column `label`."""
-        sink = self.flow.sink(sink_name)
-        records = self._input(sink)
+        """All that the sinks of a name hold now, with each row's destination in the column `label`."""
+        sinks = {place: sink for sink in self.flow.sinks if sink.name == sink_name for place in sink.destinations}
+        if not sinks:
+            raise SpecError(f"flow {self.flow.name} delivers nothing to a sink {sink_name!r}")
+        held = labelled({place: self._held(sink, place) for place, sink in sinks.items()}, label or "_destination")
+        return held.drop("_destination")
+
+    def _held(self, sink: Sink, destination: str) -> DataFrame:
         if isinstance(sink, TopicSink):
-            held = self.endpoints.topics.read(self.spark, sink.destinations)
-            held = held.withColumnRenamed("topic", "_destination")
-        else:
-            sets = {destination: self.file_set(sink, destination) for destination in sink.destinations}
-            parts = {name: files.read(records.sparkSession, records.schema) for name, files in sets.items()}
-            held = labelled(parts, "_destination")
-        return held.withColumnRenamed("_destination", label) if label else held.drop("_destination")
+            return self.endpoints.topics.read(self.spark, [destination]).drop("topic")
+        records = self._input(sink)
+        return self.file_set(sink, destination).read(records.sparkSession, records.schema)
 
     def _define(self, name: str, frame: DataFrame) -> None:
         if name in self.frames:

@@ -14,18 +14,19 @@ from recordflow.operators.messages import compact_json
 from recordflow.operators.validate import Branches, Check, any_failed, bind_checks, split, with_error_list
 from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.runner import Run, run_flow
-from recordflow.plans.spec import Flow, parse_flow, parse_validations
+from recordflow.plans.spec import Flow, Source, parse_flow, parse_validations
 from recordflow.sinks.files import FileSet, json_files
 from recordflow.sources.drop_folder import DropFolder
 from recordflow.storage import join_path
 
 METADATA = json.loads(resources.files(__package__).joinpath("person_flow.json").read_text())
 
-# The names and places that the metadata uses.
+# The names and places that the flows use.
 SOURCE = "person_inputs"
 OK_SINK, KO_SINK = "raw-ok", "raw-ko"
 TOPIC = "person"
 DROP_PATH = "/data/input/events/person"
+EVENTS_PATH = "/data/input/typed-events/person"
 DISCARD_PATH = "/data/output/discards/person/"
 
 SCHEMA = StructType().add("name", "string").add("age", "long").add("office", "string")
@@ -47,7 +48,8 @@ def flow() -> Flow:
 
 def event_flow() -> Flow:
     """The standard flow for typed events. Messages are keyed by event, so that consumers can drop copies."""
-    return replace(flow().with_sink(OK_SINK, key="event_id"), name="person-events")
+    source = Source(SOURCE, EVENTS_PATH, "PARQUET", StructType.fromDDL(EVENT_COLUMNS))
+    return replace(flow().with_sink(OK_SINK, key="event_id"), name="person-events", sources=[source])
 
 
 def route(

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow import storage
 from recordflow.errors import SpecError
 from recordflow.formats import BUILT_IN_FORMATS, FileFormat
-from recordflow.frames import counted, no_records
+from recordflow.frames import no_records
 from recordflow.functions.fields import quoted
 
 OVERWRITE, APPEND, IGNORE, ERROR_IF_EXISTS = "overwrite", "append", "ignore", "errorifexists"
@@ -52,7 +52,8 @@ class FileSet:
         mode = find_save_mode(mode)
         if mode == IGNORE and storage.exists(records.sparkSession, self.location):
             return 0
-        stored, observation = counted(self.format.encode(records, self.partition_by))
+        observation = Observation()
+        stored = self.format.encode(records, self.partition_by).observe(observation, F.count("*").alias("records"))
         options = {"partitionOverwriteMode": "static", **self.format.options}
         writer = stored.write.format(self.format.source).options(**options).mode(mode)
         (writer.partitionBy(*self.partition_by) if self.partition_by else writer).save(self.location)

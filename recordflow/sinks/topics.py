@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.frames import counted, labelled
+from recordflow.frames import labelled, reused
 from recordflow.operators.messages import MESSAGE_SCHEMA
 from recordflow.sinks.files import FileSet
 from recordflow.storage import join_path
@@ -34,10 +34,12 @@ class KafkaBroker:
         return {"kafka.bootstrap.servers": self.servers, **whole_topics, **self.options}
 
     def publish(self, messages: DataFrame, topics: Sequence[str], batch_id: str | None = None) -> int:
-        """Send every message to each topic in a single pass, and tell how many each topic got."""
-        messages, observation = counted(messages)
-        to_kafka_rows(messages, topics).write.format("kafka").options(**self.producer_options()).mode("append").save()
-        return observation.get["records"]
+        """Send every message to each topic in a single write, and tell how many each topic got."""
+        # The connector runs its input outside the write's own query, so an Observation would wait for ever.
+        with reused(messages):
+            rows = to_kafka_rows(messages, topics)
+            rows.write.format("kafka").options(**self.producer_options()).mode("append").save()
+            return messages.count()
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """Everything that the topics hold, as `topic`, `key`, `value` and `headers`."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +79,12 @@ def infer_schema(spark: SparkSession, pattern: str, options: Options | None = No
     lines = without_blanks(read_lines(derived_session(spark, _CASE_SENSITIVE), pattern, options))
     parsed = with_costly_column(lines, "value", json_text.as_variant(F.col("line")))
     is_object = F.try_variant_get("value", f"$.{json_text.END}", "boolean").isNotNull()
-    merged, damaged, has_long_numbers = parsed.agg(
-        F.schema_of_variant_agg(F.when(is_object, F.col("value"))),
-        F.count_if(~is_object),
-        F.bool_or(F.col("line").rlike(r"\d{19}")),
-    ).first()
+    objects = F.when(is_object, F.col("value"))
+    merged, damaged = parsed.agg(F.schema_of_variant_agg(objects), F.count_if(~is_object)).first()
+
+    @cache
+    def has_long_numbers() -> bool:
+        return not lines.where(F.col("line").rlike(r"\d{19}")).isEmpty()
 
     def widened(found: T.DataType) -> T.DataType:
         if isinstance(found, (T.VariantType, T.NullType)) or found == T.StructType():
@@ -92,7 +94,7 @@ def infer_schema(spark: SparkSession, pattern: str, options: Options | None = No
         if isinstance(found, T.ArrayType):
             return T.ArrayType(widened(found.elementType))
         # A variant holds both fractions and integers beyond 64 bits as decimals. Only the latter stay so.
-        if isinstance(found, T.DecimalType) and (found.scale or not has_long_numbers):
+        if isinstance(found, T.DecimalType) and (found.scale or not has_long_numbers()):
             return T.DoubleType()
         return found
 

@@ -14,14 +14,13 @@ from recordflow.jobs.archive import DiscardArchive
 from recordflow.jobs.publishing import publish_and_confirm
 from recordflow.jobs.registry import Registry
 from recordflow.jobs.replay import replay_discards
-from recordflow.operators.validate import ERRORS
 from recordflow.plans import person
 from recordflow.queries import messages, stores, validation
 from recordflow.queries import sql_parts as sql
 from recordflow.session import derived_session
 from recordflow.sinks.files import APPEND, FileSet, json_files
 from recordflow.sinks.topics import TopicFolders
-from tests.support import EMPTY, assert_matches_sql, assert_same_rows, bag, blocked, column, database, events, march
+from tests.support import EMPTY, assert_matches_sql, assert_same_rows, bag, column, database, events, march
 
 
 def files_in(location) -> set[Path]:

@@ -205,7 +205,7 @@ def test_every_source_can_go_through_the_same_steps_and_sinks(spark, endpoints,
         ("/data/output/discards/person/agency/raw-ko", 1),
     ]
     assert person.published(spark, endpoints).count() == 3
-    assert len(stored_lines(endpoints.location(person.DISCARD_PATH))) == 3
+    assert column(run.stored("raw-ko"), "name") == ["Bo", "Bo", "Cy"]
     assert "reaches no sink" not in caplog.text
 
     Dataflow(spark, parse_flow(edited({"sources": sources})), endpoints)

@@ -48,6 +48,19 @@ def test_a_hot_history_is_spread(third_is_hot):
     assert largest_task_share(with_nearest(third_is_hot, "previous", F.col("id"), "key", ["id"])) < 0.15
 
 
+def test_a_history_without_hot_keys_takes_one_shuffle(third_is_hot):
+    even = third_is_hot.withColumn("key", F.col("id") % 1000)
+    assert physical_plan(with_nearest(even, "previous", F.col("id"), "key", ["id"])).count(") Exchange") == 1
+
+
+@pytest.mark.parametrize("key", [None, 1])
+def test_very_many_copies_of_one_row_come_out_once(large_scale, key):
+    rows = frame(large_scale, [(key, 5)] * 300 + [(key, 6), (2, 7)], "key int, id int")
+    result = with_nearest(rows, "previous", F.col("id"), "key", ["id"])
+    assert "Union" in physical_plan(result), "the copies must count as a hot key"
+    assert_same_rows(result, [(key, 5, None), (key, 6, key and 5), (2, 7, None)])
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(10**9))

@@ -136,6 +136,11 @@ def test_drop_folder_records_name_their_upload(spark, endpoints):
     assert_same_rows(records.select("folder", "file_name"), [("hr", name) for name in names + ["large.jsonl"] * 2])
 
 
+def test_a_file_outside_any_folder_is_read_too(spark, endpoints):
+    upload(endpoints, "loose.jsonl", SOUND)
+    assert_same_rows(person.drop_folder(endpoints).lines(spark), [("loose.jsonl", "loose.jsonl", SOUND)])
+
+
 @pytest.mark.parametrize(
     ("pattern", "names"),
     [("*/*.jsonl", ["a1.jsonl", "b2.jsonl"]), ("{hr,x}/[ab]?.*", ["a1.jsonl", "a3.JSONL"]), ("none/*", [])],

@@ -11,7 +11,7 @@ from recordflow.models.office import OfficeModel
 from recordflow.queries import discards, lines
 from recordflow.sources.tables import load_table, table_path
 from tests.awkward_tables import SCHEMAS
-from tests.support import assert_matches_sql, assert_same_rows, bag, database, events, frame, march
+from tests.support import SOUND, assert_matches_sql, assert_same_rows, bag, database, events, frame, march
 
 LABELLED = "(SELECT DISTINCT * FROM person_events SEMI JOIN offices USING (office))"
 
@@ -84,6 +84,15 @@ def test_every_accepted_file_is_scored_and_ranked(spark, tables):
         assert row.sender_rank == 1 + sum(other.sender == row.sender and other.score > row.score for other in rows)
 
 
+def test_a_new_senders_only_file_is_held_to_everyones_profile(spark):
+    files = {("old", f"usual-{number}"): SOUND for number in range(20)}
+    files |= {("new", "renamed"): SOUND.replace("office", "site")}
+    rows = [(0, "hr", name, 0, sender, march(1), line) for (sender, name), line in files.items()] * 30
+    profiles = file_profiles(frame(spark, rows, SCHEMAS["person_lines"]))
+    unusual = score_files(profiles, usual_profiles(profiles)).where("unusual")
+    assert_same_rows(unusual.select("file_name", "measure"), [("renamed", "no_office_share")])
+
+
 def test_planted_files_rank_first_for_the_right_reason(spark):
     dice = random.Random(0)
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from datetime import date
 from decimal import Decimal
 
@@ -120,6 +121,15 @@ def test_all_topics_go_to_the_broker_in_one_acknowledged_write(spark, tmp_path,
     ]
 
 
+def test_publishing_ends_although_the_connector_reports_no_metrics(spark, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "save", lambda _writer: None)
+    broker, messages, counts = KafkaBroker("broker:9092"), to_messages(spark.range(3)), []
+    publishing = threading.Thread(target=lambda: counts.append(broker.publish(messages, ["one"])), daemon=True)
+    publishing.start()
+    publishing.join(timeout=60)
+    assert counts == [3]
+
+
 def test_a_journal_keeps_its_notes_in_order(spark, tmp_path):
     location = str(tmp_path / "notes [1]")
     assert Journal(spark, location).last() is None
