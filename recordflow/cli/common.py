@@ -26,7 +26,7 @@ def endpoint_options() -> ArgumentParser:
     options.add_argument("--base", required=True, help="location that all paths are appended to")
     options.add_argument("--input-base", help="base of the input paths, if it differs")
     options.add_argument("--broker", help="Kafka bootstrap servers; without them, topics are folders")
-    options.add_argument("--broker-option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    options.add_argument("--broker-option", type=setting, action="append", default=[], metavar="KEY=VALUE")
     return options
 
 
@@ -44,6 +44,7 @@ def report(**facts) -> None:
     print(json.dumps(facts), flush=True)
 
 
-def _setting(text: str) -> tuple[str, str]:
+def setting(text: str) -> tuple[str, str]:
+    """An argument of the form `KEY=VALUE`."""
     key, value = text.split("=", 1)
     return key, value

@@ -17,6 +17,7 @@ from recordflow.plans import person
 from recordflow.plans.dataflow import Dataflow
 from recordflow.plans.spec import Flow, ValidateFields, flow_specs, parse_flow
 from recordflow.plans.vocabulary import BUILT_IN
+from recordflow.reports.rules import failures_by_rule
 from recordflow.streaming.micro_batches import await_all
 from recordflow.streaming.routing import watch_flow
 
@@ -35,9 +36,13 @@ def add_commands(commands) -> None:
     command = add_command(commands, run, shared)
     command.add_argument("--run-id", help="launch again with the same id to finish a failed run")
     command.add_argument("--workers", type=int, default=1, help="independent flows to run at a time")
-    add_command(commands, check, shared).add_argument(
+
+    command = add_command(commands, check, shared)
+    command.add_argument("--count", action="store_true", help="read all input and count what each rule rejects")
+    command.add_argument(
         "--preview", type=int, nargs="?", const=20, default=0, metavar="ROWS", help="show records of each branch"
     )
+
     add_command(commands, watch, shared).add_argument("--every", help="keep running, e.g. '30 seconds'")
 
 
@@ -66,11 +71,15 @@ def check(args: Namespace) -> int:
     spark = session()
 
     def bind(flow: Flow) -> None:
-        frames = Dataflow(spark, flow, endpoints(args), vocabulary=args.vocabulary).frames
-        branches = [name for step in flow.steps if isinstance(step, ValidateFields) for name in step.outputs]
-        for branch in branches if args.preview else ():
-            print(branch)
-            frames[branch].show(args.preview, truncate=False)
+        dataflow = Dataflow(spark, flow, endpoints(args), vocabulary=args.vocabulary)
+        for step in (step for step in flow.steps if isinstance(step, ValidateFields)):
+            if args.preview:
+                for branch in step.outputs:
+                    print(branch)
+                    dataflow.frames[branch].show(args.preview, truncate=False)
+            if args.count:
+                for tally in failures_by_rule(dataflow.frames[step.input], dataflow.checks[step.name]).collect():
+                    report(step=step.name, **tally.asDict())
 
     return _for_each_flow(spark, args, bind)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
+from datetime import date
 
-from recordflow.cli.common import add_command, report, session
+from recordflow.cli.common import add_command, report, session, setting
 from recordflow.queries import discards, forms, lines, messages, stores, validation
 from recordflow.sinks.files import FileSet
 
@@ -23,18 +24,34 @@ def add_commands(commands) -> None:
     command.add_argument("name", choices=_QUERIES, metavar="NAME", help="one of those that `queries` lists")
     command.add_argument("--data", required=True, help="folder of the Parquet tables")
     command.add_argument("--output", help="new Parquet folder for the result; by default its first rows are shown")
+    command.add_argument(
+        "--set", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"
+    )
 
 
 def queries(_args: Namespace) -> None:
-    """List the ready-made queries, with what each is for."""
+    """List the ready-made queries, with what each is for and its parameters."""
     for name, function in _QUERIES.items():
-        print(f"{name:30}{inspect.getdoc(function).splitlines()[0]}")
+        purpose = inspect.getdoc(function).splitlines()[0]
+        print(f"{name:30}{purpose}", *(f"[{parameter}]" for parameter in _defaults(name)))
 
 
 def query(args: Namespace) -> None:
     """Run one of the ready-made queries over a folder of person tables."""
-    result = _QUERIES[args.name](session(), args.data)
+    defaults, chosen = _defaults(args.name), {}
+    for parameter, text in args.set:
+        if parameter not in defaults:
+            raise SystemExit(f"{args.name} has no parameter {parameter!r}; known are {list(defaults)}")
+        chosen[parameter] = date.fromisoformat(text) if isinstance(defaults[parameter], date) else text
+
+    result = _QUERIES[args.name](session(), args.data, **chosen)
     if args.output:
         report(records=FileSet(args.output).write(result), location=args.output)
     else:
         result.show(truncate=False)
+
+
+def _defaults(name: str) -> dict[str, date | None]:
+    """A query's optional parameters, which are days and locations."""
+    parameters = inspect.signature(_QUERIES[name]).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}

@@ -17,7 +17,7 @@ from recordflow.jobs.event_tables import DAY
 from recordflow.operators.skew import lookup
 from recordflow.sinks.files import FileSet, json_files
 from recordflow.sinks.journal import Journal
-from recordflow.storage import join_path
+from recordflow.storage import join_path, literal_pattern
 
 _FILE = "_file"
 _MANIFEST = StructType().add(_FILE, "string").add(DAY, "date").add("records", "long")
@@ -84,8 +84,8 @@ class DiscardArchive:
 
     def replaced_files(self) -> DataFrame:
         """The `path` of every JSON file whose discards are archived or expired."""
-        lists = (self._manifest(part).read(self.spark, _MANIFEST) for part in self._state())
-        listed = reduce(DataFrame.unionByName, lists, no_records(self.spark, _MANIFEST))
+        lists = [literal_pattern(self._manifest(part).location) for part in self._state()]
+        listed = self.spark.read.schema(_MANIFEST).parquet(*lists) if lists else no_records(self.spark, _MANIFEST)
         return listed.select(F.col(_FILE).alias("path"))
 
     def _pending(self) -> DataFrame:

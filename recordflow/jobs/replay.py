@@ -63,9 +63,9 @@ def replay_discards(fixes: DataFrame, endpoints: Endpoints, event_schema: Struct
         deliver(interrupted)
 
     replay_id = uuid.uuid4().hex
-    # Without this check, discards that came from keyless uploads would be merged and lose members.
+    # Without this check, discards that came from keyless uploads would all pass for copies of one event.
     event_id = F.coalesce("event_id", F.raise_error("a discard without an event_id can't be replayed"))
-    discards = person.discard_files(endpoints).read(spark, event_schema).withColumn("event_id", event_id).distinct()
-    corrected_files(replay_id).write(apply_fixes(discards, fixes))
+    discards = person.discard_files(endpoints).read(spark, event_schema).withColumn("event_id", event_id)
+    corrected_files(replay_id).write(apply_fixes(discards.dropDuplicates(["event_id"]), fixes))
     journal.add(started=replay_id)
     return annotate(deliver(replay_id), person.checks()).withColumnRenamed("is_valid", "released")

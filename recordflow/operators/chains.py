@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from recordflow.frames import materialize
-from recordflow.operators.skew import lookup
+from recordflow.operators.skew import fits_broadcast, lookup
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -33,6 +33,9 @@ def _jump(climbing: DataFrame, finished: DataFrame) -> DataFrame:
     ancestors = climbing.unionByName(finished).select(
         F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("above")
     )
+    if fits_broadcast(climbing) and not fits_broadcast(ancestors):
+        # Late passes have few nodes left, for whose sake not all the others should be shuffled.
+        ancestors = ancestors.join(F.broadcast(climbing.select("ancestor")), "ancestor", "left_semi")
     # An ancestor without a row has no parent, so it is the root.
     higher = {
         "ancestor": F.coalesce("above.ancestor", "ancestor"),

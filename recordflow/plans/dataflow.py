@@ -17,7 +17,7 @@ from recordflow.frames import labelled
 from recordflow.functions.fields import find_member, quoted
 from recordflow.operators.add_fields import add_fields
 from recordflow.operators.messages import to_messages
-from recordflow.operators.validate import bind_checks, split
+from recordflow.operators.validate import Check, bind_checks, split
 from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.spec import JSON_LINES, AddFields, FileSink, Flow, Sink, Source, Step, TopicSink
 from recordflow.plans.vocabulary import BUILT_IN, Vocabulary
@@ -33,6 +33,7 @@ class Dataflow:
 
     inputs: frames to use in place of the sources of those names, such as a table or a micro-batch.
     frames: every source and step output by name.
+    checks: the checks of every validation step by the step's name.
     """
 
     def __init__(
@@ -47,6 +48,7 @@ class Dataflow:
         self.spark, self.flow, self.endpoints, self.vocabulary = spark, flow, endpoints, vocabulary
         self.started_at = started_at or datetime.now(timezone.utc)
         self.frames: dict[str, DataFrame] = {}
+        self.checks: dict[str, list[Check]] = {}
 
         self._check_locations()
         inputs = inputs or {}
@@ -112,8 +114,8 @@ class Dataflow:
         try:
             if isinstance(step, AddFields):
                 return (add_fields(records, step.fields, names.functions, self.started_at),)
-            checks = bind_checks(records.schema, step.validations, names.rules, strict=names.strict)
-            return split(records, checks, step.error_column)
+            self.checks[step.name] = bind_checks(records.schema, step.validations, names.rules, strict=names.strict)
+            return split(records, self.checks[step.name], step.error_column)
         except AnalysisException as error:
             raise SpecError(f"step {step.name!r} doesn't fit its input: {error.getMessage()}") from error
 

@@ -59,6 +59,15 @@ def test_check_previews_whole_records_and_writes_nothing(spark, launch, endpoint
     assert person.published(spark, endpoints).count() == 0
 
 
+def test_check_counts_what_each_rule_rejects_and_writes_nothing(spark, launch, endpoints):
+    *tallies, _accepted = map(json.loads, launch("check", "--count")[1].splitlines())
+    assert [(tally["field"], tally["failures"], tally["failure_rate"]) for tally in tallies] == [
+        ("office", 0, 0),
+        ("age", 1, 0.5),
+    ]
+    assert person.stored_discards(spark, endpoints).count() == 0
+
+
 @pytest.mark.parametrize("command", ["watch", "new-files"])
 def test_incremental_commands_take_each_file_once(spark, launch, endpoints, command):
     assert [launch(command)[0] for _ in range(2)] == [0, 0]
@@ -153,3 +162,11 @@ def test_queries_are_listed_with_their_purpose(capsys):
     purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert purposes["preview_branches"] == "Up to 20 whole events of each branch."
     assert "load_table" not in purposes
+
+
+def test_a_query_takes_its_days_and_locations_as_parameters(spark, awkward, tmp_path):
+    command, rules = ["query", "suggest_rules", "--data", awkward], tmp_path / "rules.json"
+    assert main([*command, "--set", "later_from=2000-01-01", "--set", f"validations_file={rules}"]) == 0
+    assert json.loads(rules.read_text()) == []
+    with pytest.raises(SystemExit, match="later_from"):
+        main([*command, "--set", "since=2000-01-01"])

@@ -124,6 +124,13 @@ def test_roots_of_a_deep_chain_a_star_and_a_random_forest(spark):
     assert_same_rows(found.select("node", "root", "depth"), [(node, *climb(node)) for node in parents])
 
 
+def test_one_long_chain_among_more_short_ones_than_can_be_broadcast(spark):
+    session = derived_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    links = session.range(1, 50_000).select(F.col("id").alias("node"), F.expr("if(id <= 20, id - 1, -id) AS parent"))
+    deep = find_roots(links).where("root != -node OR depth != 1")
+    assert_same_rows(deep.select("node", "root", "depth"), [(node, 0, node) for node in range(1, 21)])
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 4])
 def test_a_single_chain_is_no_cycle(spark, length):
     links = frame(spark, [(node + 1, node) for node in range(length)], "node int, parent int")

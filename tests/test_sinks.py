@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from recordflow import KafkaBroker, SpecError, storage, to_messages
@@ -121,6 +121,15 @@ def test_all_topics_go_to_the_broker_in_one_acknowledged_write(spark, tmp_path,
     ]
 
 
+def test_topics_are_read_from_their_beginning_with_headers(spark, monkeypatch):
+    held, calls = to_kafka_rows(to_messages(spark.range(1), headers=["id"]), ["one"]), []
+    monkeypatch.setattr(DataFrameReader, "options", lambda reader, **options: calls.append(options) or reader)
+    monkeypatch.setattr(DataFrameReader, "load", lambda _reader: held)
+    assert KafkaBroker("broker:9092").read(spark, ["one", "two"]).collect() == [("one", None, '{"id":0}', {"id": "0"})]
+    whole_topics = {"subscribe": "one,two", "startingOffsets": "earliest", "includeHeaders": "true"}
+    assert calls == [{"kafka.bootstrap.servers": "broker:9092", **whole_topics}]
+
+
 def test_publishing_ends_although_the_connector_reports_no_metrics(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "save", lambda _writer: None)
     broker, messages, counts = KafkaBroker("broker:9092"), to_messages(spark.range(3)), []

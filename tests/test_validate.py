@@ -143,6 +143,11 @@ def test_a_preview_is_bounded_per_branch(spark):
     assert bag(shown.select("branch")) == {("many",): 20, ("few",): 3}
 
 
+def test_a_preview_leaves_later_partitions_unread(spark):
+    records = spark.range(0, 10_000, 1, 100).selectExpr("if(id < 100, id, raise_error('read too far')) AS id")
+    assert column(preview({"one": records, "other": records}), "id") == sorted([*range(20)] * 2)
+
+
 def test_added_fields_see_earlier_ones_and_replace_columns_in_any_case(cities):
     known = Vocabulary(functions={"twice": expression("n * 2"), "next": expression("n + 1")}).functions
     result = add_fields(cities.where("id = 4"), [NewField("N", "twice"), NewField("m", "next")], known)
