@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from recordflow.formats import EXACT_TIMES
 from recordflow.session import scratch_folder, temporary_folder
 from recordflow.storage import literal_pattern
 
@@ -30,8 +31,21 @@ def no_records(spark: SparkSession, schema: StructType) -> DataFrame:
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A frame of a few rows of numbers and text, such as a run's totals, that needs no Python workers."""
     schema = StructType.fromDDL(ddl)
-    text = json.dumps([dict(zip(schema.names, row)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+    return _from_json(spark, [json.dumps(dict(zip(schema.names, row))) for row in rows], schema)
+
+
+def first_rows(rows: DataFrame, count: int) -> DataFrame:
+    """Up to `count` rows, fetched at once from as few partitions as it takes. They must be expressible in JSON.
+
+    A `limit` inside a larger plan would start a task on every partition.
+    """
+    objects = rows.select(F.to_json(F.struct("*"), EXACT_TIMES)).take(count)
+    return _from_json(rows.sparkSession, [text for (text,) in objects], rows.schema)
+
+
+def _from_json(spark: SparkSession, objects: Sequence[str], schema: StructType) -> DataFrame:
+    parsed = F.from_json(F.lit(f"[{','.join(objects)}]"), ArrayType(schema), EXACT_TIMES)
+    return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
 def labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -20,7 +20,8 @@ _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRING_TAG = "s"
 
 
-def _with_end(text: Column) -> Column:
+def with_end(text: Column) -> Column:
+    """The text with the member `END` in front of its last brace."""
     ending = f'"{END}":true}}'
     without_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
     is_empty_object = text.rlike(rf"\A{_SPACE}\{{{_SPACE}\}}{_SPACE}\z")
@@ -31,10 +32,10 @@ def _with_end(text: Column) -> Column:
     )
 
 
-def as_struct(text: Column, schema: StructType) -> Column:
+def as_struct(text_with_end: Column, schema: StructType) -> Column:
     """The members of `schema`, which count only where `is_object`. One that doesn't fit its type is null."""
     extras = [StructField(END, BooleanType()), StructField(_DAMAGE, StringType())]
-    return F.from_json(_with_end(text), StructType([*schema, *extras]), _STRICT)
+    return F.from_json(text_with_end, StructType([*schema, *extras]), _STRICT)
 
 
 def is_damaged(struct: Column) -> Column:
@@ -49,12 +50,12 @@ def is_object(text: Column, struct: Column) -> Column:
 
 def as_variant(text: Column) -> Column:
     """The text as a variant, which has the member `END` exactly if the text is one JSON object."""
-    return F.try_parse_json(_with_end(text))
+    return F.try_parse_json(with_end(text))
 
 
 def member_names(text: Column) -> Column:
     """The top-level member names, which include `END` exactly if the text is one JSON object."""
-    return F.map_keys(F.from_json(_with_end(text), "map<string,string>", _STRICT))
+    return F.map_keys(F.from_json(with_end(text), "map<string,string>", _STRICT))
 
 
 def tagged_members(text: Column) -> Column:
@@ -62,7 +63,7 @@ def tagged_members(text: Column) -> Column:
 
     Values come back as text, where "36" and 36 look alike, so every string first gets a tag in front.
     """
-    tagged = F.regexp_replace(_with_end(text), _STRING_LITERAL, f'"{_STRING_TAG}$1')
+    tagged = F.regexp_replace(with_end(text), _STRING_LITERAL, f'"{_STRING_TAG}$1')
     return F.from_json(tagged, "map<string,string>", _STRICT)
 
 

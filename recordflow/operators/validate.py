@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
 from recordflow.errors import SpecError
-from recordflow.frames import labelled
+from recordflow.frames import first_rows, labelled
 from recordflow.functions.fields import Field, find_field
 from recordflow.functions.rules import BUILT_IN_RULES, Rule
 
@@ -145,9 +145,5 @@ def element_errors(
 
 
 def preview(frames: Mapping[str, DataFrame], rows: int = 20) -> DataFrame:
-    """Up to `rows` whole records of each branch, from as few input partitions as it takes to find them.
-
-    They are fetched at once, since a `limit` inside a larger plan would start a task on every partition.
-    """
-    shown = {name: frame.sparkSession.createDataFrame(frame.take(rows), frame.schema) for name, frame in frames.items()}
-    return labelled(shown, "branch").coalesce(1)
+    """Up to `rows` whole records of each branch. The scans stop as soon as they have them."""
+    return labelled({name: first_rows(frame, rows) for name, frame in frames.items()}, "branch")

@@ -62,7 +62,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()
 
 
 def _parse(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame:
-    parsed = with_costly_column(rows, "_parsed", json_text.as_struct(F.col(text), schema))
+    # In a projection of its own this is generated code. As an argument of from_json it would be interpreted.
+    marked = rows.withColumn("_with_end", json_text.with_end(F.col(text)))
+    parsed = with_costly_column(marked, "_parsed", json_text.as_struct(F.col("_with_end"), schema))
     return with_costly_column(parsed, "is_object", json_text.is_object(F.col(text), F.col("_parsed")))
 
 

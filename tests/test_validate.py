@@ -11,7 +11,8 @@ from recordflow import NewField, Rule, SpecError, Validation, Vocabulary, add_fi
 from recordflow.functions import rules
 from recordflow.functions.derived import expression
 from recordflow.operators.validate import ERRORS, annotate, bind_checks, element_errors, preview, split
-from tests.support import EMPTY, NULL, assert_same_rows, bag, column, frame
+from tests.awkward_tables import TEXTS
+from tests.support import EMPTY, NULL, assert_same_rows, bag, column, frame, march
 
 BOTH = ["notEmpty", "notNull"]
 
@@ -143,6 +144,12 @@ def test_a_preview_is_bounded_per_branch(spark):
     assert bag(shown.select("branch")) == {("many",): 20, ("few",): 3}
 
 
+def test_a_preview_shows_values_unchanged(spark):
+    rows = [(text, 2**63 - 1, march(9, 2, 30, 0, 1), [None, {"x": None}]) for text in [*TEXTS, "long" * 100_000]]
+    records = frame(spark, rows, "`a.b` string, n bigint, at timestamp_ntz, items array<struct<x string>>")
+    assert_same_rows(preview({"all": records}, rows=100).drop("branch"), rows)
+
+
 def test_a_preview_leaves_later_partitions_unread(spark):
     records = spark.range(0, 10_000, 1, 100).selectExpr("if(id < 100, id, raise_error('read too far')) AS id")
     assert column(preview({"one": records, "other": records}), "id") == sorted([*range(20)] * 2)
