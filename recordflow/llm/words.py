@@ -51,6 +51,19 @@ def sums_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.bincount(owners(counts), values, len(counts))
 
 
+def distinct_by_text(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The distinct values of each text, in ascending order."""
+    ordered = map(np.sort, np.split(values, np.cumsum(counts)[:-1]))
+    return [own[starts_run(own)] for own in ordered]
+
+
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
