@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from recordflow.session import scratch_folder
-from recordflow.storage import locate, qualified_path
+from recordflow.storage import locate
 
 SLICE_BYTES = 4 * 2**20
 
@@ -36,17 +36,23 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for file in (*package.rglob("*.py"), *package.rglob("*.json")):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    location = qualified_path(spark, scratch_folder(spark, "library") + ".zip")
+    location = scratch_folder(spark, "library") + ".zip"
     file_system, path = locate(spark, location)
     stream = file_system.create(path, False)
     try:
         stream.write(bytearray(content.getvalue()))
     finally:
         stream.close()
-    spark.sparkContext.addPyFile(location)
+    spark.sparkContext.addPyFile(as_uri(spark, location))
     shipped.append(location)
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """A location in the escaped form that Spark expects of the files it hands out."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 @cache
 def _shipped(_context: SparkContext) -> list[str]:
     return []
