@@ -6,15 +6,24 @@ The constants ending in `_SQL` state the same results for DuckDB.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.llm import language_model
 from recordflow.llm.chunks import tokenizer_file
 from recordflow.llm.decontamination import contamination
+from recordflow.llm.document_classifier import train_classifier
+from recordflow.llm.jaccard_join import similar_groups
 from recordflow.llm.line_dedup import remove_repeated_lines
+from recordflow.llm.neighbours import nearest_neighbours
 from recordflow.llm.packing import best_fit, stream_count
+from recordflow.llm.pii import train_detector
+from recordflow.llm.prefix_blocks import Similarity
+from recordflow.llm.quality import judge_quality
 from recordflow.llm.token_counts import count_tokens
 from recordflow.llm.token_ids import token_pieces
+from recordflow.llm.warc import capture_index, read_archive, write_archive
+from recordflow.session import temporary_folder
 from recordflow.sources.tables import load_table
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -29,12 +38,73 @@ def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), stream_count(docs))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data as `kind:start:end`, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, certain = load_table(spark, data_dir, "documents"), F.filter("spans", lambda span: span.certain)
+    found = train_detector(docs).find(docs)
+    return found.select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of largest inner product with each embedding whose id is divisible by 20."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages and read them back: each one's payload size and digest, and which response it revisits."""
+    with temporary_folder(spark, "web-archive") as location:
+        write_archive(load_table(spark, data_dir, "pages"), location)
+        return capture_index(read_archive(spark, location))
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+                         sha1(coalesce(html, '')) AS payload_digest FROM pages),
+referring AS (SELECT *, CASE WHEN payload_bytes >= 1000
+                             THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+              FROM payloads)
+SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
+       NULL::VARCHAR AS problem
+FROM referring
+"""
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 4096 tokens."""
     counts = count_tokens(load_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def labelled_defects(labels: DataFrame) -> DataFrame:
+    """What the table `labels` holds against a document."""
+    return labels.select("doc_id", (F.col("quality") == 0).alias("junk"), (F.col("toxic") == 1).alias("toxic"))
+
+
+def document_site() -> tuple[Column, Column]:
+    """Documents have no URL. Their source stands for the host, and their language for the path below it."""
+    return F.col("source"), F.col("lang")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be neither junk nor toxic, by its text and its source, and whether to keep it."""
+    docs = load_table(spark, data_dir, "documents")
+    classifier = train_classifier(docs, labelled_defects(load_table(spark, data_dir, "labels")))
+    return judge_quality(docs, classifier, *document_site())
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document when long lines that five documents share stay only in the newest."""
     cleaned = remove_repeated_lines(load_table(spark, data_dir, "documents"), keep_in="largest")
@@ -56,6 +126,28 @@ FROM judged GROUP BY row_no, doc_id
 """
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.9 over three-word shingles."""
+    return similar_groups(load_table(spark, data_dir, "documents"), Similarity(shingle_words=3, percent=90))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability and perplexity under a trigram model of six sevenths of the corpus."""
+    docs = load_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = language_model.train(docs.where(~held_out), order=3)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and whether that is a twentieth or more."""
     found = contamination(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))

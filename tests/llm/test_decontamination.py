@@ -46,8 +46,8 @@ def test_no_window_is_missed_in_text_full_of_tied_hashes(large_scale, gram_words
 def test_short_items_and_odd_rows(spark):
     draw = random.Random(2)
     passages = [prose(length, length) for length in range(1, 30)]
-    odd_items = [(50, None), (51, "?!"), (None, "same row"), (52, "ÉCOLE"), (53, "σίσυφος"), (7, "ONE, id"), (7, "one id")]
-    benchmark = [*enumerate(passages), *odd_items]
+    odd_items = [(50, None), (51, "?!"), (None, "same row"), (52, "ÉCOLE"), (53, "σίσυφος")]
+    benchmark = [*enumerate(passages), *odd_items, (7, "ONE, id"), (7, "one id")]
     planted = [
         (number, f"{prose(-number, draw.randrange(9))} {passage.upper()[draw.choice([0, 0, 7]) :]}; {prose(number, 3)}")
         for number, passage in enumerate(passages * 3, 100)

@@ -18,7 +18,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, database
 
 TOKENIZER = tokenizer_file(queries.PACKING_TOKENIZER)
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2028", "\u3000", "\x85", "the", "'s", "é", "12", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\u2028", "\u3000", "\x85", "the", "'s", "é", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
