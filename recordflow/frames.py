@@ -16,11 +16,9 @@ from recordflow.session import scratch_folder, temporary_folder
 from recordflow.storage import literal_pattern
 
 MAX_CACHE_BYTES = "spark.recordflow.maxCacheBytes"
-"""Session setting: a larger input is read again for each use instead of filling the executors' disks."""
+"""Session setting: the largest input that is cached. A larger one would fill the executors' disks."""
 
 _CACHE_BYTES_PER_CORE = 2 * 2**30
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_SMALLEST_SHARE_BYTES = 256 * 2**10
 
 
 def no_records(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -98,20 +96,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def reused(rows: DataFrame) -> AbstractContextManager[DataFrame]:
-    """`cached` if the rows' estimated size is within `MAX_CACHE_BYTES`, else the rows as they are."""
-    spark = rows.sparkSession
-    limit = spark.conf.get(MAX_CACHE_BYTES, str(_CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
-    return cached(rows) if estimated_bytes(rows) <= int(limit) else nullcontext(rows)
+    """For rows that are cheap to read again: `cached` within `MAX_CACHE_BYTES`, else the rows as they are."""
+    return cached(rows) if _fits_cache(rows) else nullcontext(rows)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table that Spark would read with fewer tasks than it has cores, ahead of costly work per row.
+def computed_once(rows: DataFrame, purpose: str) -> AbstractContextManager[DataFrame]:
+    """For rows that are costly, such as parsed text: `cached` within `MAX_CACHE_BYTES`, else a `temporary_table`."""
+    return cached(rows) if _fits_cache(rows) else temporary_table(rows, purpose)
 
-    A few megabytes of compressed text take seconds to parse. A larger table is never shuffled.
-    """
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * max(1, size / _SMALLEST_SPLIT_BYTES) else rows
+
+def _fits_cache(rows: DataFrame) -> bool:
+    spark = rows.sparkSession
+    limit = spark.conf.get(MAX_CACHE_BYTES, str(_CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    return estimated_bytes(rows) <= int(limit)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

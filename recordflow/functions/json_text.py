@@ -2,22 +2,27 @@
 
 Spark's parsers stop at the end of the first value, so two records glued together, or a record followed by
 junk, would pass as sound and lose data unseen. The text therefore gets the member `END` in front of its last
-brace: the parser meets that member only if the brace closes the first object.
+brace: the parser meets that member only if the brace closes the first object. Its name is drawn at random
+when the job starts, so that no sender can supply it.
 """
 
 from __future__ import annotations
 
+import re
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-END = "_recordflow_end"
+END = f"e{secrets.token_hex(7)}"
 
-_DAMAGE = "_recordflow_damage"
+_DAMAGE = f"{END}_damage"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 _SPACE = r"[ \t\r\n]*"
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRING_TAG = "s"
+_UP_TO_NEXT_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
 
 
 def with_end(text: Column) -> Column:
@@ -38,6 +43,20 @@ def as_struct(text_with_end: Column, schema: StructType) -> Column:
     return F.from_json(text_with_end, StructType([*schema, *extras]), _STRICT)
 
 
+def as_written(text: Column, name: str, parsed: Column) -> Column:
+    """A text member that `as_struct` has `parsed`, with any numbers in it spelled as they are in `text`.
+
+    Spark renders a fraction through a double, so 1.50 would become 1.5 and long ones would lose digits. The few values
+    that may be such a rendering are read again, from a text in which every number is a marked string.
+    """
+    if not re.fullmatch(r"[^'?*]+", name):
+        return parsed
+    may_be_json = (parsed < ":") | parsed.startswith("[") | parsed.startswith("{")
+    marked = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, f'$1"<{END}$2{END}>"')
+    exact = F.regexp_replace(F.get_json_object(marked, f"$['{name}']"), f'"?<{END}|{END}>"?', "")
+    return F.when(may_be_json & parsed.rlike(r"\d\.\d|Infinity|\b0\b"), exact).otherwise(parsed)
+
+
 def is_damaged(struct: Column) -> Column:
     """Whether `as_struct` met bad syntax or a mistyped member. Spark reports the two alike."""
     return struct[_DAMAGE].isNotNull()

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from recordflow.frames import materialize, spread
+from recordflow.frames import materialize
 from recordflow.jobs.gate import gate_files
 from recordflow.jobs.original_files import route_original_files
 from recordflow.jobs.quarantine import route_with_quarantine
@@ -18,19 +17,17 @@ from recordflow.reports.estimates import sampled_reject_rate
 from recordflow.reports.members import member_drift, member_types
 from recordflow.reports.recovery import recovered_records
 from recordflow.reports.resent_files import file_novelty, resent_files
-from recordflow.sources.json_lines import CORRUPT_RECORD, parse_lines
+from recordflow.sources.json_lines import parse_lines
 from recordflow.sources.tables import load_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, "person_lines"))
+    return load_table(spark, data_dir, "person_lines")
 
 
 def load_person_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line as a person record. Damaged and mistyped lines keep their text."""
-    schema = StructType([*person.SCHEMA]).add(CORRUPT_RECORD, "string")
-    records = parse_lines(_lines(spark, data_dir), schema, keep=["line_id"])
-    return records.withColumnRenamed(CORRUPT_RECORD, "corrupt_record")
+    return parse_lines(_lines(spark, data_dir), person.SCHEMA, keep=["line_id"], unfit_as="corrupt_record")
 
 
 _MISTYPED_AGE = "(age IS NULL AND json_type(doc, 'age') <> 'NULL')"
@@ -106,7 +103,7 @@ GROUP BY l.folder, l.file_name
 
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file with the earliest file of its folder that has the same content."""
-    return resent_files(load_table(spark, data_dir, "person_lines"))
+    return resent_files(_lines(spark, data_dir))
 
 
 RESENT_FILES_SQL = """
@@ -136,7 +133,7 @@ GROUP BY folder HAVING skipped_files + messages + discards > 0
 
 def measure_file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each file is new, which exposes files that came again reordered or cut off."""
-    return file_novelty(load_table(spark, data_dir, "person_lines"))
+    return file_novelty(_lines(spark, data_dir))
 
 
 FILE_NOVELTY_SQL = f"""
@@ -192,7 +189,7 @@ GROUP BY steps.sender, landing_day, member, previous_day HAVING count(*) = 1
 
 def sample_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's reject rate from a 10% sample, as a cheap trial before the full run."""
-    return sampled_reject_rate(load_table(spark, data_dir, "person_lines"))
+    return sampled_reject_rate(_lines(spark, data_dir))
 
 
 def score_unusual_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.frames import cached, labelled
+from recordflow.frames import labelled, reused
 from recordflow.functions.times import start_of
 from recordflow.jobs import event_tables
 from recordflow.jobs.registry import Registry
@@ -94,7 +94,7 @@ def write_discards_save_modes(spark: SparkSession, data_dir: str, new_from: date
         return files.read(spark, discards.schema).select(F.lit(refused).alias("refused"), "event_id", "arrived_at")
 
     modes = ["OVERWRITE", "APPEND", "IGNORE", "ERRORIFEXISTS"]
-    with cached(person.branches(load_table(spark, data_dir, "person_events")).invalid) as discards:
+    with reused(person.branches(load_table(spark, data_dir, "person_events")).invalid) as discards:
         return labelled(dict(zip(modes, side_by_side(spark, write_twice, modes))), "save_mode")
 
 

@@ -15,12 +15,17 @@ from recordflow.sources.json_lines import CORRUPT_RECORD, without_blanks
 def member_kinds(lines: DataFrame, source: str) -> DataFrame:
     """The `count` of values per source, top-level `member` and `kind`, which is null for null and ''.
 
-    Lines that are no JSON object count as a string in the member `_corrupt_record`.
+    Lines that are no JSON object count as a string in the member `_corrupt_record`. If a line repeats a name, every
+    value shows its kind, but only the first is counted.
     """
     parsed = with_costly_column(lines, "members", json_text.tagged_members(F.col("line")))
     objects = F.when(json_text.has_end(F.col("members")), F.col("members"))
-    values = parsed.select(source, F.explode_outer(objects))
-    tagged = values.groupBy(source, "key", json_text.kind_of(F.col("value")).alias("kind")).count()
+    names = F.map_keys("members")
+    repeating = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
+    values = parsed.withColumn("repeating", repeating).select(source, "repeating", F.posexplode_outer(objects))
+    is_first = F.col("repeating").isNull() | (F.array_position("repeating", F.col("key")) == F.col("pos") + 1)
+    by_kind = values.groupBy(source, "key", json_text.kind_of(F.col("value")).alias("kind"))
+    tagged = by_kind.agg(F.count_if(is_first).alias("count"))
 
     is_damaged = F.col("key").isNull()
     member = F.when(is_damaged, CORRUPT_RECORD).otherwise(json_text.untagged(F.col("key")))

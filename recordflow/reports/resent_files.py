@@ -31,11 +31,14 @@ def file_novelty(lines: DataFrame, stale_share: Fraction = Fraction(1, 20)) -> D
 
     A file `is_stale` if at most `stale_share` are new, which also catches resends that are reordered, cut off
     or pieced together. `main_source` is the file that first brought most of the others, `source_records` of them.
-    Each line is traced to its first file only, so the work doesn't grow with the number of pairs of copies.
+    Each line is traced to its first file only, so the work doesn't grow with the number of pairs of copies. Only
+    the SHA-256 digests of a file's distinct lines are shuffled, never their text.
     """
-    records, content = without_blanks(lines), ["folder", "line"]
-    firsts = records.groupBy(*content).agg(F.min_by("file_name", F.struct("landed_at", "file_name")).alias("source"))
-    per_source = lookup(records.select(*ORIGIN, "line"), firsts, content, "inner").groupBy(*ORIGIN, "source").count()
+    hashed = without_blanks(lines).select(*ORIGIN, "landed_at", F.unhex(F.sha2("line", 256)).alias("digest"))
+    counted = hashed.groupBy(*ORIGIN, "digest").agg(F.count("*").alias("count"), F.min("landed_at").alias("landed_at"))
+    held, content = materialize(counted, "line-digests"), ["folder", "digest"]
+    firsts = held.groupBy(*content).agg(F.min_by("file_name", F.struct("landed_at", "file_name")).alias("source"))
+    per_source = lookup(held, firsts, content, "inner").groupBy(*ORIGIN, "source").agg(F.sum("count").alias("count"))
 
     count, is_own = F.col("count"), F.col("source") == F.col("file_name")
     files = per_source.groupBy(*ORIGIN).agg(

@@ -18,7 +18,7 @@ from recordflow.session import derived_session
 from recordflow.sources.files import LINE_SCHEMA, Options, read_files
 
 CORRUPT_RECORD = "_corrupt_record"
-"""As in Spark's own reader, a schema that lists this column gets in it the lines that didn't fit."""
+"""A schema that lists this column gets in it the lines that didn't fit, and else the line's own member of that name."""
 
 _CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
 
@@ -44,7 +44,7 @@ def with_record(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     A missing or mistyped member is null, and all members are null if the text is not one JSON object.
     """
     mistyped = (F.col("is_object") & json_text.is_damaged(F.col("_parsed"))).alias("mistyped")
-    members = map(_member, schema.names)
+    members = (_member(text, member) for member in schema)
     return _parse(rows, text, schema).select(*map(quoted, rows.columns), *members, "is_object", mistyped)
 
 
@@ -52,13 +52,20 @@ def without_blanks(lines: DataFrame) -> DataFrame:
     return lines.where(~is_blank(F.col("line")))
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """One record of `schema` per non-blank `line`, after the columns named in `keep`."""
-    members = T.StructType([member for member in schema if member.name != CORRUPT_RECORD])
-    is_unfit = ~F.col("is_object") | json_text.is_damaged(F.col("_parsed"))
-    corrupt = F.when(is_unfit, F.col("line")).alias(CORRUPT_RECORD)
-    columns = (corrupt if name == CORRUPT_RECORD else _member(name) for name in schema.names)
-    return _parse(without_blanks(lines), "line", members).select(*keep, *columns)
+def parse_lines(
+    lines: DataFrame, schema: T.StructType, keep: Sequence[str] = (), unfit_as: str | None = None
+) -> DataFrame:
+    """One record of `schema` per non-blank `line`, after the columns named in `keep`.
+
+    `unfit_as` names a last column for the lines that are no object or have a mistyped member.
+    """
+    unfit = F.when(~F.col("is_object") | json_text.is_damaged(F.col("_parsed")), F.col("line"))
+    columns = {member.name: _member("line", member) for member in schema}
+    if CORRUPT_RECORD in columns:
+        columns[CORRUPT_RECORD] = F.coalesce(unfit, columns[CORRUPT_RECORD]).alias(CORRUPT_RECORD)
+    if unfit_as:
+        columns[unfit_as] = unfit.alias(unfit_as)
+    return _parse(without_blanks(lines), "line", schema).select(*keep, *columns.values())
 
 
 def _parse(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame:
@@ -68,8 +75,11 @@ def _parse(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     return with_costly_column(parsed, "is_object", json_text.is_object(F.col(text), F.col("_parsed")))
 
 
-def _member(name: str) -> Column:
-    return F.when(F.col("is_object"), F.col("_parsed").getField(name)).alias(name)
+def _member(text: str, member: T.StructField) -> Column:
+    value = F.col("_parsed").getField(member.name)
+    if isinstance(member.dataType, T.StringType):
+        value = json_text.as_written(F.col(text), member.name, value)
+    return F.when(F.col("is_object"), value).alias(member.name)
 
 
 def infer_schema(spark: SparkSession, pattern: str, options: Options | None = None) -> T.StructType:
@@ -104,7 +114,7 @@ def infer_schema(spark: SparkSession, pattern: str, options: Options | None = No
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", merged)
     found = () if ddl == "VOID" else T.DataType.fromDDL(ddl)
     members = {member.name: widened(member.dataType) for member in found if member.name != json_text.END}
-    if damaged or not members:
+    if damaged or not members or CORRUPT_RECORD in members:
         members[CORRUPT_RECORD] = T.StringType()
     return T.StructType([T.StructField(name, members[name]) for name in sorted(members)])
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from recordflow import Validation, validate
 from recordflow.functions.rules import readable
 from recordflow.plans import person
-from recordflow.reports.members import member_kinds, member_sets
+from recordflow.reports.members import member_kinds, member_sets, member_types
 from recordflow.sources.json_lines import infer_schema, parse_lines, read_records, with_record
 from tests.awkward_tables import LINES
 from tests.support import NO_AGE, SOUND, assert_same_rows, column, frame, upload
@@ -76,6 +76,28 @@ def test_text_members_of_another_type_give_their_json(spark):
     assert_same_rows(records, [('{"a":[1,true]}', None, "344")])
 
 
+def test_numbers_in_text_members_keep_their_spelling(spark):
+    numbers = ["12345678.9", "1.50", "1e400", "-0", "2E-3", "0.1234567890123456789012", '{"a 1.0":[1.10,"2.50 \\" 3"]}']
+    texts = [f'{{"x":"7.0\\\\","age":1, "name": {number} ,"office":"1.50"}}' for number in numbers]
+    assert_same_rows(parse_lines(lines(spark, texts), person.SCHEMA), [(number, 1, "1.50") for number in numbers])
+
+
+def test_no_member_can_pass_for_the_end_of_a_record(spark):
+    forged, innocent = '{"age":1,"_recordflow_end":true} junk', '{"age":5,"_recordflow_end":"x","_corrupt_record":"y"}'
+    records = parse_lines(lines(spark, [forged, innocent]), person.SCHEMA, unfit_as="unfit")
+    assert_same_rows(records, [(None, None, None, forged), (None, 5, None, None)])
+
+
+def test_a_name_that_a_line_repeats_occurs_once(spark):
+    texts = lines(spark, ['{"age":1,"age":2.5}', '{"age":3}']).selectExpr("'hr' AS folder", "line")
+    assert_same_rows(member_types(texts), [("hr", "age", "double", 2)])
+
+
+def test_an_uploaded_discard_keeps_the_raw_text_that_it_holds(spark, endpoints):
+    path = upload(endpoints, "hr/a.jsonl", '{"_corrupt_record":"old junk"}', '{"_corrupt_record":7}', "new junk")
+    assert column(read_records(spark, str(path)), "_corrupt_record") == ["7", "new junk", "old junk"]
+
+
 def test_a_long_line_is_read_whole(spark):
     name = '\\"x' * 300_000
     text = lines(spark, [json.dumps({"name": name, "age": 1})])

@@ -11,7 +11,7 @@ from recordflow.plans import person
 from recordflow.queries import discards, forms, lines, messages, validation
 from recordflow.sources.json_lines import parse_lines
 from recordflow.sources.tables import load_table
-from tests.support import physical_plan
+from tests.support import data_dir, physical_plan
 
 
 @pytest.mark.parametrize(
@@ -29,8 +29,9 @@ from tests.support import physical_plan
         validation.validate_required_fields,
     ],
 )
-def test_record_by_record_work_needs_no_shuffle_and_no_python(spark, sample, query):
-    assert not re.search("Exchange|Python|Arrow", physical_plan(query(spark, sample)))
+def test_record_by_record_work_needs_no_shuffle_and_no_python(spark, query):
+    for scale in ("sf0.01", "sf0.1"):
+        assert not re.search("Exchange|Python|Arrow", physical_plan(query(spark, data_dir(scale))))
 
 
 @pytest.mark.parametrize("branch", ["valid", "invalid"])
@@ -65,3 +66,10 @@ def test_each_line_is_parsed_once_per_branch(spark, sample):
 
 def test_examples_are_limited_before_the_shuffle(spark, sample):
     assert "row_number(), 3, Partial" in physical_plan(discards.latest_discard_examples(spark, sample))
+
+
+def test_file_novelty_shuffles_digests_and_never_the_text(large_scale, sample, monkeypatch):
+    monkeypatch.setattr("recordflow.reports.resent_files.materialize", lambda rows, _purpose: rows)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", physical_plan(lines.measure_file_novelty(large_scale, sample)))
+    assert any("digest#" in columns for columns in shuffled)
+    assert not any("line#" in columns for columns in shuffled)

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.frames import MAX_CACHE_BYTES, cached, materialize, reused, spread, temporary_table
+from recordflow.frames import MAX_CACHE_BYTES, cached, computed_once, materialize, reused, temporary_table
 from recordflow.functions.times import seconds_between, to_instant, to_utc_time
 from recordflow.session import derived_session, job_session, overridden, scratch_folder, side_by_side
 from tests.support import frame, march
@@ -62,10 +62,11 @@ def test_only_input_within_the_limit_is_cached_for_reuse(spark):
         assert [rows.storageLevel.useMemory for rows in (small, large, huge)] == [True, False, False]
 
 
-def test_only_a_table_too_small_to_occupy_the_cores_is_dealt_out(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    tiny, medium, large = (spark.range(0, rows, 1, 1) for rows in (10, 400_000, 10**9))
-    assert [spread(table).rdd.getNumPartitions() for table in (tiny, medium, large)] == [1, 8, 1]
+def test_costly_rows_beyond_the_limit_are_stored_instead_of_cached(spark):
+    limited = derived_session(spark, {MAX_CACHE_BYTES: "1000"})
+    with computed_once(limited.range(10), "test") as small, computed_once(limited.range(1000), "test") as large:
+        assert small.storageLevel.useMemory and not small.inputFiles()
+        assert not large.storageLevel.useMemory and large.inputFiles() and large.count() == 1000
 
 
 def test_jobs_run_side_by_side_stay_in_the_callers_job_group(spark):
