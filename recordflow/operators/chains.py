@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from recordflow.frames import materialize
+from recordflow.frames import materialize, temporary_table
 from recordflow.operators.skew import fits_broadcast, lookup
 
 
@@ -17,16 +19,17 @@ def find_roots(links: DataFrame) -> DataFrame:
     work as soon as it knows its root. Raises ValueError if the links hold a cycle.
     """
     first_step = {"depth": F.lit(1).cast("bigint"), "done": F.lit(False)}
-    latest, nodes = _store(links.withColumnRenamed("parent", "ancestor").withColumns(first_step))
-    finished = latest.limit(0)
-    climbing, reach = nodes, 1
-    while climbing:
-        if reach > nodes:
-            raise ValueError("the parent links hold a cycle")
-        latest, climbing = _store(_jump(latest.where(~F.col("done")), finished))
-        finished = finished.unionByName(latest.where("done"))
-        reach *= 2
-    return finished.withColumnRenamed("ancestor", "root").drop("done")
+    with ExitStack() as passes:
+        latest, nodes = _store(links.withColumnRenamed("parent", "ancestor").withColumns(first_step), passes)
+        finished = latest.limit(0)
+        climbing, reach = nodes, 1
+        while climbing:
+            if reach > nodes:
+                raise ValueError("the parent links hold a cycle")
+            latest, climbing = _store(_jump(latest.where(~F.col("done")), finished), passes)
+            finished = finished.unionByName(latest.where("done"))
+            reach *= 2
+        return materialize(finished.withColumnRenamed("ancestor", "root").drop("done"), "roots")
 
 
 def _jump(climbing: DataFrame, finished: DataFrame) -> DataFrame:
@@ -45,8 +48,8 @@ def _jump(climbing: DataFrame, finished: DataFrame) -> DataFrame:
     return lookup(climbing, ancestors, ["ancestor"]).withColumns(higher).drop("above")
 
 
-def _store(nodes: DataFrame) -> tuple[DataFrame, int]:
+def _store(nodes: DataFrame, passes: ExitStack) -> tuple[DataFrame, int]:
     """Write one pass, counting in the same job the nodes that are still climbing."""
     seen = Observation()
-    stored = materialize(nodes.observe(seen, F.count_if(~F.col("done")).alias("climbing")), "chains")
-    return stored, seen.get["climbing"]
+    watched = nodes.observe(seen, F.count_if(~F.col("done")).alias("climbing"))
+    return passes.enter_context(temporary_table(watched, "chains")), seen.get["climbing"]

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from recordflow.formats import EXACT_TIMES
-from recordflow.operators.skew import HotKeys, find_hot_keys, hot_key_rows
+from recordflow.frames import materialize
+from recordflow.operators.skew import IS_HOT, HotKeys, find_hot_keys
 
-_MAX_CUTS = 10_000
 # Random cuts give uneven slices, so there are more of them than even ones would need.
-_CUTS_PER_TASK_LOAD = 4
+_CUTS_PER_HOT_KEY = 4
+_FAN_OUT = 16
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,33 +43,40 @@ def with_nearest(
     # A row without a key only has to meet its own copies.
     grouped = rows.withColumn("_slice", F.when(has_key, 0).otherwise(F.xxhash64(*order)))
     hot = find_hot_keys(grouped, group)
-    ordinary = grouped if hot is None else grouped.where(~hot.contains)
+    ordinary = grouped if hot is None else hot.mark(grouped).where(~F.col(IS_HOT)).drop(IS_HOT)
     result = ordinary.repartition(*group).distinct().withColumn(name, nearest(value, group, order))
 
     if hot is not None:
-        sliced = grouped.where(hot.contains).withColumn("_slice", _slice_no(grouped, [key, *order], hot))
+        sliced = _with_slices(hot.mark(grouped).where(IS_HOT).drop(IS_HOT), F.struct(key, *order), hot)
         # Copies are dropped before the slices are gathered, since one row may have very many.
         within = sliced.distinct().withColumn(name, nearest(value, group, order))
         edge = (F.min_by if ahead else F.max_by)(value, F.when(value.isNotNull(), F.struct(*order)))
         edges = sliced.groupBy(*group).agg(edge.alias("_edge"))
         handed = edges.select(*group, nearest(F.col("_edge"), [key], ["_slice"]).alias("_handed"))
-        # At most one row per cut and per hot key, and both numbers are bounded.
+        # At most one row per cut and per hot key, and both are a few per shuffle partition.
         joined = within.join(F.broadcast(handed), group, "left")
         result = result.unionByName(joined.withColumn(name, F.coalesce(name, "_handed")).drop("_handed"))
     return result.select(*rows.columns, name)
 
 
-def _slice_no(rows: DataFrame, position: Sequence[str], hot: HotKeys) -> Column:
-    """How many cuts lie at or before a row. Cuts are positions of hot rows; any choice gives the same result."""
-    wanted = min(_MAX_CUTS * 0.9, _CUTS_PER_TASK_LOAD * hot.rows / hot_key_rows(rows.sparkSession))
-    here = F.struct(*position)
-    picked = rows.where(hot.contains).select(*position).sample(min(1.0, wanted / hot.rows), seed=0)
-    cuts = [cut for (cut,) in picked.select(F.to_json(here, EXACT_TIMES)).take(_MAX_CUTS)]
-    # One folded literal instead of thousands of expressions.
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(picked.schema), EXACT_TIMES))
+def _with_slices(rows: DataFrame, position: Column, hot: HotKeys) -> DataFrame:
+    """Set `_slice` to the number of cuts at or before each row. Any choice of cuts gives the same result.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(ordered, passed + step) <= here, passed + step).otherwise(passed)
-
-    halving_steps = [1 << bit for bit in reversed(range(len(cuts).bit_length() + 1))]
-    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    Cuts are the positions of sampled rows, about sixteen per shuffle partition at most. They are stored as a search
+    tree, which a row descends with one broadcast join per level.
+    """
+    picked = rows.select(position.alias("cut")).sample(min(1.0, _CUTS_PER_HOT_KEY / hot.threshold), seed=0)
+    cuts = materialize(picked.withColumn("place", F.row_number().over(Window.orderBy("cut"))), "cuts")
+    count, strides = cuts.count(), [1]
+    while strides[0] * _FAN_OUT <= count:
+        strides.insert(0, strides[0] * _FAN_OUT)
+
+    rows = rows.withColumn("_slice", F.lit(0).cast("long"))
+    passed = F.coalesce(F.array_size(F.filter("_cuts", lambda cut: cut <= position)), F.lit(0))
+    for stride in strides:
+        place, span = F.col("place"), stride * _FAN_OUT
+        level = cuts.where((place % stride == 0) & (place % span != 0))
+        nodes = level.groupBy(F.floor(place / span).alias("_slice")).agg(F.collect_list("cut").alias("_cuts"))
+        descended = rows.join(F.broadcast(nodes), "_slice", "left")
+        rows = descended.withColumn("_slice", F.col("_slice") * _FAN_OUT + passed).drop("_cuts")
+    return rows

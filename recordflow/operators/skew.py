@@ -8,43 +8,55 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.frames import estimated_bytes
+from recordflow.frames import estimated_bytes, materialize, temporary_table
 
 HOT_KEY_ROWS = "spark.recordflow.hotKeyRows"
-"""Session setting: a key with about this many rows or more is spread over several tasks."""
+"""Session setting: a key with fewer rows than about this is never spread over several tasks."""
+
+IS_HOT = "_is_hot"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _PROBES_PER_HOT_KEY = 50
-# Any key beyond the largest ones holds under 1/2000 of the rows, and takes the ordinary, equally exact path.
-_MAX_HOT_KEYS = 2_000
+_HOT_KEYS_PER_TASK = 4
 
 
 class HotKeys(NamedTuple):
-    """`contains` is true for rows with a hot key; `rows` estimates how many there are."""
+    """A stored `table` of the hash and estimated `rows` of every `key` that has `threshold` rows or more."""
+
+    table: DataFrame
+    key: Sequence[str]
+    threshold: float
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add `IS_HOT`. By their threshold there are at most four hot keys per shuffle partition to broadcast."""
+        hashes = F.broadcast(self.table.select("_hot_hash", F.lit(True).alias(IS_HOT)))
+        marked = rows.withColumn("_hot_hash", F.xxhash64(*self.key)).join(hashes, "_hot_hash", "left")
+        return marked.withColumn(IS_HOT, F.col(IS_HOT).isNotNull()).drop("_hot_hash")
 
-    contains: Column
-    rows: int
+    def rows(self) -> int:
+        return round(self.table.agg(F.sum("rows")).first()[0])
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
-    """Estimate which keys are too large for one task, null included. None if there are none.
+    """Estimate which keys, null included, have `HOT_KEY_ROWS` and a quarter of a task's even share. None if none do.
 
     The estimate comes from a sample of the key columns. It only decides where rows are processed, so a poor
     one costs time and never changes a result.
     """
-    threshold = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*key)
-    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    largest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not largest:
-        return None
-    estimate = round(sum(size["count"] for size in largest) / fraction)
-    return HotKeys(key_hash.isin([size.key_hash for size in largest]), estimate)
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / least_rows)
+    probes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("_hot_hash"))
+    with temporary_table(probes.agg((F.count("*") / fraction).alias("rows")), "key-sizes") as sizes:
+        total, largest = sizes.agg(F.sum("rows"), F.max("rows")).fillna(0).first()
+        threshold = max(least_rows, total / shuffle_partitions(spark) / _HOT_KEYS_PER_TASK)
+        if largest < threshold:
+            return None
+        return HotKeys(materialize(sizes.where(F.col("rows") >= threshold), "hot-keys"), key, threshold)
 
 
 def merge_group(tasks: int = 1_000) -> Column:
@@ -83,10 +95,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     if hot is None:
         return rows.join(table, list(key), how)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     # The input partition is the salt: it is stable when a task is retried, and it separates equal rows.
-    salt = F.when(hot.contains, F.pmod(F.spark_partition_id(), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot.contains, salts - 1).otherwise(0)))
-    salted = rows.withColumns(widened).withColumn("_salt", salt).drop(*widened)
-    repeated = table.withColumns(widened).withColumn("_salt", every_salt).drop(*widened)
+    salt = F.when(F.col(IS_HOT), F.pmod(F.spark_partition_id(), salts)).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col(IS_HOT), salts - 1).otherwise(0)))
+    salted = hot.mark(rows.withColumns(widened)).withColumn("_salt", salt).drop(IS_HOT, *widened)
+    repeated = hot.mark(table.withColumns(widened)).withColumn("_salt", every_salt).drop(IS_HOT, *widened)
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.chains import find_roots
 from recordflow.operators.sequences import latest_per_key, with_nearest
-from recordflow.operators.skew import find_hot_keys, fits_broadcast, lookup
+from recordflow.operators.skew import HOT_KEY_ROWS, IS_HOT, find_hot_keys, fits_broadcast, lookup
 from recordflow.session import derived_session
 from tests.support import assert_same_rows, bag, frame, physical_plan
 
@@ -33,11 +33,18 @@ def third_is_hot(spark):
 
 def test_only_large_keys_are_hot(third_is_hot):
     hot = find_hot_keys(third_is_hot, ["key"])
-    assert third_is_hot.where(hot.contains).count() == 200_000
-    assert hot.rows == pytest.approx(200_000, rel=0.25)
+    assert hot.mark(third_is_hot).where(IS_HOT).count() == 200_000
+    assert hot.rows() == pytest.approx(200_000, rel=0.25)
     assert find_hot_keys(third_is_hot, ["id"]) is None
 
 
+@pytest.mark.parametrize(("partitions", "hot_keys"), [(8, 1), (1_200, 3_001)])
+def test_every_key_with_a_quarter_of_a_tasks_share_is_hot_however_many_there_are(spark, partitions, hot_keys):
+    settings = {"spark.sql.shuffle.partitions": str(partitions), HOT_KEY_ROWS: "10"}
+    rows = derived_session(spark, settings).range(0, 40_000, 1, 1).selectExpr("least(id div 10, 3000) AS key")
+    assert find_hot_keys(rows, ["key"]).table.count() == hot_keys
+
+
 def test_a_lookup_spreads_a_hot_key(third_is_hot):
     table = third_is_hot.groupBy("key").count()
     assert largest_task_share(third_is_hot.join(table, "key")) > 1 / 3
