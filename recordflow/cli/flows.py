@@ -32,6 +32,7 @@ def add_commands(commands) -> None:
     shared.add_argument(
         "--vocabulary", type=_imported, default=BUILT_IN, metavar="MODULE:NAME", help="your own rules and functions"
     )
+    shared.add_argument("--allow-unused-sources", action="store_true", help="accept sources that reach no sink")
 
     command = add_command(commands, run, shared)
     command.add_argument("--run-id", help="launch again with the same id to finish a failed run")
@@ -57,6 +58,7 @@ def run(args: Namespace) -> int:
         vocabulary=args.vocabulary,
         run_id=args.run_id,
         workers=args.workers,
+        allow_unused_sources=args.allow_unused_sources,
     )
     for flow_no, outcome in enumerate(outcomes, 1):
         if outcome.refusal:
@@ -101,6 +103,8 @@ def _for_each_flow(spark: SparkSession, args: Namespace, act: Callable[[Flow], N
     for flow_no, spec in enumerate(_specs(spark, args), 1):
         try:
             flow = parse_flow(spec, _default_schema(args))
+            if not args.allow_unused_sources:
+                flow.require_used_sources()
             act(flow)
             report(flow=flow_no, accepted=flow.name)
         except SpecError as error:

@@ -32,6 +32,11 @@ class FileFormat:
     def with_options(self, options: Mapping[str, str]) -> FileFormat:
         return replace(self, options={**self.options, **options})
 
+    def as_source(self, options: Mapping[str, str]) -> FileFormat:
+        """This format for a flow's input, where a damaged record must reach the rules and times come in any form."""
+        layout = {name: value for name, value in self.options.items() if _TEXT_OPTIONS.get(name) != value}
+        return replace(self, options={**layout, **options})
+
     def stored_schema(self, schema: StructType) -> StructType:
         return schema
 
@@ -80,7 +85,7 @@ def _decode_cell(cell: StructField) -> Column:
         return F.from_json(text, cell.dataType, EXACT_TIMES)
     if isinstance(cell.dataType, StringType):
         unescaped = F.from_json(F.concat(F.lit('["'), text, F.lit('"]')), "array<string>")[0]
-        return F.when(text.contains("\\"), unescaped).otherwise(text)
+        return F.coalesce(F.when(text.contains("\\"), unescaped), text)
     return text
 
 
@@ -101,7 +106,15 @@ _CSV = CsvFormat(
 )
 
 BUILT_IN_FORMATS: Mapping[str, FileFormat] = MappingProxyType(
-    {"JSON": _JSON, "JSONL": _JSON, "PARQUET": FileFormat("parquet"), "ORC": FileFormat("orc"), "CSV": _CSV}
+    {
+        "JSON": _JSON,
+        "JSONL": _JSON,
+        "PARQUET": FileFormat("parquet"),
+        "ORC": FileFormat("orc"),
+        "CSV": _CSV,
+        # For files from and to other programs, in which a backslash is an ordinary character.
+        "PLAIN_CSV": FileFormat("csv"),
+    }
 )
 
 

@@ -3,24 +3,32 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import replace
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.errors import SpecError
-from recordflow.frames import small_frame
+from recordflow.frames import small_frame, temporary_table
 from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.runner import Delivery, run_flow
-from recordflow.plans.spec import FileSink, Flow, parse_flow
+from recordflow.plans.spec import JSON_LINES, FileSink, Flow, parse_flow
 from recordflow.plans.vocabulary import BUILT_IN, Vocabulary
 from recordflow.session import side_by_side
-from recordflow.sources.tables import metadata_rows
+from recordflow.sources.drop_folder import ORIGIN, DropFolder, is_upload
+from recordflow.sources.json_lines import parse_lines
 from recordflow.storage import folder_key, pattern_key
 
 log = logging.getLogger(__name__)
 
+_FLOWS_AT_A_TIME = 1_000
+
 
 class Outcome(NamedTuple):
     """What a flow delivered, or why it was refused."""
@@ -38,11 +46,17 @@ def run_flows(
     vocabulary: Vocabulary = BUILT_IN,
     run_id: str | None = None,
     workers: int = 1,
+    allow_unused_sources: bool = False,
+    uploads: DropFolder | None = None,
 ) -> list[Outcome]:
     """Run each spec once. A refused flow writes nothing and doesn't stop the others; a failed write does.
 
+    A flow is also refused if one of its sources reaches no sink, or if it needs a new destination and that is taken.
     Up to `workers` flows run at a time, unless one writes where another reads or writes. Then, as by default,
     they run in order.
+
+    With `uploads`, each source is the uploads of that drop folder that its path matches, as `is_upload` reads it.
+    Every line is then parsed once, however many flows and sinks take it.
     """
     outcomes: dict[int, Outcome] = {}
     flows: dict[int, Flow] = {}
@@ -51,42 +65,72 @@ def run_flows(
             flow = parse_flow(spec, default_schema)
             if run_id and any(other.name == flow.name for other in flows.values()):
                 raise SpecError(f"two flows named {flow.name!r} would share their progress")
-            flows[place] = flow
+            if not allow_unused_sources:
+                flow.require_used_sources()
+            flows[place] = _over_uploads(flow) if uploads else flow
         except SpecError as error:
             outcomes[place] = _refused(place, error)
 
     def run(place: int) -> Outcome:
+        flow, options = flows[place], {"vocabulary": vocabulary, "run_id": run_id, "refuse_taken": True}
+        sources = flow.sources if uploads else ()
+        inputs = {source.name: parsed[source.schema].where(is_upload(source.path)).drop(*ORIGIN) for source in sources}
         try:
-            return Outcome(run_flow(spark, flows[place], endpoints, vocabulary=vocabulary, run_id=run_id).deliveries)
+            return Outcome(run_flow(spark, flow, endpoints, inputs=inputs, **options).deliveries)
         except SpecError as error:
             return _refused(place, error)
 
-    at_once = workers > 1 and _independent(list(flows.values()), endpoints)
-    outcomes.update(zip(flows, side_by_side(spark, run, list(flows), workers) if at_once else map(run, flows)))
+    with ExitStack() as tables:
+        parsed = _parsed_uploads(spark, uploads, flows.values(), tables) if uploads else {}
+        at_once = workers > 1 and _independent(list(flows.values()), endpoints)
+        outcomes.update(zip(flows, side_by_side(spark, run, list(flows), workers) if at_once else map(run, flows)))
     return [outcomes[place] for place in range(len(specs))]
 
 
-def run_flow_table(dataflows: DataFrame, endpoints: Endpoints, default_schema: StructType | None) -> DataFrame:
+def run_flow_table(
+    dataflows: DataFrame, endpoints: Endpoints, default_schema: StructType | None, uploads: DropFolder | None = None
+) -> DataFrame:
     """Run the flows in a table of `flow_id` and JSON `spec`, and report what each destination received.
 
-    A refused flow has one row in which only `flow_id` is set.
+    A refused flow has one row in which only `flow_id` is set. The specs are fetched a portion at a time.
     """
-    spark = dataflows.sparkSession
-    entries = sorted(metadata_rows(dataflows.select("flow_id", "spec")))
-    specs = [entry.spec for entry in entries]
-    outcomes = run_flows(spark, specs, endpoints, default_schema=default_schema, workers=4)
-
-    received: dict[tuple, int | None] = {}
-    for entry, outcome in zip(entries, outcomes):
-        if outcome.refusal:
-            received[entry.flow_id, None, None] = None
-        for delivery in outcome.deliveries:
-            target = entry.flow_id, delivery.sink, delivery.destination
-            received[target] = received.get(target, 0) + delivery.records
+    spark, received = dataflows.sparkSession, {}
+    options = {"default_schema": default_schema, "workers": 4, "allow_unused_sources": True, "uploads": uploads}
+    remaining = dataflows.select("flow_id", "spec").orderBy("flow_id").toLocalIterator()
+    while entries := list(islice(remaining, _FLOWS_AT_A_TIME)):
+        for entry, outcome in zip(entries, run_flows(spark, [entry.spec for entry in entries], endpoints, **options)):
+            if outcome.refusal:
+                received[entry.flow_id, None, None] = None
+            for delivery in outcome.deliveries:
+                target = entry.flow_id, delivery.sink, delivery.destination
+                received[target] = received.get(target, 0) + delivery.records
     rows = [(*target, records) for target, records in received.items()]
     return small_frame(spark, rows, "flow_id bigint, sink string, destination string, records bigint")
 
 
+def _over_uploads(flow: Flow) -> Flow:
+    for source in flow.sources:
+        if source.format.upper() not in (JSON_LINES, "JSON") or not source.schema or {*ORIGIN} & {*source.schema.names}:
+            raise SpecError(f"source {source.name!r} must be JSON Lines, with a schema that has none of {ORIGIN}")
+    return replace(flow, sources=[replace(source, cache=False) for source in flow.sources])
+
+
+def _parsed_uploads(
+    spark: SparkSession, uploads: DropFolder, flows: Iterable[Flow], tables: ExitStack
+) -> dict[StructType, DataFrame]:
+    """For each schema in use, a table of the records of all uploads that a source with that schema selects."""
+    paths = defaultdict(set)
+    for flow in flows:
+        for source in flow.sources:
+            paths[source.schema].add(source.path)
+    parsed = {}
+    for schema, patterns in paths.items():
+        is_selected = F.greatest(F.lit(False), *map(is_upload, sorted(patterns)))
+        records = parse_lines(uploads.lines(spark).where(is_selected), schema, keep=ORIGIN)
+        parsed[schema] = tables.enter_context(temporary_table(records, "parsed-uploads"))
+    return parsed
+
+
 def _refused(place: int, error: SpecError) -> Outcome:
     log.error("flow %d is refused: %s", place + 1, error)
     return Outcome(refusal=str(error))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.frames import cached, labelled
+from recordflow.frames import computed_once, labelled
 from recordflow.functions.text import is_blank
 from recordflow.operators.messages import header
 from recordflow.plans import person
@@ -34,7 +34,8 @@ def route_new_files(spark: SparkSession, endpoints: Endpoints) -> int:
 
     def take(lines: DataFrame, batch_id: str) -> None:
         is_record = (~is_blank(F.col("line"))).alias("is_record")
-        with cached(with_record(lines, "line", person.SCHEMA).select(*ORIGIN, *person.FIELDS, is_record)) as parsed:
+        records = with_record(lines, "line", person.SCHEMA).select(*ORIGIN, *person.FIELDS, is_record)
+        with computed_once(records, "parsed-lines") as parsed:
             files = parsed.select(*ORIGIN).distinct().withColumn("run_no", F.lit(run_no))
             _ledger(endpoints).append_once(files, batch_id)
             person.route(parsed.where("is_record").drop("is_record"), endpoints, flow, run_id=batch_id)

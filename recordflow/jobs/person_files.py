@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.formats import find_format
-from recordflow.frames import labelled, reused, small_frame
+from recordflow.frames import computed_once, labelled, small_frame
 from recordflow.functions.fields import quoted
 from recordflow.operators.validate import ERRORS
 from recordflow.plans import person
@@ -38,8 +38,8 @@ def route_each_source(spark: SparkSession, endpoints: Endpoints) -> DataFrame:
     """Route every folder as a source of its own, and account for its records, messages and discards."""
 
     def route(folder: str) -> tuple[str, int, int]:
-        records = read_records(spark, _folder_pattern(endpoints, folder), person.SCHEMA, ALL_DEPTHS)
-        with reused(records):
+        parsed = read_records(spark, _folder_pattern(endpoints, folder), person.SCHEMA, ALL_DEPTHS)
+        with computed_once(parsed, "parsed-lines") as records:
             run = _route_source(records.withColumn("folder", F.lit(folder)), folder, endpoints)
             published, _discarded = run.deliveries
             return folder, records.count(), published.records
@@ -63,7 +63,7 @@ def route_with_inferred_schemas(spark: SparkSession, endpoints: Endpoints) -> Da
         found = infer_schema(spark, pattern, ALL_DEPTHS)
         # A folder in which no line has an age must be discarded, not refused for an unknown field.
         schema = StructType([*found, *(field for field in person.SCHEMA if field.name not in found.names)])
-        with reused(read_records(spark, pattern, schema, ALL_DEPTHS)) as records:
+        with computed_once(read_records(spark, pattern, schema, ALL_DEPTHS), "parsed-lines") as records:
             discards = _route_source(records, folder, endpoints).stored(person.KO_SINK).drop(ERRORS)
             in_valid, in_discards = _filled(person.branches(records).valid), _filled(discards)
         counts = [(folder, member, in_valid.get(member, 0), in_discards.get(member, 0)) for member in found.names]

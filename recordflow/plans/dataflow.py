@@ -54,14 +54,18 @@ class Dataflow:
         inputs = inputs or {}
         for source in flow.sources:
             self._define(source.name, inputs[source.name] if source.name in inputs else self._read(source))
-            if flow.sinks and not flow.fed_by(source).sinks:
-                log.warning("flow %s: source %r reaches no sink; is eachSource missing?", flow.name, source.name)
+        for name in flow.unused_sources():
+            log.warning("flow %s: source %r reaches no sink; is eachSource missing?", flow.name, name)
         for step in flow.steps:
             for name, frame in zip(step.outputs, self._apply(step)):
                 self._define(name, frame)
         for sink in flow.sinks:
             self.outgoing(sink)
 
+    def with_inputs(self, inputs: Mapping[str, DataFrame]) -> Dataflow:
+        """The same run of the same flow, over other frames."""
+        return Dataflow(self.spark, self.flow, self.endpoints, inputs, self.vocabulary, self.started_at)
+
     def outgoing(self, sink: Sink) -> DataFrame:
         """The rows that a sink is to receive."""
         records = self._input(sink)
@@ -101,13 +105,15 @@ class Dataflow:
         return self.frames[reader.input]
 
     def _read(self, source: Source) -> DataFrame:
-        file_format = find_format(source.format, self.vocabulary.formats)
-        pattern = self.endpoints.input_pattern(source.path)
+        file_format = find_format(source.format, self.vocabulary.formats).as_source(source.options)
+        pattern = source_pattern(self.spark, source, self.endpoints)
         if source.schema is None and not storage.count_matches(self.spark, pattern):
             raise SpecError(f"source {source.name!r} has no schema, and {pattern!r} selects no file")
         if source.format.upper() == JSON_LINES:
             return read_records(self.spark, pattern, source.schema, source.options)
-        return read_files(self.spark, pattern, file_format.source, source.schema, source.options)
+        stored_schema = source.schema and file_format.stored_schema(source.schema)
+        stored = read_files(self.spark, pattern, file_format.source, stored_schema, file_format.options)
+        return file_format.decode(stored, source.schema or stored.schema, ())
 
     def _apply(self, step: Step) -> tuple[DataFrame, ...]:
         records, names = self._input(step), self.vocabulary
@@ -137,6 +143,13 @@ class Dataflow:
         return storage.folder_key(self.endpoints.location(destination))
 
 
+def source_pattern(spark: SparkSession, source: Source, endpoints: Endpoints) -> str:
+    """The full path pattern of a source."""
+    if not storage.is_pattern(spark, source.path):
+        raise SpecError(f"the path {source.path!r} of source {source.name!r} is no valid pattern")
+    return endpoints.input_pattern(source.path)
+
+
 def appending(flow: Flow) -> Flow:
     """The flow with file sinks that add to their folders, as runs over part of the input must."""
     sinks = [replace(sink, save_mode="APPEND") if isinstance(sink, FileSink) else sink for sink in flow.sinks]

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager, ExitStack, nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow import storage
-from recordflow.errors import SinkFailure
-from recordflow.frames import cached, reused
+from recordflow.errors import SinkFailure, SpecError
+from recordflow.frames import computed_once
 from recordflow.plans.dataflow import Dataflow
 from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.progress import Progress
-from recordflow.plans.spec import Flow, Sink, Source, TopicSink
+from recordflow.plans.spec import FileSink, Flow, Sink, Source, TopicSink
 from recordflow.plans.vocabulary import BUILT_IN, Vocabulary
-from recordflow.sinks.files import APPEND, OVERWRITE, find_save_mode
+from recordflow.sinks.files import APPEND, ERROR_IF_EXISTS, OVERWRITE, find_save_mode
 from recordflow.sinks.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -67,32 +67,42 @@ def run_flow(
     inputs: Mapping[str, DataFrame] | None = None,
     vocabulary: Vocabulary = BUILT_IN,
     run_id: str | None = None,
+    refuse_taken: bool = False,
 ) -> Run:
     """Check `flow`, then write its sinks in order. The first failed write raises SinkFailure.
 
     With a `run_id`, every finished write is noted under the base location. Calling again with that id, from
     any process, does only the writes that are missing and keeps the first attempt's run time. The flow and its
     input must stay the same between the attempts.
+
+    With `refuse_taken`, an ERRORIFEXISTS destination that is bound to fail raises SpecError before the first write.
     """
     progress = Progress(Journal(spark, endpoints.progress(flow.name, "runs", run_id)) if run_id else None)
     dataflow = Dataflow(spark, flow, endpoints, inputs, vocabulary, progress.started_at)
-    progress.begin()
-
     writes = _writes(flow)
     pending = [write for write in writes if not progress.finished(write.identity)]
-    with ExitStack() as caches:
-        for source in flow.sources:
-            if sum(write.sink in flow.fed_by(source).sinks for write in pending) > 1:
-                caches.enter_context(_shared(source, dataflow.frames[source.name]))
+    if refuse_taken:
+        _check_free(dataflow, pending, progress)
+    progress.begin()
+
+    with ExitStack() as kept:
+        records = {source.name: dataflow.frames[source.name] for source in flow.sources}
+        shared = {
+            source.name: kept.enter_context(computed_once(records[source.name], "source"))
+            for source in flow.sources
+            if _is_worth_keeping(source, flow, pending, endpoints)
+        }
+        is_stored = any(frame is not records[name] for name, frame in shared.items())
+        bound = dataflow.with_inputs(records | shared) if is_stored else dataflow
         for write in pending:
             batch_id = run_id and f"{flow.name}-{run_id}-{write.sink_no}"
             try:
-                records = _deliver(dataflow, write, progress, batch_id)
+                delivered = _deliver(bound, write, progress, batch_id)
             except Exception as error:
                 completed = [sink.name for sink in flow.sinks[: write.sink_no]]
                 raise SinkFailure(flow.name, write.sink.name, completed) from error
-            progress.finish(write.identity, records)
-            log.info("flow %s: %d records to %s", flow.name, records, ", ".join(write.destinations))
+            progress.finish(write.identity, delivered)
+            log.info("flow %s: %d records to %s", flow.name, delivered, ", ".join(write.destinations))
 
     deliveries = [
         Delivery(write.sink.name, destination, *progress.finished(write.identity))
@@ -110,11 +120,22 @@ def _writes(flow: Flow) -> list[_Write]:
     return writes
 
 
-def _shared(source: Source, records: DataFrame) -> AbstractContextManager:
-    """Keeps the records of a source that several writes read, where that pays."""
-    if source.cache is None and source.format.upper() not in _COLUMNAR:
-        return reused(records)
-    return cached(records) if source.cache else nullcontext()
+def _is_worth_keeping(source: Source, flow: Flow, pending: Sequence[_Write], endpoints: Endpoints) -> bool:
+    """Whether a source is costly and read more than once. Messages for a broker are read twice, to count them."""
+    sinks = [write.sink for write in pending if write.sink in flow.fed_by(source).sinks]
+    reads = sum(2 if endpoints.broker and isinstance(sink, TopicSink) else 1 for sink in sinks)
+    return reads > 1 and (source.format.upper() not in _COLUMNAR if source.cache is None else source.cache)
+
+
+def _check_free(dataflow: Dataflow, pending: Sequence[_Write], progress: Progress) -> None:
+    earlier = []
+    for write in (write for write in pending if isinstance(write.sink, FileSink)):
+        location = dataflow.endpoints.location(*write.destinations)
+        folder = storage.folder_key(location)
+        if find_save_mode(write.sink.save_mode) == ERROR_IF_EXISTS and not progress.has_claimed(write.identity):
+            if storage.exists(dataflow.spark, location) or any(other.startswith(folder) for other in earlier):
+                raise SpecError(f"sink {write.sink.name!r} needs a new location, but {location!r} is taken")
+        earlier.append(folder)
 
 
 def _deliver(dataflow: Dataflow, write: _Write, progress: Progress, batch_id: str | None) -> int:

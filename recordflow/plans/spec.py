@@ -25,8 +25,8 @@ _TOPIC_NAME = re.compile(r"[A-Za-z0-9._-]{1,249}")
 class Source:
     """The files that `path`, a pattern below the base location, selects. Without a schema one is inferred.
 
-    cache: keep the records while several sinks read them. By default only parsed text is kept, since columnar
-        files are cheaper to scan again, and only up to a size that the cluster can hold.
+    cache: compute the records once although several sinks read them. By default that is done only for parsed
+        text, since columnar files are cheaper to scan again.
     """
 
     name: str
@@ -133,6 +133,14 @@ class Flow:
                 steps.append(step)
         return Flow(self.name, [source], steps, [sink for sink in self.sinks if sink.input in names])
 
+    def unused_sources(self) -> list[str]:
+        """The names of the sources whose records would reach none of the sinks."""
+        return [source.name for source in self.sources if self.sinks and not self.fed_by(source).sinks]
+
+    def require_used_sources(self) -> None:
+        if unused := self.unused_sources():
+            raise SpecError(f"the sources {unused} reach no sink; set eachSource, or allow unused sources")
+
     def for_each_source(self) -> Flow:
         """This flow with all its steps and sinks repeated for every source, whichever source they name.
 

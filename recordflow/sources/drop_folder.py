@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,16 @@ ORIGIN = ("folder", "file_name")
 _EVERY_FOLDER = "*"
 
 
+def is_upload(pattern: str) -> Column:
+    """Whether a row's whole `folder/file_name` matches a pattern in which only `*` is special: any slashless text."""
+    parts = pattern.split("/")
+    matches = F.lit(len(parts) == len(ORIGIN))
+    for name, part in zip(ORIGIN, parts):
+        if part != "*":
+            matches &= F.col(name).like(re.sub(r"\*+", "%", re.sub(r"[\\%_]", r"\\\g<0>", part)))
+    return matches
+
+
 @dataclass(frozen=True)
 class DropFolder:
     """Uploads lie at `root/folder/file_name`. A large upload may be a directory of part files.

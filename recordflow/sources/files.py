@@ -17,7 +17,7 @@ LINE_SCHEMA = StructType().add("line", "string")
 
 # By default a file stream skips files that are a week older than the newest one, which late uploads can be.
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
-# A large backlog is taken in several batches, which bounds both the cache and the work that a failure undoes.
+# A large backlog is taken in several batches, which bounds the work that a failure undoes.
 _BOUNDED_BATCHES = {"maxBytesPerTrigger": str(500 * 2**30)}
 
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.errors import SpecError
 from recordflow.operators.validate import Validation
 from recordflow.storage import join_path
 
-MAX_METADATA_ROWS = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return join_path(data_dir, f"{name}.parquet")
@@ -20,16 +17,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def metadata_rows(table: DataFrame) -> list[Row]:
-    """All rows of a table that configures a job. One too large to be configuration is refused, not cut."""
-    rows = table.take(MAX_METADATA_ROWS + 1)
-    if len(rows) > MAX_METADATA_ROWS:
-        raise SpecError(f"a metadata table may have at most {MAX_METADATA_ROWS} rows")
-    return rows
-
-
 def load_rule_set(field_rules: DataFrame, name: str) -> list[Validation]:
-    """The entries of one rule set, from a table of `rule_id`, `rule_set`, `field` and `validations`."""
-    entries = metadata_rows(field_rules.where(F.col("rule_set") == name))
-    in_order = sorted(entries, key=lambda entry: entry.rule_id)
-    return [Validation(entry.field, entry.validations or ()) for entry in in_order]
+    """The entries of one rule set, from a table of `rule_id`, `rule_set`, `field` and `validations`.
+
+    Spark first reduces them to the earliest mention of each field and rule, so repeats cost nothing.
+    """
+    entries = field_rules.where(F.col("rule_set") == name)
+    mentions = entries.select("rule_id", "field", F.posexplode("validations").alias("place", "rule"))
+    firsts = mentions.groupBy("field", "rule").agg(F.min(F.struct("rule_id", "place")).alias("first"))
+    return [Validation(field, [rule]) for field, rule, _ in sorted(firsts.collect(), key=lambda row: row.first)]

@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +44,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_pattern(spark: SparkSession, pattern: str) -> bool:
+    """Whether Hadoop can read a path pattern, which it can't if a bracket or brace is left open."""
+    try:
+        spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many files and folders a path pattern selects."""
     file_system, path = locate(spark, pattern)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.errors import SpecError
 from recordflow.formats import find_format
-from recordflow.plans.dataflow import Dataflow, appending
+from recordflow.plans.dataflow import Dataflow, appending, source_pattern
 from recordflow.plans.endpoints import Endpoints
 from recordflow.plans.runner import run_flow
 from recordflow.plans.spec import JSON_LINES, Flow, Source
@@ -51,7 +51,7 @@ def route_stream(
     """
     (source,) = flow.sources
     Dataflow(records.sparkSession, flow, endpoints, {source.name: records}, vocabulary)
-    # Without the cache, each sink would run the batch's stateful operators again.
+    # Otherwise each sink would run the batch's stateful operators again.
     per_batch = replace(appending(flow), sources=[replace(source, cache=True)])
 
     def route(batch: DataFrame, batch_id: str) -> None:
@@ -84,8 +84,10 @@ def without_redeliveries(events: DataFrame, id_column: str) -> DataFrame:
 def _watch(spark: SparkSession, source: Source, endpoints: Endpoints, vocabulary: Vocabulary) -> DataFrame:
     if source.schema is None:
         raise SpecError(f"source {source.name!r} needs a schema to be watched")
-    pattern = endpoints.input_pattern(source.path)
+    pattern = source_pattern(spark, source, endpoints)
     if source.format.upper() == JSON_LINES:
         return parse_lines(watch_files(spark, pattern, "text", LINE_SCHEMA, source.options), source.schema)
-    file_format = find_format(source.format, vocabulary.formats)
-    return watch_files(spark, pattern, file_format.source, source.schema, source.options)
+    file_format = find_format(source.format, vocabulary.formats).as_source(source.options)
+    schema = file_format.stored_schema(source.schema)
+    stored = watch_files(spark, pattern, file_format.source, schema, file_format.options)
+    return file_format.decode(stored, source.schema, ())

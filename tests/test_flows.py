@@ -7,15 +7,31 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from recordflow import Dataflow, Endpoints, FileFormat, SinkFailure, SpecError, Vocabulary, parse_flow, run_flow
+from recordflow.frames import MAX_CACHE_BYTES
 from recordflow.functions.derived import expression
 from recordflow.functions.rules import in_range
 from recordflow.jobs.configured import run_flow_table, run_flows
+from recordflow.operators.validate import with_error_list
 from recordflow.plans import person
 from recordflow.plans.spec import FileSink, Flow, Source, flow_specs
-from tests.support import EMPTY_OFFICE, NO_AGE, SOUND, assert_same_rows, blocked, column, frame, stored_lines, upload
+from recordflow.session import derived_session
+from recordflow.streaming.routing import watch_flow
+from tests.support import (
+    EMPTY_OFFICE,
+    NO_AGE,
+    SOUND,
+    assert_same_rows,
+    blocked,
+    column,
+    frame,
+    physical_plan,
+    stored_lines,
+    upload,
+)
 
 
 @pytest.fixture
@@ -69,6 +85,8 @@ def test_a_rerun_adds_to_the_topic_and_replaces_the_discards(spark, endpoints):
         ({"transformations.1.name": "validation_ok"}, "given twice"),
         ({"sources.0.format": "EXCEL"}, "unknown format 'EXCEL'"),
         ({"sources.0.schema": "name strung"}, "unreadable schema"),
+        ({"sources.0.path": "hr/x[.jsonl"}, "no valid pattern"),
+        ({"sources.0.path": "{hr,portal/*"}, "no valid pattern"),
         ({"sources": "people"}, "must be a list"),
         ({"sinks.0": 7}, "expected an object"),
         ({"sinks.0.topics": ["../up"]}, "would refuse"),
@@ -116,6 +134,18 @@ def test_sources_can_be_in_any_file_format(spark, endpoints, file_format):
     assert [delivery.records for delivery in run_flow(spark, flow, endpoints).deliveries] == [1, 1]
 
 
+@pytest.mark.parametrize("file_format", ["CSV", "JSON", "JSONL", "ORC", "PARQUET"])
+def test_what_a_sink_wrote_is_read_back_unchanged_as_a_source(spark, endpoints, file_format):
+    rows = [('say "hi", \\N\n', None, ""), ("\\N", None, None), (None, 3, ""), (" ", None, "\\")]
+    people = frame(spark, rows, "name string, age bigint, office string")
+    person.route(people, endpoints, person.flow().with_sink(person.KO_SINK, format=file_format))
+    source = Source("discards", person.DISCARD_PATH + person.KO_SINK, file_format, with_error_list(person.SCHEMA))
+    second = Flow("again", [source], [], [FileSink("copy", "discards", ["/"], "PARQUET")])
+    run = run_flow(spark, second, endpoints)
+    watch_flow(spark, second, endpoints)[0].awaitTermination()
+    assert_same_rows(run.stored("copy"), person.branches(people).invalid.collect() * 2)
+
+
 def test_a_pattern_that_selects_nothing_delivers_nothing(spark, endpoints):
     run = run_flow(spark, parse_flow(edited({"sources.0.path": "/none/*"})), endpoints)
     assert [delivery.records for delivery in run.deliveries] == [0, 0]
@@ -187,6 +217,54 @@ def test_a_refused_flow_does_not_stop_the_others(spark, endpoints):
     )
 
 
+@pytest.fixture
+def text_scans(monkeypatch):
+    """Collects the plans of the writes that read text files."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        plans.extend(plan for plan in [physical_plan(rows)] if "Scan text" in plan)
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    return plans
+
+
+def test_text_too_large_to_cache_is_still_parsed_once(spark, endpoints, text_scans):
+    run = run_flow(derived_session(spark, {MAX_CACHE_BYTES: "0"}), person.flow(), endpoints)
+    assert len(text_scans) == 1
+    assert (column(run.stored("raw-ok"), "value"), column(run.stored("raw-ko"), "name")) == ([SOUND], ["Bo", "Cy"])
+
+
+def test_flows_over_uploads_match_whole_names_and_share_one_parse(spark, tmp_path, text_scans):
+    places = Endpoints(str(tmp_path))
+    upload(places, "hr/a.jsonl", SOUND, SOUND)
+    upload(places, "hr/b[1].jsonl", SOUND)
+    for part in range(2):
+        upload(places, f"hr/large.jsonl/part-{part}", *[SOUND] * 5)
+    matches = dict.fromkeys(["*", "hr", "*/*/*", "hr/?.jsonl", "hr/_.jsonl", "hr/%", "HR/*", "hr/x[.jsonl", "hr/\\"], 0)
+    matches |= {"hr/b[1].jsonl": 1, "*/*": 13, "h*/*a*.jsonl": 12}
+    specs = [json.dumps(edited({"sources.0.path": path, "sinks": person.METADATA["sinks"][:1]})) for path in matches]
+    table = frame(spark, list(enumerate(specs)), "flow_id bigint, spec string")
+    report = run_flow_table(table, places, None, person.drop_folder(places))
+    assert_same_rows(report.select("flow_id", "records"), enumerate(matches.values()))
+    assert len(text_scans) == 1
+
+
+def test_a_flow_whose_new_destination_is_taken_is_refused_and_the_others_run(spark, endpoints):
+    exclusive = edited({"sinks.1.saveMode": "ERRORIFEXISTS"})
+    twice = edited({"sinks.1.saveMode": "ERRORIFEXISTS", "sinks.1.paths": ["/other/", "other//"]})
+    outcomes = run_flows(spark, [exclusive, exclusive, twice, person.METADATA], endpoints, workers=4)
+    assert [bool(outcome.refusal) for outcome in outcomes] == [False, True, True, False]
+    assert person.published(spark, endpoints).count() == 2
+
+
+def test_a_table_may_hold_any_number_of_flows(spark, endpoints, caplog):
+    caplog.set_level("CRITICAL", "recordflow")
+    drafts = spark.range(10_001).selectExpr("id AS flow_id", "'{' AS spec")
+    assert run_flow_table(drafts, endpoints, None).count() == 10_001
+
+
 def test_flows_that_share_a_folder_run_in_order(spark, endpoints):
     reader = edited({"sources.0.path": "/data/output/discards/*/raw-ko", "sinks.1.paths": ["/second/"]})
     outcomes = run_flows(spark, [person.METADATA, reader], endpoints, workers=2)
