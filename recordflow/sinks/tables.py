@@ -8,9 +8,11 @@ left for the storage's own retention to clear.
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow import storage
@@ -55,14 +57,46 @@ class StoredTable:
         return {"folder": folder, "rows": written}
 
 
-class UpsertTable(StoredTable):
-    """A table of each key's greatest row by `order`.
+class GrowingTable(StoredTable, ABC):
+    """A table with one row per `key` that takes its rows batch by batch.
 
-    An upsert stores only its own rows, so its cost follows the batch rather than the table, and repeated or
-    late rows change nothing. Readers merge the parts. When there are more than `max_parts`, the newest are
-    merged into one, together with any older part that isn't larger than they are.
+    A batch stores only its own rows, so its cost follows the batch rather than the table. Readers merge the parts.
+    When there are more than `max_parts`, the newest are merged into one, together with any older part that isn't
+    larger than they are.
     """
 
+    def __init__(self, spark: SparkSession, location: str, schema: str, key: Sequence[str], max_parts: int = 16):
+        super().__init__(spark, location, schema)
+        self.key, self.max_parts = key, max_parts
+
+    def read(self) -> DataFrame:
+        parts = self._parts()
+        return self._combined(self._read(parts)) if len(parts) > 1 else self._read(parts)
+
+    def facts(self) -> dict:
+        """What was noted with the last batch. It became visible at the same moment as the batch's rows."""
+        return (self._journal.last() or {}).get("facts", {})
+
+    @abstractmethod
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+
+    def _extend(self, rows: DataFrame, facts: dict) -> None:
+        added = self._write(self._combined(rows))
+        if not added["rows"] and not facts:
+            return
+        parts = [part for part in (*self._parts(), added) if part["rows"]]
+        if len(parts) > self.max_parts:
+            merging = [parts.pop(), parts.pop()]
+            while parts and parts[-1]["rows"] <= sum(part["rows"] for part in merging):
+                merging.append(parts.pop())
+            parts.append(self._write(self._combined(self._read(merging))))
+        self._journal.add(parts=parts, facts=facts)
+
+
+class UpsertTable(GrowingTable):
+    """A table of each key's greatest row by `order`. Repeated or late rows change nothing."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -72,24 +106,27 @@ class UpsertTable(StoredTable):
         order: Sequence[str],
         max_parts: int = 16,
     ):
-        super().__init__(spark, location, schema)
-        self.key, self.order, self.max_parts = key, order, max_parts
+        super().__init__(spark, location, schema, key, max_parts)
+        self.order = order
 
-    def read(self) -> DataFrame:
-        return self._merged(self._parts())
+    def upsert(self, rows: DataFrame, **facts) -> None:
+        self._extend(rows, facts)
 
-    def upsert(self, rows: DataFrame) -> None:
-        added = self._write(latest_per_key(rows, self.key, self.order))
-        if not added["rows"]:
-            return
-        parts = [*self._parts(), added]
-        if len(parts) > self.max_parts:
-            merging = [parts.pop(), parts.pop()]
-            while parts and parts[-1]["rows"] <= sum(part["rows"] for part in merging):
-                merging.append(parts.pop())
-            parts.append(self._write(self._merged(merging)))
-        self._journal.add(parts=parts)
+    def read_where(self, condition: Column) -> DataFrame:
+        """Like `read`, with a filter that reaches the scan. If a row passes, so must its key's greater rows."""
+        return self._combined(self._read(self._parts()).where(condition))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.key, self.order)
+
+
+class TotalsTable(GrowingTable):
+    """A table of each key's sums over all batches."""
+
+    def add(self, rows: DataFrame, batch_id: str) -> None:
+        """Add a batch, unless it is the last one again."""
+        if self.facts().get("batch_id") != batch_id:
+            self._extend(rows, {"batch_id": batch_id})
 
-    def _merged(self, parts: Sequence[dict]) -> DataFrame:
-        rows = self._read(parts)
-        return latest_per_key(rows, self.key, self.order) if len(parts) > 1 else rows
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in self.key))

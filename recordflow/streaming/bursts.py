@@ -1,47 +1,58 @@
-"""Group each sender's discards into bursts, so that one incident raises one alert."""
+"""Group each sender's discards into bursts, so that one incident raises one alert.
+
+A watermark would silently drop the older records of a backlog that takes several batches. So the state is a stored
+table of all runs of discards instead, and each batch is merged into the runs that it touches, however old they are.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow import storage
+from recordflow.frames import temporary_table
 from recordflow.functions.times import to_instant, to_utc_time
 from recordflow.plans import person
 from recordflow.plans.endpoints import Endpoints
-from recordflow.session import overridden
 from recordflow.sinks.files import FileSet
-from recordflow.streaming.micro_batches import start
+from recordflow.sinks.tables import UpsertTable
+from recordflow.streaming.micro_batches import for_each_batch
 
 ALERTS_PATH = "/data/output/alerts/discard-bursts"
+RUNS_PATH = "/data/output/tables/discard-runs"
 
 MAX_GAP = "10 minutes"
 MIN_DISCARDS = 3
 
-_COUNTS = "discards bigint, empty_office bigint, null_age bigint"
-_BURST = f"sender string, first_at timestamp_ntz, last_at timestamp_ntz, {_COUNTS}"
-_SESSION = f"struct<sender string, session_window struct<start timestamp, end timestamp>, {_COUNTS}>"
-# Merges a busy sender's records into sessions before they are shuffled.
-_MERGE_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_COUNTS = ("discards", "empty_office", "null_age")
+_BURST = f"sender string, first_at timestamp_ntz, last_at timestamp_ntz, {' bigint, '.join(_COUNTS)} bigint"
+_BOOKKEEPING = ("piece_at", "alerted")
 
 
 def alert_on_bursts(events: DataFrame, endpoints: Endpoints, every: str | None = None) -> StreamingQuery:
-    """Add one alert for each burst when it has ended. Until then the burst is the stream's state.
+    """Add one alert for each burst when it has ended, which any record that arrived over `MAX_GAP` after it shows.
 
-    `events` must come in order of `arrived_at`.
+    `events` may come in any order. Records that join a burst after its alert count in `all_bursts`, but raise no other.
     """
-    arrivals = events.withColumn("seen_at", to_instant(F.col("arrived_at")))
-    # The short delay keeps a burst open for records that tie with the last one of the previous batch.
-    watched = arrivals.withWatermark("seen_at", "1 second")
-    # Spark would move a plain filter in front of the watermark, and valid records would not advance it.
-    discards = watched.select("*", F.explode(F.when(~person.is_valid(), F.array(F.lit(True)))))
-    sessions = discards.groupBy("sender", F.session_window("seen_at", MAX_GAP)).agg(
-        F.count("*").alias("discards"), *person.fault_counts()
-    )
-    alerts = _as_bursts(sessions).writeStream.format("parquet").option("path", endpoints.location(ALERTS_PATH))
-    with overridden(events.sparkSession, _MERGE_EARLY):
-        return start(alerts, _checkpoint(endpoints), every)
+
+    def take(batch: DataFrame, batch_id: str) -> None:
+        table, arrival = _runs(batch.sparkSession, endpoints), F.unix_micros(to_instant(F.col("arrived_at")))
+        before, (earliest, latest) = table.facts(), batch.agg(F.min(arrival), F.max(arrival)).first()
+        if before.get("batch_id") == batch_id or latest is None:
+            return
+        old_clock = before.get("clock", earliest)
+        clock = max(old_clock, latest)
+
+        within_reach = _current(table.read_where(F.col("last_at") >= _gap_before(min(old_clock, earliest))))
+        is_due = (F.col("discards") >= MIN_DISCARDS) & (F.col("last_at") < _gap_before(clock))
+        with temporary_table(_merged(within_reach.unionByName(_pieces(batch))), "discard-runs") as runs:
+            alerts = _current(runs).where(is_due & ~F.col("alerted")).drop(*_BOOKKEEPING)
+            if not alerts.isEmpty():
+                FileSet(endpoints.location(ALERTS_PATH)).append_once(alerts, batch_id)
+            table.upsert(runs.withColumn("alerted", F.col("alerted") | is_due), batch_id=batch_id, clock=clock)
+
+    arrivals = events.select("sender", "arrived_at", *person.FIELDS)
+    return for_each_batch(arrivals, endpoints.progress("discard-bursts"), take, every)
 
 
 def ended_bursts(spark: SparkSession, endpoints: Endpoints) -> DataFrame:
@@ -50,24 +61,39 @@ def ended_bursts(spark: SparkSession, endpoints: Endpoints) -> DataFrame:
 
 
 def all_bursts(spark: SparkSession, endpoints: Endpoints) -> DataFrame:
-    """The ended bursts, and those still open in the state of the last finished batch."""
-    ended, checkpoint = ended_bursts(spark, endpoints), _checkpoint(endpoints)
-    if not storage.count_matches(spark, storage.join_path(storage.literal_pattern(checkpoint), "commits/[0-9]*")):
-        return ended
-    state = spark.read.format("statestore").load(checkpoint)
-    return ended.unionByName(_as_bursts(state.select(F.col("value").cast(_SESSION)).select("value.*")))
-
-
-def _as_bursts(sessions: DataFrame) -> DataFrame:
-    return sessions.where(F.col("discards") >= MIN_DISCARDS).select(
-        "sender",
-        to_utc_time(F.col("session_window.start")).alias("first_at"),
-        (to_utc_time(F.col("session_window.end")) - F.expr(f"INTERVAL {MAX_GAP}")).alias("last_at"),
-        "discards",
-        "empty_office",
-        "null_age",
-    )
-
-
-def _checkpoint(endpoints: Endpoints) -> str:
-    return endpoints.progress("discard-bursts")
+    """The bursts among all records so far, ended or not."""
+    return _current(_runs(spark, endpoints).read()).where(F.col("discards") >= MIN_DISCARDS).drop(*_BOOKKEEPING)
+
+
+def _runs(spark: SparkSession, endpoints: Endpoints) -> UpsertTable:
+    """For every time at which a piece of a run started, the whole run. Runs only grow, so the largest is the latest."""
+    schema = f"{_BURST}, piece_at timestamp_ntz, alerted boolean"
+    return UpsertTable(spark, endpoints.location(RUNS_PATH), schema, ["sender", "piece_at"], ["discards", "alerted"])
+
+
+def _current(runs: DataFrame) -> DataFrame:
+    """Each run once."""
+    return runs.where(F.col("piece_at") == F.col("first_at"))
+
+
+def _gap_before(microseconds: int) -> Column:
+    return to_utc_time(F.timestamp_micros(F.lit(microseconds))) - F.expr(f"INTERVAL {MAX_GAP}")
+
+
+def _pieces(batch: DataFrame) -> DataFrame:
+    """A sender's discards within one window of `MAX_GAP` belong to one run, so they are summed before the shuffle."""
+    windows = batch.where(~person.is_valid()).groupBy("sender", F.window("arrived_at", MAX_GAP))
+    times = F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
+    pieces = windows.agg(*times, F.count("*").alias("discards"), *person.fault_counts()).drop("window")
+    return pieces.withColumns({"piece_at": F.col("first_at"), "alerted": F.lit(False)})
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """Give each piece the times and counts of its run. However busy a sender is, it has about two pieces per gap."""
+    in_order = Window.partitionBy("sender").orderBy("first_at", "last_at")
+    reach = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.expr(f"INTERVAL {MAX_GAP}")
+    marked = pieces.withColumn("starts", F.col("first_at") > reach)
+    numbered = marked.withColumn("run", F.count_if("starts").over(in_order))
+    combine = {"first_at": F.min, "last_at": F.max, "alerted": F.max} | dict.fromkeys(_COUNTS, F.sum)
+    run = Window.partitionBy("sender", "run")
+    return numbered.withColumns({name: how(name).over(run) for name, how in combine.items()}).drop("starts", "run")

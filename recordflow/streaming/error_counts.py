@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.functions.times import to_instant, to_utc_time
 from recordflow.plans import person
 from recordflow.plans.endpoints import Endpoints
-from recordflow.session import overridden
-from recordflow.sinks.tables import UpsertTable
+from recordflow.sinks.tables import TotalsTable
 from recordflow.streaming.micro_batches import for_each_batch, start
 
 COUNTS_PATH = "/data/output/tables/hourly-error-counts"
@@ -21,9 +19,6 @@ SET_ASIDE_PATH = "/data/output/set-aside/person"
 MAX_LATENESS = timedelta(hours=24)
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 
-# A batch without records changes no count. Closed hours leave the state with the next real batch instead.
-_NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 def is_timely() -> Column:
     """Whether `event_time` is close enough to `arrived_at` to be believed. Never null."""
@@ -35,26 +30,17 @@ def is_timely() -> Column:
 def count_errors_by_hour(events: DataFrame, endpoints: Endpoints, every: str | None = None) -> list[StreamingQuery]:
     """Keep the hourly counts up to date, and store the records with implausible times apart.
 
-    `events` must come in order of `arrived_at`. Lateness is judged against each record's own arrival, before
-    the watermark, so a sender's wrong clock can't push other records out and batch boundaries don't matter.
+    Lateness is judged against each record's own arrival, and every batch adds its counts to a stored table. There is
+    no watermark for a record to fall behind, so neither the order of `events` nor their division into batches matters.
     """
-    # No timely record lies further than this behind one that arrived earlier.
-    horizon = MAX_LATENESS + MAX_CLOCK_LEAD
-    counts = (
-        events.where(is_timely())
-        .withColumn("happened_at", to_instant(F.col("event_time")))
-        .withWatermark("happened_at", f"{horizon.total_seconds():.0f} seconds")
-        .groupBy("sender", F.window("happened_at", "1 hour"))
-        .agg(*person.reject_counts())
-        .withColumn("hour_start", to_utc_time(F.col("window.start")))
-        .drop("window")
-    )
-
-    def store(changed_hours: DataFrame, _batch_id: str) -> None:
-        _table(changed_hours.sparkSession, endpoints).upsert(changed_hours)
-
-    with overridden(events.sparkSession, _NO_EMPTY_BATCHES):
-        counting = for_each_batch(counts, endpoints.progress("error-counts", "counts"), store, every, "update")
+
+    def count(batch: DataFrame, batch_id: str) -> None:
+        hours = batch.groupBy("sender", F.window("event_time", "1 hour")).agg(*person.reject_counts())
+        counts = hours.withColumn("hour_start", F.col("window.start")).drop("window")
+        _table(batch.sparkSession, endpoints).add(counts, batch_id)
+
+    timely = events.where(is_timely()).select("sender", "event_time", *person.FIELDS)
+    counting = for_each_batch(timely, endpoints.progress("error-counts", "counts"), count, every)
     untimely = events.where(~is_timely()).writeStream
     set_aside = untimely.format("parquet").option("path", endpoints.location(SET_ASIDE_PATH))
     return [counting, start(set_aside, endpoints.progress("error-counts", "set-aside"), every)]
@@ -65,11 +51,10 @@ def hourly_error_counts(spark: SparkSession, endpoints: Endpoints) -> DataFrame:
     return _table(spark, endpoints).read()
 
 
-def _table(spark: SparkSession, endpoints: Endpoints) -> UpsertTable:
+def _table(spark: SparkSession, endpoints: Endpoints) -> TotalsTable:
     counts = "records bigint, discards bigint, empty_office bigint, null_age bigint"
     schema = f"sender string, hour_start timestamp_ntz, {counts}"
-    # An hour's count only grows, so its greatest row is its latest.
-    return UpsertTable(spark, endpoints.location(COUNTS_PATH), schema, ["sender", "hour_start"], ["records"])
+    return TotalsTable(spark, endpoints.location(COUNTS_PATH), schema, ["sender", "hour_start"])
 
 
 def _interval(span: timedelta) -> Column:

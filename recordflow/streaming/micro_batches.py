@@ -17,11 +17,7 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
 
 
 def for_each_batch(
-    rows: DataFrame,
-    checkpoint: str,
-    handle: Callable[[DataFrame, str], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, str], None], every: str | None = None
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch and an id that is the same if the batch is repeated.
 
@@ -33,7 +29,7 @@ def for_each_batch(
         stream = json.loads(storage.read_text(batch.sparkSession, storage.join_path(checkpoint, "metadata")))
         handle(batch, f"{stream['id']}-{number}")
 
-    return start(rows.writeStream.outputMode(output_mode).foreachBatch(handle_with_id), checkpoint, every)
+    return start(rows.writeStream.foreachBatch(handle_with_id), checkpoint, every)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from recordflow.frames import cached, labelled
+from recordflow.frames import computed_once, labelled
 from recordflow.functions.times import to_utc_time
 from recordflow.operators.messages import header, header_map
 from recordflow.operators.validate import ERROR_TYPE, ERRORS, error_list
@@ -34,9 +34,12 @@ _MESSAGE_DDL = "topic string, log_partition int, log_offset bigint, msg_key stri
 LOG_COLUMNS = f"{_MESSAGE_DDL}, msg_value string, logged_at timestamp_ntz"
 
 
-def consume(spark: SparkSession, broker: KafkaBroker, topics: Sequence[str]) -> DataFrame:
-    """The message log of Kafka topics, as a stream."""
-    return as_message_log(spark.readStream.format("kafka").options(**broker.consumer_options(topics)).load())
+def consume(
+    spark: SparkSession, broker: KafkaBroker, topics: Sequence[str], messages_per_batch: int = 50_000_000
+) -> DataFrame:
+    """The message log of Kafka topics, as a stream. A backlog is taken in batches, of the broker's own size if set."""
+    reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", messages_per_batch)
+    return as_message_log(reader.options(**broker.consumer_options(topics)).load())
 
 
 def as_message_log(kafka_rows: DataFrame) -> DataFrame:
@@ -66,7 +69,7 @@ def validate_messages(log: DataFrame, endpoints: Endpoints, every: str | None =
 
     def deliver(batch: DataFrame, batch_id: str) -> None:
         route, origin = F.col("route"), (*_POSITION, "msg_key")
-        with cached(classify_messages(batch)) as messages:
+        with computed_once(classify_messages(batch), "parsed-messages") as messages:
             errors = error_list(person.checks()).alias(ERRORS)
             discards = messages.where(route == "discard").select(*origin, *person.FIELDS, errors)
             json_files(endpoints.location(DISCARD_PATH)).append_once(discards, batch_id)

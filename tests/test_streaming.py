@@ -1,17 +1,21 @@
 from __future__ import annotations
 
 import itertools
+import os
 from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
-from recordflow import SpecError, run_flow
+from recordflow import KafkaBroker, SpecError, run_flow
 from recordflow.plans import person
 from recordflow.plans.spec import FileSink, Flow, Source
 from recordflow.session import derived_session, job_session
+from recordflow.sinks.journal import Journal
+from recordflow.sources.files import watch_files
 from recordflow.streaming import bursts, error_counts, topics
 from recordflow.streaming.routing import route_stream, watch_flow, without_redeliveries
 from tests.awkward_tables import SCHEMAS
@@ -202,3 +206,62 @@ def test_a_burst_stays_open_across_restarts_and_is_reported_once(spark, endpoint
     assert_same_rows(bursts.ended_bursts(spark, endpoints), burst)
     arrive(discards=[31, 32])
     assert_same_rows(bursts.all_bursts(spark, endpoints), burst)
+
+
+@pytest.mark.parametrize("bound", [{}, {"maxBytesPerTrigger": "1"}])
+def test_an_unordered_backlog_gives_the_same_results_in_one_batch_or_many(spark, endpoints, tmp_path, bound):
+    files = [
+        [march(20, 0, minute) for minute in (0, 1, 2)],
+        [march(20, 0, minute) for minute in (22, 23, 24)] + [march(25)],
+        [march(1, 0, minute) for minute in (0, 10, 20, 31)],
+        [march(20, 0, 12)],
+    ]
+    (tmp_path / "backlog").mkdir()
+    for number, times in enumerate(files):
+        rows = event_rows(*({"arrived_at": time, "event_time": time, "age": None} for time in times))
+        pyarrow.parquet.write_table(arrow_table(rows, EVENT_SCHEMA), tmp_path / f"backlog/{number}.parquet")
+        os.utime(tmp_path / f"backlog/{number}.parquet", (1e9 + number, 1e9 + number))
+    backlog = watch_files(spark, str(tmp_path / "backlog"), "parquet", EVENT_SCHEMA, bound)
+    alerting = bursts.alert_on_bursts(backlog, endpoints)
+    finish(alerting, *error_counts.count_errors_by_hour(backlog, endpoints))
+
+    assert alerting.lastProgress.batchId == (3 if bound else 0)
+    assert_same_rows(
+        bursts.all_bursts(spark, endpoints),
+        [("s", march(1), march(1, 0, 20), 3, 0, 3), ("s", march(20), march(20, 0, 24), 7, 0, 7)],
+    )
+    assert column(bursts.ended_bursts(spark, endpoints), "discards") == ([3, 3, 3] if bound else [3, 7])
+    counts = error_counts.hourly_error_counts(spark, endpoints).select("hour_start", "records")
+    assert_same_rows(counts, [(march(1), 4), (march(20), 7), (march(25), 1)])
+
+
+@pytest.mark.parametrize(
+    ("start", "result"),
+    [
+        (lambda *given: [bursts.alert_on_bursts(*given)], bursts.all_bursts),
+        (lambda *given: error_counts.count_errors_by_hour(*given)[::-1], error_counts.hourly_error_counts),
+    ],
+)
+def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, endpoints, feed, monkeypatch, start, result):
+    stream, add = feed(event_rows(*[{"event_time": march(1), "age": None}] * 3)), Journal.add
+
+    def stop_afterwards(journal, **note):
+        add(journal, **note)
+        raise RuntimeError("stopped before the batch was committed")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Journal, "add", stop_afterwards)
+        finish(*start(stream, endpoints))
+    finish(*start(stream, endpoints))
+    assert column(result(spark, endpoints), "discards") == [3]
+
+
+@pytest.mark.parametrize(("chosen", "bound"), [({}, 50_000_000), ({"maxOffsetsPerTrigger": "7"}, "7")])
+def test_a_topics_backlog_is_consumed_in_bounded_batches(spark, monkeypatch, chosen, bound):
+    options = {}
+    monkeypatch.setattr(DataStreamReader, "option", lambda reader, key, value: options.update({key: value}) or reader)
+    monkeypatch.setattr(DataStreamReader, "options", lambda reader, **given: options.update(given) or reader)
+    monkeypatch.setattr(DataStreamReader, "load", lambda _reader: None)
+    monkeypatch.setattr(topics, "as_message_log", lambda rows: rows)
+    topics.consume(spark, KafkaBroker("broker:9092", chosen), ["person"])
+    assert options["maxOffsetsPerTrigger"] == bound
