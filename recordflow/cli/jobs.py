@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from recordflow import storage
 from recordflow.cli.common import add_command, endpoint_options, endpoints, report, session
+from recordflow.frames import small_frame
 from recordflow.jobs import event_tables, publishing
 from recordflow.jobs.archive import DiscardArchive
 from recordflow.jobs.gate import gate_files
@@ -46,6 +47,7 @@ def add_commands(commands) -> None:
     command.add_argument("--folder", required=True, help="path of the JSON discards, partitioned by arrival_day")
     command.add_argument("--archive", required=True, help="path of the Parquet archive")
     command.add_argument("--retention-days", type=int, default=14)
+    command.add_argument("--removable", help="path of a new text folder that lists the files and folders that can go")
     command.add_argument("--schema", **schema_option)
 
 
@@ -102,7 +104,11 @@ def compact(args: Namespace) -> None:
     spark, places = session(), endpoints(args)
     schema = with_error_list(StructType.fromDDL(args.schema).add(event_tables.DAY, "date"))
     folder, location = places.location(args.folder), places.location(args.archive)
-    report(archived=DiscardArchive(spark, folder, location, schema, args.retention_days).compact())
+    archive = DiscardArchive(spark, folder, location, schema, args.retention_days)
+    report(archived=archive.compact())
+    if args.removable:
+        expired = small_frame(spark, zip(archive.expired_folders()), "path string")
+        archive.replaced_files().union(expired).write.text(places.location(args.removable))
 
 
 def _input(args: Namespace) -> DataFrame:

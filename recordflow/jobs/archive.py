@@ -17,7 +17,7 @@ from recordflow.jobs.event_tables import DAY
 from recordflow.operators.skew import lookup
 from recordflow.sinks.files import FileSet, json_files
 from recordflow.sinks.journal import Journal
-from recordflow.storage import join_path, literal_pattern
+from recordflow.storage import join_path, literal_pattern, subfolders
 
 _FILE = "_file"
 _MANIFEST = StructType().add(_FILE, "string").add(DAY, "date").add("records", "long")
@@ -28,7 +28,8 @@ class DiscardArchive:
 
     Each compaction adds a part: the rows of the JSON files that are new to the archive, and the list of those
     files. The part counts only once its journal note exists, and from then on it replaces the listed files.
-    They are never read as discards again, and `replaced_files` names them for the storage's own clean-up.
+    They are never opened again. The archive deletes nothing: `replaced_files` and `expired_folders` name what the
+    storage's own clean-up can remove.
 
     folder: JSON discards, partitioned by `arrival_day`.
     schema: that of the discards, `arrival_day` included.
@@ -88,9 +89,18 @@ class DiscardArchive:
         listed = self.spark.read.schema(_MANIFEST).parquet(*lists) if lists else no_records(self.spark, _MANIFEST)
         return listed.select(F.col(_FILE).alias("path"))
 
+    def expired_folders(self) -> list[str]:
+        """The archive's own folders of days that have expired since they were written."""
+        state = self._state()
+        first_kept = state and f"{DAY}={self._keep_from(date.fromisoformat(max(state.values())))}"
+        parts = (self._records(part).location for part in state)
+        return [join_path(part, day) for part in parts for day in subfolders(self.spark, part) if day < first_kept]
+
     def _pending(self) -> DataFrame:
-        stored = self._folder.read(self.spark, self.schema, file_column=_FILE)
-        return lookup(stored, self.replaced_files().toDF(_FILE), [_FILE], "left_anti")
+        new_files = lookup(self._folder.listing(self.spark), self.replaced_files().toDF("uri"), ["uri"], "left_anti")
+        # No more names than Spark's own index of the folder holds.
+        paths = [path for (path,) in new_files.select("path").collect()]
+        return self._folder.read(self.spark, self.schema, file_column=_FILE, only=paths)
 
     def _state(self) -> dict[str, str]:
         """The newest arrival day of each part."""

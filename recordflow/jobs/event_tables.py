@@ -28,14 +28,14 @@ def with_arrival_day(events: DataFrame) -> DataFrame:
     return events.withColumn(DAY, day_of("arrived_at"))
 
 
-def route_to_tables(events: DataFrame, endpoints: Endpoints) -> Run:
+def route_to_tables(events: DataFrame, endpoints: Endpoints, rows_per_file: int = 2_000_000) -> Run:
     """Replace the table of valid events and the table of discards.
 
-    The large valid branch is written without a shuffle. The small one is rebalanced into few files.
+    Both are rebalanced by day, which also splits large days. Otherwise every task would leave a file in every day.
     """
-    flow = person.flow()
+    flow, options = person.flow(), {"maxRecordsPerFile": str(rows_per_file)}
     sinks = [
-        FileSink(sink.name, sink.input, [TABLES_PATH], "PARQUET", OVERWRITE, [DAY], sink.name == person.KO_SINK)
+        FileSink(sink.name, sink.input, [TABLES_PATH], "PARQUET", OVERWRITE, [DAY], rebalance=True, options=options)
         for sink in flow.sinks
     ]
     return person.route(with_arrival_day(events), endpoints, replace(flow, sinks=sinks))

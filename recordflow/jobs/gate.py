@@ -17,6 +17,7 @@ from recordflow.sinks.files import OVERWRITE, FileSet
 from recordflow.sources.drop_folder import ORIGIN
 from recordflow.sources.json_lines import with_record
 
+JOB = "gate"
 HOLDING_PATH = "/data/output/held/person"
 TOLERATED_SHARE = Fraction(1, 5)
 
@@ -41,7 +42,7 @@ def gate_files(lines: DataFrame, endpoints: Endpoints, tolerated: Fraction = TOL
 
         FileSet(endpoints.location(HOLDING_PATH)).write(lookup(lines, held, ORIGIN, "left_semi"), OVERWRITE)
         accepted = lookup(parsed.where("is_record").drop("is_record"), held, ORIGIN, "left_anti")
-        published, _discarded = person.route(accepted, endpoints).deliveries
+        published, _discarded = person.route(accepted, endpoints, person.job_flow(JOB)).deliveries
 
     expected = verdicts.agg(F.sum("messages")).first()[0] or 0
     if published.records != expected:

@@ -15,6 +15,7 @@ from recordflow.sinks.files import OVERWRITE, FileSet
 from recordflow.sources.drop_folder import ORIGIN
 from recordflow.sources.json_lines import parse_lines
 
+JOB = "original-files"
 SKIPPED_PATH = "/data/output/skipped-files/person"
 
 
@@ -29,7 +30,7 @@ def route_original_files(lines: DataFrame, endpoints: Endpoints) -> DataFrame:
     skipped = skip_list.read(lines.sparkSession, resends.schema).select(*ORIGIN)
 
     originals = lookup(lines.select(*ORIGIN, "line"), skipped, ORIGIN, "left_anti")
-    flow = person.flow().with_sink(person.OK_SINK, headers=ORIGIN)
+    flow = person.job_flow(JOB).with_sink(person.OK_SINK, headers=ORIGIN)
     run = person.route(parse_lines(originals, person.SCHEMA, ORIGIN), endpoints, flow, cache=None)
 
     traces = {

@@ -10,6 +10,7 @@ from recordflow.plans.endpoints import Endpoints
 from recordflow.sinks.files import OVERWRITE, FileSet, json_files
 from recordflow.sources.json_lines import with_record, without_blanks
 
+JOB = "quarantine"
 QUARANTINE_PATH = "/data/output/quarantine/person"
 ROUTING_LOG_PATH = "/data/output/routing-log/person"
 
@@ -43,5 +44,5 @@ def route_with_quarantine(lines: DataFrame, endpoints: Endpoints) -> DataFrame:
     is_quarantined = F.col("route") == "quarantine"
     unreadable = routing_log.where(is_quarantined).select(*POSITION, "reason", "raw_line")
     json_files(endpoints.location(QUARANTINE_PATH)).write(unreadable, OVERWRITE)
-    person.route(routing_log.where(~is_quarantined).select(*POSITION, *person.FIELDS), endpoints)
+    person.route(routing_log.where(~is_quarantined).select(*POSITION, *person.FIELDS), endpoints, person.job_flow(JOB))
     return routing_log.drop(*person.FIELDS)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.sequences import latest_per_key
 from recordflow.plans import person
 from recordflow.plans.endpoints import Endpoints
-from recordflow.sinks.files import OVERWRITE
+from recordflow.sinks.files import APPEND
 from recordflow.sinks.tables import StoredTable
 
 REGISTRY_PATH = "/data/registry/person"
@@ -29,9 +31,17 @@ class Registry:
         self.table.replace(persons.withColumn("outcome", F.lit("kept")))
 
     def merge(self, events: DataFrame) -> None:
-        """Merge in each person's newest valid event, and store the invalid events as discards."""
+        """Merge in each person's newest valid event, and add the invalid events to the shared discard folder.
+
+        That write is a run named after the content of the discards, so merging the same events again adds none.
+        """
         valid, invalid = person.branches(events)
-        person.discard_files(self._endpoints).write(invalid, OVERWRITE)
+        hashes = invalid.select(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)").alias("hash"))
+        count, checksum = hashes.agg(F.count("*"), F.sum("hash")).first()
+        if count:
+            flow = person.flow().with_sink(person.KO_SINK, save_mode=APPEND)
+            discarding = replace(flow, name="merge-registry", sinks=[flow.sink(person.KO_SINK)])
+            person.route(events, self._endpoints, discarding, run_id=f"{count}_{checksum}")
         self.table.replace(merged_persons(self.persons(), valid))
 
     def persons(self) -> DataFrame:

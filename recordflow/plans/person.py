@@ -46,6 +46,11 @@ def flow() -> Flow:
     return parse_flow(METADATA)
 
 
+def job_flow(job: str) -> Flow:
+    """The standard flow with a discard folder of the job's own, so that it replaces nobody else's discards."""
+    return flow().with_sink(KO_SINK, paths=[_discard_path(job)])
+
+
 def event_flow() -> Flow:
     """The standard flow for typed events. Messages are keyed by event, so that consumers can drop copies."""
     source = Source(SOURCE, EVENTS_PATH, "PARQUET", StructType.fromDDL(EVENT_COLUMNS))
@@ -75,13 +80,20 @@ def published(spark: SparkSession, endpoints: Endpoints) -> DataFrame:
     return endpoints.topics.read(spark, [TOPIC])
 
 
-def discard_files(endpoints: Endpoints) -> FileSet:
-    return json_files(endpoints.location(DISCARD_PATH + KO_SINK))
+def discard_files(endpoints: Endpoints, job: str | None = None) -> FileSet:
+    """The shared discard folder, or that of a `job_flow`."""
+    return json_files(endpoints.location(_discard_path(job) + KO_SINK))
+
+
+def _discard_path(job: str | None) -> str:
+    return f"{DISCARD_PATH.rstrip('/')}-{job}/" if job else DISCARD_PATH
 
 
-def stored_discards(spark: SparkSession, endpoints: Endpoints, schema: StructType = SCHEMA) -> DataFrame:
+def stored_discards(
+    spark: SparkSession, endpoints: Endpoints, schema: StructType = SCHEMA, job: str | None = None
+) -> DataFrame:
     """The columns of `schema` and the error list of every stored discard."""
-    return discard_files(endpoints).read(spark, with_error_list(schema))
+    return discard_files(endpoints, job).read(spark, with_error_list(schema))
 
 
 def checks() -> list[Check]:

@@ -70,12 +70,14 @@ FROM person_events WHERE {sql.VALID}
 def publish_to_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the valid events to the broker that `spark.recordflow.broker` names, and confirm it by sender.
 
-    Without that setting a stand-in folder takes them. The column `transport` tells which it was.
+    Without that setting a stand-in folder takes them. That proves no delivery, so `confirmed` is then null. The column
+    `transport` tells which it was.
     """
     servers = spark.conf.get(BROKER_SETTING, None)
     endpoints = Endpoints.scratch(spark, KafkaBroker(servers) if servers else None)
     receipts = publish_and_confirm(load_table(spark, data_dir, "person_events"), endpoints)
-    return receipts.withColumn("transport", F.lit("kafka" if servers else "stand-in folder"))
+    confirmed = F.col("confirmed") if servers else F.lit(None).cast("boolean")
+    return receipts.withColumns({"confirmed": confirmed, "transport": F.lit("kafka" if servers else "stand-in folder")})
 
 
 def publish_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:

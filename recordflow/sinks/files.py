@@ -82,17 +82,35 @@ class FileSet:
             return self.append_once(records, batch_id or uuid.uuid4().hex)
         return self.write(records, APPEND)
 
-    def read(self, spark: SparkSession, schema: StructType | str, file_column: str | None = None) -> DataFrame:
-        """The stored records, none if nothing was written yet. `file_column` adds each one's file path."""
+    def read(
+        self,
+        spark: SparkSession,
+        schema: StructType | str,
+        file_column: str | None = None,
+        only: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The stored records, none if nothing was written yet. `file_column` adds each one's file as a URI.
+
+        With `only`, no other files than those at these paths are opened.
+        """
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        if storage.exists(spark, self.location):
+        paths = [self.location] if only is None else only
+        if paths and storage.exists(spark, self.location):
             reader = spark.read.format(self.format.source).options(**self.format.options)
-            stored = reader.load(storage.literal_pattern(self.location), schema=self.format.stored_schema(schema))
+            reader = reader.option("basePath", self.location) if only else reader
+            stored = reader.load(list(map(storage.literal_pattern, paths)), schema=self.format.stored_schema(schema))
             records, path = self.format.decode(stored, schema, self.partition_by), F.col("_metadata.file_path")
         else:
             records, path = no_records(spark, schema), F.lit("")
         return records.select(*map(quoted, schema.names), *([path.alias(file_column)] if file_column else []))
 
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The `path` and `uri` of every data file. None is opened."""
+        if not storage.exists(spark, self.location):
+            return no_records(spark, StructType.fromDDL("path string, uri string"))
+        files = spark.read.format("binaryFile").load(storage.literal_pattern(self.location))
+        return files.select("path", F.col("_metadata.file_path").alias("uri"))
+
 
 def json_files(location: str, partition_by: Sequence[str] = ()) -> FileSet:
     return FileSet(location, BUILT_IN_FORMATS["JSON"], partition_by)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from recordflow.plans import person
 from recordflow.sinks.files import json_files
 from recordflow.streaming import bursts, error_counts, topics
 from tests.awkward_tables import SCHEMAS
-from tests.support import NO_AGE, SOUND, blocked, column, events, frame, line_table, march, upload
+from tests.support import NO_AGE, SOUND, blocked, column, events, frame, line_table, march, stored_lines, upload
 
 STRICT = Vocabulary(strict=True)
 
@@ -50,6 +51,15 @@ def test_a_refused_flow_sets_the_exit_status(launch, tmp_path, command):
     assert "notnull" in output
 
 
+@pytest.mark.parametrize("command", ["run", "check"])
+def test_a_source_that_reaches_no_sink_must_be_allowed(spark, launch, endpoints, tmp_path, command):
+    metadata, (source,) = tmp_path / "flows.json", person.METADATA["sources"]
+    metadata.write_text(json.dumps(person.METADATA | {"sources": [source, source | {"name": "forgotten"}]}))
+    status, output = launch(command, "--metadata", str(metadata))
+    assert (status, "forgotten" in output, person.published(spark, endpoints).count()) == (REFUSED, True, 0)
+    assert launch(command, "--metadata", str(metadata), "--allow-unused-sources")[0] == 0
+
+
 def test_check_previews_whole_records_and_writes_nothing(spark, launch, endpoints):
     long_name = "n" * 500
     upload(endpoints, "hr/b.jsonl", json.dumps({"name": long_name}))
@@ -132,6 +142,9 @@ def test_compact_archives_each_discard_once(launch, feed, endpoints):
     json_files(endpoints.location("json"), [DAY]).write(person.branches(with_arrival_day(feed)).invalid)
     outputs = [launch("compact", "--folder", "json", "--archive", "archive")[1] for _ in range(2)]
     assert [json.loads(output)["archived"] for output in outputs] == [3, 0]
+    launch("compact", "--folder", "json", "--archive", "archive", "--removable", "removable")
+    replaced = [f"file:{file}" for file in sorted(Path(endpoints.location("json")).rglob("part-*"))]
+    assert stored_lines(endpoints.location("removable")) == replaced
 
 
 @pytest.mark.parametrize(

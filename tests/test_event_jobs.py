@@ -79,6 +79,13 @@ def test_a_rerun_replaces_both_tables_even_where_overwrites_are_dynamic(spark, e
     assert spark.read.parquet(str(file)).columns == [*events(spark).columns, "dt"]
 
 
+def test_the_files_of_a_day_follow_its_size_and_not_the_number_of_tasks(spark, endpoints):
+    rows = events(spark, *({"arrived_at": march(1 + number % 3 // 2)} for number in range(300))).repartition(16)
+    event_tables.route_to_tables(rows, endpoints, rows_per_file=100)
+    days = sorted(file.parent.name[-2:] for file in files_in(endpoints.location(event_tables.TABLES_PATH)))
+    assert days == ["01", "01", "02"]
+
+
 def test_a_source_without_a_rules_field_is_refused(spark, endpoints):
     with pytest.raises(SpecError, match="age"):
         event_tables.route_to_tables(events(spark, {}).drop("age"), endpoints)
@@ -120,6 +127,14 @@ def test_merging_again_changes_no_person(spark, registry):
         assert column(registry.outcomes(), "outcome") == outcomes
 
 
+def test_merges_add_to_a_streams_discards_and_a_repeated_one_adds_none(spark, endpoints, registry):
+    streamed = person.branches(events(spark, {"name": "streamed", "age": None})).invalid
+    person.discard_files(endpoints).append_once(streamed, "batch-0")
+    for name in ("first", "second", "first"):
+        registry.merge(events(spark, {"name": name, "age": None}))
+    assert column(person.stored_discards(spark, endpoints), "name") == ["first", "second", "streamed"]
+
+
 def test_a_failed_merge_leaves_the_previous_registry(spark, endpoints, registry):
     with pytest.raises(SparkRuntimeException):
         registry.merge(unreadable(events(spark, {"arrived_at": march(6)}).repartition(1)))
@@ -205,6 +220,18 @@ def test_later_compactions_add_new_files_once_and_expire_old_days(tmp_path, add_
     assert [day.day for day in column(archive.read(), "arrival_day")] == [4, 4, 6]
 
 
+def test_replaced_files_are_never_opened_again(tmp_path, add_discards):
+    archive = open_archive(tmp_path, add_discards(1, 3, 5))
+    assert (archive.compact(), archive.expired_folders()) == (2, [])
+    for file in files_in(tmp_path / "json"):
+        # Damage that is made up for the test.
+        file.write_text("{ no longer readable")
+    add_discards(6)
+    assert archive.compact() == 1
+    assert [day.day for day in column(archive.read(), "arrival_day")] == [5, 6]
+    assert [Path(folder).name for folder in archive.expired_folders()] == ["arrival_day=2025-03-03"]
+
+
 def test_an_incomplete_archive_replaces_nothing(tmp_path, add_discards, monkeypatch):
     archive, write = open_archive(tmp_path, add_discards(1, 1)), FileSet.write
 
@@ -228,7 +255,7 @@ def test_a_damaged_discard_file_stops_the_compaction(tmp_path, add_discards):
 
 def test_delivery_is_confirmed_per_sender(spark, tables):
     statement = f"""
-        SELECT sender, count(*) AS sent, sent AS received, 0 AS missing, 0 AS repeated, true AS confirmed,
+        SELECT sender, count(*) AS sent, sent AS received, 0 AS missing, 0 AS repeated, NULL AS confirmed,
                'stand-in folder' AS transport
         FROM person_events WHERE {sql.VALID} GROUP BY sender"""
     assert_matches_sql(messages.publish_to_broker(spark, tables), statement, tables)

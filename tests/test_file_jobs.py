@@ -99,7 +99,7 @@ def test_unreadable_lines_reach_only_the_quarantine(spark, endpoints):
         ("a", 5, "mistyped age", '{"age":"3"}'),
     ]
     assert column(person.published(spark, endpoints), "value") == [SOUND]
-    assert column(person.stored_discards(spark, endpoints), "name") == ["Bo"]
+    assert column(person.stored_discards(spark, endpoints, job=quarantine.JOB), "name") == ["Bo"]
 
 
 def test_a_held_file_publishes_nothing_and_is_kept_unchanged(spark, endpoints):
@@ -110,11 +110,21 @@ def test_a_held_file_publishes_nothing_and_is_kept_unchanged(spark, endpoints):
         [("fifth", 5, 1, "accepted", 4), ("quarter", 4, 1, "held", 0), ("blank", 0, 0, "empty", 0)],
     )
     assert person.published(spark, endpoints).count() == 4
-    assert column(person.stored_discards(spark, endpoints), "name") == ["Bo"]
+    assert column(person.stored_discards(spark, endpoints, job=gate.JOB), "name") == ["Bo"]
     held = spark.read.parquet(endpoints.location(gate.HOLDING_PATH))
     assert [row.line for row in held.orderBy("line_no").collect()] == broken
 
 
+def test_jobs_over_a_table_of_lines_leave_the_shared_discards_alone(spark, endpoints):
+    upload(endpoints, "hr/a.jsonl", EMPTY_OFFICE)
+    new_files.route_new_files(spark, endpoints)
+    for job in (gate.gate_files, quarantine.route_with_quarantine, original_files.route_original_files):
+        job(line_table(spark, a=[SOUND] * 4 + [NO_AGE]), endpoints)
+    assert column(person.stored_discards(spark, endpoints), "name") == ["Cy"]
+    for job in (gate.JOB, quarantine.JOB, original_files.JOB):
+        assert column(person.stored_discards(spark, endpoints, job=job), "name") == ["Bo"]
+
+
 def test_copies_are_found_across_blocks_of_lines(spark):
     text = [str(number) for number in range(20)]
     swapped_blocks = text[:3] + text[7:11] + text[3:7] + text[11:]
