@@ -33,16 +33,16 @@ def queries(_args: Namespace) -> None:
     """List the ready-made queries, with what each is for and its parameters."""
     for name, function in _QUERIES.items():
         purpose = inspect.getdoc(function).splitlines()[0]
-        print(f"{name:30}{purpose}", *(f"[{parameter}]" for parameter in _defaults(name)))
+        print(f"{name:30}{purpose}", *(f"[{parameter}]" for parameter in _options(name)))
 
 
 def query(args: Namespace) -> None:
     """Run one of the ready-made queries over a folder of person tables."""
-    defaults, chosen = _defaults(args.name), {}
+    options, chosen = _options(args.name), {}
     for parameter, text in args.set:
-        if parameter not in defaults:
-            raise SystemExit(f"{args.name} has no parameter {parameter!r}; known are {list(defaults)}")
-        chosen[parameter] = date.fromisoformat(text) if isinstance(defaults[parameter], date) else text
+        if parameter not in options:
+            raise SystemExit(f"{args.name} has no parameter {parameter!r}; known are {list(options)}")
+        chosen[parameter] = date.fromisoformat(text) if options[parameter].startswith("date") else text
 
     result = _QUERIES[args.name](session(), args.data, **chosen)
     if args.output:
@@ -51,7 +51,7 @@ def query(args: Namespace) -> None:
         result.show(truncate=False)
 
 
-def _defaults(name: str) -> dict[str, date | None]:
-    """A query's optional parameters, which are days and locations."""
+def _options(name: str) -> dict[str, str]:
+    """A query's optional parameters, which are days and locations, with their declared types."""
     parameters = inspect.signature(_QUERIES[name]).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+    return {option.name: option.annotation for option in parameters if option.default is not option.empty}

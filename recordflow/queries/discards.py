@@ -56,7 +56,7 @@ FROM compared
 
 
 def flag_missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's days, flagged where it sent nothing or far less than its usual share."""
+    """Each sender's days and silences, flagged where it sent far less than its usual share."""
     return volumes.delivery_volumes(_events(spark, data_dir))
 
 
@@ -64,15 +64,20 @@ DELIVERY_VOLUMES_SQL = """
 WITH days AS (SELECT sender, arrived_at::DATE AS arrival_day, count(*) AS delivered FROM person_events GROUP BY ALL),
 calendar AS (
     SELECT sender, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS arrival_day
-    FROM (SELECT sender, min(arrival_day) AS first_day, max(max(arrival_day)) OVER () AS last_day FROM days GROUP BY 1))
-SELECT sender, arrival_day, coalesce(delivered, 0) AS records,
-       coalesce(total, 0) * (sum(records) OVER base / nullif(sum(total) OVER base, 0)) AS expected,
-       CASE WHEN records = 0 THEN 'silent'
-            WHEN records < expected / 2 AND expected - records > 3 * sqrt(expected) THEN 'low'
-            ELSE 'normal' END AS status
-FROM calendar LEFT JOIN days USING (sender, arrival_day)
-LEFT JOIN (SELECT arrival_day, sum(delivered) AS total FROM days GROUP BY 1) USING (arrival_day)
-WINDOW base AS (PARTITION BY sender ORDER BY arrival_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+    FROM (SELECT sender, min(arrival_day) AS first_day, max(max(arrival_day)) OVER () AS last_day
+          FROM days GROUP BY sender)),
+shares AS (
+    SELECT sender, arrival_day, coalesce(delivered, 0) AS sent, coalesce(total, 0) AS everyone,
+           sum(sent) OVER base / nullif(sum(total) OVER base, 0) AS share,
+           count(delivered) OVER (PARTITION BY sender ORDER BY arrival_day) AS deliveries
+    FROM calendar LEFT JOIN days USING (sender, arrival_day)
+    LEFT JOIN (SELECT arrival_day, sum(delivered) AS total FROM days GROUP BY 1) USING (arrival_day)
+    WINDOW base AS (PARTITION BY sender ORDER BY arrival_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT sender, min(arrival_day) AS first_day, max(arrival_day) AS last_day, sent AS records,
+       sum(everyone) * first(share ORDER BY arrival_day) AS expected,
+       CASE WHEN records < expected / 2 AND expected - records > 3 * sqrt(expected)
+            THEN if(records = 0, 'silent', 'low') ELSE 'normal' END AS status
+FROM shares GROUP BY sender, deliveries, sent
 """
 
 

@@ -146,16 +146,20 @@ FROM (DESCRIBE person_forms) LEFT JOIN cells ON path = column_name GROUP BY colu
 """
 
 
-def detect_field_drift(spark: SparkSession, data_dir: str, later_from: date = date(2025, 3, 22)) -> DataFrame:
-    """Which columns are left unfilled clearly more or less often in later forms than in past ones."""
+def detect_field_drift(spark: SparkSession, data_dir: str, later_from: date | None = None) -> DataFrame:
+    """Which columns are left unfilled clearly more or less often in the last week, or from a given day, than before."""
     forms = load_table(spark, data_dir, "person_forms")
+    later_from = later_from or fields.start_of_last_week(forms, "received_at") or date.today()
     return fields.field_drift(forms, F.col("received_at") < start_of(later_from))
 
 
 FIELD_DRIFT_SQL = f"""
 WITH {_CELLS},
+busy_days AS (
+    SELECT received_at::DATE AS day FROM person_forms GROUP BY day QUALIFY 10 * count(*) >= median(count(*)) OVER ()),
 gaps AS (
-    SELECT path AS field, received_at < '2025-03-22' AS past, (trim(coalesce(text, ''), ' ' || chr(9)) = '')::INT AS gap
+    SELECT path AS field, received_at < (SELECT max(day) - 6 FROM busy_days) AS past,
+           (trim(coalesce(text, ''), ' ' || chr(9)) = '')::INT AS gap
     FROM cells JOIN (SELECT form_id, received_at FROM person_forms) USING (form_id)),
 shares AS (
     SELECT field, sum(gap) FILTER (past) / count(*) FILTER (past) AS past_share,
@@ -164,7 +168,8 @@ shares AS (
     FROM gaps GROUP BY field)
 SELECT field, past_share, later_share,
        (later_share - past_share) / nullif(sqrt(pooled * (1 - pooled) * scarcity), 0) AS z_score,
-       CASE WHEN z_score >= 3.5 THEN 'worse' WHEN z_score <= -3.5 THEN 'better' ELSE 'stable' END AS drift
+       CASE WHEN past_share + later_share IS NULL THEN 'unknown'
+            WHEN z_score >= 3.5 THEN 'worse' WHEN z_score <= -3.5 THEN 'better' ELSE 'stable' END AS drift
 FROM shares
 """
 

@@ -185,9 +185,12 @@ UNLISTED_OFFICES_SQL = f"""
 WITH used AS (
     SELECT sender, office, {_BARE_OFFICE} AS bare, count(*) AS records
     FROM person_events ANTI JOIN offices USING (office) WHERE office IS NOT NULL GROUP BY ALL),
+distances AS (
+    SELECT DISTINCT bare, listed_office, damerau_levenshtein(bare, code) AS distance
+    FROM used, (SELECT {_BARE_OFFICE} AS code, office AS listed_office FROM offices) WHERE bare <> '' AND code <> ''),
 codes AS (
-    SELECT {_BARE_OFFICE} AS bare, office AS listed_office
-    FROM offices WHERE bare <> '' QUALIFY count(*) OVER (PARTITION BY bare) = 1)
+    SELECT bare, listed_office FROM distances WHERE distance <= 1
+    QUALIFY count(*) OVER (PARTITION BY bare ORDER BY distance) = 1)
 SELECT sender, office, records,
        CASE WHEN bare = '' THEN 'blank' WHEN listed_office IS NULL THEN 'unknown' ELSE 'misspelt' END AS diagnosis,
        listed_office
@@ -196,16 +199,21 @@ FROM used LEFT JOIN codes USING (bare)
 
 
 def validate_age_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events whose age can't follow from the one last reported for the same person."""
+    """The events whose age is absurd, or can't follow from the last believable one of the same person."""
     return implausible_ages(load_table(spark, data_dir, "person_events"))
 
 
 IMPLAUSIBLE_AGES_SQL = f"""
-SELECT event_id, person_id, age, lag(event_id) OVER history AS previous_id, lag(age) OVER history AS previous_age,
-       [{{'field': 'age', 'error': 'Error: implausible change'}}] AS {ERRORS}
-FROM {sql.DISTINCT_EVENTS} WHERE person_id IS NOT NULL AND age IS NOT NULL
-WINDOW history AS (PARTITION BY person_id ORDER BY arrived_at, event_id)
-QUALIFY age::HUGEINT - previous_age NOT BETWEEN 0 AND (arrived_at::DATE - lag(arrived_at::DATE) OVER history) // 365 + 1
+WITH compared AS (
+    SELECT *, age BETWEEN 16 AND 100 AS believable,
+           last_value(if(believable, {{'id': event_id, 'age': age, 'day': arrived_at::DATE}}, NULL) IGNORE NULLS)
+               OVER (PARTITION BY person_id ORDER BY arrived_at, event_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous
+    FROM {sql.DISTINCT_EVENTS} WHERE person_id IS NOT NULL AND age IS NOT NULL)
+SELECT event_id, person_id, age, previous.id AS previous_id, previous.age AS previous_age,
+       [{{'field': 'age', 'error': if(believable, 'Error: implausible change', 'Error: implausible age')}}] AS {ERRORS}
+FROM compared
+WHERE NOT believable OR age::HUGEINT - previous.age NOT BETWEEN 0 AND (arrived_at::DATE - previous.day) // 365 + 1
 """
 
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.frames import small_frame
 from recordflow.functions.fields import quoted, text_columns
 from recordflow.functions.text import is_blank
+from recordflow.functions.times import day_of
 from recordflow.operators.skew import merge_group
 
 
@@ -45,12 +47,23 @@ def field_completeness(records: DataFrame) -> DataFrame:
     return every_field.join(F.broadcast(profiles), "field", "left").fillna(0, list(counts))
 
 
+def start_of_last_week(records: DataFrame, time: str) -> date | None:
+    """The first of the last seven days of the records. None if there are none.
+
+    Days with under a tenth of the median day's records don't end the week, so that a stray date can't move it.
+    """
+    # The window holds one row per calendar day.
+    daily = records.groupBy(day_of(time).alias("day")).count().dropna()
+    busy = daily.withColumn("usual", F.median("count").over(Window.partitionBy())).where("10 * count >= usual")
+    return busy.agg(F.max("day") - 6).first()[0]
+
+
 def field_drift(records: DataFrame, is_past: Column, deviations: float = 3.5) -> DataFrame:
     """Per top-level column: its share of null, empty or blank values in past and in later records.
 
     `z_score` is the change in standard errors, from a two-proportion test, and null if a period has no records or
-    the column never varies. The `drift` is worse or better from `deviations` on, else stable. The default leaves
-    a table of a hundred steady columns about a 5% chance of any false alarm.
+    the column never varies. The `drift` is unknown if a period has no records, worse or better from `deviations` on,
+    and else stable. The default leaves a table of a hundred steady columns about a 5% chance of any false alarm.
     """
     past, is_gap = F.col("_is_past"), F.col("value").isNull() | is_blank(F.col("value"))
     values = field_values(records.withColumn("_is_past", is_past), records.columns, keep=["_is_past"])
@@ -62,7 +75,12 @@ def field_drift(records: DataFrame, is_past: Column, deviations: float = 3.5) ->
     )
     standard_error = F.sqrt(F.col("share") * (1 - F.col("share")) * F.col("scarcity"))
     z_score = F.try_divide(F.col("later_share") - F.col("past_share"), standard_error)
-    drift = F.when(z_score >= deviations, "worse").when(z_score <= -deviations, "better").otherwise("stable")
+    drift = (
+        F.when(F.col("scarcity").isNull(), "unknown")
+        .when(z_score >= deviations, "worse")
+        .when(z_score <= -deviations, "better")
+        .otherwise("stable")
+    )
     return shares.select("field", "past_share", "later_share", z_score.alias("z_score"), drift.alias("drift"))
 
 

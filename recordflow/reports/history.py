@@ -10,21 +10,27 @@ from recordflow.operators.sequences import with_nearest
 from recordflow.operators.validate import ERRORS, Check, split
 from recordflow.plans import person
 
+IMPLAUSIBLE_AGE = "Error: implausible age"
 IMPLAUSIBLE_CHANGE = "Error: implausible change"
 
 
-def implausible_ages(events: DataFrame) -> DataFrame:
-    """The events, each once, whose age is below the person's previous one or has grown faster than time allows.
+def implausible_ages(events: DataFrame, youngest: int = 16, oldest: int = 100) -> DataFrame:
+    """The events, each once, whose age is out of range, below the person's previous one, or grew faster than time.
 
+    Only an age within the range counts as the previous one, so an absurd age doesn't discredit the sound one after it.
     Gives that previous event as `previous_id` and `previous_age`. Events without a person or an age pass.
     """
     aged = events.select("person_id", *person.ARRIVAL_ORDER, "age").dropna()
-    compared = with_nearest(aged, "previous", F.struct(*person.ARRIVAL_ORDER, "age"), "person_id", person.ARRIVAL_ORDER)
+    in_range = F.col("age").between(youngest, oldest)
+    believed = F.when(in_range, F.struct(*person.ARRIVAL_ORDER, "age"))
+    compared = with_nearest(aged, "previous", believed, "person_id", person.ARRIVAL_ORDER)
 
     birthdays = F.floor(F.datediff(day_of("arrived_at"), day_of("previous.arrived_at")) / 365) + 1
-    # As a decimal, the difference between two absurd ages can't overflow.
-    growth = F.col("age").cast("decimal(20,0)") - F.col("previous.age")
-    is_implausible = F.coalesce(~growth.between(0, birthdays), F.lit(False))
-    invalid = split(compared, [Check("age", "plausibleChange", IMPLAUSIBLE_CHANGE, is_implausible)]).invalid
+    growth = F.when(in_range, F.col("age") - F.col("previous.age"))
+    checks = [
+        Check("age", "plausibleAge", IMPLAUSIBLE_AGE, ~in_range),
+        Check("age", "plausibleChange", IMPLAUSIBLE_CHANGE, F.coalesce(~growth.between(0, birthdays), F.lit(False))),
+    ]
+    invalid = split(compared, checks).invalid
     previous = F.col("previous.event_id").alias("previous_id"), F.col("previous.age").alias("previous_age")
     return invalid.select("event_id", "person_id", "age", *previous, ERRORS)

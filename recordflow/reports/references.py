@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.frames import materialize
 from recordflow.functions.times import day_of
 from recordflow.operators.skew import lookup
 from recordflow.operators.validate import Check, split
@@ -30,16 +31,43 @@ def broken_references(events: DataFrame, offices: DataFrame, registry: DataFrame
 def unlisted_offices(events: DataFrame, offices: DataFrame) -> DataFrame:
     """Each sender's office values that aren't listed, with their `records` and a `diagnosis`.
 
-    A value is `blank` if it is empty or any kind of white space, `misspelt` if it differs from exactly one code
-    only in case and white space, and else `unknown`. That code is the `listed_office`.
+    A value is `blank` if it is empty or any kind of white space. It is `misspelt` if, apart from case and white space,
+    it equals exactly one code, or equals none and is one slip away from exactly one. That code is the `listed_office`.
+    A slip is one character added, left out or changed, or two neighbours swapped. Any other value is `unknown`.
     """
     bare = F.upper(F.regexp_replace("office", r"[\t-\r\p{Z}]", "")).alias("bare")
-    codes = offices.groupBy(bare).agg(F.when(F.count("*") == 1, F.min("office")).alias("listed_office"))
+    codes = offices.select(F.col("office").alias("code"), bare).where(F.col("bare") != "")
     # Counting first leaves the joins and the regular expression one row per spelling.
     used = events.where(F.col("office").isNotNull()).groupBy("sender", "office").agg(F.count("*").alias("records"))
-    unlisted = lookup(used, offices.select("office"), ["office"], "left_anti")
+    unknown = lookup(used, offices.select("office"), ["office"], "left_anti")
+    unlisted = materialize(unknown.select("*", bare), "unlisted-offices")
 
     is_misspelt = F.col("listed_office").isNotNull()
     diagnosis = F.when(F.col("bare") == "", "blank").when(is_misspelt, "misspelt").otherwise("unknown")
-    matched = lookup(unlisted.select("*", bare), codes.where(F.col("bare") != ""), ["bare"])
+    matched = lookup(unlisted, _meant_codes(unlisted.select("bare").distinct(), codes), ["bare"])
     return matched.select("sender", "office", "records", diagnosis.alias("diagnosis"), "listed_office")
+
+
+def _meant_codes(spellings: DataFrame, codes: DataFrame) -> DataFrame:
+    """`bare` and `listed_office`. Texts one slip apart are equal once at most one character is cut from each."""
+    longest = codes.agg(F.max(F.length("bare"))).first()[0] or 0
+    typed = _variants(spellings.where(F.length("bare").between(1, longest + 1)), "typed")
+    listed = _variants(codes, "listed").withColumnRenamed("bare", "bare_code")
+    ours, theirs = F.col("typed.place"), F.col("listed.place")
+    is_swap = (F.abs(ours - theirs) == 1) & (F.col("typed.character") == F.col("listed.character"))
+    near = typed.join(listed, "variant").where((F.least(ours, theirs) == 0) | (ours == theirs) | is_swap)
+
+    def only(code: Column) -> Column:
+        return F.when(F.min(code) == F.max(code), F.min(code))
+
+    equal = F.when(F.col("bare") == F.col("bare_code"), F.col("code"))
+    return near.groupBy("bare").agg(F.coalesce(only(equal), only(F.col("code"))).alias("listed_office"))
+
+
+def _variants(texts: DataFrame, name: str) -> DataFrame:
+    """Each `bare` text as a `variant` without the `character` at each `place`, and whole at place 0."""
+    bare, place = F.col("bare"), F.col("place")
+    cut = F.struct(place, F.substr(bare, place, F.lit(1)).alias("character"))
+    variant = F.concat(F.left(bare, place - 1), F.substr(bare, place + 1))
+    placed = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(bare))))
+    return placed.withColumns({"variant": variant, name: cut}).drop("place")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from recordflow.frames import materialize
@@ -13,26 +13,45 @@ _CHANCE_DEVIATIONS = 3
 
 
 def delivery_volumes(events: DataFrame, base_days: int = 7, low_share: float = 0.5) -> DataFrame:
-    """Every sender's `records` and `status` on each day since its first delivery, days without any included.
+    """Every sender's `records` and `status` from `first_day` to `last_day`, for all days since its first delivery.
 
-    `expected` is the day's total times the sender's share of the previous `base_days`, so weekends and holidays
-    raise no alarm. The status is `silent` without records, `low` if they are below `low_share` of the expected
-    number and further from it than chance explains, and else `normal`.
+    A day with records is one row, and so is each stretch of days without any, however long. `expected` is everyone's
+    total times the sender's share of the previous `base_days`, so weekends and holidays raise no alarm. Records that
+    are below `low_share` of that and further from it than chance explains are `low`, or `silent` if there are none.
     """
-    sender_day = ["sender", "arrival_day"]
-    counts = events.withColumn("arrival_day", day_of("arrived_at")).groupBy(*sender_day)
-    daily = materialize(counts.agg(F.count("*").alias("records")), "daily-volumes")
-    totals = daily.groupBy("arrival_day").agg(F.sum("records").alias("total"))
-
-    last_day = F.lit(daily.agg(F.max("arrival_day")).first()[0]).cast("date")
-    spans = daily.groupBy("sender").agg(F.sequence(F.min("arrival_day"), last_day).alias("days"))
-    calendar = spans.select("sender", F.explode("days").alias("arrival_day"))
-    days = lookup(calendar.join(daily, sender_day, "left"), totals, ["arrival_day"]).fillna(0)
-
-    # Each window holds one row per calendar day.
-    before = Window.partitionBy("sender").orderBy("arrival_day").rowsBetween(-base_days, -1)
-    share = F.try_divide(F.sum("records").over(before), F.sum("total").over(before))
+    counts = events.groupBy("sender", day_of("arrived_at").alias("day")).agg(F.count("*").alias("records"))
+    daily = materialize(counts, "daily-volumes")
+    # Both windows hold at most one row per calendar day.
+    everyone, own = (Window.partitionBy(*key).orderBy(F.unix_date("day")) for key in ((), ("sender",)))
+
+    def base(name: str, window: WindowSpec, ending: int) -> Column:
+        return F.coalesce(F.sum(name).over(window.rangeBetween(ending - base_days + 1, ending)), F.lit(0))
+
+    totals = daily.groupBy("day").agg(F.sum("records").alias("total"))
+    whole = everyone.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    calendar = totals.withColumns(
+        {
+            "earlier": F.sum("total").over(everyone) - F.col("total"),
+            "base_before": base("total", everyone, -1),
+            "base_through": base("total", everyone, 0),
+            "grand_total": F.sum("total").over(whole),
+            "final_day": F.max("day").over(whole),
+        }
+    )
+
+    def period(first: Column, last: Column, records: Column, total: Column, share: Column) -> Column:
+        days = first.alias("first_day"), last.alias("last_day")
+        return F.struct(*days, records.cast("long").alias("records"), (total * share).alias("expected"))
+
+    day, total, since_joining = F.col("day"), F.col("total"), F.col("earlier") - F.first("earlier").over(own)
+    share_before = F.try_divide(base("records", own, -1), F.least("base_before", since_joining))
+    share_through = base("records", own, 0) / F.least("base_through", since_joining + total)
+    missed = F.coalesce(F.lead("earlier").over(own), "grand_total") - F.col("earlier") - total
+    silence = period(day + 1, F.coalesce(F.lead("day").over(own) - 1, "final_day"), F.lit(0), missed, share_through)
+    both = F.array(period(day, day, F.col("records"), total, share_before), silence)
+    periods = lookup(daily, calendar, ["day"]).withColumn("both", both).select("sender", F.inline("both"))
+
     records, expected = F.col("records"), F.col("expected")
     is_low = (records < expected * low_share) & (expected - records > _CHANCE_DEVIATIONS * F.sqrt(expected))
-    status = F.when(records == 0, "silent").when(is_low, "low").otherwise("normal")
-    return days.select(*sender_day, "records", (F.col("total") * share).alias("expected")).withColumn("status", status)
+    status = F.when(is_low & (records == 0), "silent").when(is_low, "low").otherwise("normal")
+    return periods.where(F.col("first_day") <= F.col("last_day")).withColumn("status", status)
