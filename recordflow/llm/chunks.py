@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable
+from string import punctuation
 from typing import Generic, NamedTuple, TypeVar
 
 import numpy as np
@@ -16,6 +18,7 @@ _BLANKS = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u180e\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f▁\u3000"
 )
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _LONGEST_REMEMBERED = 48
 
 
@@ -24,15 +27,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _blank_endings() -> np.ndarray:
-    """For any two successive bytes of UTF-8, whether a blank may end with them."""
+def _endings(characters: str) -> np.ndarray:
+    """For any two successive bytes of UTF-8, whether one of the characters may end with them."""
     endings = np.zeros((256, 256), bool)
-    for *leading, last in map(str.encode, _BLANKS):
+    for *leading, last in map(str.encode, characters):
         endings[leading[-1] if leading else slice(None), last] = True
     return endings
 
 
-_ENDS_BLANK = _blank_endings()
+_ENDS_BLANK, _ENDS_LETTER = _endings(_BLANKS), _endings(_LETTERS)
+
+
+def uncrossed_marks(tokens: Iterable[str]) -> bytes:
+    """The ASCII punctuation marks that follow a letter in none of the tokens."""
+    followers = set(re.findall(f"(?<=[{_LETTERS}]).", "\n".join(tokens)))
+    return "".join(mark for mark in punctuation if mark not in followers).encode()
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,13 +60,15 @@ class Chunks(NamedTuple):
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, separators: bytes) -> Chunks:
-        """Cut before each of the ASCII `separators` that doesn't follow a blank."""
+    def of(cls, texts: pa.Array, separators: bytes, marks: bytes) -> Chunks:
+        """Cut before the ASCII `separators` that follow no blank, and the ASCII `marks` that follow a Latin letter."""
         content, bounds = raw_bytes(texts)
-        found = np.flatnonzero(np.isin(content, list(separators), kind="sort"))
-        after_blank = _ENDS_BLANK[content.take(found - 2, mode="clip"), content.take(found - 1, mode="clip")]
+        is_separator, is_mark = (np.isin(np.arange(256), list(chosen)) for chosen in (separators, marks))
+        found = np.flatnonzero((is_separator | is_mark)[content])
+        preceding = content.take(found - 2, mode="clip"), content.take(found - 1, mode="clip")
+        is_safe = np.where(is_mark[content[found]], _ENDS_LETTER[preceding], ~_ENDS_BLANK[preceding])
         is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[found[~after_blank]] = is_cut[bounds] = True
+        is_cut[found[is_safe]] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         encoded = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from recordflow.llm.chunks import ChunkMemo, Chunks
+from recordflow.llm.chunks import ChunkMemo, Chunks, uncrossed_marks
 from recordflow.llm.documents import texts_of
 from recordflow.llm.tasks import Columns, map_texts
 from recordflow.llm.words import offsets
@@ -36,6 +36,7 @@ class MergeCounter:
         self._ranks: dict[str, int] = dict(zip(model.id_to_piece(ids), ranks.tolist()))
         self._alphabet = frozenset(piece for piece in self._ranks if len(piece) == 1)
         self._separators = bytes(ord(blank) for blank in " \n" if not self._is_crossed(blank.replace(" ", _SPACE)))
+        self._marks = uncrossed_marks(self._ranks)
         self._memo: ChunkMemo[int] = ChunkMemo()
 
         everything = "".join(self._ranks)
@@ -52,7 +53,7 @@ class MergeCounter:
 
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        chunks = Chunks.of(spaced, self._separators)
+        chunks = Chunks.of(spaced, self._separators, self._marks)
         counts = np.array(self._memo.values(chunks.distinct, lambda new: map(self._count_chunk, new)), np.int64)
         return np.diff(offsets(counts[chunks.codes])[chunks.bounds])
 

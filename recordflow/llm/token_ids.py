@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from recordflow.llm.chunks import ChunkMemo, Chunks, raw_bytes
+from recordflow.llm.chunks import ChunkMemo, Chunks, raw_bytes, uncrossed_marks
 from recordflow.llm.documents import texts_of
 from recordflow.llm.tasks import Columns, map_texts
 from recordflow.llm.words import offsets, owners, places
@@ -30,7 +30,7 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._separators = b" \n" if _keeps_words_apart(json.loads(self._definition)) else b""
+        self._cuts = _safe_cuts(json.loads(self._definition))
         self._memo: ChunkMemo[bytes] = ChunkMemo()
 
     @cached_property
@@ -44,7 +44,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each."""
-        chunks = Chunks.of(texts, self._separators)
+        chunks = Chunks.of(texts, *self._cuts)
         encoded = pa.array(self._memo.values(chunks.distinct, self._encode_chunks), pa.large_binary())
         content, bounds = raw_bytes(encoded.take(chunks.codes))
         return content.view(ID_TYPE), np.diff(bounds[chunks.bounds]) // ID_TYPE.itemsize
@@ -56,19 +56,18 @@ class Encoder:
                 yield pack(f"<{len(encoding)}I", *encoding.ids)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a word's ids don't depend on its neighbours, as under the usual byte-level split pattern."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+def _safe_cuts(definition: dict) -> tuple[bytes, bytes]:
+    """The separators and marks that end a word whatever surrounds it. Only the byte-level split pattern has any."""
+    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", ())
+    keeps_words_apart = (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition.get("added_tokens", ())
-        )
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(character.isspace() for token in added for character in token["content"])
     )
+    return (b" \n", uncrossed_marks(token["content"] for token in added)) if keeps_words_apart else (b"", b"")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recordflow.llm import queries
@@ -18,7 +19,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_same_rows, database
 
 TOKENIZER = tokenizer_file(queries.PACKING_TOKENIZER)
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "\xa0", "\u2028", "\u3000", "\x85", "the", "'s", "é", "12", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u2028\u3000\x85é×ª.,'_", "  ", "\r\n", "the", "'s", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

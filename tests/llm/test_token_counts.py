@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, odd_rows
 from tests.support import assert_same_rows, database, physical_plan
 
 MODEL = tokenizer_file(queries.COUNTING_TOKENIZER)
-FRAGMENTS = [" ", "   ", "\n", "\r\n", "\t", "▁", "\xa0", "the", "a", "é", ");", "<s>", "<0x41>", "🙂", "\U000e0001"]
+FRAGMENTS = [*" \n\t▁\xa0aé×.,'_🙂\U000e0001", "   ", "\r\n", "the", "ing", ");", "<s>", "<0x41>"]
 
 
 @pytest.fixture(scope="module")
