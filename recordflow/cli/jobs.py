@@ -15,6 +15,7 @@ from recordflow.cli.common import add_command, endpoint_options, endpoints, repo
 from recordflow.frames import small_frame
 from recordflow.jobs import event_tables, publishing
 from recordflow.jobs.archive import DiscardArchive
+from recordflow.jobs.erasure import erase_persons
 from recordflow.jobs.gate import gate_files
 from recordflow.jobs.new_files import route_new_files
 from recordflow.jobs.original_files import route_original_files
@@ -31,7 +32,7 @@ def add_commands(commands) -> None:
     with_input.add_argument("--input", required=True, help="path of the Parquet table to read, below the base")
 
     add_command(commands, new_files, endpoint_options())
-    for action in (original_files, gate, quarantine, publish_changes, merge_registry):
+    for action in (original_files, gate, quarantine, publish_changes, merge_registry, store_events, erase):
         add_command(commands, action, with_input)
 
     schema_option = {"default": person.EVENT_COLUMNS, "help": "all columns of the events that were discarded"}
@@ -85,6 +86,17 @@ def merge_registry(args: Namespace) -> None:
     report(persons=_tally(registry.outcomes(), "outcome"))
 
 
+def store_events(args: Namespace) -> None:
+    """Replace the tables of valid events and of discards, laid out by arrival day."""
+    run = event_tables.route_to_tables(_input(args), endpoints(args))
+    report(stored={delivery.sink: delivery.records for delivery in run.deliveries})
+
+
+def erase(args: Namespace) -> None:
+    """Erase from both event tables the persons whose deletion a message log asks for."""
+    report(erased=erase_persons(_input(args), endpoints(args)))
+
+
 def replay(args: Namespace) -> None:
     """Apply a table of staff corrections to the stored discards, and publish those that now pass."""
     fixes = _input(args)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from recordflow.formats import find_format
 from recordflow.functions.times import day_of, start_of
 from recordflow.operators.add_fields import NewField, add_fields
 from recordflow.operators.validate import ERRORS, Validation, error_list, validate
@@ -65,14 +64,19 @@ def versioned_discards(events: DataFrame, validations: Sequence[Validation], rul
     return validate(with_arrival_day(events).withColumn("rule_version", F.lit(rule_version)), validations).invalid
 
 
-def discard_table(location: str) -> FileSet:
+def day_table(location: str) -> FileSet:
     return FileSet(location, partition_by=[DAY])
 
 
+def event_table(endpoints: Endpoints, sink: str) -> FileSet:
+    """One of the two tables that `route_to_tables` writes."""
+    return day_table(endpoints.location(TABLES_PATH + sink))
+
+
 def store_discards(events: DataFrame, location: str, validations: Sequence[Validation], rule_version: str) -> None:
     """Replace the whole discard table."""
     discards = versioned_discards(events, validations, rule_version)
-    discard_table(location).write(discards.hint("rebalance", DAY), OVERWRITE)
+    day_table(location).write(discards.hint("rebalance", DAY), OVERWRITE)
 
 
 def backfill_discards(
@@ -86,15 +90,19 @@ def backfill_discards(
     """Validate the events of some days again, replace only those days of the table, and count their discards."""
     arrived_at = F.col("arrived_at")
     chosen = events.where((arrived_at >= start_of(first_day)) & (arrived_at < start_of(last_day + timedelta(1))))
+    days = (str(first_day + timedelta(offset)) for offset in range((last_day - first_day).days + 1))
+    discards = versioned_discards(chosen, validations, rule_version)
+    return replace_days(day_table(location), discards.hint("rebalance", DAY), days)
+
+
+def replace_days(table: FileSet, rows: DataFrame, days: Iterable[str]) -> int:
+    """Make `rows` all that a table holds for `days`, and count them. The files of other days stay untouched."""
     written = Observation()
-    discards = versioned_discards(chosen, validations, rule_version).hint("rebalance", DAY)
-    only_written_days = find_format("PARQUET").with_options({"partitionOverwriteMode": "dynamic"})
-    table = replace(discard_table(location), format=only_written_days)
-    watched = discards.observe(written, F.collect_set(F.col(DAY).cast("string")).alias("days"))
-    stored = table.write(watched, OVERWRITE)
-
-    # A dynamic overwrite skips days without new rows, where the old discards would otherwise stay.
-    days = {str(first_day + timedelta(offset)) for offset in range((last_day - first_day).days + 1)}
-    for day in sorted(days.difference(written.get["days"])):
-        FileSet(join_path(location, f"{DAY}={day}")).write(discards.drop(DAY).limit(0), OVERWRITE)
+    only_written_days = replace(table, format=table.format.with_options({"partitionOverwriteMode": "dynamic"}))
+    watched = rows.observe(written, F.collect_set(F.col(DAY).cast("string")).alias("days"))
+    stored = only_written_days.write(watched, OVERWRITE)
+
+    # A dynamic overwrite skips days without new rows, where the old ones would otherwise stay.
+    for day in sorted(set(days).difference(written.get["days"])):
+        FileSet(join_path(table.location, f"{DAY}={day}")).write(rows.drop(DAY).limit(0), OVERWRITE)
     return stored

@@ -1,4 +1,4 @@
-"""Raw uploads, kept line by line in `person_lines`."""
+"""Raw uploads, kept line by line in `person_lines` and `partner_lines`."""
 
 from __future__ import annotations
 
@@ -194,5 +194,14 @@ def sample_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_unusual_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each file that passes the gate is from its sender's usual file, and in what respect."""
-    profiles = materialize(file_profiles(_lines(spark, data_dir)), "file-profiles")
+    return _scored_files(_lines(spark, data_dir))
+
+
+def score_partner_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files of the partners' drop folder pass the rules but look like a faulty export, and in what respect."""
+    return _scored_files(load_table(spark, data_dir, "partner_lines"))
+
+
+def _scored_files(lines: DataFrame) -> DataFrame:
+    profiles = materialize(file_profiles(lines), "file-profiles")
     return score_files(profiles, materialize(usual_profiles(profiles), "usual-profiles"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from recordflow.frames import labelled, reused
 from recordflow.functions.times import start_of
 from recordflow.jobs import event_tables
+from recordflow.jobs.chained import REVIEW_CHAIN, run_chain
+from recordflow.jobs.erasure import erase_persons
 from recordflow.jobs.registry import Registry
 from recordflow.jobs.replay import replay_discards
 from recordflow.operators.validate import ERROR_TYPE, ERRORS, Validation
@@ -41,6 +43,38 @@ def route_events_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.select("sink", "arrival_day", "event_id", *person.FIELDS, ERRORS, "dt")
 
 
+def erase_deleted_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the two stored tables hold after the delete requests in `topic_log` have been honoured."""
+    endpoints = Endpoints.scratch(spark)
+    run = event_tables.route_to_tables(load_table(spark, data_dir, "person_events"), endpoints)
+    erase_persons(load_table(spark, data_dir, "topic_log"), endpoints)
+    tables = labelled({sink: run.stored(sink) for sink in (person.OK_SINK, person.KO_SINK)}, "sink")
+    return tables.select("sink", "event_id", "arrived_at", *person.FIELDS)
+
+
+EVENTS_AFTER_ERASURE_SQL = f"""
+SELECT {_SINK} AS sink, event_id, arrived_at, name, age, office
+FROM person_events ANTI JOIN (SELECT * FROM topic_log WHERE topic = 'person' AND msg_value IS NULL AND msg_key <> '')
+    ON name = msg_key AND arrived_at <= logged_at
+"""
+
+
+def run_chained_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the events through intake, staff check and review, each reading the files of the one before."""
+    events = load_table(spark, data_dir, "person_events").select("event_id", *person.FIELDS)
+    ends = run_chain(spark, REVIEW_CHAIN, Endpoints.scratch(spark), inputs={"events": events})
+    return ends.select("flow", F.col("sink").alias("branch"), *events.columns, ERRORS)
+
+
+CHAIN_OUTCOMES_SQL = f"""
+SELECT flow, if(len(found) = 0, 'ok', 'ko') AS branch, event_id, name, age, office, nullif(found, []) AS {ERRORS}
+FROM (SELECT *, CASE WHEN name IS NULL THEN 'intake' WHEN {sql.VALID} THEN 'staff' ELSE 'review' END AS flow,
+             CASE flow WHEN 'intake' THEN {sql.errors(sql.null("name"))} WHEN 'staff' THEN []
+                       ELSE {sql.errors(sql.empty("name"), sql.empty("office"), sql.null("office"))} END AS found
+      FROM person_events)
+"""
+
+
 def route_events_in_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both branches with a single scan and a single commit, as two partitions of one table."""
     events = load_table(spark, data_dir, "person_events")
@@ -169,7 +203,7 @@ def backfill_discard_days(
     event_tables.store_discards(events, location, person.VALIDATIONS, "old")
     event_tables.backfill_discards(events, location, STRICTER_VALIDATIONS, "new", first_day, last_day)
     columns = f"arrival_day date, event_id bigint, rule_version string, {ERRORS} array<{ERROR_TYPE}>"
-    return event_tables.discard_table(location).read(spark, columns)
+    return event_tables.day_table(location).read(spark, columns)
 
 
 _STRICTER_ERRORS = sql.errors(

@@ -130,6 +130,12 @@ def test_a_streams_discards_can_be_replayed(spark, launch_on, feed, endpoints):
     assert column(person.published(spark, endpoints), "key") == ["1", "3"]
 
 
+def test_stored_events_can_be_erased(spark, launch_on, feed):
+    assert launch_on(feed, "store-events") == {"stored": {"raw-ok": 2, "raw-ko": 3}}
+    requests = frame(spark, [(0, "person", 0, march(2), "Ada", None)], SCHEMAS["topic_log"])
+    assert launch_on(requests, "erase") == {"erased": {"raw-ok": 2, "raw-ko": 3}}
+
+
 def test_backfill_takes_its_rules_from_a_file(spark, launch_on, feed, endpoints, tmp_path):
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps([{"field": "contact", "validations": ["notNull"]}]))

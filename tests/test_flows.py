@@ -14,6 +14,7 @@ from recordflow import Dataflow, Endpoints, FileFormat, SinkFailure, SpecError,
 from recordflow.frames import MAX_CACHE_BYTES
 from recordflow.functions.derived import expression
 from recordflow.functions.rules import in_range
+from recordflow.jobs.chained import REVIEW_CHAIN, run_chain
 from recordflow.jobs.configured import run_flow_table, run_flows
 from recordflow.operators.validate import with_error_list
 from recordflow.plans import person
@@ -21,8 +22,10 @@ from recordflow.plans.spec import FileSink, Flow, Source, flow_specs
 from recordflow.session import derived_session
 from recordflow.streaming.routing import watch_flow
 from tests.support import (
+    EMPTY,
     EMPTY_OFFICE,
     NO_AGE,
+    NULL,
     SOUND,
     assert_same_rows,
     blocked,
@@ -271,6 +274,24 @@ def test_flows_that_share_a_folder_run_in_order(spark, endpoints):
     assert [delivery.records for delivery in outcomes[1].deliveries] == [0, 2]
 
 
+def test_a_chain_of_flows_passes_records_on_unchanged_and_without_their_old_errors(spark, endpoints):
+    odd = ' "a", \\N\r\n\N{SNOWMAN} '
+    rows = [(1, None, None, ""), (2, odd, 3, None), (3, odd, None, "RIO"), (4, "", None, None), (5, "Ada", 3, "")]
+    people = frame(spark, rows, "event_id bigint, name string, age bigint, office string")
+    people.write.parquet(endpoints.location(person.EVENTS_PATH))
+    assert_same_rows(
+        run_chain(spark, REVIEW_CHAIN, endpoints),
+        [
+            ("intake", "ko", *rows[0], [("name", NULL)]),
+            ("staff", "ok", *rows[1], None),
+            ("review", "ok", *rows[2], None),
+            ("review", "ko", *rows[3], [("name", EMPTY), ("office", NULL)]),
+            ("review", "ko", *rows[4], [("office", EMPTY)]),
+        ],
+    )
+    assert spark.read.parquet(endpoints.location("/data/review/ok")).columns == people.columns
+
+
 def test_every_source_can_go_through_the_same_steps_and_sinks(spark, endpoints, caplog):
     upload(endpoints, "agency.jsonl", SOUND, SOUND, NO_AGE)
     files = {person.SOURCE: "people.jsonl", "agency": "agency.jsonl"}

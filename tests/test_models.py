@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from recordflow.models.file_profiles import file_profiles, score_files, usual_profiles
 from recordflow.models.office import OfficeModel
 from recordflow.queries import discards, lines
+from recordflow.queries import sql_parts as sql
 from recordflow.sources.tables import load_table, table_path
 from tests.awkward_tables import SCHEMAS
-from tests.support import SOUND, assert_matches_sql, assert_same_rows, bag, database, events, frame, march
+from tests.support import SOUND, assert_matches_sql, assert_same_rows, bag, data_dir, database, events, frame, march
 
 LABELLED = "(SELECT DISTINCT * FROM person_events SEMI JOIN offices USING (office))"
 
@@ -117,3 +118,15 @@ def test_planted_files_rank_first_for_the_right_reason(spark):
     profiles = file_profiles(frame(spark, rows, SCHEMAS["person_lines"]))
     unusual = score_files(profiles, usual_profiles(profiles)).where("unusual")
     assert_same_rows(unusual.select("file_name", "measure"), [(name, name) for name in planted])
+
+
+def test_about_an_eighth_of_the_partners_files_is_flagged_and_among_them_all_with_absurd_ages(spark):
+    folder = data_dir("sf0.1")
+    scores = lines.score_partner_files(spark, folder).collect()
+    flagged = {row.file_name for row in scores if row.unusual}
+    absurd = f"""
+        SELECT file_name FROM {sql.parsed("partner_lines", "line")}
+        GROUP BY file_name HAVING median(age) NOT BETWEEN 16 AND 100"""
+    expected = {name for (name,) in database(folder).sql(absurd).fetchall()} & {row.file_name for row in scores}
+    assert expected and expected <= flagged
+    assert 0.09 < len(flagged) / len(scores) < 0.18

@@ -22,6 +22,7 @@ SIZE_DEPENDENT = {
     lines.measure_file_novelty: lines.FILE_NOVELTY_SQL,
     lines.route_without_resent_files: lines.ORIGINAL_FILE_ACCOUNTS_SQL,
     messages.publish_changes_only: messages.CHANGE_MESSAGES_SQL,
+    stores.erase_deleted_persons: stores.EVENTS_AFTER_ERASURE_SQL,
     validation.diagnose_unlisted_offices: validation.UNLISTED_OFFICES_SQL,
     validation.invalid_by_key: validation.EVENTS_WITHOUT_VALID_KEY_SQL,
     validation.validate_age_history: validation.IMPLAUSIBLE_AGES_SQL,
@@ -51,6 +52,7 @@ STATEMENTS = {
     stores.backfill_discard_days: stores.BACKFILLED_DISCARDS_SQL,
     stores.replay_fixed_discards: stores.REPLAYED_DISCARDS_SQL,
     stores.route_events_in_one_pass: stores.ROUTED_EVENTS_SQL,
+    stores.run_chained_flows: stores.CHAIN_OUTCOMES_SQL,
     stores.upsert_valid_persons: stores.MERGED_REGISTRY_SQL,
     stores.write_discards_in_formats: stores.DISCARDS_BY_FORMAT_SQL,
     stores.write_discards_save_modes: stores.DISCARDS_BY_SAVE_MODE_SQL,
