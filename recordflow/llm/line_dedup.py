@@ -54,9 +54,14 @@ def remove_repeated_lines(
     spark, keeper = docs.sparkSession, {"smallest": F.min, "largest": F.max}[keep_in]
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.struct("*").alias("original"))
 
-    with temporary_table(_suspects(texts_of(docs), min_length, max_filter_bytes), "suspected-lines") as suspects:
+    def confirm(suspects: DataFrame) -> DataFrame:
         counted = suspects.distinct().groupBy("digest").agg(F.count("*").alias("n"), keeper("doc_id").alias("keeper"))
-        confirmed = materialize(counted.where(F.col("n") >= min_documents).drop("n"), "repeated-lines")
+        return counted.where(F.col("n") >= min_documents).drop("n")
+
+    with (
+        temporary_table(_suspects(texts_of(docs), min_length, max_filter_bytes), "suspected-lines") as suspects,
+        temporary_table(confirm(suspects), "repeated-lines") as confirmed,
+    ):
         if confirmed.count() <= max_broadcast_lines:
             keepers = spark.sparkContext.broadcast({bytes(digest): doc_id for digest, doc_id in confirmed.collect()})
             rewritten = text_function(
