@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ _WEIGHT_OF_A_SET = 256
 _LINK_COLUMNS = "`left` long, `right` long"
 
 _Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+_Report = Callable[[pa.Table, _Pairs], Columns]
 
 
 def similar_groups(
@@ -51,12 +51,14 @@ def similar_groups(
         def stored(rows: DataFrame, purpose: str) -> DataFrame:
             return tables.enter_context(temporary_table(rows, purpose))
 
-        profiles = stored(set_profiles(texts, similarity), "shingle-sets").withColumn("doc_id", F.col("key.doc_id"))
+        def join(tiles: DataFrame, report: _Report, ddl: str) -> DataFrame:
+            return _join_tiles(texts, similarity, stored(tiles, "tiles"), report, ddl)
+
+        profiles = stored(set_profiles(texts, similarity), "shingle-sets").select("*", "key.*")
         linkable = profiles.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
         collapsed = linkable.groupBy("digest", "size").agg(F.min("key").alias("key"), F.count("*").alias("copies"))
-        sets = stored(collapsed, "distinct-sets").withColumn("doc_id", F.col("key.doc_id"))
-        members = _members(stored(sets.join(anchors(linkable), "doc_id"), "anchored-sets"), lane_weight)
-        join = partial(_join_tiles, texts, similarity)
+        sets = stored(collapsed, "distinct-sets").select("*", "key.*")
+        members = _members(stored(sets.join(anchors(linkable), "content"), "anchored-sets"), lane_weight)
 
         originals = sets.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("right"))
         copies = lookup(linkable.select("digest", F.col("doc_id").alias("left")), originals, ["digest"], "inner")
@@ -143,9 +145,7 @@ def _unsettled_tiles(members: DataFrame, components: DataFrame, lane_weight: int
     ).select("anchor", "tile", "key")
 
 
-def _join_tiles(
-    texts: DataFrame, similarity: Similarity, tiles: DataFrame, report: Callable[[pa.Table, _Pairs], Columns], ddl: str
-) -> DataFrame:
+def _join_tiles(texts: DataFrame, similarity: Similarity, tiles: DataFrame, report: _Report, ddl: str) -> DataFrame:
     """Bring each tile its texts, find its similar pairs, and return what `report` makes of them."""
 
     def join(tile: pa.Table) -> Columns:
@@ -154,16 +154,19 @@ def _join_tiles(
         tree = SignatureTree(np.concatenate(sets), np.array(list(map(len, sets))))
         return report(tile, tree.similar_pairs(similarity.percent))
 
-    tiles = materialize(tiles, "tiles")
     needed = sift(texts, tiles, "key").dropDuplicates(["key"])
     return map_groups(tiles.join(needed, "key"), ["anchor", "tile"], join, ddl)
 
 
 def _forest(tile: pa.Table, pairs: _Pairs) -> Columns:
-    """At most one link per document, which together connect what the pairs connect."""
-    doc_ids, labels = tile["key"].combine_chunks().field("doc_id").to_numpy(), np.arange(len(tile))
+    """Link each document to the smallest that it reaches within the tile.
+
+    That doesn't depend on the order of the rows, so the links of a repeated task fit those already fetched.
+    """
+    doc_ids, nodes = np.unique(tile["key"].combine_chunks().field("doc_id"), return_inverse=True)
+    labels = np.arange(len(doc_ids))
     for left, right in pairs:
-        unite(labels, left, right)
+        unite(labels, nodes[left], nodes[right])
     linked = doc_ids != doc_ids[labels]
     return doc_ids[linked], doc_ids[labels[linked]]
 

@@ -2,7 +2,7 @@
 
 Under any fixed order of shingles, the first few that two similar sets have in common lie near the front of both. So
 only those prefixes are shuffled. A block is named after its anchor, and holds the documents that have a prefix
-shingle whose smallest holder is that anchor. Near copies share hundreds of such shingles but only a few anchors.
+shingle whose holder of least hash is that anchor. Near copies share hundreds of such shingles but only a few anchors.
 """
 
 from __future__ import annotations
@@ -92,20 +92,21 @@ def set_profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def anchors(profiles: DataFrame) -> DataFrame:
-    """`doc_id` and the `anchors` of its blocks, for the documents that may be similar to another.
+    """The `anchors` of the blocks of each text that may be similar to another, by the hash of its `content`.
 
-    Similar documents share `least_shared` prefix shingles, so each can ignore one fewer than that. It ignores those
-    with the most holders, which leaves most documents that merely share a passage without any block.
+    Similar texts share `least_shared` prefix shingles, so each can ignore one fewer than that. It ignores those with
+    the most holders, which leaves most texts that merely share a passage without any block. Texts whose hashes
+    collide only get each other's blocks as well.
     """
-    held = profiles.select("doc_id", F.explode("prefix").alias("shingle"))
-    counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("anchor"))
+    held = profiles.select("content", F.explode("prefix").alias("shingle"))
+    counted = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("content").alias("anchor"))
     shared = lookup(held, counted.where(F.col("holders") > 1), ["shingle"], "inner")
     commonest_first = F.sort_array(F.collect_set(F.struct("holders", "shingle", "anchor")), asc=False)["anchor"]
-    needs = profiles.groupBy("doc_id").agg(F.min("least_shared").alias("least_shared"))
+    needs = profiles.groupBy("content").agg(F.min("least_shared").alias("least_shared"))
     return (
-        shared.groupBy("doc_id")
+        shared.groupBy("content")
         .agg(commonest_first.alias("anchors"))
-        .join(needs, "doc_id")
+        .join(needs, "content")
         .where(F.size("anchors") >= F.col("least_shared"))
-        .select("doc_id", F.array_distinct(F.slice("anchors", "least_shared", F.size("anchors"))).alias("anchors"))
+        .select("content", F.array_distinct(F.slice("anchors", "least_shared", F.size("anchors"))).alias("anchors"))
     )
