@@ -44,7 +44,7 @@ class OfficeModel:
         Both are null only if the model was trained on nothing.
         """
         event = ["event_id", *keep]
-        clues = lookup(_clues(events, *keep), self.table.read(), _CLUE)
+        clues = lookup(_clues(events, *keep), self.table.read(), _CLUE, costly=True)
         # Decimal sums don't depend on the order of addition, so near ties always fall the same way.
         odds = (F.col("weight") * F.col("chance") / (1 - F.col("chance"))).cast("decimal(18,9)")
         votes = clues.groupBy(*event, "office").agg(F.sum(odds).alias("odds"))
@@ -98,5 +98,5 @@ def _chances(counts: DataFrame) -> DataFrame:
 
     chance = (F.col("hits") + F.col("strength") * F.col("share")) / (F.col("total") + F.col("strength"))
     # There are only seven kinds.
-    judged = lookup(clues, shares, ["office"]).join(F.broadcast(kinds), "feature")
+    judged = lookup(clues, shares, ["office"], costly=True).join(F.broadcast(kinds), "feature")
     return judged.select(*_CLUE, "office", F.least(chance, F.lit(_MAX_CHANCE)).alias("chance"))

@@ -74,19 +74,24 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", *, costly: bool = False
+) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with one row per key.
 
     A table within the session's broadcast limit is broadcast. Beyond it, the rows of each hot key are salted
     and only that key's table row is repeated per salt. Adaptive skew handling can't be relied on here, since
     it doesn't apply when the table comes straight from an aggregation.
 
-    `how` is inner, left, left_semi or left_anti.
+    `how` is inner, left, left_semi or left_anti. `costly` rows, such as those from a shuffle, are stored before they
+    are sampled for hot keys, so that they are computed once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be a {how} join")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(key), how)
+    if costly:
+        rows = materialize(rows, "lookup")
 
     # Both sides must hash a key alike, so it is widened to their common type first.
     common = rows.select(*key).union(table.select(*key)).schema

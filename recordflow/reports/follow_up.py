@@ -54,7 +54,7 @@ def resend_chains(events: DataFrame) -> DataFrame:
 
     # Only the resent events, a small part of all, take part in the repeated joins.
     claims = deliveries.where(F.col("parent").isNotNull()).distinct()
-    resent = lookup(claims, every_event.select(F.col("event_id").alias("parent")), ["parent"], "left_semi")
+    resent = lookup(claims, every_event.select(F.col("event_id").alias("parent")), ["parent"], "left_semi", costly=True)
     placed = find_roots(resent.withColumnRenamed("event_id", "node"))
 
     chains = placed.groupBy("root").agg(

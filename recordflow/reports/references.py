@@ -18,7 +18,7 @@ def broken_references(events: DataFrame, offices: DataFrame, registry: DataFrame
     """The events, with their errors, that name an unknown or closed office or an unknown person. Null passes."""
     listed_offices = offices.select("office", "closed_on", F.lit(True).alias("_office_listed"))
     listed_persons = registry.select("person_id", F.lit(True).alias("_person_id_listed"))
-    joined = lookup(lookup(events, listed_offices, ["office"]), listed_persons, ["person_id"])
+    joined = lookup(lookup(events, listed_offices, ["office"]), listed_persons, ["person_id"], costly=True)
 
     def listed(field: str) -> Check:
         return Check(field, "listed", UNKNOWN_VALUE, F.col(field).isNotNull() & F.isnull(f"_{field}_listed"))
@@ -39,7 +39,7 @@ def unlisted_offices(events: DataFrame, offices: DataFrame) -> DataFrame:
     codes = offices.select(F.col("office").alias("code"), bare).where(F.col("bare") != "")
     # Counting first leaves the joins and the regular expression one row per spelling.
     used = events.where(F.col("office").isNotNull()).groupBy("sender", "office").agg(F.count("*").alias("records"))
-    unknown = lookup(used, offices.select("office"), ["office"], "left_anti")
+    unknown = lookup(used, offices.select("office"), ["office"], "left_anti", costly=True)
     unlisted = materialize(unknown.select("*", bare), "unlisted-offices")
 
     is_misspelt = F.col("listed_office").isNotNull()

@@ -85,6 +85,12 @@ def test_a_salted_lookup_equals_a_plain_join(large_scale, how):
     assert bag(joined) == bag(rows.join(table, "key", how))
 
 
+def test_costly_rows_are_computed_once_although_they_are_sampled(large_scale):
+    counted = large_scale.range(100).groupBy("id").count()
+    joined = lookup(counted, large_scale.range(10), ["id"], "inner", costly=True)
+    assert joined.count() == 10 and "Aggregate" not in physical_plan(joined)
+
+
 def test_a_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), ["id"], "full")
