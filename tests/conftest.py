@@ -12,7 +12,7 @@ from tests.support import data_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session that retries failed tasks, as a cluster does.
+    """A session that retries failed tasks, as a cluster does, and is tuned to start many small jobs quickly.
 
     Its time zone changes its clocks during the tables' month, so any reliance on it shows.
     """
@@ -20,6 +20,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
