@@ -6,12 +6,11 @@ import os
 import re
 from collections.abc import Callable, Iterable
 from string import punctuation
-from typing import Generic, NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-
-Value = TypeVar("Value")
+import pyarrow.compute as pc
 
 # Unicode white space, and the block that stands for a space in sentence-piece vocabularies.
 _BLANKS = (
@@ -20,6 +19,7 @@ _BLANKS = (
 )
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _LONGEST_REMEMBERED = 48
+_CHUNKS_PER_CALL = 2_048
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,7 +55,7 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Chunks(NamedTuple):
     """Text `i` is the concatenation of the `distinct` chunks that `codes[bounds[i]:bounds[i + 1]]` name."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -72,31 +72,26 @@ class Chunks(NamedTuple):
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         encoded = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return cls(distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))
-
-
-class ChunkMemo(Generic[Value]):
-    """Remembers results for short chunks in two generations of bounded size. Chunks in use move to the newer one."""
-
-    def __init__(self, generation_size: int = 500_000):
-        self._generation_size = generation_size
-        self._newer: dict[str, Value] = {}
-        self._older: dict[str, Value] = {}
-
-    def values(self, chunks: list[str], compute: Callable[[list[str]], Iterable[Value]]) -> list[Value]:
-        if len(self._newer) >= self._generation_size:
-            self._newer, self._older = {}, self._newer
-        newer, older = self._newer, self._older
-        values = list(map(newer.get, chunks))
-        unknown = []
-        for place in [place for place, value in enumerate(values) if value is None]:
-            if (value := older.pop(chunks[place], None)) is None:
-                unknown.append(place)
-            else:
-                values[place] = newer[chunks[place]] = value
-        for place, value in zip(unknown, compute([chunks[place] for place in unknown]), strict=True):
-            values[place] = value
-            if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                newer[chunks[place]] = value
+        return cls(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))
+
+
+class ChunkMemo:
+    """Remembers the results for the `size` short chunks that were used last, in two compact Arrow arrays."""
+
+    def __init__(self, value_type: pa.DataType, size: int = 750_000):
+        self._size, self._chunks, self._values = size, pa.array([], pa.large_string()), pa.array([], value_type)
+
+    def values(self, chunks: pa.Array, compute: Callable[[list[str]], list]) -> pa.Array:
+        """The result for each of the distinct `chunks`. `compute` gets those that aren't remembered."""
+        places = pc.index_in(self._chunks, chunks)
+        is_used, known = places.is_valid(), places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(chunks)), known)
+        portions = (chunks.take(unknown[at:][:_CHUNKS_PER_CALL]) for at in range(0, len(unknown), _CHUNKS_PER_CALL))
+        computed = (pa.array(compute(some.to_numpy(False).tolist()), self._values.type) for some in portions)
+        order = np.argsort(np.concatenate([known, unknown]))
+        values = pa.concat_arrays([self._values.filter(is_used), *computed]).take(order)
+
+        is_short, is_unused = pc.less_equal(pc.binary_length(chunks), _LONGEST_REMEMBERED), pc.invert(is_used)
+        self._chunks = pa.concat_arrays([chunks.filter(is_short), self._chunks.filter(is_unused)])[: self._size]
+        self._values = pa.concat_arrays([values.filter(is_short), self._values.filter(is_unused)])[: self._size]
         return values

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.llm.collision_index import CollisionIndex
-from recordflow.llm.tasks import arrow_schema, ship_library, to_batch
+from recordflow.llm.tasks import arrow_schema, prepare_workers, to_batch
 from recordflow.llm.words import starts_run
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -30,7 +30,7 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < recall < 1:
         raise ValueError("k must be positive, and recall between 0 and 1")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     indexed, asking, schema = _usable(vectors), _usable(queries), arrow_schema(_FOUND)
     shards, blocks = _part_count(vectors, part_values), _part_count(queries, part_values)
 

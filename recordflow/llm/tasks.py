@@ -22,12 +22,23 @@ from recordflow.session import scratch_folder
 from recordflow.storage import locate
 
 SLICE_BYTES = 4 * 2**20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 """Equally long columns, in the order of the schema that they are returned under."""
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library and, unless the session has its own bound, make Arrow batches no larger than a slice.
+
+    The executor and its worker each hold several copies of a batch, outside the heap.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, SLICE_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable by Python workers, so that it needn't be installed on the executors."""
     shipped, package = _shipped(spark.sparkContext), Path(__file__).parents[1]
     if shipped or not package.is_dir():
@@ -72,8 +83,8 @@ def to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def slice_bounds(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows with about `SLICE_BYTES` of text each. A text is never cut."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES
-    return runs(filled)
+    sizes = pc.binary_length(texts).to_numpy()
+    return runs((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)
 
 
 def runs(values: np.ndarray) -> Iterator[slice]:
@@ -90,9 +101,21 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """Stream each partition's batches through `function`."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
-    return rows.mapInArrow(lambda batches: (to_batch(columns, schema) for columns in function(batches)), ddl)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from (to_batch(columns, schema) for columns in function(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, ddl)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow's and NumPy's allocators would each keep what an earlier task needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
@@ -102,7 +125,7 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], dd
 
 def map_groups(rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
     """Apply `function` to all rows of each key at once. The caller sees to it that groups are bounded."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def apply(group: pa.Table) -> pa.Table:
@@ -113,7 +136,7 @@ def map_groups(rows: DataFrame, key: Sequence[str], function: Callable[[pa.Table
 
 def text_function(spark: SparkSession, function: Callable[..., Columns], ddl: str) -> Callable[..., Column]:
     """A column function that gives a struct per row. Its first argument is a text that is never null."""
-    ship_library(spark)
+    prepare_workers(spark)
     schema = arrow_schema(ddl)
 
     def apply(*arguments: pa.Array) -> pa.Array:

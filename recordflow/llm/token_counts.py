@@ -37,7 +37,7 @@ class MergeCounter:
         self._alphabet = frozenset(piece for piece in self._ranks if len(piece) == 1)
         self._separators = bytes(ord(blank) for blank in " \n" if not self._is_crossed(blank.replace(" ", _SPACE)))
         self._marks = uncrossed_marks(self._ranks)
-        self._memo: ChunkMemo[int] = ChunkMemo()
+        self._memo = ChunkMemo(pa.int64())
 
         everything = "".join(self._ranks)
         probes = [_NORMALIZATION_PROBE, everything[:5_000], "\U0010fffd\U0010fffc"]
@@ -54,7 +54,7 @@ class MergeCounter:
     def count_texts(self, texts: pa.Array) -> np.ndarray:
         spaced = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         chunks = Chunks.of(spaced, self._separators, self._marks)
-        counts = np.array(self._memo.values(chunks.distinct, lambda new: map(self._count_chunk, new)), np.int64)
+        counts = self._memo.values(chunks.distinct, lambda new: list(map(self._count_chunk, new))).to_numpy()
         return np.diff(offsets(counts[chunks.codes])[chunks.bounds])
 
     def _count_chunk(self, chunk: str) -> int:

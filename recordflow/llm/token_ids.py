@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 from struct import pack
@@ -22,8 +21,6 @@ from recordflow.llm.words import offsets, owners, places
 ID_TYPE = np.dtype("<u4")
 """How ids are laid out in a binary column."""
 
-_CHUNKS_PER_CALL = 2_048
-
 
 class Encoder:
     """Gives the ids of the tokenizers library, asking it only once for each distinct word where that is safe."""
@@ -31,7 +28,7 @@ class Encoder:
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._cuts = _safe_cuts(json.loads(self._definition))
-        self._memo: ChunkMemo[bytes] = ChunkMemo()
+        self._memo = ChunkMemo(pa.large_binary())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -45,15 +42,13 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each."""
         chunks = Chunks.of(texts, *self._cuts)
-        encoded = pa.array(self._memo.values(chunks.distinct, self._encode_chunks), pa.large_binary())
+        encoded = self._memo.values(chunks.distinct, self._encode_chunks)
         content, bounds = raw_bytes(encoded.take(chunks.codes))
         return content.view(ID_TYPE), np.diff(bounds[chunks.bounds]) // ID_TYPE.itemsize
 
-    def _encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[start : start + _CHUNKS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield pack(f"<{len(encoding)}I", *encoding.ids)
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
 
 def _safe_cuts(definition: dict) -> tuple[bytes, bytes]:

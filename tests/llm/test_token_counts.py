@@ -55,9 +55,9 @@ def test_the_memo_keeps_chunks_in_use_and_forgets_the_others():
 
     def compute(chunks):
         computed.extend(chunks)
-        return map(len, chunks)
+        return list(map(len, chunks))
 
-    memo = ChunkMemo(generation_size=2)
-    for rare in ("a", "bb", "ccc", "a"):
-        assert memo.values(["common", rare], compute) == [6, len(rare)]
-    assert computed == ["common", "a", "bb", "ccc", "a"]
+    memo = ChunkMemo(pa.int64(), size=3)
+    for rare in ("a", "bb", "a", "ccc", "bb"):
+        assert memo.values(pa.array([rare, "common"], pa.large_string()), compute).to_pylist() == [len(rare), 6]
+    assert computed == ["a", "common", "bb", "ccc", "bb"]
