@@ -1,4 +1,4 @@
-"""Tables from 64-bit hashes to rows of integers, stored as sorted arrays in shard files that workers memory-map.
+"""Tables from 64-bit hashes to rows of integers, stored as shards of sorted arrays in files that workers memory-map.
 
 A hash picks its shard by its remainder and a bucket of about a dozen entries by its leading bits. Only the bits after
 those are stored, so an absent hash is taken for a present one about once in 2**28 lookups with 32-bit remainders,
@@ -8,7 +8,7 @@ however large the table is, and never with 64-bit ones. Rows repeat a lot, so an
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -21,61 +21,78 @@ _ENTRIES_PER_BUCKET = 16
 _HEADER_WORDS = 8
 
 
-def shard_content(hashes: np.ndarray, columns: Sequence[np.ndarray], remainder_bytes: int) -> bytes:
-    """A shard file: the length and item size of four arrays, then each of them, aligned to 8 bytes."""
+def shard_content(shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray], remainder_bytes: int) -> bytes:
+    """A shard as 8-byte words, less the final zero byte, which `write_raw` supplies. Shards can follow each other.
+
+    Its header holds its number, its bucket bits, the size of a row number, where each of its four arrays starts, and
+    where the last one ends.
+    """
     order = np.argsort(hashes)
     bits = max(1, (len(hashes) // _ENTRIES_PER_BUCKET).bit_length())
-    buckets, remainders = _split(hashes[order], bits, remainder_bytes)
+    buckets, remainders = _split(hashes[order], np.uint64(bits), remainder_bytes)
     directory = np.searchsorted(buckets, np.arange(2**bits + 1)).astype(np.uint32)
     distinct, numbers = np.unique(sort_key(columns), return_inverse=True)
     example = np.empty(len(distinct), np.intp)
     example[numbers] = np.arange(len(numbers))
     rows = np.column_stack([column[example] for column in columns]).astype(np.uint64)
 
-    arrays = (directory, remainders, narrow(numbers)[order], rows.ravel())
-    header = np.array([(len(array), array.itemsize) for array in arrays], np.uint64)
-    return b"".join(array.tobytes() + bytes(-array.nbytes % 8) for array in (header, *arrays))
+    arrays = (directory, remainders, narrow(numbers)[order], rows)
+    padded = [array.tobytes() + bytes(-array.nbytes % 8) for array in arrays]
+    starts = np.cumsum([8 * _HEADER_WORDS, *map(len, padded)])
+    return b"".join([np.array([shard, bits, arrays[2].itemsize, *starts], np.uint64).tobytes(), *padded, bytes(7)])
 
 
-def _split(hashes: np.ndarray, bits: int, remainder_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _split(hashes: np.ndarray, bits: np.ndarray, remainder_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     remainders = (hashes << bits) >> (64 - 8 * remainder_bytes)
-    return (hashes >> (64 - bits)).astype(np.intp), remainders.astype(f"u{remainder_bytes}")
-
-
-@lru_cache(maxsize=768)
-def _mapped(path: str) -> list[np.ndarray]:
-    """The arrays of a shard file. All workers of a machine share its pages."""
-    content, arrays, start = np.memmap(path, np.uint8, "r"), [], 8 * _HEADER_WORDS
-    for length, item_size in np.frombuffer(content, np.uint64, _HEADER_WORDS).reshape(-1, 2).tolist():
-        arrays.append(np.frombuffer(content, f"u{item_size}", length, start))
-        start += -(-length * item_size // 8) * 8
-    return arrays
+    return (hashes >> (64 - bits)).view(np.int64), remainders.astype(f"u{remainder_bytes}", copy=False)
 
 
-def _search(path: str, hashes: np.ndarray, width: int) -> np.ndarray:
-    directory, stored, numbers, rows = _mapped(path)
-    buckets, remainders = _split(hashes, len(directory).bit_length() - 1, stored.itemsize)
-    place, end = directory[buckets].astype(np.intp), directory[buckets + 1]
-    for power in reversed(range(int((end - place).max()).bit_length())):
-        probe = place + 2**power
-        place = np.where((probe < end) & (stored.take(probe, mode="clip") <= remainders), probe, place)
-    found = (place < end) & (stored.take(place, mode="clip") == remainders)
-    return rows.reshape(-1, width).take(numbers.take(place, mode="clip"), axis=0) * found[:, None]
+@lru_cache(maxsize=16)
+def _mapped(paths: tuple[str, ...], shards: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The files' words, the number of each shard's file, and each shard's layout. Workers share the pages."""
+    found = (path if os.path.isabs(path) else SparkFiles.get(path) for path in paths)
+    files = [np.asarray(np.memmap(path, np.uint64, "r")) for path in found if os.path.getsize(path)]
+    file_numbers, layouts = np.full(shards, len(files)), np.zeros((6, shards), np.int64)
+    for number, words in enumerate(files):
+        start = 0
+        while start < words.nbytes:
+            shard, bits, number_bytes, *arrays, end = words[start // 8 :][:_HEADER_WORDS].tolist()
+            file_numbers[shard], layouts[:, shard] = number, [bits, number_bytes, *(start + at for at in arrays)]
+            start += end + 8
+    return files, narrow(file_numbers), layouts
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """Rows of `width` integers. A shard's path is absolute, or relative to the files that Spark hands out."""
+    """Rows of `width` integers. A file's path is absolute, or relative to the files that Spark hands out."""
 
-    paths: Mapping[int, str]
+    paths: tuple[str, ...]
     shards: int
     width: int
+    remainder_bytes: int
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """The columns of each hash's row, or zeros where it has none."""
-        rows = np.zeros((len(hashes), self.width), np.uint64)
-        for shard, places in by_shard(hashes % np.uint64(self.shards)):
-            if path := self.paths.get(shard):
-                file = path if os.path.isabs(path) else SparkFiles.get(path)
-                rows[places] = _search(file, hashes[places], self.width)
-        return rows.T
+        """The columns of each hash's row, or zeros where it has none. All shards of a file are searched at once."""
+        files, file_numbers, layouts = _mapped(self.paths, self.shards)
+        shards, rows = (hashes % np.uint64(self.shards)).view(np.int64), np.zeros((self.width, len(hashes)), np.uint64)
+        for number, places in by_shard(file_numbers[shards]):
+            if number < len(files):
+                found, starts = self._search(files[number], layouts.take(shards[places], axis=1), hashes[places])
+                rows[:, places[found]] = files[number][starts + np.arange(self.width)[:, None]]
+        return rows
+
+    def _search(self, words: np.ndarray, layouts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes a file holds, by a binary search of each one's bucket, and at which words their rows start."""
+        bits, number_bytes, directory_at, remainders_at, numbers_at, rows_at = layouts
+        buckets, remainders = _split(hashes, bits.view(np.uint64), self.remainder_bytes)
+        directory, stored = words.view(np.uint32), words.view(remainders.dtype)
+        first, slot = remainders_at // self.remainder_bytes, directory_at // 4 + buckets
+        place, end = first + directory[slot], first + directory[slot + 1]
+        for power in reversed(range(int((end - place).max()).bit_length())):
+            probe = place + 2**power
+            place += 2**power * ((probe < end) & (stored.take(probe, mode="clip") <= remainders))
+
+        found = np.flatnonzero((place < end) & (stored[place] == remainders))
+        size, at = number_bytes[found], (numbers_at + (place - first) * number_bytes)[found]
+        numbers = (words.view(np.int64)[at >> 3] >> 8 * (at & 7)) & ((1 << 8 * size) - 1)
+        return found, rows_at[found] // 8 + numbers * self.width

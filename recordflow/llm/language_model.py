@@ -9,10 +9,9 @@ makes no large group.
 from __future__ import annotations
 
 import json
+import math
 import posixpath
-import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,13 +29,19 @@ from recordflow.llm.tallies import PARCELS, Exchange, Tally, narrow
 from recordflow.llm.tasks import Columns, as_uri, map_groups, map_texts
 from recordflow.llm.words import Words, hash_rows, hash_strings, places, sums_by_text
 from recordflow.session import scratch_folder
-from recordflow.storage import create_text, join_path, literal_pattern, qualified_path, read_text
+from recordflow.storage import create_text, join_path, literal_pattern, locate, qualified_path, read_text
 
+MAX_COPY_BYTES = "spark.recordflow.maxModelCopyBytes"
+"""Session setting: the largest folder of a model that is copied to every machine because they haven't mounted it."""
+
+_DEFAULT_MAX_COPY_BYTES = 64 * 2**30
 # Id 0 stands for every unknown word, and id 1 for the places before a text's start.
 _START, _FIRST_WORD_ID = 1, 2
 # The end token is spelt like no word can be.
 _END = pa.array([""])
-_FILES = "part string, shard long, content binary"
+_FILES = "part string, content binary"
+# Words are told apart by their whole hash, the far more numerous grams by a part of it.
+_WORD_BYTES, _GRAM_BYTES = 8, 4
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 
@@ -44,8 +49,8 @@ _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 class LanguageModel:
     """A trained model. Only these few numbers and paths travel to the workers, which map the files themselves.
 
-    A row of `vocabulary` is a word's id and count. A row of `grams[k - 1]` is a k-gram's adjusted count and, as a
-    context, the total of its continuations and how many of them have a count of 1, of 2, and of more.
+    A row of `vocabulary` is a word's id and count. A row of `grams[k - 1]` is a k-gram's adjusted count and, below
+    the highest order, the total of its continuations and how many of them have a count of 1, of 2, and of more.
     """
 
     tokens: int
@@ -58,11 +63,12 @@ class LanguageModel:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> LanguageModel:
         facts = json.loads(read_text(spark, join_path(location, "model.json")))
-        words = _shard_paths(spark, join_path(location, facts.pop("words_folder")))
-        grams, shards = _shard_paths(spark, join_path(location, facts.pop("grams_folder"))), facts.pop("gram_shards")
+        words = _files(spark, join_path(location, facts.pop("words_folder")), ["words"])
+        order, shards = len(facts["discounts"]), facts.pop("gram_shards")
+        grams = _files(spark, join_path(location, facts.pop("grams_folder")), range(1, order + 1))
         return cls(
-            vocabulary=HashArrays(words["words"], facts.pop("word_shards"), 2),
-            grams=[HashArrays(grams[str(k + 1)], shards, 5) for k in range(len(facts["discounts"]))],
+            vocabulary=HashArrays(*words, facts.pop("word_shards"), 2, _WORD_BYTES),
+            grams=[HashArrays(paths, shards, 5 if k < order else 1, _GRAM_BYTES) for k, paths in enumerate(grams, 1)],
             **facts,
         )
 
@@ -80,20 +86,26 @@ class LanguageModel:
         hashes, codes, lengths = _tokens(texts)
         ids, counts = self.vocabulary.lookup(hashes)
         base = np.log10((counts + 1) / (self.tokens + self.distinct_tokens + 1))
-        probabilities = self._probabilities(narrow(ids)[codes], lengths)
+        probabilities = self._probabilities(narrow(np.append(ids, np.uint64(_START))), codes, lengths)
         known = sums_by_text((counts > 0)[codes], lengths).astype(np.int64)
         return lengths, known, sums_by_text(base[codes], lengths), sums_by_text(np.log10(probabilities), lengths)
 
-    def _probabilities(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Interpolate from the uniform distribution upwards. The gram ending at a token is the next one's context."""
-        columns = [np.append(column, column.dtype.type(_START)) for column in _windows(ids, lengths, len(self.grams))]
-        previous = np.where(places(lengths) == 0, len(ids), np.arange(len(ids)) - 1)
+    def _probabilities(self, ids: np.ndarray, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Interpolate from the uniform distribution upwards. The gram ending at a token is the next one's context.
+
+        The last of the distinct `ids` is `_START`. It makes up one last gram, the context at the start of a text.
+        """
+        columns = [np.append(column, ids[-1]) for column in _windows(ids[codes], lengths, len(self.grams))]
+        previous = np.where(places(lengths) == 0, len(codes), np.arange(len(codes)) - 1)
         probability, context, of_token = 1 / (self.distinct_tokens + 1), np.array(self.empty_context)[:, None], 0
         for order, (table, discounts) in enumerate(zip(self.grams, self.discounts), 1):
-            found = table.lookup(hash_rows(columns[-order:]))
+            if order == 1:
+                found = table.lookup(hash_rows([ids]))[:, np.append(codes, -1)]
+            else:
+                found = table.lookup(hash_rows(columns[-order:]))
             count = found[0, :-1]
             kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
-            total, freed = context[0][of_token], np.dot(discounts, context[1:])[of_token]
+            total, freed = context[0][of_token], sum(map(np.multiply, discounts, context[1:]))[of_token]
             probability = np.where(total > 0, (kept + freed * probability) / np.maximum(total, 1), probability)
             context, of_token = found[1:], previous
         return probability
@@ -116,7 +128,7 @@ def train(
     words_folder, grams_folder = (posixpath.basename(scratch_folder(spark, part)) for part in ("words", "grams"))
 
     tokens, distinct, word_shards = _write_vocabulary(texts, join_path(location, words_folder), shard_entries)
-    vocabulary = HashArrays(_shard_paths(spark, join_path(location, words_folder))["words"], word_shards, 2)
+    vocabulary = HashArrays(*_files(spark, join_path(location, words_folder), ["words"]), word_shards, 2, _WORD_BYTES)
     exchange = Exchange(tokens // shard_entries + 1, fan_out)
     summaries = _write_grams(texts, vocabulary, order, exchange, join_path(location, grams_folder))
 
@@ -168,10 +180,10 @@ def _write_vocabulary(texts: DataFrame, folder: str, shard_entries: int) -> tupl
             shard, ranked = group["shard"][0].as_py(), group.sort_by([("n", "descending"), ("word", "ascending")])
             hashes, totals = (ranked[name].to_numpy().view(np.uint64) for name in ("word", "n"))
             ids = _FIRST_WORD_ID + shard + shards * np.arange(len(group), dtype=np.uint64)
-            return ["words"], [shard], [shard_content(hashes, [ids, totals], remainder_bytes=8)]
+            return ["words"], [shard_content(shard, hashes, [ids, totals], _WORD_BYTES)]
 
         sharded = counts.withColumn("shard", F.pmod("word", F.lit(shards)))
-        write_raw(map_groups(sharded, ["shard"], number, _FILES), folder, ["part", "shard"])
+        write_raw(_in_few_files(map_groups(sharded, ["shard"], number, _FILES), shards), folder, ["part"])
     return tokens, distinct, shards
 
 
@@ -183,12 +195,15 @@ def _write_grams(texts: DataFrame, vocabulary: HashArrays, order: int, exchange:
         ids = narrow(vocabulary.lookup(hashes)[0])[codes]
         return exchange.parcels(Tally(_windows(ids, lengths, order), [np.ones(len(ids), np.uint8)]))
 
+    def stored(parcels: DataFrame) -> DataFrame:
+        return _in_few_files(exchange.receive(parcels, _gram_files, _FILES), exchange.shards)
+
     parcels = map_texts(texts, count, PARCELS)
-    files = exchange.receive(parcels, _gram_files, _FILES)
+    files = stored(parcels)
     for _ in range(order - 1):
         parcels = exchange.receive(parcels, partial(_lower_order, exchange), PARCELS)
-        files = files.union(exchange.receive(parcels, _gram_files, _FILES))
-    write_raw(files, folder, ["part", "shard"])
+        files = files.union(stored(parcels))
+    write_raw(files, folder, ["part"])
 
     summaries = np.zeros((order, 6), np.int64)
     if vocabulary.paths:
@@ -199,6 +214,11 @@ def _write_grams(texts: DataFrame, vocabulary: HashArrays, order: int, exchange:
     return summaries
 
 
+def _in_few_files(contents: DataFrame, shards: int) -> DataFrame:
+    """A lookup visits every file, and one task writes each. The square root keeps both their number and size small."""
+    return contents.coalesce(math.isqrt(shards) + 1)
+
+
 def _lower_order(exchange: Exchange, _shard: int, grams: Tally) -> Columns:
     keys, (count, *_) = grams.take(grams.sums[0] > 0)
     zero = np.zeros(len(count), np.uint8)
@@ -208,11 +228,10 @@ def _lower_order(exchange: Exchange, _shard: int, grams: Tally) -> Columns:
 
 
 def _gram_files(shard: int, grams: Tally) -> Columns:
-    count, *as_context = grams.sums
-    content = shard_content(hash_rows(grams.keys), [count, *(as_context or [np.zeros_like(count)] * 4)], 4)
+    count, content = grams.sums[0], shard_content(shard, hash_rows(grams.keys), grams.sums, _GRAM_BYTES)
     figures = [int(count.sum()), *(int(np.count_nonzero(kind)) for kind in (count, *(count == n for n in range(1, 5))))]
     summary = json.dumps({"k": len(grams.keys), "figures": figures})
-    return [str(len(grams.keys)), "summary"], [shard, 0], [content, summary.encode()]
+    return [str(len(grams.keys)), "summary"], [content, summary.encode()]
 
 
 def _discounts(counts_of_counts: np.ndarray) -> list[float]:
@@ -224,14 +243,16 @@ def _discounts(counts_of_counts: np.ndarray) -> list[float]:
     return discounts.tolist() if (discounts > 0).all() else _FALLBACK_DISCOUNTS
 
 
-def _shard_paths(spark: SparkSession, folder: str) -> dict[str, dict[int, str]]:
-    """Where workers find each part's shards: in place if the folder is mounted, or else among Spark's own files."""
+def _files(spark: SparkSession, folder: str, parts: Iterable) -> list[tuple[str, ...]]:
+    """Where workers find each part's files: in place if the folder is mounted, or else among Spark's own files."""
     folder = qualified_path(spark, folder)
-    is_mounted = folder.startswith("file:")
-    if not is_mounted:
+    prefix = "file:"
+    if not folder.startswith(prefix):
+        file_system, path = locate(spark, folder)
+        size = file_system.getContentSummary(path).getLength()
+        if size > int(spark.conf.get(MAX_COPY_BYTES, str(_DEFAULT_MAX_COPY_BYTES))):
+            raise ValueError(f"{folder} has {size} bytes; mount it on all machines, or raise {MAX_COPY_BYTES}")
         spark.sparkContext.addFile(as_uri(spark, folder), recursive=True)
-    paths = defaultdict(dict)
-    for path in list_files(spark, folder, "part=*/shard=*/part-*"):
-        relative, part, shard = re.search(r"/([^/]+/part=(\w+)/shard=(\d+)/[^/]+)$", path).groups()
-        paths[part][int(shard)] = path.removeprefix("file:") if is_mounted else relative
-    return paths
+        prefix = posixpath.dirname(folder) + "/"
+    listed = (list_files(spark, folder, f"part={part}/part-*") for part in parts)
+    return [tuple(file.removeprefix(prefix) for file in files) for files in listed]

@@ -30,16 +30,25 @@ def narrow(values: np.ndarray) -> np.ndarray:
 
 def sort_key(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One integer per row that orders and distinguishes the rows exactly as their unsigned columns do."""
-    key = columns[0].astype(np.uint64)
-    for column in columns[1:]:
-        bits = int(column.max(initial=0)).bit_length()
+    widths = [int(column.max(initial=0)).bit_length() for column in columns]
+    key = _ranks(columns[0]) if sum(widths) > 64 else columns[0].astype(np.uint64)
+    for column, bits in zip(columns[1:], widths[1:]):
         if int(key.max(initial=0)).bit_length() + bits > 64:
-            key = np.unique(key, return_inverse=True)[1].view(np.uint64)
+            key = _ranks(key)
         key <<= bits
         key |= column
     return key
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the distinct ones. Within a small range, that takes no sorting."""
+    if values.max() > 16 * len(values):
+        return np.unique(values, return_inverse=True)[1].view(np.uint64)
+    occurs = np.zeros(int(values.max()) + 1, bool)
+    occurs[values] = True
+    return np.cumsum(occurs, dtype=np.uint32)[values] - np.uint64(1)
+
+
 def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard number that occurs, with the places where it does in ascending order."""
     shards = narrow(shards)

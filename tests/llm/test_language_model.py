@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 
 from recordflow.llm import queries
 from recordflow.llm.hash_arrays import HashArrays, shard_content
-from recordflow.llm.language_model import LanguageModel, train
+from recordflow.llm.language_model import MAX_COPY_BYTES, LanguageModel, train
 from recordflow.llm.tallies import Tally
+from recordflow.session import derived_session
 from tests.llm.corpus import documents, odd_rows, prose, words
 from tests.support import database
 
@@ -83,8 +84,15 @@ def test_a_tally_is_summed_and_survives_packing(rows):
 def test_mapped_arrays_find_what_was_stored_and_nothing_else(tmp_path, entries, remainder_bytes):
     hashes = np.random.default_rng(0).integers(0, 2**64, 2 * entries, np.uint64)
     columns = [np.arange(1, entries + 1, dtype=np.uint64) % modulus + 1 for modulus in (7, 1_000)]
-    (tmp_path / "shard").write_bytes(shard_content(hashes[:entries], columns, remainder_bytes))
-    found = HashArrays({0: str(tmp_path / "shard")}, shards=1, width=2).lookup(hashes)
+    members = {shard: np.flatnonzero(hashes[:entries] % 5 == shard) for shard in (3, 0, 4, 1, 2)}
+    contents = [
+        shard_content(shard, hashes[own], [column[own] for column in columns], remainder_bytes) + b"\0"
+        for shard, own in members.items()
+        if len(own)
+    ]
+    for number in range(2):
+        (tmp_path / str(number)).write_bytes(b"".join(contents[number::2]))
+    found = HashArrays(tuple(map(str, tmp_path.iterdir())), 5, 2, remainder_bytes).lookup(hashes)
     assert np.array_equal(found[:, :entries], columns) and not found[:, entries:].any()
 
 
@@ -103,10 +111,14 @@ def test_scores_equal_the_textbook_model(spark, order, layout):
 def test_a_model_on_a_file_system_that_workers_have_not_mounted_is_handed_out(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
     rows = [(number, prose(number, 30, vocabulary=20)) for number in range(20)]
-    train(documents(spark, rows), location="viewfs://models/all/a model", shard_entries=10)
-    in_place = LanguageModel.load(spark, str(tmp_path / "a model"))
+    location = "viewfs://models/all/a model"
+    model = train(documents(spark, rows), location=location, shard_entries=10)
     expected = list(PlainModel([text for _, text in rows], 3).scores(rows))
+    assert_same_scores(model.score(documents(spark, rows)), expected)
+    in_place = LanguageModel.load(spark, str(tmp_path / "a model"))
     assert in_place.score_texts(pa.array([rows[0][1]]))[3] == pytest.approx([expected[0][4]])
+    with pytest.raises(ValueError, match="mount it"):
+        LanguageModel.load(derived_session(spark, {MAX_COPY_BYTES: "100"}), location)
 
 
 def test_empty_tables(spark):
