@@ -28,7 +28,7 @@ from recordflow.llm.raw_files import list_files, write_raw
 from recordflow.llm.tallies import PARCELS, Exchange, Tally, narrow
 from recordflow.llm.tasks import Columns, as_uri, map_groups, map_texts
 from recordflow.llm.words import Words, hash_rows, hash_strings, places, sums_by_text
-from recordflow.session import scratch_folder
+from recordflow.session import overridden, scratch_folder
 from recordflow.storage import create_text, join_path, literal_pattern, locate, qualified_path, read_text
 
 MAX_COPY_BYTES = "spark.recordflow.maxModelCopyBytes"
@@ -43,6 +43,8 @@ _FILES = "part string, content binary"
 # Words are told apart by their whole hash, the far more numerous grams by a part of it.
 _WORD_BYTES, _GRAM_BYTES = 8, 4
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+# Frees the word count's shuffle files before the much larger n-gram count starts, rather than at some later time.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -127,7 +129,8 @@ def train(
     # Spark hands out folders under their last name, which must therefore differ between models.
     words_folder, grams_folder = (posixpath.basename(scratch_folder(spark, part)) for part in ("words", "grams"))
 
-    tokens, distinct, word_shards = _write_vocabulary(texts, join_path(location, words_folder), shard_entries)
+    with overridden(spark, _FREE_SHUFFLES):
+        tokens, distinct, word_shards = _write_vocabulary(texts, join_path(location, words_folder), shard_entries)
     vocabulary = HashArrays(*_files(spark, join_path(location, words_folder), ["words"]), word_shards, 2, _WORD_BYTES)
     exchange = Exchange(tokens // shard_entries + 1, fan_out)
     summaries = _write_grams(texts, vocabulary, order, exchange, join_path(location, grams_folder))
