@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.tasks import Columns, map_partitions
+from recordflow.operators.skew import shuffle_partitions
 
 DOCUMENTS_PER_STREAM = 10_000
 _BINS_PER_STREAM = 2**36
@@ -80,7 +81,9 @@ def best_fit(pieces: DataFrame, streams: int, capacity: int = 2048, open_bins: i
     stream = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(streams))
     dealt = pieces.drop("sequence_id", "offset").select(stream.alias("stream"), F.struct("*").alias("row"))
     arrival = (F.desc("row.length"), "row.doc_id", "row.piece")
-    ordered = dealt.repartition("stream").sortWithinPartitions("stream", *arrival)
+    # Streams are about as many as tasks, so hashing them would give some tasks several and others none.
+    in_turn = dealt.repartitionById(min(streams, shuffle_partitions(pieces.sparkSession)), F.col("stream").cast("int"))
+    ordered = in_turn.sortWithinPartitions("stream", *arrival)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         current = bins = None
