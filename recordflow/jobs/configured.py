@@ -11,7 +11,6 @@ from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.errors import SpecError
@@ -125,8 +124,7 @@ def _parsed_uploads(
             paths[source.schema].add(source.path)
     parsed = {}
     for schema, patterns in paths.items():
-        is_selected = F.greatest(F.lit(False), *map(is_upload, sorted(patterns)))
-        records = parse_lines(uploads.lines(spark).where(is_selected), schema, keep=ORIGIN)
+        records = parse_lines(uploads.lines(spark).where(is_upload(*sorted(patterns))), schema, keep=ORIGIN)
         parsed[schema] = tables.enter_context(temporary_table(records, "parsed-uploads"))
     return parsed
 

@@ -50,7 +50,7 @@ def job_session(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` while a streaming query starts. The query keeps its own copy of them."""
+    """Apply `settings` to the jobs that run within the block."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():

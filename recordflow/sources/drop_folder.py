@@ -21,9 +21,11 @@ ORIGIN = ("folder", "file_name")
 _EVERY_FOLDER = "*"
 
 
-def is_upload(pattern: str) -> Column:
+def is_upload(*patterns: str) -> Column:
     """Whether a row's whole `folder/file_name` matches a pattern in which only `*` is special: any slashless text."""
-    parts = pattern.split("/")
+    if middle := len(patterns) // 2:
+        return is_upload(*patterns[:middle]) | is_upload(*patterns[middle:])
+    parts = patterns[0].split("/")
     matches = F.lit(len(parts) == len(ORIGIN))
     for name, part in zip(ORIGIN, parts):
         if part != "*":
