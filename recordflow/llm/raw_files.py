@@ -1,14 +1,23 @@
-"""Binary files written through Spark's commit protocol, so that retried tasks leave nothing twice."""
+"""Binary files, read in bounded memory and written through Spark's commit protocol, which makes retries safe."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import io
+import re
+from collections.abc import Mapping, Sequence
+from string import punctuation
+from typing import BinaryIO
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.session import side_by_side
 from recordflow.storage import join_path, literal_pattern, locate
 
+_RENAMES_AT_A_TIME = 16
+
 
 def write_raw(rows: DataFrame, location: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
     """Write the bytes of each row's `content`, followed by a zero byte, to a folder that doesn't exist yet.
@@ -23,3 +32,36 @@ def list_files(spark: SparkSession, location: str, pattern: str) -> list[str]:
     """The full paths that `pattern` matches below `location`."""
     file_system, path = locate(spark, join_path(literal_pattern(location), pattern))
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
+def give_ending(spark: SparkSession, location: str, ending: str) -> None:
+    """Replace the `.txt` of the files that `write_raw` left directly in `location`."""
+
+    def rename(files: Sequence[str]) -> None:
+        for file in files:
+            file_system, path = locate(spark, file)
+            if not file_system.rename(path, locate(spark, file.removesuffix(".txt") + ending)[1]):
+                raise OSError(f"could not give {file} the ending {ending}")
+
+    written = list_files(spark, location, "part-*.txt")
+    shares = [written[first::_RENAMES_AT_A_TIME] for first in range(min(len(written), _RENAMES_AT_A_TIME))]
+    side_by_side(spark, rename, shares, _RENAMES_AT_A_TIME)
+
+
+def read_raw(spark: SparkSession, location: str, held_bytes: int) -> DataFrame:
+    """A row for `open_raw` per file below `location`: its `path` and `uri`, and its `content` up to `held_bytes`."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(literal_pattern(location)).withColumn("uri", F.col("_metadata.file_path"))
+    # Spark tests the length before it opens a file.
+    held = files.where(F.col("length") <= held_bytes).select("path", "uri", "content")
+    streamed = files.where(F.col("length") > held_bytes).select("path", "uri")
+    return held.unionByName(streamed, allowMissingColumns=True)
+
+
+def open_raw(file: Mapping) -> BinaryIO:
+    """The bytes of a row of `read_raw`. If Spark didn't bring them, the worker streams them from the storage."""
+    if file["content"] is not None:
+        return io.BytesIO(file["content"])
+    # Unlike Hadoop, Arrow knows S3 by one scheme only, and wants everything beyond ASCII escaped.
+    file_system, path = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(file["uri"], punctuation)))
+    return file_system.open_input_stream(path, compression=None)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.frames import materialize, temporary_table
-from recordflow.llm.raw_files import list_files, write_raw
+from recordflow.llm.raw_files import give_ending, open_raw, read_raw, write_raw
 from recordflow.llm.tasks import SLICE_BYTES, Columns, map_partitions
 from recordflow.llm.warc_format import (
     RESPONSE_HEADERS,
@@ -30,7 +30,6 @@ from recordflow.llm.warc_format import (
     response_payload,
 )
 from recordflow.operators.skew import lookup
-from recordflow.storage import literal_pattern, locate
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _SEGMENTS = "origin string, number long, fields map<string, string>, file string, block binary"
@@ -71,23 +70,23 @@ def write_archive(
     with temporary_table(shared, "shared-payloads") as originals:
         members = map_partitions(lookup(captures, originals, ["digest"]), render, "content binary")
         write_raw(members, location, rows_per_file=max(1, file_bytes // segment_bytes))
-    for file in list_files(pages.sparkSession, location, "part-*.txt"):
-        file_system, path = locate(pages.sparkSession, file)
-        file_system.rename(path, locate(pages.sparkSession, file.removesuffix(".txt") + ".warc.gz")[1])
+    give_ending(pages.sparkSession, location, ".warc.gz")
 
 
-def read_archive(spark: SparkSession, location: str) -> DataFrame:
+def read_archive(spark: SparkSession, location: str, held_bytes: int = 128 * 2**20) -> DataFrame:
     """One row per logical record of the plain or gzipped WARC files below `location`, with its decoded `payload`.
 
     Only segments are shuffled: they are grouped by their origin's id, ordered by number, and checked against the total
-    length. Chunked framing is removed after that, since a chunk may straddle segments. A task holds one file at a time.
+    length. Chunked framing is removed after that, since a chunk may straddle segments.
+
+    Spark fetches a file of up to `held_bytes` whole. A larger one, as crawlers write them, is streamed record by record
+    through Arrow's client for its storage, which must then be usable on the executors. The result is the same.
 
     Nothing is skipped. A record with a missing or conflicting segment, a wrong length or digest, or broken framing has
     a `problem` instead of a payload, and so has one more row for a file that can't be read to its end. A segment stored
     twice counts once, but a first segment stored twice gives two records. Revisits have no payload.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(literal_pattern(location)).select("path", "content")
+    files = read_raw(spark, location, held_bytes)
     whole = map_partitions(files, lambda batches: _batches(_whole_records(_rows(batches))), _RECORDS)
     segments = map_partitions(files, lambda batches: _batches(_segments(_rows(batches))), _SEGMENTS)
     ordered = segments.repartition("origin").sortWithinPartitions("origin", "number")
@@ -191,10 +190,15 @@ def _origin(fields: dict[str, str]) -> str | None:
     return None
 
 
+def _stored_records(file: dict) -> Iterator[tuple[dict[str, str], bytes]]:
+    with open_raw(file) as stream:
+        yield from parse_records(stream)
+
+
 def _whole_records(files: Iterable[dict]) -> Iterator[tuple]:
     for file in files:
         try:
-            for fields, block in parse_records(file["content"]):
+            for fields, block in _stored_records(file):
                 if not _origin(fields):
                     yield _record(fields, file["path"], [block])
         except Damaged as error:
@@ -204,7 +208,7 @@ def _whole_records(files: Iterable[dict]) -> Iterator[tuple]:
 def _segments(files: Iterable[dict]) -> Iterator[tuple]:
     for file in files:
         try:
-            for fields, block in parse_records(file["content"]):
+            for fields, block in _stored_records(file):
                 if origin := _origin(fields):
                     yield origin, _integer(fields["warc-segment-number"]), fields, file["path"], block
         except Damaged:

@@ -7,9 +7,12 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 _CRLF = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+# On an object store, every read is a request.
+_FETCH_BYTES = 4 * 2**20
 _CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
@@ -50,13 +53,16 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{''.join(named)}Content-Length: {len(block)}\r\n\r\n".encode() + block + 2 * _CRLF
 
 
-def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's fields, by lower-case name, and block, from a plain or gzipped file."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
+def parse_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Each record's fields, by lower-case name, and block, from a plain or gzipped file. One record is held at a time.
+
+    Bad bytes raise `Damaged`. A failure of the storage is no damage, and is passed on so that the task is retried.
+    """
+    stream = io.BufferedReader(file, _FETCH_BYTES)
+    if stream.peek().startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**16)
     try:
-        while version := stream.readline():
+        while version := stream.readline(2**16):
             if not version.strip():
                 continue
             if not version.startswith(b"WARC/"):
@@ -67,7 +73,7 @@ def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             if len(block) != length:
                 raise Damaged("a record is cut off")
             yield fields, block
-    except (EOFError, OSError, ValueError, zlib.error) as error:
+    except (EOFError, gzip.BadGzipFile, ValueError, zlib.error) as error:
         raise Damaged(f"unreadable file: {error}") from error
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import io
 import re
 from hashlib import sha1
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from recordflow.llm import queries
 from recordflow.llm.warc import capture_index, read_archive, write_archive
-from recordflow.llm.warc_format import Damaged, chunked_response, response_payload
+from recordflow.llm.warc_format import Damaged, chunked_response, parse_records, response_payload
 from tests.llm.corpus import prose
 from tests.support import assert_matches_sql, assert_same_rows, frame
 
@@ -49,7 +50,8 @@ def test_chunked_framing_round_trips(payload, chunk_bytes):
         response_payload(block[:-5])
 
 
-def test_segments_from_several_files_are_ordered_and_verified(spark, tmp_path):
+@pytest.mark.parametrize("held_bytes", [0, 1_000, 2**20], ids=["streamed", "mixed", "held"])
+def test_segments_from_several_files_are_ordered_and_verified(spark, tmp_path, held_bytes):
     sound, conflicting = segments("sound", CHUNKED), segments("conflict", CHUNKED)
     damaged = [
         *segments("gap", CHUNKED)[::2],
@@ -62,11 +64,11 @@ def test_segments_from_several_files_are_ordered_and_verified(spark, tmp_path):
         record(b"text", "WARC-Type: resource", "WARC-Record-ID: <digest>", "WARC-Payload-Digest: sha1:AAAA"),
     ]
     whole = record(b"WARC/1.0\r\n\r\n", "WARC-Type: resource", "WARC-Record-ID: <whole>")
-    (tmp_path / "a.warc").write_bytes(b"".join([sound[2], sound[1], *damaged]))
+    (tmp_path / "a [1] é+%20#?.warc").write_bytes(b"".join([sound[2], sound[1], *damaged]))
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, [sound[1], sound[0]])))
     (tmp_path / "cut.warc").write_bytes(whole + whole[:-9])
     assert_same_rows(
-        read_archive(spark, str(tmp_path)).select("record_id", "problem", "payload"),
+        read_archive(spark, str(tmp_path), held_bytes).select("record_id", "problem", "payload"),
         [
             ("<sound>", None, b"Wikipedia\r\n in"),
             ("<whole>", None, b"WARC/1.0\r\n\r\n"),
@@ -80,6 +82,27 @@ def test_segments_from_several_files_are_ordered_and_verified(spark, tmp_path):
     )
 
 
+def test_a_file_too_large_for_one_row_is_streamed(spark, tmp_path):
+    with (tmp_path / "sparse.warc").open("wb") as file:
+        file.write(b"".join(segments("sound", CHUNKED)))
+        file.truncate(3 * 2**30)
+    assert_same_rows(
+        read_archive(spark, str(tmp_path)).select("record_id", "problem", "payload"),
+        [("<sound>", None, b"Wikipedia\r\n in"), (None, "unreadable file: no record where one should start", None)],
+    )
+
+
+def test_a_failing_storage_is_not_taken_for_a_damaged_file():
+    class Interrupted(io.BytesIO):
+        def readinto(self, buffer):
+            if self.tell():
+                raise ConnectionResetError
+            return super().readinto(buffer)
+
+    with pytest.raises(ConnectionResetError):
+        list(parse_records(Interrupted(gzip.compress(record(b"text", "WARC-Type: resource")))))
+
+
 def test_odd_pages_round_trip_through_small_segments_and_files(large_scale, tmp_path):
     shared, small, long = "é" * 500, "x" * 999, prose(1, 20_000)
     rows = [
