@@ -24,6 +24,10 @@ _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _STRING_TAG = "s"
 _UP_TO_NEXT_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
 
+_NAME = rf'"[^"\\]*+(?:\\.[^"\\]*+)*+"(?={_SPACE}:)'
+_SOUND_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})++'
+_UP_TO_NEXT_CONTENT = rf'\G((?:[^"1-9]++|{_NAME}|"")*+)(?:("){_SOUND_CHARACTERS}"|\d{{1,18}}+(?!\d))'
+
 
 def with_end(text: Column) -> Column:
     """The text with the member `END` in front of its last brace."""
@@ -77,6 +81,16 @@ def member_names(text: Column) -> Column:
     return F.map_keys(F.from_json(with_end(text), "map<string,string>", _STRICT))
 
 
+def outline(text: Column) -> Column:
+    """The text with a 1 for the content of each string value and each run of digits. Null if it ends like no object.
+
+    That keeps its member names, their kinds and any damage, and a sender's lines have few outlines. From a faulty
+    string or a number that may exceed 64 bits onwards, the text stays as it is.
+    """
+    is_closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return F.when(is_closed, F.regexp_replace(text, _UP_TO_NEXT_CONTENT, r"$1$2\1$2"))
+
+
 def tagged_members(text: Column) -> Column:
     """A map of the top-level members, to be read with `has_end`, `untagged` and `kind_of`.
 

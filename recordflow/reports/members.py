@@ -17,15 +17,18 @@ def member_kinds(lines: DataFrame, source: str) -> DataFrame:
 
     Lines that are no JSON object count as a string in the member `_corrupt_record`. If a line repeats a name, every
     value shows its kind, but only the first is counted.
+
+    Lines are first counted by their outline, so that only each task's distinct outlines are shuffled and parsed.
     """
-    parsed = with_costly_column(lines, "members", json_text.tagged_members(F.col("line")))
+    outlines = lines.groupBy(source, json_text.outline(F.col("line")).alias("outline")).agg(F.count("*").alias("lines"))
+    parsed = with_costly_column(outlines, "members", json_text.tagged_members(F.col("outline")))
     objects = F.when(json_text.has_end(F.col("members")), F.col("members"))
     names = F.map_keys("members")
     repeating = F.when(F.size(F.array_distinct(names)) < F.size(names), names)
-    values = parsed.withColumn("repeating", repeating).select(source, "repeating", F.posexplode_outer(objects))
+    values = parsed.withColumn("repeating", repeating).select(source, "lines", "repeating", F.posexplode_outer(objects))
     is_first = F.col("repeating").isNull() | (F.array_position("repeating", F.col("key")) == F.col("pos") + 1)
     by_kind = values.groupBy(source, "key", json_text.kind_of(F.col("value")).alias("kind"))
-    tagged = by_kind.agg(F.count_if(is_first).alias("count"))
+    tagged = by_kind.agg(F.sum(F.when(is_first, F.col("lines")).otherwise(0)).alias("count"))
 
     is_damaged = F.col("key").isNull()
     member = F.when(is_damaged, CORRUPT_RECORD).otherwise(json_text.untagged(F.col("key")))

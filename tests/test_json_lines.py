@@ -7,9 +7,11 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow import Validation, validate
+from recordflow.functions.json_text import outline
 from recordflow.functions.rules import readable
 from recordflow.plans import person
 from recordflow.reports.members import member_kinds, member_sets, member_types
@@ -71,6 +73,24 @@ def test_members_agree_with_a_strict_parser(spark, mutants):
     assert_same_rows(member_sets(lines(spark, mutants), "line"), named)
 
 
+def test_an_outline_keeps_names_kinds_and_damage_but_no_content(spark):
+    expected = {
+        '{"a2" : "x\\"y:\\u00e9","b":[-20.75e12,0,""],"c":null} ': '{"a2" : "1","b":[-1.1e1,0,""],"c":null} ',
+        '{"a":7,"b":9223372036854775808,"c":7}': '{"a":1,"b":9223372036854775808,"c":7}',
+        '{"a":007}': '{"a":001}',
+        '{"a":"\\x"}': '{"a":"\\x"}',
+        '{"a":"\t"}': '{"a":"\t"}',
+        '{"a":"cut o': None,
+    }
+    assert_same_rows(lines(spark, expected).select("line", outline(F.col("line"))), list(expected.items()))
+
+
+def test_one_odd_value_among_lines_of_one_outline_widens_the_type(spark):
+    texts = [*(f'{{"age":{age},"id":{age}}}' for age in range(1, 100)), '{"age":1.5,"id":9223372036854775808}']
+    found = member_types(lines(spark, texts).selectExpr("'hr' AS folder", "line"))
+    assert_same_rows(found, [("hr", "age", "double", 100), ("hr", "id", "decimal", 100)])
+
+
 def test_text_members_of_another_type_give_their_json(spark):
     records = parse_lines(lines(spark, ['{"name": {"a": [1, true]}, "office": 344}']), person.SCHEMA)
     assert_same_rows(records, [('{"a":[1,true]}', None, "344")])
