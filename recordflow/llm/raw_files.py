@@ -17,6 +17,8 @@ from recordflow.session import side_by_side
 from recordflow.storage import join_path, literal_pattern, locate
 
 _RENAMES_AT_A_TIME = 16
+# On an object store, every read is a request.
+_FETCH_BYTES = 4 * 2**20
 
 
 def write_raw(rows: DataFrame, location: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> None:
@@ -55,7 +57,8 @@ def read_raw(spark: SparkSession, location: str, held_bytes: int) -> DataFrame:
     # Spark tests the length before it opens a file.
     held = files.where(F.col("length") <= held_bytes).select("path", "uri", "content")
     streamed = files.where(F.col("length") > held_bytes).select("path", "uri")
-    return held.unionByName(streamed, allowMissingColumns=True)
+    # Even a scan that selects no file would occupy a Python worker for each of its tasks.
+    return held if streamed.isEmpty() else held.unionByName(streamed, allowMissingColumns=True)
 
 
 def open_raw(file: Mapping) -> BinaryIO:
@@ -64,4 +67,4 @@ def open_raw(file: Mapping) -> BinaryIO:
         return io.BytesIO(file["content"])
     # Unlike Hadoop, Arrow knows S3 by one scheme only, and wants everything beyond ASCII escaped.
     file_system, path = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(file["uri"], punctuation)))
-    return file_system.open_input_stream(path, compression=None)
+    return file_system.open_input_stream(path, compression=None, buffer_size=_FETCH_BYTES)

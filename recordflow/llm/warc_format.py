@@ -11,8 +11,7 @@ from typing import BinaryIO
 
 _CRLF = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
-# On an object store, every read is a request.
-_FETCH_BYTES = 4 * 2**20
+_BUFFER_BYTES = 2**16
 _CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
@@ -58,11 +57,11 @@ def parse_records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
     Bad bytes raise `Damaged`. A failure of the storage is no damage, and is passed on so that the task is retried.
     """
-    stream = io.BufferedReader(file, _FETCH_BYTES)
+    stream = io.BufferedReader(file, _BUFFER_BYTES)
     if stream.peek().startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 2**16)
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), _BUFFER_BYTES)
     try:
-        while version := stream.readline(2**16):
+        while version := stream.readline(_BUFFER_BYTES):
             if not version.strip():
                 continue
             if not version.startswith(b"WARC/"):
