@@ -68,9 +68,8 @@ class DropFolder:
 
         def name_at(depth: int) -> Column:
             # The path is a URI, in which a plus sign doesn't stand for a space.
-            escaped = F.col("names")[F.least(F.lit(depth), F.size("names") - 1)]
+            escaped = F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 1), "/", -1)
             decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
             return F.when(escaped.contains("%"), decoded).otherwise(escaped)
 
-        located = text.select(F.split("_metadata.file_path", "/").alias("names"), "line")
-        return located.select(name_at(root_depth).alias("folder"), name_at(root_depth + 1).alias("file_name"), "line")
+        return text.select(name_at(root_depth).alias("folder"), name_at(root_depth + 1).alias("file_name"), "line")
